@@ -25,3 +25,8 @@ def strict_greatest(left: Column, right: Column) -> Column:
 def nulls_last(value: ColumnOrName, *tie_breakers: ColumnOrName) -> Column:
     """A sort key for ``min`` and ``min_by`` under which a null ``value`` loses to any other."""
     return F.struct(as_column(value).isNull().alias("is_missing"), value, *tie_breakers)
+
+
+def top_by(value: str, score: str) -> Column:
+    """Aggregate: the ``value`` with the highest ``score``. Unlike ``max_by``, ties go to the lowest value."""
+    return F.min(F.struct(-F.col(score), value))[value]

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from catchment.functions.columns import ColumnOrName, as_column, floor_div
-from catchment.functions.geo import Position, is_valid_position
+from catchment.functions.geo import Position, distance_m, is_valid_position, position
 
 GRID_ACCURACY = 4
 CELLS_PER_DEGREE = 10**GRID_ACCURACY
@@ -51,6 +51,16 @@ def cell_centre(cell: ColumnOrName = "grid_cell_id") -> Position:
     return Position((cell_row(cell) + 0.5) / CELLS_PER_DEGREE, (cell_col(cell) + 0.5) / CELLS_PER_DEGREE)
 
 
+def distance_to_cell() -> Column:
+    """Metres from a row's ``lat`` and ``lon`` to the centre of its ``grid_cell_id``."""
+    return distance_m(position(), cell_centre())
+
+
+def coarse_cell(size: int, prefix: str) -> tuple[Column, Column]:
+    """``<prefix>_row`` and ``<prefix>_col`` of the square of ``size`` by ``size`` cells around a valid cell."""
+    return floor_div(cell_row(), size).alias(f"{prefix}_row"), floor_div(cell_col(), size).alias(f"{prefix}_col")
+
+
 def nearest_point_of_cell(point: Position, row: Column, col: Column) -> Position:
     """A position clamped to the bounds of a cell, whose column is given before wrapping."""
     return Position(_clamp(point.lat, row), _clamp(point.lon, col))

@@ -7,7 +7,8 @@ kept in a ``_superseded`` folder, which Spark's readers skip: no job deletes an
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
@@ -18,6 +19,7 @@ COMPLETION_MARKER = "_SUCCESS"
 SUPERSEDED_FOLDER = "_superseded"
 
 _COPY_BUFFER_BYTES = 1 << 20
+_PARALLEL_FILE_CALLS = 8
 
 
 class SharedPath:
@@ -41,7 +43,7 @@ class SharedPath:
     @property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
-        return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+        return SharedPath(self.spark, self.qualified().rpartition("/")[0])
 
     def qualified(self) -> str:
         """The absolute form of the path, with its scheme."""
@@ -51,12 +53,16 @@ class SharedPath:
         """Whether a file or folder lies here."""
         return self._fs.exists(self._path)
 
-    def children(self) -> list[SharedPath]:
-        """The entries of this folder by name; none if it is absent."""
+    def is_file(self) -> bool:
+        """Whether a file lies here."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
+    def children(self, prefix: str = "") -> list[SharedPath]:
+        """The entries of this folder whose names start with ``prefix``, by name; none if it is absent."""
         if not self.exists():
             return []
         names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [self / name for name in names]
+        return [self / name for name in names if name.startswith(prefix)]
 
     def size(self) -> int:
         """The bytes in this file."""
@@ -71,19 +77,23 @@ class SharedPath:
         if not self.is_complete():
             (self / COMPLETION_MARKER).write(b"")
 
+    def create_folder(self) -> None:
+        """Create this folder and those above it, where they are missing."""
+        self._fs.mkdirs(self._path)
+
     def write(self, head: bytes, parts: Iterable[SharedPath] = ()) -> None:
         """Create this file from ``head`` followed by the bytes of ``parts``, streamed in turn."""
         with closing(self._fs.create(self._path, False)) as output:
             output.write(head)
             for part in parts:
                 with closing(part._fs.open(part._path)) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+                    self._hadoop_class("io.IOUtils").copyBytes(source, output, _COPY_BUFFER_BYTES)
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this file or folder to a path that must be free."""
         if target.exists():
             raise FileExistsError(f"{target} already exists")
-        self._fs.mkdirs(self._fs.makeQualified(target._path).getParent())
+        target.parent.create_folder()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -102,20 +112,27 @@ class SharedPath:
         finally:
             folder._fs.delete(folder._path, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[SharedPath]:
+        """A free path to write to, which takes this path's place unless the block fails."""
+        with self.parent.staging() as staging:
+            draft = staging / self.name
+            yield draft
+            draft.publish_as(self)
+
     def temporary_child(self, label: str) -> SharedPath:
         """A new folder inside this one that is removed when the Spark application ends."""
         folder = self / unique_name(label)
-        folder._fs.mkdirs(folder._path)
+        folder.create_folder()
         folder._fs.deleteOnExit(folder._path)
         return folder
 
-    @property
-    def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
     @cached_property
     def _path(self):
-        return self._hadoop.fs.Path(self._text)
+        return self._hadoop_class("fs.Path")(self._text)
 
     @cached_property
     def _fs(self):
@@ -125,3 +142,9 @@ class SharedPath:
 def unique_name(label: str) -> str:
     """A file name that no other run uses and that tells when it was made."""
     return f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel[Item, Result](file_call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Make one file system call per item, several at a time, since each mostly waits for the store."""
+    with ThreadPoolExecutor(_PARALLEL_FILE_CALLS) as pool:
+        return list(pool.map(file_call, items))

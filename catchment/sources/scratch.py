@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.sources.parquet import write_table
 from catchment.sources.paths import SharedPath, unique_name
 
 
@@ -13,7 +14,7 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return SharedPath(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="catchment-"))
     return SharedPath(spark, context.getCheckpointDir())
@@ -37,6 +38,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and it tells the optimizer
     the true size of the rows before it decides whether to broadcast them.
     """
-    path = str(scratch_folder(rows.sparkSession) / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_folder(rows.sparkSession) / "rows")

@@ -4,6 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.sources.parquet import read_table
+from catchment.sources.paths import SharedPath
+
+# A stream works off a backlog in batches of at most this much Parquet.
+MAX_BATCH_BYTES = 256 * 2**30
+
 SCHEMAS = {
     "device_signals": """
         device_id string, grid_cell_id bigint, observation_ts bigint, source_type string,
@@ -43,8 +49,16 @@ class Tables:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return read_table(self.path(name), SCHEMAS[name])
 
-    def path(self, name: str) -> str:
+    def path(self, name: str) -> SharedPath:
         """Where a table lies."""
-        return f"{self.data_dir}/{name}.parquet"
+        return SharedPath(self.spark, self.data_dir) / f"{name}.parquet"
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream, which takes each of its files once, in the order of their arrival."""
+        path = self.path(name)
+        # The file source follows folders and patterns only, so a lone file is given as a pattern.
+        source = path.parent / f"{{{path.name}}}" if path.is_file() else path
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.parquet(str(source))
