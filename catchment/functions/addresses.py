@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from catchment.functions.columns import ColumnOrName, as_column
-from catchment.functions.text import is_digits, matches_whole, upper_trim
+from catchment.functions.text import is_digits, matches_whole
 
 # Pattern and replacement, applied in order: white space, unit sign, closing period.
 ADDRESS_REWRITES = (
@@ -26,12 +26,16 @@ UNMARKED_DWELLING = "SINGLE_FAMILY"
 POSTAL_KEY_PARTS = {"zip5": 5, "zip4": 4, "zip2": 2}
 
 
-def clean_address(address: ColumnOrName) -> Column:
+def clean_address(address: str) -> Column:
     """The address in a form that ignores case, spacing and the way a unit sign is written."""
-    cleaned = as_column(address)
+    return F.expr(clean_address_sql(address))
+
+
+def clean_address_sql(address: str) -> str:
+    """``clean_address`` as SQL text, for a column name or an expression."""
     for pattern, replacement in ADDRESS_REWRITES:
-        cleaned = F.regexp_replace(cleaned, pattern, replacement)
-    return upper_trim(cleaned)
+        address = f"regexp_replace({address}, r'{pattern}', '{replacement}')"
+    return f"upper(trim({address}))"
 
 
 def dwelling_type(address: ColumnOrName) -> Column:

@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catchment.functions.columns import ColumnOrName, as_column
-from catchment.functions.text import matches_whole
-
 # Every device that limits tracking sends this id.
 ALL_ZERO_DEVICE = "00000000-0000-0000-0000-000000000000"
 
@@ -13,21 +10,23 @@ _OCTET = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 IPV4_PATTERN = rf"{_OCTET}(\.{_OCTET}){{3}}"
 
 
-def is_known_device(device_id: ColumnOrName = "device_id") -> Column:
-    """Whether an id stands for one device: it is not null, empty or all zeros. Never null."""
-    device_id = as_column(device_id)
-    return device_id.isNotNull() & ~device_id.isin("", ALL_ZERO_DEVICE)
+def is_known_device() -> Column:
+    """Whether a row's ``device_id`` stands for one device: it is not null, empty or all zeros. Never null."""
+    return F.expr(f"device_id IS NOT NULL AND device_id NOT IN ('', '{ALL_ZERO_DEVICE}')")
 
 
-def device_fingerprint(device_id: ColumnOrName = "device_id") -> Column:
-    """A 64-bit stand-in for a non-null id, for sketches, which would skip the empty text."""
-    return F.when(as_column(device_id).isNotNull(), F.xxhash64(device_id))
+def device_fingerprint() -> Column:
+    """A 64-bit stand-in for a non-null ``device_id``, for sketches, which would skip the empty text."""
+    return F.when(F.isnotnull("device_id"), F.xxhash64("device_id"))
 
 
-def ipv4_number(address: ColumnOrName) -> Column:
+def ipv4_number(address: str) -> Column:
     """The number of a dotted IPv4 address, leading zeros read as decimal; null for any other text."""
-    octets = F.split(address, r"\.")
-    number = octets[0].cast("long")
-    for index in (1, 2, 3):
-        number = number * 256 + octets[index].cast("long")
-    return F.when(matches_whole(address, IPV4_PATTERN), number)
+    return F.expr(ipv4_number_sql(address))
+
+
+def ipv4_number_sql(address: str) -> str:
+    """``ipv4_number`` as SQL text, for a column name or an expression."""
+    octets = [f"bigint(substring_index(substring_index({address}, '.', {n}), '.', -1))" for n in (1, 2, 3, 4)]
+    number = " + ".join(f"{octet} * {256**place}" for place, octet in enumerate(reversed(octets)))
+    return rf"if({address} RLIKE r'\A{IPV4_PATTERN}\z', {number}, NULL)"

@@ -1,4 +1,10 @@
-"""Positions on the globe and the distances between them."""
+"""Positions on the globe and the distances between them.
+
+The formulas are composed as Spark SQL text, so that the DataFrame code and the functions offered to SQL
+users share one definition.
+"""
+
+from __future__ import annotations
 
 import math
 from typing import NamedTuple
@@ -6,8 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catchment.functions.columns import ColumnOrName, as_column
-
 EARTH_DIAMETER_M = 12_742_000
 METRES_PER_DEGREE = EARTH_DIAMETER_M * math.pi / 360
 FEET_PER_METRE = 3.28084
@@ -19,40 +23,37 @@ FAR_TIER = 4
 
 
 class Position(NamedTuple):
-    """Latitude and longitude in degrees."""
-
-    lat: Column
-    lon: Column
-
-
-def position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Position:
-    """The position held in two columns."""
-    return Position(as_column(lat), as_column(lon))
-
+    """Latitude and longitude in degrees, each a column name or a bracketed expression. Methods give SQL."""
 
-def is_valid_position(point: Position) -> Column:
-    """Whether both coordinates are in range. NaN fails, as Spark orders it above every number."""
-    return (point.lat >= -90) & (point.lat < 90) & (point.lon >= -180) & (point.lon < 180)
+    lat: str = "lat"
+    lon: str = "lon"
 
+    def is_valid(self) -> str:
+        """Whether both coordinates are in range. NaN fails, as Spark orders it above every number."""
+        return f"({self.lat} >= -90 AND {self.lat} < 90 AND {self.lon} >= -180 AND {self.lon} < 180)"
 
-def distance_m(a: Position, b: Position) -> Column:
-    """Great-circle distance in metres between valid positions; null if a coordinate is null."""
-    # Between antipodes the haversine can come out just above 1, where the arc sine is NaN.
-    return EARTH_DIAMETER_M * F.nanvl(F.asin(F.sqrt(_haversine(a, b))), F.lit(math.pi / 2))
+    def metres_to(self, other: Position) -> str:
+        """The great-circle distance between valid positions; null if a coordinate is null."""
+        # Between antipodes the haversine can come out just above 1, where the arc sine is NaN.
+        return f"({EARTH_DIAMETER_M} * nanvl(asin(sqrt({self._haversine(other)})), pi() / 2))"
 
+    def is_within(self, metres: float | str, other: Position) -> str:
+        """Whether the distance is at most ``metres``, without paying for the arc sine."""
+        half_angle = f"least(double({metres}) / {EARTH_DIAMETER_M}, pi() / 2)"
+        return f"({self._haversine(other)} <= pow(sin({half_angle}), 2))"
 
-def is_within(a: Position, b: Position, radius_m: float) -> Column:
-    """Whether ``distance_m(a, b) <= radius_m``, without paying for the arc sine."""
-    return _haversine(a, b) <= math.sin(radius_m / EARTH_DIAMETER_M) ** 2
+    def _haversine(self, other: Position) -> str:
+        """The squared-sine form, which unlike ``1 - cos`` keeps its precision at a few metres."""
+        north_south = f"pow(sin(radians({self.lat} - {other.lat}) / 2), 2)"
+        east_west = f"pow(sin(radians({self.lon} - {other.lon}) / 2), 2)"
+        return f"{north_south} + cos(radians({self.lat})) * cos(radians({other.lat})) * {east_west}"
 
 
-def proximity_tier(metres: Column) -> Column:
-    """The tier of a distance taken to the nearest whole foot; an unknown distance is far."""
-    return F.when(metres * FEET_PER_METRE < CLOSE_FEET + 0.5, CLOSE_TIER).otherwise(FAR_TIER)
+def has_valid_position() -> Column:
+    """Whether a row's ``lat`` and ``lon`` are in range."""
+    return F.expr(Position().is_valid())
 
 
-def _haversine(a: Position, b: Position) -> Column:
-    """The squared-sine form, which unlike ``1 - cos`` keeps its precision at a few metres."""
-    north_south = F.sin(F.radians(a.lat - b.lat) / 2) ** 2
-    east_west = F.sin(F.radians(a.lon - b.lon) / 2) ** 2
-    return north_south + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east_west
+def proximity_tier(feet: str) -> str:
+    """SQL for the tier of a distance taken to the nearest whole foot; an unknown distance is far."""
+    return f"if({feet} < {CLOSE_FEET + 0.5}D, {CLOSE_TIER}, {FAR_TIER})"

@@ -4,11 +4,14 @@ Rows count from the equator and columns from the prime meridian, so both may be
 code numbers the cells row by row from the south-west corner of the map.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catchment.functions.columns import ColumnOrName, as_column, floor_div
-from catchment.functions.geo import Position, distance_m, is_valid_position, position
+from catchment.functions.geo import FEET_PER_METRE, Position, proximity_tier
 
 GRID_ACCURACY = 4
 CELLS_PER_DEGREE = 10**GRID_ACCURACY
@@ -16,55 +19,71 @@ GRID_ROWS = 180 * CELLS_PER_DEGREE
 GRID_COLS = 360 * CELLS_PER_DEGREE
 
 
-def grid_index(degrees: Column) -> Column:
-    """The row of a latitude or the column of a longitude."""
-    return F.floor(degrees * CELLS_PER_DEGREE)
+class Cell(NamedTuple):
+    """A row and a column, each a column name or a bracketed expression, at ``scale`` cells per degree."""
 
+    row: str
+    col: str
+    scale: int | str = CELLS_PER_DEGREE
 
-def cell_code(row: Column, col: Column) -> Column:
-    """The code of a cell. Columns wrap at 180 degrees; a row beyond a pole gives an invalid code."""
-    return (row + GRID_ROWS // 2) * GRID_COLS + F.pmod(col + GRID_COLS // 2, F.lit(GRID_COLS))
+    @classmethod
+    def holding(cls, point: Position, scale: int | str = CELLS_PER_DEGREE) -> Cell:
+        """The cell of a valid position."""
+        return cls(f"floor({point.lat} * {scale})", f"floor({point.lon} * {scale})", scale)
 
+    @classmethod
+    def decode(cls, code: str = "grid_cell_id") -> Cell:
+        """The cell with a valid code."""
+        return cls(f"({code} div {GRID_COLS} - {GRID_ROWS // 2})", f"({code} % {GRID_COLS} - {GRID_COLS // 2})")
 
-def cell_of(point: Position) -> Column:
-    """The code of the cell that holds a position; null for an invalid position."""
-    return F.when(is_valid_position(point), cell_code(grid_index(point.lat), grid_index(point.lon)))
+    def code(self) -> str:
+        """SQL for the cell's code. Columns wrap at 180 degrees; a row beyond a pole gives an invalid code."""
+        row, col, scale = self
+        return f"(({row} + 90 * {scale}) * (360 * {scale}) + pmod({col} + 180 * {scale}, 360 * {scale}))"
 
+    def is_on_map(self) -> str:
+        """SQL for whether the row lies between the poles."""
+        return f"({self.row} >= -90 * {self.scale} AND {self.row} < 90 * {self.scale})"
 
-def is_valid_cell(cell: ColumnOrName = "grid_cell_id") -> Column:
-    """Whether a code names a cell on the map."""
-    return as_column(cell).between(0, GRID_ROWS * GRID_COLS - 1)
+    def moved(self, rows: int | str, cols: int | str) -> Cell:
+        """The cell so many rows to the north and columns to the east."""
+        return Cell(f"({self.row} + {rows})", f"({self.col} + {cols})", self.scale)
 
+    def coarser(self, side: int | str) -> Cell:
+        """The square of ``side`` by ``side`` cells that holds this one."""
+        return Cell(f"floor({self.row} / {side})", f"floor({self.col} / {side})", f"({self.scale} div {side})")
 
-def cell_row(cell: ColumnOrName = "grid_cell_id") -> Column:
-    """The row of a valid cell."""
-    return floor_div(cell, GRID_COLS) - GRID_ROWS // 2
+    def centre(self) -> Position:
+        """The cell's midpoint."""
+        return Position(*(f"(({index} + 0.5D) / {self.scale})" for index in (self.row, self.col)))
 
+    def nearest_to(self, point: Position) -> Position:
+        """A position clamped to the cell's bounds, the column being taken before it wraps."""
+        return Position(self._clamp(point.lat, self.row), self._clamp(point.lon, self.col))
 
-def cell_col(cell: ColumnOrName = "grid_cell_id") -> Column:
-    """The column of a valid cell."""
-    return as_column(cell) % GRID_COLS - GRID_COLS // 2
+    def columns(self, prefix: str) -> tuple[Column, Column]:
+        """The columns ``<prefix>_row`` and ``<prefix>_col``."""
+        return F.expr(f"{self.row} AS {prefix}_row"), F.expr(f"{self.col} AS {prefix}_col")
 
+    def _clamp(self, degrees: str, index: str) -> str:
+        return f"least(greatest({degrees}, {index} / {self.scale}), ({index} + 1) / {self.scale})"
 
-def cell_centre(cell: ColumnOrName = "grid_cell_id") -> Position:
-    """The midpoint of a valid cell."""
-    return Position((cell_row(cell) + 0.5) / CELLS_PER_DEGREE, (cell_col(cell) + 0.5) / CELLS_PER_DEGREE)
 
+def is_valid_cell() -> Column:
+    """Whether a row's ``grid_cell_id`` names a cell on the map."""
+    return F.expr(f"grid_cell_id >= 0 AND grid_cell_id < {GRID_ROWS * GRID_COLS}")
 
-def distance_to_cell() -> Column:
-    """Metres from a row's ``lat`` and ``lon`` to the centre of its ``grid_cell_id``."""
-    return distance_m(position(), cell_centre())
 
+def own_cell() -> Column:
+    """The code of the cell that holds a row's ``lat`` and ``lon``; null for an invalid position."""
+    return F.expr(f"if({Position().is_valid()}, {Cell.holding(Position()).code()}, NULL)")
 
-def coarse_cell(size: int, prefix: str) -> tuple[Column, Column]:
-    """``<prefix>_row`` and ``<prefix>_col`` of the square of ``size`` by ``size`` cells around a valid cell."""
-    return floor_div(cell_row(), size).alias(f"{prefix}_row"), floor_div(cell_col(), size).alias(f"{prefix}_col")
 
-
-def nearest_point_of_cell(point: Position, row: Column, col: Column) -> Position:
-    """A position clamped to the bounds of a cell, whose column is given before wrapping."""
-    return Position(_clamp(point.lat, row), _clamp(point.lon, col))
+def distance_to_cell() -> Column:
+    """Metres from a row's ``lat`` and ``lon`` to the centre of its ``grid_cell_id``."""
+    return F.expr(Position().metres_to(Cell.decode().centre()))
 
 
-def _clamp(degrees: Column, index: Column) -> Column:
-    return F.least(F.greatest(degrees, index / CELLS_PER_DEGREE), (index + 1) / CELLS_PER_DEGREE)
+def tier_of_cell() -> Column:
+    """The proximity tier of a row's ``grid_cell_id`` as seen from its ``lat`` and ``lon``."""
+    return F.expr(proximity_tier(f"{Position().metres_to(Cell.decode().centre())} * {FEET_PER_METRE}D"))

@@ -6,75 +6,43 @@ They are SQL functions, which Spark inlines into the calling query, so they cost
 
 from pyspark.sql import SparkSession
 
-from catchment.functions.addresses import ADDRESS_REWRITES
-from catchment.functions.devices import IPV4_PATTERN
-from catchment.functions.geo import CLOSE_FEET, CLOSE_TIER, EARTH_DIAMETER_M, FAR_TIER
+from catchment.functions.addresses import clean_address_sql
+from catchment.functions.devices import ipv4_number_sql
+from catchment.functions.geo import Position, proximity_tier
+from catchment.functions.grid import Cell
 
-_OFFSET_CELL = "lat DOUBLE, lon DOUBLE, offset_lat INT, offset_lon INT, accuracy INT"
-_SCALE = "bigint(pow(10, accuracy))"
-_ROW = f"(floor(lat * {_SCALE}) + offset_lat)"
-_COL = f"(floor(lon * {_SCALE}) + offset_lon)"
-
-
-def _is_valid(lat: str, lon: str) -> str:
-    return f"{lat} >= -90 AND {lat} < 90 AND {lon} >= -180 AND {lon} < 180"
-
-
-def _metres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    north_south = f"pow(sin(radians({lat1} - {lat2}) / 2), 2)"
-    east_west = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon1} - {lon2}) / 2), 2)"
-    return f"{EARTH_DIAMETER_M} * nanvl(asin(sqrt({north_south} + {east_west})), pi() / 2)"
-
-
-def _centre(index: str) -> str:
-    return f"({index} + 0.5D) / {_SCALE}"
-
-
-def _clamped(degrees: str, index: str) -> str:
-    return f"least(greatest({degrees}, {index} / {_SCALE}), ({index} + 1) / {_SCALE})"
-
-
-def _cleaned(text: str) -> str:
-    for pattern, replacement in ADDRESS_REWRITES:
-        text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
-    return f"upper(trim({text}))"
-
-
-_IS_ON_MAP = f"{_is_valid('lat', 'lon')} AND {_ROW} BETWEEN -90 * {_SCALE} AND 90 * {_SCALE} - 1"
-_OCTET_SUM = " + ".join(f"bigint(split_part(address, '.', {n})) * {256 ** (4 - n)}" for n in (1, 2, 3, 4))
+_FROM, _TO = Position("lat1", "lon1"), Position("lat2", "lon2")
+_POINT = Position()
+_CELL = Cell.holding(_POINT, scale="bigint(pow(10, accuracy))").moved("offset_lat", "offset_lon")
+_CELL_ARGUMENTS = "lat DOUBLE, lon DOUBLE, offset_lat INT, offset_lon INT, accuracy INT"
+_CELL_EXISTS = f"{_POINT.is_valid()} AND {_CELL.is_on_map()}"
 
 SQL_FUNCTIONS = {
     "calc_distance": f"""(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE) RETURNS DOUBLE
         COMMENT 'Metres between two positions; null unless both are valid.'
-        RETURN CASE WHEN {_is_valid("lat1", "lon1")} AND {_is_valid("lat2", "lon2")}
-            THEN {_metres("lat1", "lon1", "lat2", "lon2")} END""",
-    "calc_distance_offset": f"""({_OFFSET_CELL}) RETURNS DOUBLE
+        RETURN if({_FROM.is_valid()} AND {_TO.is_valid()}, {_FROM.metres_to(_TO)}, NULL)""",
+    "calc_distance_offset": f"""({_CELL_ARGUMENTS}) RETURNS DOUBLE
         COMMENT 'Metres from a valid position to the centre of the cell some rows and columns from its own.'
-        RETURN CASE WHEN {_is_valid("lat", "lon")}
-            THEN {_metres("lat", "lon", _centre(_ROW), _centre(_COL))} END""",
+        RETURN if({_POINT.is_valid()}, {_POINT.metres_to(_CELL.centre())}, NULL)""",
     "proximity_score": f"""(feet DOUBLE) RETURNS INT
         COMMENT 'The tier of a distance taken to the nearest whole foot; an unknown distance is far.'
-        RETURN CASE WHEN feet < {CLOSE_FEET} + 0.5D THEN {CLOSE_TIER} ELSE {FAR_TIER} END""",
+        RETURN {proximity_tier("feet")}""",
     "normalize_address": f"""(address STRING) RETURNS STRING
         COMMENT 'The address in a form that ignores case, spacing and the way a unit sign is written.'
-        RETURN {_cleaned("address")}""",
-    "grid_encode": f"""({_OFFSET_CELL}) RETURNS BIGINT
+        RETURN {clean_address_sql("address")}""",
+    "grid_encode": f"""({_CELL_ARGUMENTS}) RETURNS BIGINT
         COMMENT 'The code of the cell some rows and columns from that of a position; null off the map.'
-        RETURN CASE WHEN {_IS_ON_MAP}
-            THEN ({_ROW} + 90 * {_SCALE}) * 360 * {_SCALE} + pmod({_COL} + 180 * {_SCALE}, 360 * {_SCALE})
-        END""",
-    "grid_circle_intersects": f"""({_OFFSET_CELL}, radius_m DOUBLE) RETURNS BOOLEAN
+        RETURN if({_CELL_EXISTS}, {_CELL.code()}, NULL)""",
+    "grid_circle_intersects": f"""({_CELL_ARGUMENTS}, radius_m DOUBLE) RETURNS BOOLEAN
         COMMENT 'Whether a circle around a position touches the cell some rows and columns from its own.'
-        RETURN CASE WHEN {_IS_ON_MAP}
-            THEN {_metres("lat", "lon", _clamped("lat", _ROW), _clamped("lon", _COL))} <= radius_m
-            ELSE false END""",
+        RETURN if({_CELL_EXISTS}, {_POINT.is_within("radius_m", _CELL.nearest_to(_POINT))}, false)""",
     "grid_offsets_radius": """(reach INT) RETURNS TABLE (offset_lat INT, offset_lon INT)
         COMMENT 'All offsets of at most so many rows and columns.'
         RETURN SELECT offset_lat, explode(sequence(-reach, reach))
             FROM (SELECT explode(sequence(-reach, reach)) AS offset_lat)""",
-    "ip_to_long": rf"""(address STRING) RETURNS BIGINT
+    "ip_to_long": f"""(address STRING) RETURNS BIGINT
         COMMENT 'The number of a dotted IPv4 address; null for any other text.'
-        RETURN CASE WHEN address RLIKE r'\A{IPV4_PATTERN}\z' THEN {_OCTET_SUM} END""",
+        RETURN {ipv4_number_sql("address")}""",
 }
 
 

@@ -7,27 +7,17 @@ position has no geofence.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from catchment.functions.geo import is_valid_position, is_within, position
-from catchment.functions.grid import (
-    GRID_COLS,
-    cell_code,
-    cell_col,
-    cell_row,
-    grid_index,
-    is_valid_cell,
-    nearest_point_of_cell,
-)
+from pyspark.sql import DataFrame
+
+from catchment.functions.geo import Position, has_valid_position
+from catchment.functions.grid import GRID_COLS, Cell, is_valid_cell
 from catchment.operators.joins import spread
 
 GEOFENCE_RADIUS_M = 91.44
 VISIT_REACH = 14
 
-# Signals and locations meet in blocks of 32 by 32 cells; a whole number of them goes around the globe.
-_BLOCK_BITS = 5
-_BLOCK_COLS = GRID_COLS >> _BLOCK_BITS
+# Signals and places meet in square blocks of cells; a whole number of them goes around the globe.
+_BLOCK_SIDE = 32
 
 
 def geofence_cells(places: DataFrame, id_column: str, reach: int = VISIT_REACH) -> DataFrame:
@@ -35,16 +25,16 @@ def geofence_cells(places: DataFrame, id_column: str, reach: int = VISIT_REACH)
 
     Adds ``grid_cell_id`` and the cell's distance in rows and columns, ``offset_lat`` and ``offset_lon``.
     """
-    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-    row, col = F.col("_row") + F.col("offset_lat"), F.col("_col") + F.col("offset_lon")
+    own = Cell("own_row", "own_col")
+    in_own_column, cell = own.moved("offset_lat", 0), own.moved("offset_lat", "offset_lon")
+    offsets = f"explode(sequence(-{reach}, {reach}))"
     return (
-        spread(_on_grid(places), id_column)
-        .withColumn("offset_lat", offsets)
-        .where(_touches_circle(row, F.col("_col")))
-        .withColumn("offset_lon", offsets)
-        .withColumn("grid_cell_id", cell_code(row, col))
-        .where(_touches_circle(row, col) & is_valid_cell())
-        .drop("_row", "_col")
+        spread(_with_own_cell(places), id_column)
+        .selectExpr("*", f"{offsets} AS offset_lat")
+        .where(f"{cell.is_on_map()} AND {_touches_circle(in_own_column)}")
+        .selectExpr("*", f"{offsets} AS offset_lon")
+        .where(_touches_circle(cell))
+        .selectExpr(*places.columns, "offset_lat", "offset_lon", f"{cell.code()} AS grid_cell_id")
     )
 
 
@@ -57,43 +47,35 @@ def match_geofences(
     join once per block that it overlaps, four times at most rather than some three hundred, so that far
     longer location lists can still be broadcast and the signals need no shuffle.
     """
+    own = Cell("own_row", "own_col")
+    first, last = own.moved(-reach, -reach).coarser(_BLOCK_SIDE), own.moved(reach, reach).coarser(_BLOCK_SIDE)
     blocks = (
-        _on_grid(places)
-        .withColumn("_block_row", _blocks_around(F.col("_row"), reach))
-        .withColumn("_block_col", _blocks_around(F.col("_col"), reach))
-        .withColumn("_block", _block_code(F.col("_block_row"), F.col("_block_col")))
-    )
-    row, col = F.col("_seen_row"), F.col("_seen_col")
-    seen = (
-        observed.where(is_valid_cell())
-        .withColumns({"_seen_row": cell_row(), "_seen_col": cell_col()})
-        .withColumn("_block", _block_code(F.shiftright(row, _BLOCK_BITS), F.shiftright(col, _BLOCK_BITS)))
+        _with_own_cell(places)
+        .selectExpr("*", f"explode(sequence({first.row}, {last.row})) AS block_row")
+        .selectExpr("*", f"explode(sequence({first.col}, {last.col})) AS block_col")
+        .selectExpr(*places.columns, own.row, own.col, _block_number(Cell("block_row", "block_col")))
     )
-    west_edge = F.col("_col") - reach
-    steps_east = F.pmod(col - west_edge, F.lit(GRID_COLS))
-    in_reach = (F.abs(row - F.col("_row")) <= reach) & (steps_east <= 2 * reach)
+    seen = Cell.decode()
+    steps_east = f"pmod({seen.col} - {own.col} + {reach}, {GRID_COLS})"
+    unwrapped = Cell(seen.row, f"({own.col} - {reach} + {steps_east})")
     return (
-        seen.join(blocks, ["_block", *on])
-        .where(in_reach & _touches_circle(row, west_edge + steps_east))
-        .drop("_block", "_block_row", "_block_col", "_row", "_col", "_seen_row", "_seen_col")
+        observed.where(is_valid_cell())
+        .selectExpr("*", _block_number(seen.coarser(_BLOCK_SIDE)))
+        .join(blocks, ["_block", *on])
+        .where(f"abs({seen.row} - {own.row}) <= {reach} AND {steps_east} <= {2 * reach}")
+        .where(_touches_circle(unwrapped))
+        .drop("_block", own.row, own.col)
     )
 
 
-def _on_grid(places: DataFrame) -> DataFrame:
-    point = position()
-    own_cell = {"_row": grid_index(point.lat), "_col": grid_index(point.lon)}
-    return places.where(is_valid_position(point)).withColumns(own_cell)
-
-
-def _touches_circle(row: Column, col: Column) -> Column:
-    point = position()
-    return is_within(point, nearest_point_of_cell(point, row, col), GEOFENCE_RADIUS_M)
+def _with_own_cell(places: DataFrame) -> DataFrame:
+    return places.where(has_valid_position()).select("*", *Cell.holding(Position()).columns("own"))
 
 
-def _blocks_around(index: Column, reach: int) -> Column:
-    first, last = F.shiftright(index - reach, _BLOCK_BITS), F.shiftright(index + reach, _BLOCK_BITS)
-    return F.explode(F.sequence(first, last))
+def _touches_circle(cell: Cell) -> str:
+    return Position().is_within(GEOFENCE_RADIUS_M, cell.nearest_to(Position()))
 
 
-def _block_code(block_row: Column, block_col: Column) -> Column:
-    return block_row * _BLOCK_COLS + F.pmod(block_col, F.lit(_BLOCK_COLS))
+def _block_number(block: Cell) -> str:
+    blocks_per_row = GRID_COLS // _BLOCK_SIDE
+    return f"{block.row} * {blocks_per_row} + pmod({block.col}, {blocks_per_row}) AS _block"

@@ -1,18 +1,16 @@
 """The join of positions with all other positions within a distance, as an equi-join on map tiles.
 
 The globe is cut into bands one radius high, and each band into as many tiles as stay one radius wide at
-its latitude, down to a single tile at a pole. Positions in range of each other therefore lie in
-neighbouring tiles everywhere, also across the date line.
+its latitude, down to two at a pole. Positions in range of each other therefore lie in neighbouring tiles
+everywhere, also across the date line.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from catchment.functions.geo import EARTH_DIAMETER_M, METRES_PER_DEGREE, distance_m, position
-from catchment.operators.joins import spread
+from catchment.functions.geo import EARTH_DIAMETER_M, METRES_PER_DEGREE, Position
 
 # Tiles are a little larger than the radius, so that rounding cannot put a pair two tiles apart.
 _SLACK = 1.0001
@@ -26,59 +24,55 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_m: float, on: Sequ
     ``others`` is repeated for nine tiles and should be the smaller side. Callers merge rows that share
     a position beforehand, so that the work follows the number of distinct positions in a neighbourhood.
     """
-    tiles = _Tiling(max(radius_m, 1.0) * _SLACK)
-    here, there = position(), position("near_lat", "near_lon")
-    band, width = F.col("_band"), F.col("_width")
+    tiling = _Tiling(max(radius_m, 1.0) * _SLACK)
+    here, there = Position(), Position("near_lat", "near_lon")
     in_own_tile = (
-        spread(points, *points.columns)
-        .withColumn("_band", tiles.band(here.lat))
-        .withColumn("_width", tiles.width(band))
-        .select(*points.columns, tiles.code(band, width, here.lon, F.lit(0)).alias("_tile"))
-        .withColumn("_unit", _unit_vector(*here))
+        points.selectExpr("*", *_unit_vector(here, "_"), f"{tiling.band(here)} AS _band")
+        .selectExpr("*", f"{tiling.tiles_in('_band')} AS _tiles")
+        .selectExpr("*", f"{tiling.tile(here, '_band', '_tiles', 0)} AS _tile")
+        .drop("_band", "_tiles")
     )
     in_tiles_around = (
-        others.withColumn("_near_unit", _unit_vector(*there))
-        .withColumn("_band", F.explode(F.sequence(tiles.band(there.lat) - 1, tiles.band(there.lat) + 1)))
-        .withColumn("_width", tiles.width(band))
-        .withColumn("_step", F.explode(F.sequence(F.lit(-1), F.least(width, F.lit(3)) - 2)))
-        .withColumn("_tile", tiles.code(band, width, there.lon, F.col("_step")))
-        .drop("_band", "_width", "_step")
+        others.selectExpr("*", *_unit_vector(there, "_near_"))
+        .selectExpr("*", f"explode(sequence({tiling.band(there)} - 1, {tiling.band(there)} + 1)) AS _band")
+        .selectExpr("*", f"{tiling.tiles_in('_band')} AS _tiles")
+        .selectExpr("*", "explode(sequence(-1, least(_tiles, 3) - 2)) AS _step")
+        .selectExpr("*", f"{tiling.tile(there, '_band', '_tiles', '_step')} AS _tile")
     )
+    # The straight line through the globe needs no trigonometry and rules out most pairs of a tile.
+    squared_chord = " + ".join(f"(_{axis} - _near_{axis}) * (_{axis} - _near_{axis})" for axis in "xyz")
     return (
         in_own_tile.join(in_tiles_around, ["_tile", *on])
-        .where(tiles.may_be_in_range("_unit", "_near_unit"))
-        .withColumn("distance_m", distance_m(here, there))
-        .where(F.col("distance_m") <= radius_m)
-        .drop("_tile", "_unit", "_near_unit")
+        .where(f"{squared_chord} <= {_chord(radius_m * _SLACK) ** 2}D")
+        .where(f"{squared_chord} < {_chord(radius_m / _SLACK) ** 2}D OR {here.metres_to(there)} <= {radius_m}D")
+        .selectExpr(*dict.fromkeys(points.columns + others.columns), f"{here.metres_to(there)} AS distance_m")
     )
 
 
 class _Tiling:
-    """The bands and tiles for one radius."""
+    """SQL for the bands and tiles of one radius."""
 
     def __init__(self, radius_m: float):
         self.band_degrees = radius_m / METRES_PER_DEGREE
-        self.half_chord = math.sin(radius_m / EARTH_DIAMETER_M)
+        self.half_chord = _chord(radius_m) / 2
 
-    def band(self, lat: Column) -> Column:
-        return F.floor(lat / self.band_degrees)
+    def band(self, point: Position) -> str:
+        return f"floor({point.lat} / {self.band_degrees}D)"
 
-    def width(self, band: Column) -> Column:
-        """The tiles in a band, each wide enough for the most poleward partner of a point in it."""
-        poleward = F.least((F.abs(band + 0.5) + 1.5) * self.band_degrees, F.lit(90.0))
-        half_angle = F.asin(F.least(self.half_chord / F.cos(F.radians(poleward)), F.lit(1.0)))
-        return F.floor(math.pi / half_angle)
+    def tiles_in(self, band: str) -> str:
+        """The tiles of a band, each wide enough for the most poleward partner of a point in it."""
+        poleward = f"least((abs({band} + 0.5D) + 1.5D) * {self.band_degrees}D, 90D)"
+        return f"floor(pi() / asin(least({self.half_chord}D / cos(radians({poleward})), 1D)))"
 
-    def code(self, band: Column, width: Column, lon: Column, steps_east: Column) -> Column:
-        return band * _TILES_PER_BAND_LIMIT + F.pmod(F.floor(lon / 360 * width) + steps_east, width)
+    def tile(self, point: Position, band: str, tiles: str, steps_east: int | str) -> str:
+        return f"{band} * {_TILES_PER_BAND_LIMIT} + pmod(floor({point.lon} / 360 * {tiles}) + {steps_east}, {tiles})"
 
-    def may_be_in_range(self, a: str, b: str) -> Column:
-        """A test without trigonometry that discards most of the pairs from neighbouring tiles."""
-        gaps = [F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}") for axis in "xyz"]
-        return sum(gap * gap for gap in gaps) <= (2 * self.half_chord) ** 2
 
+def _chord(metres: float) -> float:
+    """The straight line, on a globe of radius 1, between two points so far apart."""
+    return 2 * math.sin(min(metres / EARTH_DIAMETER_M, math.pi / 2))
 
-def _unit_vector(lat: Column, lon: Column) -> Column:
-    lat, lon = F.radians(lat), F.radians(lon)
-    x, y, z = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-    return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
+
+def _unit_vector(point: Position, prefix: str) -> list[str]:
+    lat, lon = f"radians({point.lat})", f"radians({point.lon})"
+    return [f"cos({lat}) * cos({lon}) AS {prefix}x", f"cos({lat}) * sin({lon}) AS {prefix}y", f"sin({lat}) AS {prefix}z"]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import is_valid_position, position
-from catchment.functions.grid import cell_centre, cell_of
+from catchment.functions.geo import has_valid_position
+from catchment.functions.grid import Cell, own_cell
 from catchment.operators.geofence import match_geofences
 from catchment.plans.campaigns.serving import distinct_impressions
 from catchment.plans.visits.matching import list_sites
@@ -13,15 +13,15 @@ from catchment.sources.tables import Tables
 
 def encode_positions(impressions: DataFrame) -> DataFrame:
     """Each impression with the code and centre of its cell, which are null without a valid position."""
-    centre = cell_centre()
-    encoded = distinct_impressions(impressions, cell_of(position()).alias("grid_cell_id"))
-    return encoded.withColumns({"centre_lat": centre.lat, "centre_lon": centre.lon})
+    centre = Cell.decode().centre()
+    encoded = distinct_impressions(impressions, own_cell().alias("grid_cell_id"))
+    return encoded.selectExpr("*", f"{centre.lat} AS centre_lat", f"{centre.lon} AS centre_lon")
 
 
 def in_fence_shares(campaigns: DataFrame, impressions: DataFrame, locations: DataFrame) -> DataFrame:
     """Per campaign its located impressions and those inside any geofence of its own list."""
-    located = impressions.where(is_valid_position(position())).select(
-        "impression_id", "campaign_id", cell_of(position()).alias("grid_cell_id")
+    located = impressions.where(has_valid_position()).select(
+        "impression_id", "campaign_id", own_cell().alias("grid_cell_id")
     )
     with_list = located.join(campaigns.select("campaign_id", "list_id"), "campaign_id")
     in_fence = match_geofences(with_list, list_sites(locations), on=["list_id"])

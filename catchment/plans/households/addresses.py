@@ -19,7 +19,7 @@ def parse_addresses(records: DataFrame) -> DataFrame:
     return records.where(F.trim(raw) != "").select(
         "record_id",
         raw.alias("address_raw"),
-        clean_address(raw).alias("address_clean"),
+        clean_address("address_1").alias("address_clean"),
         dwelling_type(raw).alias("address_type"),
         first_word(raw).alias("street_number"),
         F.translate(first_word(raw), "0123456789", "").alias("non_numeric_check"),
@@ -31,7 +31,7 @@ def pick_survivors(records: DataFrame) -> DataFrame:
 
     A record without a usable zip code or without any text stands alone.
     """
-    text = clean_address(F.concat_ws(" ", "address_1", "address_2"))
+    text = clean_address("concat_ws(' ', address_1, address_2)")
     addresses = records.select("record_id", "zip5", F.when(is_digits("zip5", 5), text).alias("text"))
     groups = (
         addresses.groupBy("zip5", "text")

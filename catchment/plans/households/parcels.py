@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import is_valid_position, position
-from catchment.functions.grid import cell_centre, is_valid_cell
+from catchment.functions.geo import has_valid_position
+from catchment.functions.grid import Cell, is_valid_cell
 from catchment.operators.joins import lookup
 from catchment.operators.ordering import number_rows
 from catchment.operators.proximity import pairs_within
@@ -66,9 +66,11 @@ def parcels_within_radius(spark: SparkSession, data_dir: str, radius_m: float =
 
 
 def _cell_centres(observed: DataFrame) -> DataFrame:
-    return observed.select("grid_cell_id").where(is_valid_cell()).distinct().withColumns(cell_centre()._asdict())
+    centre = Cell.decode().centre()
+    cells = observed.select("grid_cell_id").where(is_valid_cell()).distinct()
+    return cells.selectExpr("grid_cell_id", f"{centre.lat} AS lat", f"{centre.lon} AS lon")
 
 
 def _positions(parcels: DataFrame) -> DataFrame:
-    placed = parcels.where(is_valid_position(position()))
+    placed = parcels.where(has_valid_position())
     return placed.select("parcel_id", F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import FEET_PER_METRE, is_valid_position, position
+from catchment.functions.geo import FEET_PER_METRE, has_valid_position
 from catchment.functions.grid import GRID_ACCURACY, distance_to_cell
 from catchment.functions.sql import register_sql_functions
 from catchment.operators.geofence import geofence_cells
@@ -90,4 +90,4 @@ def location_functions_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(locations: DataFrame, lat: str, lon: str) -> DataFrame:
     points = locations.select("location_id", "list_id", lat, lon).toDF("point_id", "list_id", "lat", "lon")
-    return points.where(is_valid_position(position()))
+    return points.where(has_valid_position())

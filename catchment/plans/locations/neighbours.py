@@ -6,7 +6,7 @@ All three searches run between distinct positions, so a spot with many entries i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import distance_m, is_valid_position, position
+from catchment.functions.geo import Position, has_valid_position
 from catchment.functions.text import upper_trim
 from catchment.operators.components import label_clusters, star_edges
 from catchment.operators.geofence import geofence_cells, match_geofences
@@ -43,7 +43,7 @@ def overlapping_pairs(locations: DataFrame) -> DataFrame:
             "location_a",
             "location_b",
             "shared_cells",
-            distance_m(position("lat_a", "lon_a"), position("lat_b", "lon_b")).alias("distance_m"),
+            F.expr(Position("lat_a", "lon_a").metres_to(Position("lat_b", "lon_b"))).alias("distance_m"),
             F.coalesce(F.col("list_a") == F.col("list_b"), F.lit(False)).alias("same_list"),
         )
     )
@@ -55,7 +55,7 @@ def nearest_rivals(locations: DataFrame, radius_m: float = RIVAL_RADIUS_M) -> Da
     Rivals are all locations in range less those of the own list. The lowest rival id on a spot is that of
     the spot's first list or, seen from that very list, the lowest id of the others.
     """
-    locations = locations.where(is_valid_position(position()) & F.isnotnull("list_id"))
+    locations = locations.where(has_valid_position() & F.isnotnull("list_id"))
     site = [*_SPOT, "list_id"]
     sites = locations.groupBy(*site).agg(F.min("location_id").alias("first_id"), F.count("*").alias("count"))
     leaders = sites.groupBy(*_SPOT).agg(F.min_by("list_id", "first_id").alias("first_list"))
@@ -86,7 +86,7 @@ def nearest_rivals(locations: DataFrame, radius_m: float = RIVAL_RADIUS_M) -> Da
 def duplicate_groups(locations: DataFrame, radius_m: float = DUPLICATE_RADIUS_M) -> DataFrame:
     """Every location with the group that chains of nearby locations of the same name connect it to."""
     named = (
-        locations.where(is_valid_position(position()))
+        locations.where(has_valid_position())
         .select("location_id", *_SPOT, upper_trim("location_name").alias("name"))
         .where(F.col("name") != "")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.devices import device_fingerprint, is_known_device
-from catchment.functions.grid import GRID_ACCURACY, cell_code, cell_col, cell_row, coarse_cell, is_valid_cell
+from catchment.functions.grid import GRID_ACCURACY, Cell, is_valid_cell
 from catchment.operators.components import label_clusters
 from catchment.operators.joins import lookup, semi_join
 from catchment.sources.scratch import materialize
@@ -27,14 +27,14 @@ _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def density_pyramid(signals: DataFrame) -> DataFrame:
     """Signals and exact distinct devices per cell at each accuracy, all derived from the finest level."""
     finest = PYRAMID_ACCURACIES[0]
-    fine_per_side = F.pow(10.0, finest - F.col("accuracy"))
-    coarser = [F.floor(F.col(f"fine_{axis}") / fine_per_side).alias(f"cell_{axis}") for axis in ("row", "col")]
+    fine = Cell.decode().coarser(10 ** (GRID_ACCURACY - finest))
+    at_accuracy = Cell("fine_row", "fine_col", fine.scale).coarser(f"pow(10, {finest} - accuracy)")
     return (
         signals.where(is_valid_cell())
-        .groupBy(*coarse_cell(10 ** (GRID_ACCURACY - finest), "fine"), "device_id")
+        .groupBy(*fine.columns("fine"), "device_id")
         .count()
         .withColumn("accuracy", F.explode(F.lit(list(PYRAMID_ACCURACIES))))
-        .groupBy("accuracy", *coarser)
+        .groupBy("accuracy", *at_accuracy.columns("cell"))
         .agg(F.sum("count").alias("total_signals"), F.count_distinct("device_id").alias("unique_devices"))
     )
 
@@ -44,7 +44,7 @@ def area_devices(signals: DataFrame) -> DataFrame:
     devices = F.hll_sketch_estimate(F.hll_sketch_agg(device_fingerprint(), _AREA_SKETCH_BITS))
     return (
         signals.where(is_valid_cell() & F.isnotnull("observation_date"))
-        .groupBy("observation_date", *coarse_cell(AREA_CELLS, "area"))
+        .groupBy("observation_date", *Cell.decode().coarser(AREA_CELLS).columns("area"))
         .agg(F.count("*").alias("total_signals"), devices.alias("approx_devices"))
     )
 
@@ -55,21 +55,17 @@ def find_hotspots(signals: DataFrame, min_devices: int = MIN_HOTSPOT_DEVICES) ->
     A patch is named by its southernmost block, the western one among several.
     """
     # Blocks are coded like cells, so that the lowest code of a patch is the block that names it.
-    sightings = signals.where(is_known_device() & is_valid_cell()).select(
-        cell_code(*coarse_cell(BLOCK_CELLS, "block")).alias("block"), "device_id"
-    )
+    block = Cell.decode().coarser(BLOCK_CELLS)
+    block_code = Cell(block.row, block.col).code()
+    sightings = signals.where(is_known_device() & is_valid_cell()).selectExpr(f"{block_code} AS block", "device_id")
     busy = sightings.distinct().groupBy("block").count().where(F.col("count") >= min_devices)
     dense = materialize(busy.select("block"))
-    neighbours = [cell_code(cell_row("block") + rows, cell_col("block") + cols) for rows, cols in _FORWARD_STEPS]
+    neighbours = [F.expr(Cell.decode("block").moved(*step).code()) for step in _FORWARD_STEPS]
     steps = dense.select(F.col("block").alias("a"), F.explode(F.array(*neighbours)).alias("b"))
     patches = label_clusters(dense, semi_join(steps, dense.toDF("b"), "b"), "block")
     return (
         lookup(sightings, patches, "block")
-        .groupBy(
-            cell_row("cluster_id").alias("block_row"),
-            cell_col("cluster_id").alias("block_col"),
-            F.col("cluster_size").alias("blocks"),
-        )
+        .groupBy(*Cell.decode("cluster_id").columns("block"), F.col("cluster_size").alias("blocks"))
         .agg(F.count_distinct("device_id").alias("devices"))
     )
 

@@ -1,6 +1,6 @@
 """What the signal jobs return, stated in DuckDB SQL."""
 
-from catchment.plans.duckdb_terms import CELL_COL, CELL_ROW, KNOWN_DEVICE, VALID_CELL, clusters
+from catchment.plans.duckdb_terms import CELL_CENTRE, CELL_COL, CELL_ROW, KNOWN_DEVICE, VALID_CELL, clusters, metres
 
 SIGNAL_COLUMNS = "device_id, grid_cell_id, observation_ts, source_type, ip_address, observation_date, campaign_id"
 
@@ -41,6 +41,20 @@ SIGNAL_IP_NUMBERS = r"""
             THEN string_split(ip_address, '.')::BIGINT[] END AS n
         FROM device_signals)"""
 
+IMPOSSIBLE_TRAVEL = f"""
+    WITH points AS (
+        SELECT DISTINCT device_id, observation_ts, grid_cell_id, {CELL_CENTRE[0]} AS lat, {CELL_CENTRE[1]} AS lon
+        FROM device_signals WHERE device_id IS NOT NULL AND observation_ts IS NOT NULL AND {VALID_CELL}),
+    track AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY observation_ts, grid_cell_id) AS n FROM points),
+    hops AS (
+        SELECT a.device_id, {metres("a.lat", "a.lon", "b.lat", "b.lon")} AS metres,
+            metres > 1000 AND metres > 300 * (b.observation_ts::HUGEINT - a.observation_ts) AS is_impossible
+        FROM track a JOIN track b ON a.device_id = b.device_id AND b.n = a.n + 1)
+    SELECT device_id, count(*) AS hops, count(*) FILTER (is_impossible) AS impossible_hops,
+        max(metres) FILTER (is_impossible) AS longest_m
+    FROM hops GROUP BY device_id HAVING impossible_hops > 0"""
+
 CELL_DENSITY_PYRAMID = f"""
     SELECT accuracy, floor({CELL_ROW} / side)::BIGINT AS cell_row, floor({CELL_COL} / side)::BIGINT AS cell_col,
         count(*) AS total_signals, count(DISTINCT device_id) AS unique_devices

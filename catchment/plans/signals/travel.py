@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import distance_m
-from catchment.functions.grid import cell_centre, is_valid_cell
+from catchment.functions.grid import Cell, is_valid_cell
 from catchment.functions.times import seconds_between
 from catchment.operators.ordering import SLICE, in_slices
 from catchment.sources.tables import Tables
@@ -44,7 +43,7 @@ def impossible_travel(spark: SparkSession, data_dir: str, max_speed: float = MAX
 def _join_stretches(stretches: DataFrame, keys: list[str], max_speed: float) -> DataFrame:
     """Chain the stretches of track of each key into one, adding the hops between them to their own."""
     came_from = F.lag("end").over(Window.partitionBy(*keys).orderBy("start", "end"))
-    metres = distance_m(cell_centre("came_from.grid_cell_id"), cell_centre("start.grid_cell_id"))
+    metres = F.expr(Cell.decode("came_from.grid_cell_id").centre().metres_to(Cell.decode("start.grid_cell_id").centre()))
     limit = F.greatest(seconds_between("came_from.observation_ts", "start.observation_ts") * max_speed, F.lit(MIN_HOP_M))
     return (
         stretches.withColumn("came_from", came_from)

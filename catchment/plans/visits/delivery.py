@@ -1,10 +1,9 @@
 """Campaign delivery: from a location list to geofences, visits, a regional report and an audience."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import proximity_tier
-from catchment.functions.grid import distance_to_cell
+from catchment.functions.grid import tier_of_cell
 from catchment.functions.text import upper_trim
 from catchment.operators.geofence import geofence_cells
 from catchment.operators.joins import lookup
@@ -42,7 +41,7 @@ def expand_locations(locations: DataFrame) -> DataFrame:
         "city",
         "state",
         "zip",
-        _cell_tier(),
+        tier_of_cell().alias("proximity_tier"),
         F.lit(VISIT_FLAG).alias("visit_flag"),
     )
 
@@ -57,7 +56,8 @@ def number_matches(matches: DataFrame) -> DataFrame:
 def with_location_details(visits: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the location's name and region and the cell's tier, which need not travel through shuffles."""
     details = locations.withColumn("location_name", upper_trim("location_name"))
-    return lookup(visits, details, "location_id").select(*visits.columns, "location_name", "region_name", _cell_tier())
+    tier = tier_of_cell().alias("proximity_tier")
+    return lookup(visits, details, "location_id").select(*visits.columns, "location_name", "region_name", tier)
 
 
 def regional_report(visits: DataFrame) -> DataFrame:
@@ -116,7 +116,3 @@ def campaign_delivery(
 def _store_audience(visits: DataFrame, tables: Tables, output_dir: str | None) -> DataFrame:
     target = output_folder(tables.spark, output_dir) / "campaign_audience"
     return replace_table(audience_sources(visits, tables["audience_feeds"]), target)
-
-
-def _cell_tier() -> Column:
-    return proximity_tier(distance_to_cell()).alias("proximity_tier")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ class Flight:
     start: date
     end: date
 
+    def __str__(self) -> str:
+        return f"{self.list_id}:{self.start}:{self.end}"
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A flight written as ``<list id>:<first day>:<last day>``."""
+        list_id, start, end = text.split(":")
+        return cls(int(list_id), date.fromisoformat(start), date.fromisoformat(end))
+
     def locations(self, tables: Tables) -> DataFrame:
         """The list's locations."""
         return tables["target_locations"].where(F.col("list_id") == self.list_id)

@@ -55,6 +55,12 @@ class Tables:
         """Where a table lies."""
         return SharedPath(self.spark, self.data_dir) / f"{name}.parquet"
 
+    def register_views(self) -> None:
+        """Make the tables that the folder has available to SQL text under their names."""
+        for name in SCHEMAS:
+            if self.path(name).exists():
+                self[name].createOrReplaceTempView(name)
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream, which takes each of its files once, in the order of their arrival."""
         path = self.path(name)
