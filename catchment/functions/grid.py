@@ -6,17 +6,19 @@ code numbers the cells row by row from the south-west corner of the map.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import FEET_PER_METRE, Position, proximity_tier
+from catchment.functions.geo import FEET_PER_METRE, METRES_PER_DEGREE, Position, proximity_tier
 
 GRID_ACCURACY = 4
 CELLS_PER_DEGREE = 10**GRID_ACCURACY
 GRID_ROWS = 180 * CELLS_PER_DEGREE
 GRID_COLS = 360 * CELLS_PER_DEGREE
+MAX_CELL_DIAGONAL_M = math.sqrt(2) * METRES_PER_DEGREE / CELLS_PER_DEGREE
 
 
 class Cell(NamedTuple):

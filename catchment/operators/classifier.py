@@ -1,5 +1,6 @@
 """Logistic models about devices, fitted by MLlib on part of the devices and applied to all of them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 _CATEGORY_SLOTS = 1_024
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 30
+_MIN_EXAMPLES_PER_TASK = 50_000
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-3
 
@@ -44,7 +46,8 @@ class Classifier:
         learner = LogisticRegression(
             family="binomial", regParam=_PRIOR_EXAMPLES / count, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
         )
-        model = learner.fit(training.select("features", F.col(self.label).cast("double").alias("label")))
+        labelled = training.select("features", F.col(self.label).cast("double").alias("label"))
+        model = learner.fit(labelled.coalesce(math.ceil(count / _MIN_EXAMPLES_PER_TASK)))
         with model_path.replacement() as draft:
             model.save(str(draft))
 

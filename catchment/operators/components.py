@@ -10,7 +10,7 @@ analysis" (ICDE 2020).
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,14 +75,16 @@ def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
 
 
 def _solve_remainder(edges: DataFrame) -> DataFrame:
-    def solve(remainder: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([remainder["a"], remainder["b"]]))
-        a, b = codes.reshape(2, -1)
+    """Finish the small rest in one task: hook each root to its lowest neighbour, then shorten all paths."""
+
+    def solve(remainder: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(remainder["a"].chunks + remainder["b"].chunks).dictionary_encode()
+        nodes, (a, b) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return pa.table({"node": nodes, "component": nodes.take(root)})
 
-    return edges.groupBy().applyInPandas(solve, edges.toDF("node", "component").schema)
+    return edges.groupBy().applyInArrow(solve, edges.toDF("node", "component").schema)

@@ -8,16 +8,20 @@ position has no geofence.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catchment.functions.geo import Position, has_valid_position
 from catchment.functions.grid import GRID_COLS, Cell, is_valid_cell
 from catchment.operators.joins import spread
+from catchment.sources.scratch import materialize
 
 GEOFENCE_RADIUS_M = 91.44
 VISIT_REACH = 14
 
 # Signals and places meet in square blocks of cells; a whole number of them goes around the globe.
 _BLOCK_SIDE = 32
+_OWN = Cell("own_row", "own_col")
+_SEEN = Cell("seen_row", "seen_col")
 
 
 def geofence_cells(places: DataFrame, id_column: str, reach: int = VISIT_REACH) -> DataFrame:
@@ -25,8 +29,7 @@ def geofence_cells(places: DataFrame, id_column: str, reach: int = VISIT_REACH)
 
     Adds ``grid_cell_id`` and the cell's distance in rows and columns, ``offset_lat`` and ``offset_lon``.
     """
-    own = Cell("own_row", "own_col")
-    in_own_column, cell = own.moved("offset_lat", 0), own.moved("offset_lat", "offset_lon")
+    in_own_column, cell = _OWN.moved("offset_lat", 0), _OWN.moved("offset_lat", "offset_lon")
     offsets = f"explode(sequence(-{reach}, {reach}))"
     return (
         spread(_with_own_cell(places), id_column)
@@ -47,24 +50,43 @@ def match_geofences(
     join once per block that it overlaps, four times at most rather than some three hundred, so that far
     longer location lists can still be broadcast and the signals need no shuffle.
     """
-    own = Cell("own_row", "own_col")
-    first, last = own.moved(-reach, -reach).coarser(_BLOCK_SIDE), own.moved(reach, reach).coarser(_BLOCK_SIDE)
+    first, last = _OWN.moved(-reach, -reach).coarser(_BLOCK_SIDE), _OWN.moved(reach, reach).coarser(_BLOCK_SIDE)
     blocks = (
         _with_own_cell(places)
         .selectExpr("*", f"explode(sequence({first.row}, {last.row})) AS block_row")
         .selectExpr("*", f"explode(sequence({first.col}, {last.col})) AS block_col")
-        .selectExpr(*places.columns, own.row, own.col, _block_number(Cell("block_row", "block_col")))
+        .selectExpr(*places.columns, _OWN.row, _OWN.col, _block_number(Cell("block_row", "block_col")))
     )
-    seen = Cell.decode()
-    steps_east = f"pmod({seen.col} - {own.col} + {reach}, {GRID_COLS})"
-    unwrapped = Cell(seen.row, f"({own.col} - {reach} + {steps_east})")
+    steps_east = f"pmod({_SEEN.col} - {_OWN.col} + {reach}, {GRID_COLS})"
+    unwrapped = Cell(_SEEN.row, f"({_OWN.col} - {reach} + {steps_east})")
     return (
         observed.where(is_valid_cell())
-        .selectExpr("*", _block_number(seen.coarser(_BLOCK_SIDE)))
+        .select("*", *Cell.decode().columns("seen"))
+        .selectExpr("*", _block_number(_SEEN.coarser(_BLOCK_SIDE)))
         .join(blocks, ["_block", *on])
-        .where(f"abs({seen.row} - {own.row}) <= {reach} AND {steps_east} <= {2 * reach}")
+        .where(f"abs({_SEEN.row} - {_OWN.row}) <= {reach} AND {steps_east} <= {2 * reach}")
         .where(_touches_circle(unwrapped))
-        .drop("_block", own.row, own.col)
+        .drop("_block", _OWN.row, _OWN.col, _SEEN.row, _SEEN.col)
+    )
+
+
+def count_shared_cells(pairs: DataFrame, places: DataFrame, id_column: str, reach: int = VISIT_REACH) -> DataFrame:
+    """Those pairs of places (``<id>_a``, ``<id>_b``) whose geofences share cells, with ``shared_cells``.
+
+    Each row of a geofence is one unbroken run of columns, so two geofences are compared run by run.
+    """
+    cell = Cell.holding(Position()).moved("offset_lat", "offset_lon")
+    cells = geofence_cells(places, id_column, reach).select(id_column, *cell.columns("cell"))
+    runs = materialize(cells.groupBy(id_column, "cell_row").agg(F.min("cell_col"), F.count("*")))
+    runs_a, runs_b = (runs.toDF(f"{id_column}_{side}", "_row", f"_west_{side}", f"_width_{side}") for side in "ab")
+    shift = f"(pmod(_west_b - _west_a + {GRID_COLS // 2}, {GRID_COLS}) - {GRID_COLS // 2})"
+    shared = F.expr(f"greatest(least(_width_a, {shift} + _width_b) - greatest({shift}, 0), 0)")
+    return (
+        pairs.join(runs_a, f"{id_column}_a")
+        .join(runs_b, [f"{id_column}_b", "_row"])
+        .groupBy(*pairs.columns)
+        .agg(F.sum(shared).alias("shared_cells"))
+        .where(F.col("shared_cells") > 0)
     )
 
 

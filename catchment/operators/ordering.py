@@ -1,4 +1,4 @@
-"""Row numbers and neighbouring rows for groups that are too large for one task.
+"""Row numbers, quantiles and neighbouring rows for groups that are too large for one task.
 
 A window sorts each group in a single task. Here a group is cut into slices of its order, each slice is
 worked on by itself, and only a summary or the two end rows of each slice meet again.
@@ -6,6 +6,7 @@ worked on by itself, and only a summary or the two end rows of each slice meet a
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ from catchment.sources.scratch import materialize
 SLICE = "_slice"
 MAX_WINDOW_ROWS = 100_000
 
+# The low bits of a generated id count the rows of a task.
+_IDS_PER_TASK = 2**33
+
+
+def ascending(order: Sequence[str]) -> list[Column]:
+    """Sort keys that put nulls last, where Spark would put them first."""
+    return [F.asc_nulls_last(name) for name in order]
+
 
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the column ``SLICE``, which numbers stretches of about equal size along ``order``, nulls last.
@@ -27,31 +36,49 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return by_origin.repartitionByRange(*ascending(order), SLICE).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window or grouping by ``SLICE``, whose hashing could give one task several slices."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
+def number_all(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Add ``name``: consecutive numbers over the whole table by ``order``. Collects one count per slice."""
+    placed = _placed_in_slices(rows, order)
+    sizes = dict(placed.groupBy(SLICE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    return placed.select(*rows.columns, (F.get(F.lit(list(starts)), SLICE) + F.col("_place")).alias(name))
+
+
 def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, max_window_rows: int = MAX_WINDOW_ROWS
 ) -> DataFrame:
     """Add ``name``: each row's place in its group by ``order``, nulls last, from 1 without gaps.
 
-    Without ``keys`` the whole table is one group. A plain window is used if a count shows that no group
-    has more than ``max_window_rows`` rows.
+    A plain window does it if a count shows that no group has more than ``max_window_rows`` rows. The rows
+    are read more than once, so materialize them if they are costly.
     """
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > max_window_rows).isEmpty():
+    if rows.groupBy(*keys).count().where(F.col("count") > max_window_rows).isEmpty():
         group = Window.partitionBy(*keys).orderBy(*ascending(order))
         return rows.withColumn(name, F.row_number().over(group).cast("long"))
 
-    full_order = [*keys, *order]
-    ordered = in_slices(rows, full_order).sortWithinPartitions(*ascending(full_order))
-    # The generated id counts up by one within a task, and so within a slice.
-    positioned = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
-    slices = positioned.groupBy(*keys, SLICE).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+    placed = _placed_in_slices(rows, [*keys, *order])
+    parts = placed.groupBy(*keys, SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_rows")
-    shifts = slices.select(*keys, SLICE, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    shifted = lookup(positioned, shifts, [*keys, SLICE], nulls_match=True)
-    return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
+    shifts = parts.select(*keys, SLICE, (rows_before + 1 - F.col("_first")).alias("_shift"))
+    shifted = lookup(placed, shifts, [*keys, SLICE], nulls_match=True)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
+    """Per group its ``count`` and, under each name, the ceil(count * quantile)-th smallest ``value``.
+
+    Unlike Spark's exact percentiles this never holds a group in memory. Values must not be null.
+    """
+    values = materialize(rows.select(*keys, value))
+    ranked = lookup(number_rows(values, keys, [value], "_rank"), values.groupBy(*keys).count(), keys, nulls_match=True)
+    ranks = {name: F.ceil(F.col("count") * q.numerator / q.denominator) for name, q in quantiles.items()}
+    picks = [F.max(F.when(F.col("_rank") == rank, F.col(value))).alias(name) for name, rank in ranks.items()]
+    return ranked.groupBy(*keys, "count").agg(*picks)
 
 
 def with_previous(
@@ -71,22 +98,7 @@ def with_previous(
     return marked.withColumn(name, F.when(opens_slice, F.lag(value).over(ends)).otherwise(F.col(name))).drop(SLICE)
 
 
-def ascending(order: Sequence[str]) -> list[Column]:
-    """Sort keys that put nulls last, where Spark would put them first."""
-    return [F.asc_nulls_last(name) for name in order]
-
-
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per group its ``count`` and, under each name, the ceil(count * quantile)-th smallest ``value``.
-
-    Unlike Spark's exact percentiles this never holds a group in memory. Values must not be null.
-    """
-    values = materialize(rows.select(*keys, value))
-    ranked = number_rows(values, keys, [value], "_rank")
-    picks = [
-        F.max(F.when(F.col("_rank") == F.ceil(F.col("count") * q.numerator / q.denominator), F.col(value))).alias(name)
-        for name, q in quantiles.items()
-    ]
-    return lookup(ranked, values.groupBy(*keys).count(), keys, nulls_match=True).groupBy(*keys, "count").agg(*picks)
+def _placed_in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with their slice and their ``_place`` in it from 0, stored so that neither can change."""
+    ordered = in_slices(rows, order).sortWithinPartitions(*ascending(order))
+    return materialize(ordered.withColumn("_place", F.monotonically_increasing_id() % _IDS_PER_TASK))

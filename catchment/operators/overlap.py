@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import lookup
+from catchment.operators.joins import lookup, spread
 
 MAX_BUNDLE_GROUPS = 64
 
@@ -25,11 +25,14 @@ def shared_members(
         .groupBy(member, bundle)
         .agg(F.sort_array(F.collect_list(group)).alias("groups"))
     )
-    return (
+    combinations = (
         bundles.select(member, F.col("groups").alias("groups_a"))
         .join(bundles.select(member, F.col("groups").alias("groups_b")), member)
         .groupBy("groups_a", "groups_b")
         .count()
+    )
+    return (
+        spread(combinations, "groups_a", "groups_b")
         .select(F.explode("groups_a").alias("group_a"), "groups_b", "count")
         .select("group_a", F.explode("groups_b").alias("group_b"), "count")
         .where(F.col("group_a") < F.col("group_b"))

@@ -28,7 +28,7 @@ def similar_texts(
     rows: DataFrame, block: Sequence[str], text: str, max_direct_block: int = MAX_DIRECT_BLOCK
 ) -> DataFrame:
     """One row per block and pair of distinct texts in it, ``text_a`` < ``text_b``, with ``edit_distance``."""
-    texts = materialize(rows.select(*block, F.col(text).alias("text")).dropna().distinct())
+    texts = materialize(rows.select(*block, F.col(text).alias("text")).distinct())
     crowded = texts.groupBy(*block).count().where(F.col("count") > max_direct_block)
     if crowded.isEmpty():
         candidates = _direct_candidates(texts, block)
@@ -59,12 +59,9 @@ def _indexed_candidates(texts: DataFrame, block: Sequence[str]) -> DataFrame:
         .agg(F.min(F.struct("count", "start", "piece")).alias("rarest"))
         .select(*block, "text", "rarest.start", "rarest.piece")
     )
-    alike = (
-        _shortened(probes, place)
-        .join(_shortened(pieces, place).withColumnRenamed("piece", "other_piece"), [*place, "shortened"])
-        .drop("shortened")
-        .distinct()
-    )
+    # Spark does not see how much the deletions multiply the rows, and must not broadcast them.
+    index = _shortened(pieces, place).withColumnRenamed("piece", "other_piece").hint("merge")
+    alike = materialize(_shortened(probes, place).join(index, ["shortened", *place]).drop("shortened").distinct())
     others = pieces.withColumnsRenamed({"text": "other", "piece": "other_piece"})
     found = probes.join(alike, [*place, "piece"]).join(others, [*place, "other_piece"])
     return found.where(_searches_for_other()).select(*block, "text", "other")
@@ -78,7 +75,7 @@ def _shortened(pieces: DataFrame, place: Sequence[str]) -> DataFrame:
     return (
         distinct.withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
         .withColumn("second", F.explode(F.sequence(F.least(first + 1, past_end), past_end)))
-        .select(*place, "piece", _without(_without(piece, second), first).alias("shortened"))
+        .select(*place, "piece", F.xxhash64(_without(_without(piece, second), first)).alias("shortened"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.devices import device_fingerprint, is_known_device
 from catchment.operators.joins import lookup
-from catchment.operators.ordering import number_rows
+from catchment.operators.ordering import number_all
 from catchment.plans.audiences.feeds import BOUGHT_FEEDS, WEEKLY_FEED, feed_rows
 from catchment.plans.visits.matching import list_visitors
 from catchment.sources.scratch import materialize
@@ -96,7 +96,7 @@ def sketch_overlaps(sketches: DataFrame) -> DataFrame:
 
     Each audience looks up those before it by number, so the work is one step per row of the result.
     """
-    numbered = number_rows(materialize(sketches), [], ["audience"], "number")
+    numbered = number_all(sketches, ["audience"], "number")
     earlier = numbered.toDF("audience_a", "sketch_a", "number")
     later = (
         numbered.toDF("audience_b", "sketch_b", "number")

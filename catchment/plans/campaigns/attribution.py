@@ -98,7 +98,7 @@ def last_touches(visits: DataFrame, impressions: DataFrame, lookback_days: int =
 def verify_visits(visits: DataFrame, matches: DataFrame, seconds: int = CONFIRMATION_SECONDS) -> DataFrame:
     """Per campaign its distinct reported visits, those that can be checked, and those a match confirms."""
     place = ["device_id", "location_id"]
-    sightings = matches.where(is_known_device())
+    sightings = semi_join(matches.where(is_known_device()), visits, place)
     checked = with_event_nearby(visits.distinct(), sightings, place, "visit_ts", "observation_ts", seconds)
     return checked.groupBy("campaign_id").agg(
         F.count("*").alias("reported"),

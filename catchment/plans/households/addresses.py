@@ -48,9 +48,8 @@ def pick_survivors(records: DataFrame) -> DataFrame:
 def typo_pairs(records: DataFrame) -> DataFrame:
     """The cleaned spellings of ``address_1`` with one zip code and first word that are 1 or 2 edits apart."""
     spellings = (
-        records.where(is_digits("zip5", 5))
+        records.where(is_digits("zip5", 5) & F.isnotnull("address_1"))
         .select("zip5", clean_address("address_1").alias("address"))
-        .where(F.col("address") != "")
         .withColumn("house_number", first_word("address"))
     )
     pairs = similar_texts(spellings, ["zip5", "house_number"], "address").drop("house_number")

@@ -7,7 +7,7 @@ from catchment.functions.addresses import postal_key
 from catchment.functions.text import matches_whole, upper_trim
 from catchment.operators.components import label_clusters, star_edges
 from catchment.operators.joins import lookup
-from catchment.operators.ordering import number_rows
+from catchment.operators.ordering import number_all
 from catchment.sources.parquet import create_table, require_absent
 from catchment.sources.scratch import output_folder
 from catchment.sources.tables import Tables
@@ -168,5 +168,4 @@ def _unmatched(matched: DataFrame) -> DataFrame:
 
 
 def _with_new_ids(per_key: DataFrame, highest_id: int) -> DataFrame:
-    ranked = number_rows(per_key, [], [_KEY], "rank")
-    return ranked.select((F.col("rank") + highest_id).alias("household_id"), *per_key.columns)
+    return number_all(per_key, [_KEY], "household_id", first=highest_id + 1).select("household_id", *per_key.columns)

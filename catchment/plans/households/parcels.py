@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geo import has_valid_position
 from catchment.functions.grid import Cell, is_valid_cell
-from catchment.operators.joins import lookup
+from catchment.operators.joins import lookup, spread
 from catchment.operators.ordering import number_rows
 from catchment.operators.proximity import pairs_within
 from catchment.plans.visits.matching import primary_signals
+from catchment.sources.scratch import materialize
 from catchment.sources.tables import Tables
 
 PARCEL_RADIUS_M = 100.0
@@ -38,7 +39,7 @@ def with_nearest_parcel(observed: DataFrame, parcels: DataFrame, radius_m: float
 
 def candidate_parcels(observed: DataFrame, parcels: DataFrame, radius_m: float = PARCEL_RADIUS_M) -> DataFrame:
     """All parcels in range of each observed cell, each at its nearest position, ranked by distance."""
-    candidates = (
+    candidates = materialize(
         pairs_within(_cell_centres(observed), _positions(parcels).distinct(), radius_m)
         .groupBy("grid_cell_id", "parcel_id")
         .agg(F.min("distance_m").alias("distance_m"))
@@ -68,7 +69,7 @@ def parcels_within_radius(spark: SparkSession, data_dir: str, radius_m: float =
 def _cell_centres(observed: DataFrame) -> DataFrame:
     centre = Cell.decode().centre()
     cells = observed.select("grid_cell_id").where(is_valid_cell()).distinct()
-    return cells.selectExpr("grid_cell_id", f"{centre.lat} AS lat", f"{centre.lon} AS lon")
+    return spread(cells, "grid_cell_id").selectExpr("grid_cell_id", f"{centre.lat} AS lat", f"{centre.lon} AS lon")
 
 
 def _positions(parcels: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def mapped_points(locations: DataFrame) -> DataFrame:
 
 def build_cell_map(points: DataFrame) -> DataFrame:
     """The cells of each point with the distance to their centres. Rows keep the position they are for."""
-    cells = geofence_cells(points, "point_id", CELL_MAP_REACH)
+    cells = geofence_cells(points, "point_id", reach=CELL_MAP_REACH)
     return cells.select("grid_cell_id", *points.columns, distance_to_cell().alias("distance_m"))
 
 

@@ -6,12 +6,13 @@ All three searches run between distinct positions, so a spot with many entries i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.geo import Position, has_valid_position
+from catchment.functions.geo import has_valid_position
+from catchment.functions.grid import MAX_CELL_DIAGONAL_M
 from catchment.functions.text import upper_trim
-from catchment.operators.components import label_clusters, star_edges
-from catchment.operators.geofence import geofence_cells, match_geofences
+from catchment.operators.components import label_clusters
+from catchment.operators.geofence import GEOFENCE_RADIUS_M, count_shared_cells
 from catchment.operators.joins import lookup, spread
-from catchment.operators.proximity import pairs_within
+from catchment.operators.proximity import NEAR, links_within, pairs_within
 from catchment.plans.visits.matching import locations_in_use
 from catchment.sources.tables import Tables
 
@@ -19,33 +20,29 @@ RIVAL_RADIUS_M = 5_000.0
 DUPLICATE_RADIUS_M = 30.0
 
 _SPOT = ["lat", "lon"]
-_AS_NEAR = {"lat": "near_lat", "lon": "near_lon"}
+_AS_NEAR = {"lat": NEAR.lat, "lon": NEAR.lon}
 
 
 def overlapping_pairs(locations: DataFrame) -> DataFrame:
     """The pairs of locations whose geofences share cells, with their number and the pair's distance."""
-    spots = locations.groupBy(*_SPOT).agg(F.min("location_id").alias("spot"), F.max("location_id").alias("last_id"))
-    cells = geofence_cells(spots, "spot").select("grid_cell_id", F.col("spot").alias("spot_a"))
-    pairs = (
-        match_geofences(cells, spots)
-        .where(F.col("spot_a") < F.col("last_id"))
-        .groupBy("spot_a", F.col("spot").alias("spot_b"))
-        .agg(F.count("*").alias("shared_cells"))
-    )
-    members = lookup(locations, spots, _SPOT).select("spot", "location_id", "list_id", *_SPOT)
-    side_a, side_b = (
-        members.toDF(*(f"{name}_{side}" for name in ("spot", "location", "list", *_SPOT))) for side in "ab"
+    spots = (
+        locations.where(has_valid_position())
+        .groupBy(*_SPOT)
+        .agg(F.min("location_id").alias("spot"), F.max("location_id").alias("last_id"))
     )
+    close = pairs_within(
+        spread(spots, "spot").select(*_SPOT, F.col("spot").alias("spot_a")),
+        spots.withColumnsRenamed({**_AS_NEAR, "spot": "spot_b"}),
+        2 * GEOFENCE_RADIUS_M + MAX_CELL_DIAGONAL_M,
+    ).where(F.col("spot_a") < F.col("last_id"))
+    pairs = count_shared_cells(close.select("spot_a", "spot_b", "distance_m"), spots, "spot")
+    members = lookup(locations, spots, _SPOT).select("spot", "location_id", "list_id")
+    side_a, side_b = (members.toDF(f"spot_{side}", f"location_{side}", f"list_{side}") for side in "ab")
+    same_list = F.coalesce(F.col("list_a") == F.col("list_b"), F.lit(False))
     return (
         lookup(spread(lookup(side_a, pairs, "spot_a"), "location_a"), side_b, "spot_b")
         .where(F.col("location_a") < F.col("location_b"))
-        .select(
-            "location_a",
-            "location_b",
-            "shared_cells",
-            F.expr(Position("lat_a", "lon_a").metres_to(Position("lat_b", "lon_b"))).alias("distance_m"),
-            F.coalesce(F.col("list_a") == F.col("list_b"), F.lit(False)).alias("same_list"),
-        )
+        .select("location_a", "location_b", "shared_cells", "distance_m", same_list.alias("same_list"))
     )
 
 
@@ -69,8 +66,9 @@ def nearest_rivals(locations: DataFrame, radius_m: float = RIVAL_RADIUS_M) -> Da
         )
     )
     rival_id = F.when(F.col("list_id") == F.col("first_list"), F.col("other_id")).otherwise(F.col("first_id"))
-    anyone = pairs_within(sites.select(*site), spots.withColumnsRenamed(_AS_NEAR), radius_m)
-    own = pairs_within(sites.select(*site), sites.withColumnsRenamed(_AS_NEAR), radius_m, on=["list_id"])
+    askers = spread(sites.select(*site), *site)
+    anyone = pairs_within(askers, spots.withColumnsRenamed(_AS_NEAR), radius_m)
+    own = pairs_within(askers, sites.withColumnsRenamed(_AS_NEAR), radius_m, on=["list_id"])
     found = (
         anyone.withColumn("rival_id", rival_id)
         .unionByName(own.withColumn("count", -F.col("count")), allowMissingColumns=True)
@@ -90,9 +88,7 @@ def duplicate_groups(locations: DataFrame, radius_m: float = DUPLICATE_RADIUS_M)
         .select("location_id", *_SPOT, upper_trim("location_name").alias("name"))
         .where(F.col("name") != "")
     )
-    spots = named.groupBy("name", *_SPOT).agg(F.min("location_id").alias("a"))
-    nearby = pairs_within(spots, spots.withColumnsRenamed({**_AS_NEAR, "a": "b"}), radius_m, on=["name"])
-    edges = nearby.select("a", "b").unionByName(star_edges(named, ["name", *_SPOT], "location_id"))
+    edges = links_within(named, "location_id", radius_m, on=["name"])
     groups = label_clusters(locations.select("location_id"), edges, "location_id")
     return groups.withColumnsRenamed({"cluster_id": "group_id", "cluster_size": "group_size"})
 

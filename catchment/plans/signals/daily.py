@@ -1,7 +1,8 @@
 """The daily task: raw observations in ``dt=<day>`` folders become metrics per grid cell, once per day."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ DEFAULT_RUN_DATE = date(2020, 1, 15)
 DEFAULT_FIRST_DAY = date(2019, 12, 23)
 DEFAULT_LAST_DAY = date(2020, 2, 9)
 
+METRICS_FOLDER = "daily_cell_metrics"
+
 # A backfill publishes after this many days, which bounds the work that a stop can lose.
 DAYS_PER_JOB = 64
 
@@ -43,32 +46,33 @@ def run_day(spark: SparkSession, run_date: date, input_path: str, output_path: s
 def run_days(spark: SparkSession, first_day: date, last_day: date, input_path: str, output_path: str) -> DataFrame:
     """Publish the cell metrics of a range of raw day folders, and return those of the whole range.
 
-    Days with a completion marker are left alone, and the leftovers of an unfinished day are replaced.
     A day whose raw folder is missing is an error, lest it be marked complete before its data has come.
     """
-    raw, metrics = _raw_folders(spark, input_path), _metrics_folders(spark, output_path)
-    days = days_between(first_day, last_day)
-    pending = metrics.pending(days)
-    if missing := sorted(set(pending) - set(raw.days())):
-        raise FileNotFoundError(f"{raw.folder(missing[0])} has not arrived")
-    for some_days in batched(pending, DAYS_PER_JOB):
-        metrics.publish(cell_metrics(raw.read(some_days), "dt"), some_days, sort_by=["grid_cell_id"])
-    return metrics.read(days).select(F.col("dt").alias("observation_date"), "*").drop("dt")
+    raw = DayFolders(SharedPath(spark, input_path), _RAW_SCHEMA)
+
+    def read_days(days: Sequence[date]) -> DataFrame:
+        if missing := set(days) - set(raw.days()):
+            raise FileNotFoundError(f"{raw.folder(min(missing))} has not arrived")
+        return raw.read(days)
+
+    return _publish_pending(read_days, days_between(first_day, last_day), SharedPath(spark, output_path))
 
 
 def land_raw_days(signals: DataFrame, days: Sequence[date], input_path: str) -> None:
     """File the signals of some days in the raw day folders, for collectors that deliver one flat table."""
-    raw = _raw_folders(signals.sparkSession, input_path)
+    raw = DayFolders(SharedPath(signals.sparkSession, input_path), _RAW_SCHEMA)
     if pending := raw.pending(days):
-        by_day = signals.select("device_id", "grid_cell_id", "observation_ts", F.col("observation_date").alias("dt"))
-        raw.publish(by_day.where(F.col("dt").isin(pending)), pending)
+        raw.publish(_filed_under(signals, pending), pending)
 
 
 def daily_cell_metrics(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Land one day of the signal table as a raw folder, aggregate it per grid cell and publish it once."""
-    return daily_cell_backfill(spark, data_dir, run_date, run_date, output_dir).drop("observation_date")
+    folder = output_folder(spark, output_dir)
+    input_path = str(folder / "raw_observations")
+    land_raw_days(Tables(spark, data_dir)["device_signals"], [run_date], input_path)
+    return run_day(spark, run_date, input_path, str(folder / METRICS_FOLDER))
 
 
 def daily_cell_backfill(
@@ -78,16 +82,21 @@ def daily_cell_backfill(
     last_day: date = DEFAULT_LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Catch the daily task up over a date range, resuming after a stop without redoing finished days."""
-    folder = output_folder(spark, output_dir)
-    input_path, output_path = str(folder / "raw_observations"), str(folder / "daily_cell_metrics")
-    land_raw_days(Tables(spark, data_dir)["device_signals"], days_between(first_day, last_day), input_path)
-    return run_days(spark, first_day, last_day, input_path, output_path)
+    """Catch the daily task up from the signal table, resuming after a stop without redoing finished days."""
+    read_days = partial(_filed_under, Tables(spark, data_dir)["device_signals"])
+    target = output_folder(spark, output_dir) / METRICS_FOLDER
+    return _publish_pending(read_days, days_between(first_day, last_day), target)
 
 
-def _raw_folders(spark: SparkSession, path: str) -> DayFolders:
-    return DayFolders(SharedPath(spark, path), _RAW_SCHEMA)
+def _publish_pending(
+    read_days: Callable[[Sequence[date]], DataFrame], days: Sequence[date], target: SharedPath
+) -> DataFrame:
+    """Leave the days with a completion marker alone, and write the others, replacing any leftovers."""
+    metrics = DayFolders(target, _METRICS_SCHEMA)
+    for some_days in batched(metrics.pending(days), DAYS_PER_JOB):
+        metrics.publish(cell_metrics(read_days(some_days), "dt"), some_days, sort_by=["grid_cell_id"])
+    return metrics.read(days).select(F.col("dt").alias("observation_date"), "*").drop("dt")
 
 
-def _metrics_folders(spark: SparkSession, path: str) -> DayFolders:
-    return DayFolders(SharedPath(spark, path), _METRICS_SCHEMA)
+def _filed_under(signals: DataFrame, days: Sequence[date]) -> DataFrame:
+    return signals.where(F.col("observation_date").isin(*days)).withColumnRenamed("observation_date", "dt")

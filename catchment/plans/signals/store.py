@@ -5,7 +5,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import lookup
 from catchment.sources.catalog import declare_external_table
 from catchment.sources.days import DayFolders
 from catchment.sources.paths import SharedPath
@@ -41,11 +40,16 @@ def merge_signals(store: DayFolders, arrivals: DataFrame) -> None:
     Only the days that the arrivals belong to are read, and files are only ever added. So a stop loses
     nothing, and repeating a merge adds just what is still missing.
     """
-    new = arrivals.groupBy(*SIGNAL_KEY).agg(F.min("received_ts").alias("received_ts"))
-    if store.days():
-        touched_days = [day for (day,) in arrivals.select(store.column).distinct().collect()]
-        new = lookup(new, store.read(touched_days), SIGNAL_KEY, "left_anti", nulls_match=True)
-    store.append(new)
+    touched_days = [day for (day,) in arrivals.select(store.column).distinct().collect()] if store.days() else []
+    stored = store.read(touched_days).select(*SIGNAL_KEY, F.lit(True).alias("is_stored"))
+    # One grouping drops both the repeats among the arrivals and the signals that are stored.
+    store.append(
+        arrivals.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*SIGNAL_KEY)
+        .agg(F.min("received_ts").alias("received_ts"), F.bool_or("is_stored").alias("is_stored"))
+        .where(F.isnull("is_stored"))
+        .drop("is_stored")
+    )
 
 
 def late_signal_merge(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.grid import Cell, is_valid_cell
 from catchment.functions.times import seconds_between
-from catchment.operators.ordering import SLICE, in_slices
+from catchment.operators.ordering import SLICE, in_slices, one_task_per_slice
 from catchment.sources.tables import Tables
 
 # A hop is impossible if it is longer than a position can be wrong and faster than an airliner.
@@ -20,19 +20,17 @@ def impossible_hops(signals: DataFrame, max_speed: float = MAX_SPEED_M_PER_S) ->
     the hops inside each slice are counted, and then those from the end of one slice to the start of the next.
     """
     point = ["device_id", "observation_ts", "grid_cell_id"]
-    points = in_slices(signals.where(is_valid_cell()).select(*point).dropna(), point)
-    stretches = points.select(
-        "device_id",
-        SLICE,
-        F.struct("observation_ts", "grid_cell_id").alias("start"),
-        F.struct("observation_ts", "grid_cell_id").alias("end"),
-        F.lit(0).alias("hops"),
-        F.lit(0).alias("impossible_hops"),
-        F.lit(None).alias("longest_m"),
+    points = one_task_per_slice(in_slices(signals.where(is_valid_cell()).select(*point).dropna(), point))
+    stretches = points.withColumns(
+        {
+            **dict.fromkeys(["start_ts", "end_ts"], F.col("observation_ts")),
+            **dict.fromkeys(["start_cell", "end_cell"], F.col("grid_cell_id")),
+            **dict.fromkeys(["hops", "impossible_hops", "longest_m"], F.lit(0)),
+        }
     )
-    slices = _join_stretches(stretches, ["device_id", SLICE], max_speed)
-    tracks = _join_stretches(slices, ["device_id"], max_speed)
-    return tracks.where(F.col("impossible_hops") > 0).drop("start", "end")
+    slices = _chain(stretches, ["device_id", SLICE], max_speed)
+    tracks = _chain(slices, ["device_id"], max_speed)
+    return tracks.where(F.col("impossible_hops") > 0).select("device_id", "hops", "impossible_hops", "longest_m")
 
 
 def impossible_travel(spark: SparkSession, data_dir: str, max_speed: float = MAX_SPEED_M_PER_S) -> DataFrame:
@@ -40,20 +38,26 @@ def impossible_travel(spark: SparkSession, data_dir: str, max_speed: float = MAX
     return impossible_hops(Tables(spark, data_dir)["device_signals"], max_speed)
 
 
-def _join_stretches(stretches: DataFrame, keys: list[str], max_speed: float) -> DataFrame:
-    """Chain the stretches of track of each key into one, adding the hops between them to their own."""
-    came_from = F.lag("end").over(Window.partitionBy(*keys).orderBy("start", "end"))
-    metres = F.expr(Cell.decode("came_from.grid_cell_id").centre().metres_to(Cell.decode("start.grid_cell_id").centre()))
-    limit = F.greatest(seconds_between("came_from.observation_ts", "start.observation_ts") * max_speed, F.lit(MIN_HOP_M))
+def _chain(stretches: DataFrame, keys: list[str], max_speed: float) -> DataFrame:
+    """Join the stretches of track of each key into one, adding the hops between them to their own."""
+    along = Window.partitionBy(*keys).orderBy("start_ts", "start_cell", "end_ts", "end_cell")
+    metres = F.expr(Cell.decode("from_cell").centre().metres_to(Cell.decode("start_cell").centre()))
+    possible_m = F.greatest(seconds_between("from_ts", "start_ts") * float(max_speed), F.lit(MIN_HOP_M))
+    is_hop = (F.col("from_ts") != F.col("start_ts")) | (F.col("from_cell") != F.col("start_cell"))
     return (
-        stretches.withColumn("came_from", came_from)
-        .withColumn("metres", metres)
-        .withColumn("impossible_m", F.when(F.col("metres") > limit, F.col("metres")))
+        stretches.withColumns(
+            {
+                "from_ts": F.lag("end_ts").over(along),
+                "from_cell": F.lag("end_cell").over(along),
+                "step": F.row_number().over(along),
+            }
+        )
+        .withColumn("impossible_m", F.when(metres > possible_m, metres))
         .groupBy(*keys)
         .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.sum("hops") + F.count_if(F.col("came_from") != F.col("start"))).alias("hops"),
+            *(F.min_by(name, "step").alias(name) for name in ("start_ts", "start_cell")),
+            *(F.max_by(name, "step").alias(name) for name in ("end_ts", "end_cell")),
+            (F.sum("hops") + F.count_if(is_hop)).alias("hops"),
             (F.sum("impossible_hops") + F.count("impossible_m")).alias("impossible_hops"),
             F.max(F.greatest("longest_m", "impossible_m")).alias("longest_m"),
         )

@@ -13,12 +13,12 @@ from catchment.operators.components import label_clusters
 from catchment.operators.geofence import geofence_cells, match_geofences
 from catchment.operators.intervals import followed_within, sessions, with_event_nearby, with_recent_events
 from catchment.operators.joins import anti_join, lookup, semi_join
-from catchment.operators.ordering import exact_quantiles, number_rows, with_previous
+from catchment.operators.ordering import exact_quantiles, number_all, number_rows, with_previous
 from catchment.operators.overlap import shared_members
-from catchment.operators.proximity import pairs_within
+from catchment.operators.proximity import links_within, pairs_within
 from catchment.operators.spelling import similar_texts
 from tests.edge_tables import BAD_POSITIONS, TOWNS
-from tests.support import bag, cell_at, frame, metres
+from tests.support import bag, cell_at, frame, metres, settings
 
 
 @pytest.fixture
@@ -26,6 +26,13 @@ def dice():
     return random.Random(11)
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keep Spark from merging the small partitions of a test into one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def fence(lat, lon, reach):
     for north, east in product(range(-reach, reach + 1), repeat=2):
         row, col = math.floor(lat * 10_000) + north, math.floor(lon * 10_000) + east
@@ -64,7 +71,7 @@ def test_geofences_at_the_poles_and_the_date_line(spark, reach):
     positions = [(n, *position) for n, position in enumerate(TOWNS + BAD_POSITIONS)]
     places = frame(spark, "id int, lat double, lon double", positions)
     expected = bag((n, cell) for n, town in enumerate(TOWNS) for cell in fence(*town, reach))
-    assert bag(geofence_cells(places, "id", reach).select("id", "grid_cell_id")) == expected
+    assert bag(geofence_cells(places, "id", reach=reach).select("id", "grid_cell_id")) == expected
 
     around = {(cell_at(*town, *step),) for town in TOWNS for step in product(range(-12, 13), range(-45, 46))}
     observed = frame(spark, "grid_cell_id bigint", [*around, (None,)])
@@ -84,16 +91,23 @@ def test_the_radius_search_is_complete_at_every_latitude(spark, dice, radius):
     assert {(row.a, row.b): row.distance_m for row in rows} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("keys", "max_window_rows"), [(["k"], 10_000), (["k"], 10), ([], 10_000), ([], 10)])
-def test_rows_are_numbered_without_gaps(spark, dice, keys, max_window_rows):
+@pytest.mark.parametrize("max_window_rows", [10, 10_000])
+def test_groups_are_numbered_without_gaps(spark, dice, many_slices, max_window_rows):
     rows = [(dice.choice(["hot", "hot", "cold", None]), dice.choice([None, 0, dice.randrange(99)])) for _ in range(900)]
     seen, expected = Counter(), []
     for key, value in sorted(rows, key=lambda row: (row[1] is None, row[1])):
-        group = key if keys else ()
-        seen[group] += 1
-        expected.append((*[key][: len(keys)], value, seen[group]))
-    numbered = number_rows(frame(spark, "k string, v int", rows).repartition(5), keys, ["v"], "n", max_window_rows)
-    assert bag(numbered.select(*keys, "v", "n")) == bag(expected)
+        seen[key] += 1
+        expected.append((key, value, seen[key]))
+    numbered = number_rows(frame(spark, "k string, v int", rows).repartition(5), ["k"], ["v"], "n", max_window_rows)
+    assert bag(numbered) == bag(expected)
+
+
+@pytest.mark.parametrize("count", [0, 900])
+def test_a_whole_table_is_numbered_without_gaps(spark, dice, many_slices, count):
+    values = [dice.choice([None, 0, dice.randrange(99)]) for _ in range(count)]
+    numbered = number_all(frame(spark, "v int", zip(values)).repartition(5), ["v"], "n", first=2**31 - 9)
+    in_order = sorted(values, key=lambda value: (value is None, value))
+    assert bag(numbered.select("n", "v")) == bag(enumerate(in_order, start=2**31 - 9))
 
 
 def test_the_previous_row_is_found_across_slices(spark, dice):
@@ -124,6 +138,14 @@ def test_components_of_chains_stars_and_loners(spark, dice, node_type, max_remai
     assert bag(labelled) == bag((node, min(group), len(group)) for group in groups for node in group)
 
 
+def test_sparse_links_connect_what_all_pairs_in_range_do(spark, dice):
+    points = [(n, n % 2, *position) for n, position in enumerate(scattered(dice, 0.001, 100))]
+    in_range = [(a[0], b[0]) for a, b in combinations(points, 2) if a[1] == b[1] and metres(*a[2:], *b[2:]) <= 30]
+    nodes = frame(spark, "id int, kind int, lat double, lon double", points)
+    found = label_clusters(nodes, links_within(nodes, "id", 30.0, on=["kind"]), "id")
+    assert bag(found) == bag(label_clusters(nodes, frame(spark, "a int, b int", in_range), "id"))
+
+
 def test_sessions_end_only_after_more_than_the_gap(spark):
     spans = [(-25, -25), (-15, -15), (-4, 100), (20, 30), (110, 110), (121, 121)]
     rows = frame(spark, "k int, start_ts bigint, end_ts bigint, n int", [(1, *span, 1) for span in spans])
