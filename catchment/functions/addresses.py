@@ -24,6 +24,8 @@ UNMARKED_DWELLING = "SINGLE_FAMILY"
 
 # The columns that make up a postal key, with their number of digits.
 POSTAL_KEY_PARTS = {"zip5": 5, "zip4": 4, "zip2": 2}
+# What senders enter when they do not know the postal key.
+FILLER_KEY = "00000000000"
 
 
 def clean_address(address: str) -> Column:
@@ -48,8 +50,17 @@ def dwelling_type(address: ColumnOrName) -> Column:
     return F.coalesce(*marked, F.lit(UNMARKED_DWELLING))
 
 
+def key_of_pieces() -> Column:
+    """The postal key that a mailing record's zip pieces spell; null unless all are well-formed."""
+    return F.concat(*(F.when(is_digits(name, digits), F.col(name)) for name, digits in POSTAL_KEY_PARTS.items()))
+
+
 def postal_key() -> Column:
-    """A mailing record's stored key or, where that is blank, the key of its well-formed zip pieces."""
+    """A mailing record's stored key or, where that is blank, the key of its zip pieces."""
     stored = F.col("postal_code_ext")
-    pieces = [F.when(is_digits(name, digits), F.col(name)) for name, digits in POSTAL_KEY_PARTS.items()]
-    return F.coalesce(F.nullif(stored, F.lit("")), F.concat(*pieces), stored)
+    return F.coalesce(F.nullif(stored, F.lit("")), key_of_pieces(), stored)
+
+
+def is_real_postal_key() -> Column:
+    """Whether a row's ``postal_code_ext`` stands for one mailbox: it is neither blank nor the filler."""
+    return ~F.col("postal_code_ext").isin("", FILLER_KEY)

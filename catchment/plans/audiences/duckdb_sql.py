@@ -43,6 +43,15 @@ WEEKLY_SEGMENT_VALIDATION = """
             count(DISTINCT device_id) FILTER (segment = 'segment_c') AS seg_c
         FROM audience_feeds WHERE feed = 'weekly' AND week_start = DATE '2020-01-13')"""
 
+WEEKLY_SEGMENT_DRIFT = """
+    WITH weeks AS (
+        SELECT segment, week_start, count(DISTINCT device_id) AS devices FROM audience_feeds
+        WHERE feed = 'weekly' AND device_id IS NOT NULL AND segment IS NOT NULL AND week_start IS NOT NULL
+        GROUP BY segment, week_start)
+    SELECT w.*, p.devices AS previous_devices, (w.devices - p.devices) / p.devices AS relative_change,
+        (abs(relative_change) > 0.2 OR w.week_start - p.week_start > 7) IS TRUE AS is_suspect
+    FROM weeks w ASOF LEFT JOIN weeks p ON p.segment = w.segment AND w.week_start > p.week_start"""
+
 SEGMENT_WEEKLY_CHURN = """
     WITH weeks AS (
         SELECT segment, week_start, list(DISTINCT device_id) AS devices FROM audience_feeds

@@ -26,9 +26,10 @@ def export_audience(feeds: DataFrame, folder: SharedPath, export_date: date | No
     """Replace the file of an export date, by default today, and return the rows that it holds."""
     export_date = export_date or today()
     rows = _exported_on(feeds, export_date).select(*EXPORT_COLUMNS)
-    target = _delivery_folder(folder, export_date) / EXPORT_FILE
-    write_single_file(rows, target, CSV)
-    return read_export(target, rows.schema, CSV)
+    delivery = folder / "exports" / export_date.isoformat()
+    with delivery.replacement() as draft:
+        write_single_file(rows, draft / EXPORT_FILE, CSV)
+    return read_export(delivery / EXPORT_FILE, rows.schema, CSV)
 
 
 def membership_changes(feeds: DataFrame, previous_date: date, export_date: date) -> DataFrame:
@@ -64,12 +65,8 @@ def audience_delta_export(
 ) -> DataFrame:
     """Deliver only the additions and removals between two exports, as gzip CSV files with headers."""
     changes = membership_changes(Tables(spark, data_dir)["audience_feeds"], previous_date, export_date)
-    return export_changes(changes, _delivery_folder(output_folder(spark, output_dir), export_date) / "delta")
+    return export_changes(changes, output_folder(spark, output_dir) / "delta_exports" / export_date.isoformat())
 
 
 def _exported_on(feeds: DataFrame, export_date: date) -> DataFrame:
     return feeds.where(F.col("export_date") == export_date)
-
-
-def _delivery_folder(folder: SharedPath, export_date: date) -> SharedPath:
-    return folder / "exports" / export_date.isoformat()

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchment.functions.devices import device_fingerprint, is_known_device
@@ -14,6 +14,7 @@ from catchment.sources.scratch import materialize
 from catchment.sources.tables import Tables
 
 DEFAULT_WEEK = date(2020, 1, 13)
+MAX_WEEKLY_CHANGE = 0.2
 
 # The segments that the weekly check counts, by the label under which it reports them.
 CHECKED_SEGMENTS = {"seg_a": "segment_a", "seg_b": "segment_b", "seg_c": "segment_c"}
@@ -42,8 +43,7 @@ def weekly_churn(feeds: DataFrame) -> DataFrame:
     is_member, was_member = F.col("is_member"), F.col("was_member")
     # Each membership is also entered under the next week, which spares a join of the weeks.
     return (
-        feed_rows(feeds, WEEKLY_FEED)
-        .dropna(subset=["device_id", "segment", "week_start"])
+        _weekly_members(feeds)
         .withColumn("days_on", F.explode(F.lit([0, 7])))
         .groupBy("segment", "device_id", F.date_add("week_start", "days_on").alias("week_start"))
         .agg(F.bool_or(F.col("days_on") == 0).alias("is_member"), F.bool_or(F.col("days_on") == 7).alias("was_member"))
@@ -57,6 +57,24 @@ def weekly_churn(feeds: DataFrame) -> DataFrame:
     )
 
 
+def weekly_drift(feeds: DataFrame, threshold: float = MAX_WEEKLY_CHANGE) -> DataFrame:
+    """Per segment and week its size against that of its previous delivery.
+
+    A week is suspect if the size moved by more than ``threshold``, or if a delivery was missed before it.
+    """
+    deliveries = Window.partitionBy("segment").orderBy("week_start")
+    previous = F.lag("devices").over(deliveries)
+    change = (F.col("devices") - previous) / previous
+    after_gap = F.datediff("week_start", F.lag("week_start").over(deliveries)) > 7
+    is_suspect = F.coalesce((F.abs(change) > threshold) | after_gap, F.lit(False))
+    return (
+        _weekly_members(feeds)
+        .groupBy("segment", "week_start")
+        .agg(F.count_distinct("device_id").alias("devices"))
+        .withColumns({"previous_devices": previous, "relative_change": change, "is_suspect": is_suspect})
+    )
+
+
 def segment_affinity(feeds: DataFrame, visitors: DataFrame) -> DataFrame:
     """Per list and segment: the segment's share among the list's visitors over its share among everyone."""
     # Every device also joins the null segment, whose counts are the totals that the shares refer to.
@@ -115,6 +133,11 @@ def weekly_segment_validation(spark: SparkSession, data_dir: str, week_start: da
     return week_summary(Tables(spark, data_dir)["audience_feeds"], week_start)
 
 
+def weekly_segment_drift(spark: SparkSession, data_dir: str, threshold: float = MAX_WEEKLY_CHANGE) -> DataFrame:
+    """Check all weekly deliveries at once, flagging segments that jump in size or skip a week."""
+    return weekly_drift(Tables(spark, data_dir)["audience_feeds"], threshold)
+
+
 def segment_weekly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the devices that join and drop out of each segment from week to week."""
     return weekly_churn(Tables(spark, data_dir)["audience_feeds"])
@@ -130,3 +153,7 @@ def segment_list_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the overlap between every two segments or bought audiences, for planning."""
     return sketch_overlaps(audience_sketches(Tables(spark, data_dir)["audience_feeds"]))
+
+
+def _weekly_members(feeds: DataFrame) -> DataFrame:
+    return feed_rows(feeds, WEEKLY_FEED).dropna(subset=["device_id", "segment", "week_start"])

@@ -11,6 +11,7 @@ from catchment.plans.duckdb_terms import (
     geofences,
     valid_position,
 )
+from catchment.plans.households.duckdb_sql import DEVICE_HOME_PARCELS
 
 _CAMPAIGN_MATCHES = f"""(
     SELECT DISTINCT c.campaign_id, m.device_id, m.location_id
@@ -50,6 +51,14 @@ CAMPAIGN_FREQUENCY = f"""
         WHERE campaign_id IS NOT NULL AND {KNOWN_DEVICE} GROUP BY campaign_id, device_id)
     GROUP BY campaign_id, frequency"""
 
+CAMPAIGN_HOME_REACH = f"""
+    SELECT campaign_id, count(DISTINCT parcel_id) AS homes, count(DISTINCT device_id) AS devices,
+        count(*) AS impressions, max(at_home) AS top_home_frequency
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY campaign_id, parcel_id) AS at_home
+        FROM (SELECT DISTINCT * FROM impressions) JOIN ({DEVICE_HOME_PARCELS}) USING (device_id))
+    WHERE campaign_id IS NOT NULL GROUP BY campaign_id"""
+
 IMPRESSION_GRID_CELLS = f"""
     SELECT *, {CELL_CENTRE[0]} AS centre_lat, {CELL_CENTRE[1]} AS centre_lon
     FROM (

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchment.functions.devices import device_fingerprint, is_known_device
-from catchment.operators.joins import lookup, semi_join
-from catchment.plans.audiences.feeds import without_opt_outs
+from catchment.operators.joins import lookup
+from catchment.plans.audiences.feeds import addressable, without_opt_outs
 from catchment.plans.campaigns.serving import active_campaigns, channel_counts, distinct_impressions
+from catchment.plans.households.homes import home_parcels
 from catchment.sources.days import DayFolders, today
 from catchment.sources.paths import SharedPath
 from catchment.sources.scratch import output_folder
@@ -35,7 +36,7 @@ def performance_snapshot(
     # Inside a struct a null date is a day like any other, while a null device is still left out.
     device_days = F.count_distinct("device_id", F.struct("impression_date"))
     served = (
-        semi_join(impressions, started, "campaign_id")
+        impressions.join(started, "campaign_id", "left_semi")
         .groupBy("campaign_id")
         .agg(F.count("*").alias("total_impressions"), device_days.alias("total_reach"), *channel_counts())
     )
@@ -91,6 +92,23 @@ def frequency_distribution(impressions: DataFrame, top_frequency: int = TOP_FREQ
     )
 
 
+def home_reach(impressions: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per campaign the home parcels reached, the devices and ads behind them, and the most ads at one home."""
+    ads = distinct_impressions(impressions.where(F.isnotnull("campaign_id")), "campaign_id", "device_id")
+    return (
+        lookup(ads, homes, "device_id")
+        .groupBy("campaign_id", "parcel_id")
+        .agg(F.count_distinct("device_id").alias("devices"), F.count("*").alias("ads"))
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("homes"),
+            F.sum("devices").alias("devices"),
+            F.sum("ads").alias("impressions"),
+            F.max("ads").alias("top_home_frequency"),
+        )
+    )
+
+
 def update_reach_summaries(impressions: DataFrame, target: SharedPath, reopen_from: date | None = None) -> DataFrame:
     """Store a sketch of the devices of each campaign and new day, and return all stored sketches.
 
@@ -132,6 +150,13 @@ def campaign_frequency(spark: SparkSession, data_dir: str, top_frequency: int =
     return frequency_distribution(Tables(spark, data_dir)["impressions"], top_frequency)
 
 
+def campaign_home_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each campaign's reach and frequency by home, since several devices of a family see the same ads."""
+    tables = Tables(spark, data_dir)
+    homes = home_parcels(addressable(tables["device_signals"], tables["audience_feeds"]), tables["parcels"])
+    return home_reach(tables["impressions"], homes)
+
+
 def approx_rolling_reach(
     spark: SparkSession, data_dir: str, reopen_from: date | None = None, output_dir: str | None = None
 ) -> DataFrame:

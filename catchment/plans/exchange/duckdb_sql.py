@@ -1,19 +1,27 @@
 """What the load and export jobs return, stated in DuckDB SQL."""
 
 PARSED_LINES = r"""
-    SELECT file_id, line_no, landed_date, f[1] AS device_id, try_cast(f[2] AS BIGINT) AS campaign_id,
+    SELECT * EXCLUDE (f), f[1] AS device_id, try_cast(f[2] AS BIGINT) AS campaign_id,
         try_cast(f[3] AS DATE) AS event_date, f[4] AS metadata, try_cast(f[5] AS BIGINT) AS record_count,
-        len(f) = 5
-            AND (f[1] IS NULL OR length(f[1]) <= 100)
-            AND (f[2] IS NULL OR regexp_full_match(f[2], '-?[0-9]{1,18}'))
-            AND (f[3] IS NULL OR regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                AND f[3] >= '0001' AND event_date IS NOT NULL)
-            AND (f[4] IS NULL OR length(f[4]) <= 50)
-            AND (f[5] IS NULL OR regexp_full_match(f[5], '-?[0-9]{1,18}')) AS is_accepted
+        CASE
+            WHEN len(f) <> 5 THEN 'wrong number of fields'
+            WHEN length(f[1]) > 100 THEN 'device_id too long'
+            WHEN NOT regexp_full_match(f[2], '-?[0-9]{1,18}') THEN 'campaign_id malformed'
+            WHEN f[3] IS NOT NULL AND (event_date IS NULL OR f[3] < '0001')
+                OR NOT regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'event_date malformed'
+            WHEN length(f[4]) > 50 THEN 'metadata too long'
+            WHEN NOT regexp_full_match(f[5], '-?[0-9]{1,18}') THEN 'record_count malformed'
+        END AS reject_reason,
+        reject_reason IS NULL AS is_accepted
     FROM (
         SELECT *, [nullif(nullif(field, ''), '\N') FOR field IN string_split(line_text, chr(9))] AS f
         FROM staged_lines)"""
 
+STAGED_REJECT_REASONS = f"""
+    SELECT file_id, reject_reason, count(*) AS lines, min(line_no) AS first_line_no,
+        first(line_text ORDER BY line_no) AS first_line_text
+    FROM ({PARSED_LINES}) WHERE NOT is_accepted GROUP BY file_id, reject_reason"""
+
 STAGED_LOAD_REPORT = f"""
     SELECT file_id, count(*) AS rows_parsed, count(*) FILTER (is_accepted) AS rows_loaded,
         count(*) FILTER (NOT is_accepted) AS rows_rejected,

@@ -99,6 +99,19 @@ def load_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Per file and reason the number of rejected lines, and the first of them as an example."""
+    return (
+        rejected(COUNT_LAYOUT.parse(lines, "line_text"))
+        .groupBy("file_id", REJECT_REASON)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.min_by("line_text", "line_no").alias("first_line_text"),
+        )
+    )
+
+
 def upsert_counts(lines: DataFrame, folder: SharedPath) -> DataFrame:
     """Merge a batch of staged lines into the current counts and the quarantine; return the counts.
 
@@ -139,6 +152,18 @@ def daily_counts(signals: DataFrame, day: date) -> DataFrame:
     ).agg(F.count("*").alias("record_count"))
 
 
+def transfer_counts(spark: SparkSession, query: DataFrame | str, target_path: str) -> DataFrame:
+    """Replace a count table with the five columns of any query, bound by position and clustered by device.
+
+    Rows that do not fit are never cut short: they go, as they were given, to ``<target>_rejected``.
+    """
+    target = SharedPath(spark, target_path)
+    checked = materialize(COUNT_LAYOUT.conform(spark.sql(query) if isinstance(query, str) else query))
+    rejects = rejected(checked).drop(*COUNT_LAYOUT.names).toDF(*COUNT_LAYOUT.names, REJECT_REASON)
+    replace_table(rejects, target.parent / f"{target.name}_rejected")
+    return replace_table(accepted(checked).select(*COUNT_LAYOUT.names), target, cluster_by=COUNT_KEY)
+
+
 def daily_observation_transfer(
     spark: SparkSession,
     data_dir: str,
@@ -146,11 +171,9 @@ def daily_observation_transfer(
     target_table: str = "daily_observations",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replace a staging table with one day's counts; rows that do not fit go to ``<table>_rejected``."""
-    folder = output_folder(spark, output_dir)
-    checked = materialize(COUNT_LAYOUT.check_lengths(daily_counts(Tables(spark, data_dir)["device_signals"], day)))
-    replace_table(rejected(checked), folder / f"{target_table}_rejected")
-    return replace_table(accepted(checked), folder / target_table, cluster_by=COUNT_KEY)
+    """Transfer one day's counts per device, campaign and source into a staging table, skipping misfits."""
+    counts = daily_counts(Tables(spark, data_dir)["device_signals"], day)
+    return transfer_counts(spark, counts, str(output_folder(spark, output_dir) / target_table))
 
 
 def staged_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +181,11 @@ def staged_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_outcomes(Tables(spark, data_dir)["staged_lines"])
 
 
+def staged_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the sender of each staged file why its lines were rejected, with an example of each reason."""
+    return reject_reasons(Tables(spark, data_dir)["staged_lines"])
+
+
 def staged_counts_upsert(
     spark: SparkSession, data_dir: str, batches: int = 2, output_dir: str | None = None
 ) -> DataFrame:

@@ -86,6 +86,27 @@ HOUSEHOLD_MATCH_RATES = f"""
     FROM (SELECT {upper_trim("state")} AS state, id_origin, postal_code_ext FROM {_MATCHED_RECORDS})
     GROUP BY ROLLUP (state)"""
 
+POSTAL_KEY_AUDIT = f"""
+    SELECT record_id, postal_code_ext,
+        CASE
+            WHEN postal_code_ext IS NULL OR postal_code_ext = '' THEN bad_piece
+            WHEN NOT regexp_full_match(postal_code_ext, '[0-9]{{11}}') THEN 'malformed key'
+            WHEN postal_code_ext = '00000000000' THEN 'filler key'
+            WHEN bad_piece IS NULL AND postal_code_ext <> zip5 || zip4 || zip2 THEN 'differs from zip'
+        END AS key_fault
+    FROM (
+        SELECT *, CASE
+            WHEN regexp_full_match(zip5, '[0-9]{{5}}') IS NOT TRUE THEN 'bad zip5'
+            WHEN regexp_full_match(zip4, '[0-9]{{4}}') IS NOT TRUE THEN 'bad zip4'
+            WHEN regexp_full_match(zip2, '[0-9]{{2}}') IS NOT TRUE THEN 'bad zip2' END AS bad_piece
+        FROM {_MATCHED_RECORDS})"""
+
+HOUSEHOLD_ID_CONFLICTS = f"""
+    SELECT record_id, postal_code_ext, household_id AS stored_id, coalesce(primary_id, supplementary_id) AS linked_id,
+        CASE WHEN primary_id IS NULL THEN 'supplementary' ELSE 'primary' END AS link_source
+    FROM {_MATCHED_RECORDS} ANTI JOIN household_links USING (postal_code_ext, household_id)
+    WHERE id_origin = 'stored' AND linked_id IS NOT NULL AND postal_code_ext NOT IN ('', '00000000000')"""
+
 HOUSEHOLD_CLUSTERS = clusters(
     "household_id",
     nodes="SELECT DISTINCT household_id FROM household_links WHERE household_id IS NOT NULL",

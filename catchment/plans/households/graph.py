@@ -1,9 +1,9 @@
 """The household graph: matching mailing records by postal key and founding households for the rest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.addresses import postal_key
+from catchment.functions.addresses import is_real_postal_key, postal_key
 from catchment.functions.text import matches_whole, upper_trim
 from catchment.operators.components import label_clusters, star_edges
 from catchment.operators.joins import lookup
@@ -22,9 +22,6 @@ STORED_ORIGIN = "stored"
 NEW_ORIGIN = "new"
 NEW_HOUSEHOLD_SOURCE = "household_quarterly"
 
-# What senders enter when they do not know the postal key.
-FILLER_KEY = "00000000000"
-
 _KEY = "postal_code_ext"
 
 
@@ -82,29 +79,10 @@ def adopt_new_households(matched: DataFrame, new_links: DataFrame) -> DataFrame:
     return lookup(matched, new_ids, _KEY, "left").withColumns(adopted).select(*matched.columns)
 
 
-def match_rates(matched: DataFrame) -> DataFrame:
-    """Per state and in total: how many records each pass resolved, and why the others failed."""
-    origin = F.col("id_origin")
-    has_key = F.coalesce(F.col(_KEY) != "", F.lit(False))
-    classes: dict[str, Column] = {
-        "already_known": origin == STORED_ORIGIN,
-        **{f"by_{source}": origin == source for source in LINK_SOURCES},
-        "no_key": origin.isNull() & ~has_key,
-        "unmatched": origin.isNull() & has_key,
-    }
-    by_state = matched.withColumn("state", upper_trim("state")).rollup("state")
-    return by_state.agg(
-        (F.grouping("state") == 1).alias("is_total"),
-        F.count("*").alias("records"),
-        *(F.count_if(condition).alias(name) for name, condition in classes.items()),
-        F.try_divide(F.count(origin), F.count("*")).alias("match_rate"),
-    )
-
-
 def linked_households(links: DataFrame) -> DataFrame:
     """Every household id with the cluster that chains of shared postal keys connect it to."""
     households = links.where(F.col("household_id").isNotNull())
-    edges = star_edges(households.where(~F.col(_KEY).isin("", FILLER_KEY)), [_KEY], "household_id")
+    edges = star_edges(households.where(is_real_postal_key()), [_KEY], "household_id")
     return label_clusters(households.select("household_id").distinct(), edges, "household_id")
 
 
@@ -152,12 +130,6 @@ def household_id_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     return records.read().select("record_id", "household_id", "id_origin")
 
 
-def household_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per state how many records each matching pass resolves and why the rest fail."""
-    tables = Tables(spark, data_dir)
-    return match_rates(match_households(tables["household_records"], tables["household_links"]))
-
-
 def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge household ids that are connected through shared postal keys, across all link sources."""
     return linked_households(Tables(spark, data_dir)["household_links"])

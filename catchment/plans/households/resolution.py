@@ -10,12 +10,12 @@ confidence is divided by the number of homes that the building has.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.functions.addresses import is_real_postal_key
 from catchment.functions.columns import top_by
 from catchment.functions.times import is_night, night_number
 from catchment.operators.joins import lookup, semi_join
 from catchment.operators.ordering import number_rows
 from catchment.plans.audiences.feeds import addressable
-from catchment.plans.households.graph import FILLER_KEY
 from catchment.plans.households.homes import parcel_nights, small_networks
 from catchment.plans.households.parcels import parcel_households
 from catchment.sources.scratch import materialize
@@ -56,8 +56,7 @@ def building_homes(parcels: DataFrame, links: DataFrame) -> DataFrame:
 
     Ids on one parcel with the same postal key are one home entered twice, and the lowest stands for it.
     """
-    usable_links = links.where(~F.col("postal_code_ext").isin("", FILLER_KEY))
-    mailboxes = usable_links.groupBy("household_id").agg(F.min("postal_code_ext").alias("mailbox"))
+    mailboxes = links.where(is_real_postal_key()).groupBy("household_id").agg(F.min("postal_code_ext").alias("mailbox"))
     no_mailbox = F.col("mailbox").isNull()
     homes = (
         lookup(parcel_households(parcels), mailboxes, "household_id", "left")

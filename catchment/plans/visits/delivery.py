@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.grid import tier_of_cell
+from catchment.functions.grid import distance_to_cell, tier_of_cell
 from catchment.functions.text import upper_trim
 from catchment.operators.geofence import geofence_cells
 from catchment.operators.joins import lookup
@@ -91,6 +91,13 @@ def visit_matches(
     return replace_table(matches, target, cluster_by=["device_id", "location_id", "visit_sequence"])
 
 
+def visit_distances(spark: SparkSession, data_dir: str, flight: Flight = DEFAULT_FLIGHT) -> DataFrame:
+    """Give each match of a campaign its distance from the location, to judge whether a geofence is too wide."""
+    matches = flight.matches(Tables(spark, data_dir))
+    distance = distance_to_cell().alias("distance_m")
+    return matches.select("device_id", "observation_ts", "grid_cell_id", "location_id", distance)
+
+
 def first_visits(spark: SparkSession, data_dir: str, flight: Flight = DEFAULT_FLIGHT) -> DataFrame:
     """Keep each device's first visit to each location of a campaign."""
     tables = Tables(spark, data_dir)

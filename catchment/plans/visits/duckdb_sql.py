@@ -1,6 +1,8 @@
 """What the visit jobs return, stated in DuckDB SQL."""
 
 from catchment.plans.duckdb_terms import (
+    ADDRESSABLE,
+    AT_NIGHT,
     CELL_CENTRE,
     FLIGHT_MATCHES,
     HOME_CELLS,
@@ -47,6 +49,8 @@ VISIT_MATCHES = f"""
         {tier("distance_m")} AS proximity_tier
     FROM {FLIGHT_MATCHES}"""
 
+VISIT_DISTANCES = f"SELECT device_id, observation_ts, grid_cell_id, location_id, distance_m FROM {FLIGHT_MATCHES}"
+
 FIRST_VISITS = f"SELECT * EXCLUDE (visit_sequence) FROM ({VISIT_MATCHES}) WHERE visit_sequence = 1"
 
 CAMPAIGN_AUDIENCE = f"""
@@ -74,6 +78,12 @@ LOCATION_FOOTFALL_TREND = f"""
             AND w.observation_date BETWEEN d.observation_date - 6 AND d.observation_date) AS visitors_7d
     FROM days d GROUP BY location_id, observation_date"""
 
+STAFF_AND_RESIDENTS = f"""
+    SELECT device_id, location_id, count(DISTINCT observation_date) AS days,
+        count(DISTINCT observation_date) FILTER ({AT_NIGHT}) AS nights,
+        CASE WHEN nights >= days / 2 THEN 'resident' ELSE 'staff' END AS role
+    FROM {MATCHES} WHERE {ADDRESSABLE} GROUP BY device_id, location_id HAVING days >= 8"""
+
 NEAREST_LOCATION_SIGNALS = f"""
     SELECT device_id, observation_ts, grid_cell_id, location_id, distance_m, candidates
     FROM device_signals JOIN (

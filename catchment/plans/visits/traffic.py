@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.devices import is_known_device
 from catchment.functions.grid import distance_to_cell
+from catchment.functions.times import is_night
 from catchment.operators.geofence import match_geofences
 from catchment.operators.intervals import sessions
 from catchment.operators.joins import lookup
@@ -21,6 +22,7 @@ from catchment.sources.tables import Tables
 VISIT_KEY = ("device_id", "location_id")
 VISIT_GAP_SECONDS = 1_800
 TREND_DAYS = 7
+MIN_REGULAR_DAYS = 8
 TRADE_AREA_QUANTILES = {"median_m": Fraction(1, 2), "p80_m": Fraction(4, 5)}
 
 
@@ -71,6 +73,19 @@ def footfall_trend(matches: DataFrame) -> DataFrame:
     )
 
 
+def regulars(matches: DataFrame, min_days: int = MIN_REGULAR_DAYS) -> DataFrame:
+    """The devices seen at a location on ``min_days`` or more: residents if also at night on half, else staff."""
+    return (
+        matches.where(F.isnotnull("observation_date"))
+        .groupBy(*VISIT_KEY, "observation_date")
+        .agg(F.bool_or(is_night("observation_ts")).alias("at_night"))
+        .groupBy(*VISIT_KEY)
+        .agg(F.count("*").alias("days"), F.count_if("at_night").alias("nights"))
+        .where(F.col("days") >= min_days)
+        .withColumn("role", F.when(2 * F.col("nights") >= F.col("days"), "resident").otherwise("staff"))
+    )
+
+
 def credit_nearest_location(signals: DataFrame, locations: DataFrame) -> DataFrame:
     """The matched signals, each with its nearest location, the distance and the number of candidates.
 
@@ -121,6 +136,12 @@ def location_footfall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return footfall_trend(all_matches(Tables(spark, data_dir)))
 
 
+def staff_and_residents(spark: SparkSession, data_dir: str, min_days: int = MIN_REGULAR_DAYS) -> DataFrame:
+    """Flag addressable devices that seem to work or live inside a geofence, so that footfall can omit them."""
+    tables = Tables(spark, data_dir)
+    return addressable(regulars(all_matches(tables), min_days), tables["audience_feeds"])
+
+
 def nearest_location_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each signal inside overlapping geofences, as in a mall, to its nearest location only."""
     tables = Tables(spark, data_dir)

@@ -36,17 +36,12 @@ class Field:
             return F.when(~text.isin(*NULL_MARKERS), text)
         return F.when(matches_whole(text, VALUE_PATTERNS[self.type]), text.try_cast(self.type))
 
-    def overflow(self) -> Column:
-        """The reason for rejecting this column's value as too long, or null."""
+    def fault(self, was_given: Column) -> Column:
+        """The reason for rejecting a row for this column once it is typed, or null."""
+        reason = F.when(was_given & F.isnull(self.name), f"{self.name} malformed")
         if self.max_length is None:
-            return F.lit(None)
-        return F.when(F.length(self.name) > self.max_length, f"{self.name} too long")
-
-    def fault(self, text: Column) -> Column:
-        """The reason for rejecting this column, parsed from ``text``, or null."""
-        if self.type == "string":
-            return self.overflow()
-        return F.when(F.isnull(self.name) & ~text.isin(*NULL_MARKERS), f"{self.name} malformed")
+            return reason
+        return reason.when(F.length(self.name) > self.max_length, f"{self.name} too long")
 
 
 @dataclass(frozen=True)
@@ -71,15 +66,22 @@ class Layout:
         split = lines.withColumn("_pieces", F.explode(F.array(F.split(line, "\t"))))
         texts = {field: F.get("_pieces", position) for position, field in enumerate(self.fields)}
         miscounted = F.when(F.size("_pieces") != len(self.fields), "wrong number of fields")
+        faults = [field.fault(~text.isin(*NULL_MARKERS)) for field, text in texts.items()]
         return (
             split.withColumns({field.name: field.parse(text) for field, text in texts.items()})
-            .withColumn(REJECT_REASON, F.coalesce(miscounted, *(field.fault(text) for field, text in texts.items())))
+            .withColumn(REJECT_REASON, F.coalesce(miscounted, *faults))
             .drop("_pieces")
         )
 
-    def check_lengths(self, rows: DataFrame) -> DataFrame:
-        """Add ``reject_reason`` to rows that are typed already."""
-        return rows.withColumn(REJECT_REASON, F.coalesce(*(field.overflow() for field in self.fields)))
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Bind the columns of ``rows`` to the fields by position, keeping them as ``given_<field>``."""
+        given = {field: f"given_{field.name}" for field in self.fields}
+        faults = [field.fault(F.isnotnull(column)) for field, column in given.items()]
+        return (
+            rows.toDF(*given.values())
+            .withColumns({field.name: F.col(column).try_cast(field.type) for field, column in given.items()})
+            .withColumn(REJECT_REASON, F.coalesce(*faults))
+        )
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return self._hadoop_class("fs.Path")(self._text)
+        return self._hadoop_class("fs.Path")(f"{self._text}/")
 
     @cached_property
     def _fs(self):

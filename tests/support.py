@@ -61,7 +61,8 @@ def sql_rows(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     """Same column names, types and rows, in any order; doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     is_double = {field.name: pa.types.is_floating(field.type) for field in actual.schema}
     order = [(name, "ascending") for name in sorted(is_double, key=is_double.get)]

@@ -25,7 +25,7 @@ def test_the_audience_is_one_file_that_a_rerun_replaces(spark, folder):
     export_audience(feeds.limit(1), folder)
     exported = export_audience(feeds.repartition(3), folder)
 
-    (file,) = (folder / "exports" / str(today())).children("audience")
+    (file,) = (folder / "exports" / str(today())).children()
     header, *records = records_of(file)
     assert file.name == "audience_export.csv.gz"
     assert header == ["device_id", "segment", "region", "score"]
@@ -46,7 +46,7 @@ def test_the_delta_has_separate_files_and_withdraws_opt_outs(spark, tmp_path, fo
         return [{"device_id": name, "feed": "weekly", "segment": "s", "export_date": day} for name in devices]
 
     def delivered(name):
-        files = [records_of(part) for part in (folder / "exports/2020-01-15/delta" / name).children("part-")]
+        files = [records_of(part) for part in (folder / "delta_exports/2020-01-15" / name).children("part-")]
         assert all(records[0] == ["device_id", "segment"] for records in files)
         return sorted(device for records in files for device, _ in records[1:])
 

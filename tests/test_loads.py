@@ -12,6 +12,7 @@ from catchment.plans.exchange.loads import (
     LoadTarget,
     daily_observation_transfer,
     load_staged_files,
+    transfer_counts,
     upsert_counts,
 )
 from catchment.sources.tables import Tables
@@ -90,3 +91,10 @@ def test_a_transfer_replaces_its_target_and_accounts_for_every_row(spark, tmp_pa
     assert bag(loaded.select("device_id", "record_count")) == bag([("d" * 100, 1), (None, 1)])
     rejects = spark.read.parquet(str(folder / "counts_rejected")).select("device_id", "record_count", "reject_reason")
     assert bag(rejects) == bag([("d" * 101, 2, "device_id too long")])
+
+
+def test_any_query_is_transferred_by_position(spark, folder):
+    query = "VALUES ('a', '7', '2020-01-15', 'web', 2), ('b', 'seven', '2020-01-15', NULL, 3)"
+    assert bag(transfer_counts(spark, query, str(folder))) == bag([("a", 7, date(2020, 1, 15), "web", 2)])
+    rejects = spark.read.parquet(f"{folder}_rejected")
+    assert bag(rejects) == bag([("b", "seven", "2020-01-15", None, 3, "campaign_id malformed")])

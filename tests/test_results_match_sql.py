@@ -1,10 +1,12 @@
 """Every job whose result can be stated exactly returns what its SQL statement does."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from catchment.cli import find_jobs
+from catchment.sources.tables import SCHEMAS
 from tests.edge_tables import edge_tables
 from tests.support import assert_matches_sql, plan_of, write_tables
 
@@ -20,18 +22,34 @@ STATED_JOBS = [pytest.param(job, id=name) for name, job in find_jobs().items() i
 
 
 @pytest.fixture(scope="module")
-def edge_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("edges"), **edge_tables())
+def data_dirs(sample_dir, tmp_path_factory):
+    # Household ids are only issued above an existing one, so even the empty folder has one link.
+    empty = dict.fromkeys(SCHEMAS, ()) | {"household_links": [("key", 1, "primary")]}
+    return {
+        "sample": sample_dir,
+        "edges": write_tables(tmp_path_factory.mktemp("edges"), **edge_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **empty),
+    }
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, job, capsys):
-    result = job(spark, sample_dir)
-    assert_matches_sql(result, statement_of(job), sample_dir)
-    plan = plan_of(result, capsys)
-    assert not [operator for operator in NEVER_PLANNED if operator in plan]
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dirs):
+    """The selected cases, run a few at a time, since a job this small mostly waits for Spark's scheduler."""
+
+    def run(job, data):
+        result = job(spark, data_dirs[data])
+        return result, result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_edge_tables(spark, edge_dir, job):
-    assert_matches_sql(job(spark, edge_dir), statement_of(job), edge_dir)
+@pytest.mark.parametrize("data", ["sample", "edges", "empty"])
+def test_job_matches_its_statement(runs, data_dirs, job, data, capsys):
+    result, rows = runs[job, data].result()
+    assert_matches_sql(rows, statement_of(job), data_dirs[data])
+    plan = plan_of(result, capsys)
+    assert not [operator for operator in NEVER_PLANNED if operator in plan]
