@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -20,6 +21,8 @@ from catchment.sources.tables import Tables
 
 Job = Callable[..., DataFrame]
 
+log = logging.getLogger("catchment")
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of the batch and streaming packages that take a session first."""
@@ -52,6 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, views, save = (options.pop(name) for name in ("job", "views", "save"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    log.info("starting %s with %s", job.__name__, ", ".join(f"{name}={value}" for name, value in options.items()))
+
     spark = session_builder(f"catchment {job.__name__}").getOrCreate()
     if views:
         Tables(spark, views).register_views()
@@ -61,6 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         replace_table(result, SharedPath(spark, save))
     else:
         result.show(truncate=False)
+    log.info("finished %s", job.__name__)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

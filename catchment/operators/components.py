@@ -44,6 +44,13 @@ def star_edges(memberships: DataFrame, group: Sequence[str], node: str) -> DataF
     return lookup(memberships, hubs, group).select(F.col(node).alias("a"), "b")
 
 
+def between_components(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """Those candidate edges whose ends the ``edges`` do not connect already."""
+    members = component_members(edges)
+    ends = candidates.withColumns({"_from": F.col("a"), "_to": F.col("b")})
+    return _relabel(_relabel(ends, "_from", members), "_to", members).where("_from <> _to").drop("_from", "_to")
+
+
 def component_members(edges: DataFrame, max_remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
     """One row per ``node`` with an edge to another; its ``component`` is named by any one member."""
     merges = []

@@ -42,8 +42,10 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Spark sizes tasks by the bytes that go in, which leaves a small input with a large output to one task.
     """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Given the columns themselves, Spark would skip this shuffle after a grouping by them.
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by))
+    return rows.repartition(tasks, F.xxhash64(*by))
 
 
 def _names(keys: Keys) -> list[str]:

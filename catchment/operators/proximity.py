@@ -9,12 +9,8 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from catchment.functions.geo import EARTH_DIAMETER_M, METRES_PER_DEGREE, Position
-from catchment.functions.grid import Cell
-from catchment.operators.joins import lookup
-from catchment.sources.scratch import materialize
 
 NEAR = Position("near_lat", "near_lon")
 
@@ -55,35 +51,6 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_m: float, on: Sequ
     )
 
 
-def links_within(points: DataFrame, node: str, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
-    """Edges (``a``, ``b``) that connect the same points as all pairs in range would, without listing those.
-
-    Points are first gathered into clumps, squares so small that all within one are in range. Two clumps
-    are linked if their leading points are in range. Only where that fails by less than the clumps' extent
-    are their other points compared.
-    """
-    square = Cell.holding(Position(), scale=math.ceil(math.sqrt(2) * METRES_PER_DEGREE * _SLACK / radius_m))
-    clump = [*on, "square_row", "square_col"]
-    placed = points.select(*on, node, "lat", "lon", *square.columns("square"))
-    leaders = placed.groupBy(*clump).agg(
-        F.min(node).alias("a"), F.min_by("lat", node).alias(NEAR.lat), F.min_by("lon", node).alias(NEAR.lon)
-    )
-    members = materialize(lookup(placed, leaders, clump))
-    clumps = members.groupBy(*on, "a", *NEAR).agg(F.expr(f"max({Position().metres_to(NEAR)}) * {_SLACK}D"))
-    near = pairs_within(
-        clumps.toDF(*on, "a", "lat", "lon", "extent_a"), clumps.toDF(*on, "b", *NEAR, "extent_b"), 3 * radius_m, on
-    ).where(f"a < b AND distance_m <= {radius_m}D + extent_a + extent_b")
-
-    spots = members.select("a", "lat", "lon").distinct()
-    doubtful = near.where(F.col("distance_m") > radius_m).select("a", "b").join(spots, "a")
-    in_range = F.expr(f"b = partner AND {Position().metres_to(NEAR)} <= {radius_m}D")
-    return (
-        members.select("a", F.col(node).alias("b"))
-        .unionByName(near.where(F.col("distance_m") <= radius_m).select("a", "b"))
-        .unionByName(doubtful.join(spots.toDF("partner", *NEAR), in_range, "left_semi").select("a", "b"))
-    )
-
-
 class _Tiling:
     """SQL for the bands and tiles of one radius."""
 
@@ -110,4 +77,5 @@ def _chord(metres: float) -> float:
 
 def _unit_vector(point: Position, prefix: str) -> list[str]:
     lat, lon = f"radians({point.lat})", f"radians({point.lon})"
-    return [f"cos({lat}) * cos({lon}) AS {prefix}x", f"cos({lat}) * sin({lon}) AS {prefix}y", f"sin({lat}) AS {prefix}z"]
+    axes = {"x": f"cos({lat}) * cos({lon})", "y": f"cos({lat}) * sin({lon})", "z": f"sin({lat})"}
+    return [f"{value} AS {prefix}{axis}" for axis, value in axes.items()]

@@ -104,4 +104,5 @@ HOME_CELLS = f"""(
     SELECT device_id, grid_cell_id FROM device_signals
     WHERE {ADDRESSABLE} AND {VALID_CELL} AND {AT_NIGHT}
     GROUP BY device_id, grid_cell_id
-    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY count(DISTINCT observation_ts) DESC, grid_cell_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id ORDER BY count(DISTINCT observation_ts) DESC, grid_cell_id) = 1)"""

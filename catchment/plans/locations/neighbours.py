@@ -10,10 +10,12 @@ from catchment.functions.geo import has_valid_position
 from catchment.functions.grid import MAX_CELL_DIAGONAL_M
 from catchment.functions.text import upper_trim
 from catchment.operators.components import label_clusters
+from catchment.operators.crowds import MAX_CROWD, condensed_pairs, links_within
 from catchment.operators.geofence import GEOFENCE_RADIUS_M, count_shared_cells
 from catchment.operators.joins import lookup, spread
-from catchment.operators.proximity import NEAR, links_within, pairs_within
+from catchment.operators.proximity import NEAR, pairs_within
 from catchment.plans.visits.matching import locations_in_use
+from catchment.sources.scratch import materialize
 from catchment.sources.tables import Tables
 
 RIVAL_RADIUS_M = 5_000.0
@@ -46,7 +48,7 @@ def overlapping_pairs(locations: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rivals(locations: DataFrame, radius_m: float = RIVAL_RADIUS_M) -> DataFrame:
+def nearest_rivals(locations: DataFrame, radius_m: float = RIVAL_RADIUS_M, max_crowd: int = MAX_CROWD) -> DataFrame:
     """Each placed location of a list with the number of other lists' locations in range, and the nearest.
 
     Rivals are all locations in range less those of the own list. The lowest rival id on a spot is that of
@@ -54,27 +56,28 @@ def nearest_rivals(locations: DataFrame, radius_m: float = RIVAL_RADIUS_M) -> Da
     """
     locations = locations.where(has_valid_position() & F.isnotnull("list_id"))
     site = [*_SPOT, "list_id"]
-    sites = locations.groupBy(*site).agg(F.min("location_id").alias("first_id"), F.count("*").alias("count"))
+    sites = locations.groupBy(*site).agg(F.min("location_id").alias("first_id"), F.count("*").alias("weight"))
     leaders = sites.groupBy(*_SPOT).agg(F.min_by("list_id", "first_id").alias("first_list"))
-    spots = (
-        lookup(sites, leaders, _SPOT)
-        .groupBy(*_SPOT, "first_list")
-        .agg(
-            F.sum("count").alias("count"),
-            F.min("first_id").alias("first_id"),
-            F.min(F.when(F.col("list_id") != F.col("first_list"), F.col("first_id"))).alias("other_id"),
-        )
+    sites = materialize(lookup(sites, leaders, _SPOT))
+    is_first_list = F.col("list_id") == F.col("first_list")
+    spots = sites.groupBy(*_SPOT, "first_list").agg(
+        F.sum("weight").alias("weight"),
+        F.min("list_id").alias("lowest_label"),
+        F.max("list_id").alias("highest_label"),
+        F.min("first_id").alias("first_id"),
+        F.min(F.when(~is_first_list, F.col("first_id"))).alias("other_id"),
     )
-    rival_id = F.when(F.col("list_id") == F.col("first_list"), F.col("other_id")).otherwise(F.col("first_id"))
+    own_sites = sites.selectExpr(*site, "-weight AS weight", "list_id AS lowest_label", "list_id AS highest_label")
+
     askers = spread(sites.select(*site), *site)
-    anyone = pairs_within(askers, spots.withColumnsRenamed(_AS_NEAR), radius_m)
-    own = pairs_within(askers, sites.withColumnsRenamed(_AS_NEAR), radius_m, on=["list_id"])
+    anyone = condensed_pairs(askers, spots.withColumnsRenamed(_AS_NEAR), radius_m, "list_id", [], max_crowd)
+    own = condensed_pairs(askers, own_sites.withColumnsRenamed(_AS_NEAR), radius_m, "list_id", ["list_id"], max_crowd)
     found = (
-        anyone.withColumn("rival_id", rival_id)
-        .unionByName(own.withColumn("count", -F.col("count")), allowMissingColumns=True)
+        anyone.withColumn("rival_id", F.when(is_first_list, F.col("other_id")).otherwise(F.col("first_id")))
+        .unionByName(own, allowMissingColumns=True)
         .groupBy(*site)
         .agg(
-            F.sum("count").alias("rivals"),
+            F.sum("weight").alias("rivals"),
             F.min(F.when(F.isnotnull("rival_id"), F.struct("distance_m", "rival_id"))).alias("nearest"),
         )
     )

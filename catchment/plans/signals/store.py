@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.operators.joins import semi_join
 from catchment.sources.catalog import declare_external_table
 from catchment.sources.days import DayFolders
 from catchment.sources.paths import SharedPath
@@ -41,7 +42,10 @@ def merge_signals(store: DayFolders, arrivals: DataFrame) -> None:
     nothing, and repeating a merge adds just what is still missing.
     """
     touched_days = [day for (day,) in arrivals.select(store.column).distinct().collect()] if store.days() else []
-    stored = store.read(touched_days).select(*SIGNAL_KEY, F.lit(True).alias("is_stored"))
+    # Digests pick out the stored signals that may have come again; for a small batch that takes no shuffle.
+    digest = F.xxhash64(*SIGNAL_KEY).alias("digest")
+    suspects = semi_join(store.read(touched_days).select("*", digest), arrivals.select(digest), "digest")
+    stored = suspects.select(*SIGNAL_KEY, F.lit(True).alias("is_stored"))
     # One grouping drops both the repeats among the arrivals and the signals that are stored.
     store.append(
         arrivals.unionByName(stored, allowMissingColumns=True)

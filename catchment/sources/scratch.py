@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from catchment.sources.parquet import write_table
 from catchment.sources.paths import SharedPath, unique_name
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -29,7 +32,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     """Where a job keeps its tables and files: ``output_dir``, or else a new shared folder."""
     if output_dir:
         return SharedPath(spark, output_dir)
-    return checkpoint_root(spark) / unique_name("output")
+    folder = checkpoint_root(spark) / unique_name("output")
+    log.info("no output folder was given, so tables are stored in %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

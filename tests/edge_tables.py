@@ -104,7 +104,8 @@ class _Maker(random.Random):
         mapped = self.choice([(lat, lon), (lat, lon), (None, None), self.position()])
         details = [self.choice(NAMES), f"S{n}", self.choice(ADDRESSES), *self.choices(TEXTS, k=4)]
         region = [self.choice([1, None]), self.choice(["North", "north", None])]
-        return n, self.choice(LISTS), self.mostly(self.choice([0, 2, 3, 5]), [1, 6, None]), lat, lon, *details, *region, *mapped
+        status = self.mostly(self.choice([0, 2, 3, 5]), [1, 6, None])
+        return n, self.choice(LISTS), status, lat, lon, *details, *region, *mapped
 
     def signal(self):
         steps = self.choice([2, 9, 17])
@@ -150,7 +151,8 @@ class _Maker(random.Random):
         segment = self.mostly(f"segment_{self.choice('abcd')}", [None, "", "Segment_A"])
         score = self.mostly(self.random(), [None, 1e-7, 1.0])
         dates = self.mostly(week, [None]), self.mostly(week + timedelta(2), [None])
-        return self.device(), self.mostly("weekly", ["ip_matched", "lookalike"]), segment, self.choice(TEXTS), score, *dates
+        feed = self.mostly("weekly", ["ip_matched", "lookalike"])
+        return self.device(), feed, segment, self.choice(TEXTS), score, *dates
 
     def opt_outs(self):
         return [{"device_id": device, "feed": "suppression"} for device in (None, "", *DEVICES[3::9])]

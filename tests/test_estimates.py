@@ -21,7 +21,8 @@ from tests.support import bag, cell_at, files_under, sql_rows, write_tables
 
 def share_within(estimates, truths, relative, absolute):
     assert estimates.keys() == truths.keys()
-    return sum(abs(estimates[key] - true) <= max(relative * true, absolute) for key, true in truths.items()) / len(truths)
+    close = [abs(estimates[key] - true) <= max(relative * true, absolute) for key, true in truths.items()]
+    return sum(close) / len(close)
 
 
 def by_key(rows):
@@ -106,7 +107,8 @@ def test_overlap_of_audiences_larger_than_their_sketches(spark):
 
 def test_rolling_reach(spark, large_sample_dir):
     exact = """
-        WITH seen AS (SELECT DISTINCT campaign_id, impression_date, device_id FROM impressions WHERE device_id IS NOT NULL)
+        WITH seen AS (
+            SELECT DISTINCT campaign_id, impression_date, device_id FROM impressions WHERE device_id IS NOT NULL)
         SELECT campaign_id, days.impression_date, count(DISTINCT device_id)
         FROM (SELECT DISTINCT campaign_id, impression_date FROM seen) days JOIN seen USING (campaign_id)
         WHERE days.impression_date - seen.impression_date BETWEEN 0 AND 27 GROUP BY ALL"""

@@ -50,7 +50,8 @@ def test_the_delta_has_separate_files_and_withdraws_opt_outs(spark, tmp_path, fo
         assert all(records[0] == ["device_id", "segment"] for records in files)
         return sorted(device for records in files for device, _ in records[1:])
 
-    feeds = export(date(2020, 1, 8), "stays", "leaves", "objects") + export(date(2020, 1, 15), "stays", "joins", "objects")
+    feeds = export(date(2020, 1, 8), "stays", "leaves", "objects")
+    feeds += export(date(2020, 1, 15), "stays", "joins", "objects")
     audience_delta_export(spark, write_tables(tmp_path, audience_feeds=feeds), output_dir=str(folder))
     write_tables(tmp_path, audience_feeds=[{"device_id": "objects", "feed": "suppression"}])
     audience_delta_export(spark, str(tmp_path), output_dir=str(folder))

@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from catchment.functions.addresses import clean_address, dwelling_type, postal_key

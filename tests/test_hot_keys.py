@@ -64,10 +64,23 @@ def test_a_crowded_spot_is_searched_once(spark):
     crowd = spark.range(100_000).selectExpr(
         "id AS location_id", "id AS list_id", "40D + id div 100000 AS lat", "-75D AS lon", "'Kiosk' AS location_name"
     )
-    assert bag(nearest_rivals(crowd).groupBy("rivals", "rival_id").count()) == bag([(99_999, 0, 99_999), (99_999, 1, 1)])
+    answers = nearest_rivals(crowd).groupBy("rivals", "rival_id").count()
+    assert bag(answers) == bag([(99_999, 0, 99_999), (99_999, 1, 1)])
     assert bag(duplicate_groups(crowd).groupBy("group_id", "group_size").count()) == bag([(0, 100_000, 100_000)])
 
 
+def test_a_crowd_of_distinct_positions_is_searched_without_its_pairs(spark):
+    crowd = spark.range(40_000).selectExpr(
+        "id AS location_id",
+        "id % 2 AS list_id",
+        "40 + id div 200 * 4e-6 AS lat",
+        "-75 + id % 200 * 4e-6 AS lon",
+        "'Kiosk' AS location_name",
+    )
+    assert nearest_rivals(crowd).where("rivals = 20000 AND abs(rival_id - location_id) = 1").count() == 40_000
+    assert bag(duplicate_groups(crowd).groupBy("group_id", "group_size").count()) == bag([(0, 40_000, 40_000)])
+
+
 def test_a_flight_reads_only_what_it_needs_of_the_signals(spark, sample_dir, capsys):
     first_visits(spark, sample_dir, Flight(1528, date(2020, 1, 2), date(2020, 1, 3))).explain("formatted")
     (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "device_signals.parquet" in node]

@@ -79,7 +79,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, folder):
 
 
 def test_traffic_clusters_are_tight_and_repeatable(spark, sample_dir):
-    hours = f"SELECT location_id, list(observation_ts // 3600 % 24) FROM {MATCHES} WHERE observation_ts IS NOT NULL GROUP BY 1"
+    hours = f"""
+        SELECT location_id, list(observation_ts // 3600 % 24) FROM {MATCHES}
+        WHERE observation_ts IS NOT NULL GROUP BY location_id"""
     counts = {location: np.bincount(seen, minlength=24) for location, seen in sql_rows(hours, sample_dir)}
     rows = location_traffic_clusters(spark, sample_dir).collect()
     assert bag(row[:2] for row in rows) == bag((key, n.sum()) for key, n in counts.items() if n.sum() >= 20)

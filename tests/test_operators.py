@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchment.operators.components import label_clusters
+from catchment.operators.crowds import links_within
 from catchment.operators.geofence import geofence_cells, match_geofences
 from catchment.operators.intervals import followed_within, sessions, with_event_nearby, with_recent_events
 from catchment.operators.joins import anti_join, lookup, semi_join
 from catchment.operators.ordering import exact_quantiles, number_all, number_rows, with_previous
 from catchment.operators.overlap import shared_members
-from catchment.operators.proximity import links_within, pairs_within
+from catchment.operators.proximity import pairs_within
 from catchment.operators.spelling import similar_texts
+from catchment.plans.locations.neighbours import nearest_rivals
 from tests.edge_tables import BAD_POSITIONS, TOWNS
-from tests.support import bag, cell_at, frame, metres, settings
+from tests.support import about, bag, cell_at, frame, metres, settings
 
 
 @pytest.fixture
@@ -138,14 +140,29 @@ def test_components_of_chains_stars_and_loners(spark, dice, node_type, max_remai
     assert bag(labelled) == bag((node, min(group), len(group)) for group in groups for node in group)
 
 
-def test_sparse_links_connect_what_all_pairs_in_range_do(spark, dice):
+@pytest.mark.parametrize("max_crowd", [1, 1_000])
+def test_sparse_links_connect_what_all_pairs_in_range_do(spark, dice, max_crowd):
     points = [(n, n % 2, *position) for n, position in enumerate(scattered(dice, 0.001, 100))]
     in_range = [(a[0], b[0]) for a, b in combinations(points, 2) if a[1] == b[1] and metres(*a[2:], *b[2:]) <= 30]
     nodes = frame(spark, "id int, kind int, lat double, lon double", points)
-    found = label_clusters(nodes, links_within(nodes, "id", 30.0, on=["kind"]), "id")
+    found = label_clusters(nodes, links_within(nodes, "id", 30.0, ["kind"], max_crowd), "id")
     assert bag(found) == bag(label_clusters(nodes, frame(spark, "a int, b int", in_range), "id"))
 
 
+@pytest.mark.parametrize("max_crowd", [40, 1_000])
+def test_rivals_in_crowds_are_those_of_all_pairs(spark, dice, max_crowd):
+    positions = [*scattered(dice, 0.08, 60), *scattered(dice, 0.003, 120)]
+    rows = [(n, dice.choice([1] * 12 + [2, 3]), *position) for n, position in enumerate(positions + positions[::9])]
+    expected = {}
+    for n, own_list, *here in rows:
+        others = [(metres(*here, *there), other) for other, other_list, *there in rows if other_list != own_list]
+        rivals = [rival for rival in others if rival[0] <= 5_000]
+        expected[n] = (len(rivals), about(min(rivals)[0]) if rivals else None)
+    locations = frame(spark, "location_id int, list_id int, lat double, lon double", rows)
+    found = nearest_rivals(locations, 5_000.0, max_crowd).collect()
+    assert {row.location_id: (row.rivals, row.distance_m) for row in found} == expected
+
+
 def test_sessions_end_only_after_more_than_the_gap(spark):
     spans = [(-25, -25), (-15, -15), (-4, 100), (20, 30), (110, 110), (121, 121)]
     rows = frame(spark, "k int, start_ts bigint, end_ts bigint, n int", [(1, *span, 1) for span in spans])

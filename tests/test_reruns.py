@@ -73,7 +73,8 @@ def test_finished_days_are_kept_and_unfinished_ones_redone(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         run_day(spark, THURSDAY, str(raw), str(output))
-    assert sorted(output.glob("dt=*/_SUCCESS")) == [output / f"dt={day}/_SUCCESS" for day in (MONDAY, TUESDAY, WEDNESDAY)]
+    marked = sorted(marker.parent.name for marker in output.glob("dt=*/_SUCCESS"))
+    assert marked == [f"dt={day}" for day in (MONDAY, TUESDAY, WEDNESDAY)]
 
 
 def test_merging_signals_touches_only_days_with_new_ones(spark, folder):
@@ -162,9 +163,10 @@ def test_a_second_id_merge_creates_and_changes_no_id(spark, data_dir, folder):
     links = f"""
         SELECT * FROM household_links WHERE link_source = 'supplementary'
         UNION ALL SELECT postal_code_ext, household_id, 'supplementary' FROM ({NEW_HOUSEHOLDS})"""
+    ids = f"SELECT record_id, household_id FROM ({HOUSEHOLD_ID_MERGE})"
     for _ in range(2):
         records = graph.household_id_merge(spark, data_dir, str(folder))
-        assert_matches_sql(records.drop("id_origin"), f"SELECT * EXCLUDE (id_origin) FROM ({HOUSEHOLD_ID_MERGE})", data_dir)
+        assert_matches_sql(records.drop("id_origin"), ids, data_dir)
         table = VersionedTable(folder / "supplementary_links", ["postal_code_ext", "household_id"])
         assert_matches_sql(table.read(), links, data_dir)
     assert records.where("id_origin = 'new'").isEmpty()
