@@ -3,7 +3,7 @@
 Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle
 and nothing downstream relies on the join's partitioning. The usual lookup, facts joined to a table
 grouped by the key, meets neither condition, because Spark reuses the grouping's partitions. These joins
-compare null-safely, which hashes the key differently and so gives the join shuffles of its own.
+compare computed copies of the keys, to which no earlier partitioning applies and which none outlives.
 
 No side is broadcast by force: Spark does so where it finds one to be under its size threshold.
 """
@@ -20,11 +20,11 @@ def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
     """``rows`` with the other columns of ``table``. Null keys match nothing unless ``nulls_match``."""
-    renamed = {key: f"_lookup_{key}" for key in _names(on)}
-    if not nulls_match:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in renamed))
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    keys = _names(on)
+    left, right = ({f"_{side}_{key}": F.greatest(key, key) for key in keys} for side in ("left", "right"))
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"`{a}` {equals} `{b}`" for a, b in zip(left, right, strict=True)))
+    return rows.withColumns(left).join(table.withColumns(right).drop(*keys), same_key, how).drop(*left, *right)
 
 
 def semi_join(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:

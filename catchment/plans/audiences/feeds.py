@@ -25,7 +25,11 @@ def without_opt_outs(rows: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def addressable(rows: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The rows of devices that may be profiled and targeted: known ones that have not opted out."""
+    """The rows of devices that may be profiled and targeted: known ones that have not opted out.
+
+    Apply it after an aggregation by device where possible: the join is then small, and Spark still moves
+    the test for a known id down to the scan.
+    """
     return without_opt_outs(rows.where(is_known_device()), feeds)
 
 

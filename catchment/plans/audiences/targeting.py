@@ -12,7 +12,7 @@ from catchment.plans.audiences.feeds import (
     audience_sources,
     feed_rows,
 )
-from catchment.plans.households.homes import home_cells, small_networks
+from catchment.plans.households.homes import addressable_uses, home_cells, small_networks
 from catchment.plans.households.parcels import parcel_households, with_nearest_parcel
 from catchment.plans.visits.matching import DEFAULT_FLIGHT, Flight
 from catchment.sources.parquet import replace_table
@@ -78,8 +78,7 @@ def deliverable_audience(
 def ip_matched_audience(spark: SparkSession, data_dir: str, flight: Flight = DEFAULT_FLIGHT) -> DataFrame:
     """Extend a campaign's visitors with the devices that share a small network, such as a home, with them."""
     tables = Tables(spark, data_dir)
-    networks = small_networks(addressable(tables["device_signals"], tables["audience_feeds"]))
-    return network_neighbours(flight.visitors(tables), networks)
+    return network_neighbours(flight.visitors(tables), small_networks(addressable_uses(tables)))
 
 
 def audience_holdout_split(

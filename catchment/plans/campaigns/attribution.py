@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from catchment.functions.devices import is_known_device
 from catchment.functions.times import DAY_SECONDS
 from catchment.operators.intervals import with_event_nearby, with_recent_events
-from catchment.operators.joins import semi_join
+from catchment.operators.joins import lookup, semi_join
 from catchment.plans.audiences.feeds import addressable
 from catchment.plans.campaigns.serving import active_campaigns, distinct_impressions
 from catchment.plans.visits.matching import all_matches, list_visitors, match_signals, primary_signals
@@ -29,7 +29,7 @@ def during_campaigns(sightings: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def delivery_totals(campaigns: DataFrame, signals: DataFrame, locations: DataFrame) -> DataFrame:
     """Per campaign the devices, visits and visited locations on its own list and within its own dates."""
-    matches = match_signals(signals, semi_join(locations, campaigns, "list_id"))
+    matches = match_signals(signals, _promoted(locations, campaigns))
     sightings = matches.select("list_id", "observation_date", "device_id", "location_id")
     totals = (
         during_campaigns(sightings, campaigns)
@@ -52,16 +52,18 @@ def visit_lift(campaigns: DataFrame, impressions: DataFrame, signals: DataFrame,
     leave of it, so no campaign is ever paired with the devices that did not see it.
     """
     panel = materialize(primary_signals(signals).where(is_known_device()).select("device_id").distinct())
-    served = semi_join(impressions, campaigns, "campaign_id").select(*_EXPOSURE)
-    exposures = semi_join(served, panel, "device_id").withColumn("is_ad", F.lit(True))
-    sightings = list_visitors(signals, semi_join(locations, campaigns, "list_id"), "observation_date")
+    ads = impressions.join(campaigns, "campaign_id", "left_semi").select(*_EXPOSURE, F.lit(True).alias("is_ad"))
+    sightings = list_visitors(signals, _promoted(locations, campaigns), "observation_date")
     visits = during_campaigns(sightings, campaigns).select(*_EXPOSURE, F.lit(False).alias("is_ad"))
+    devices = (
+        ads.unionByName(visits)
+        .groupBy(*_EXPOSURE)
+        .agg(F.bool_or("is_ad").alias("saw_ad"), F.bool_or(~F.col("is_ad")).alias("visited"))
+    )
 
     saw_ad, visited = F.col("saw_ad"), F.col("visited")
     counts = (
-        exposures.unionByName(visits)
-        .groupBy(*_EXPOSURE)
-        .agg(F.bool_or("is_ad").alias("saw_ad"), F.bool_or(~F.col("is_ad")).alias("visited"))
+        lookup(devices, panel, "device_id")
         .groupBy("campaign_id")
         .agg(
             F.count_if(saw_ad).alias("exposed"),
@@ -131,3 +133,7 @@ def reported_visit_verification(spark: SparkSession, data_dir: str, seconds: int
     """Verify the visits that an outside firm reports against our own device signals."""
     tables = Tables(spark, data_dir)
     return verify_visits(tables["store_visits"], all_matches(tables), seconds)
+
+
+def _promoted(locations: DataFrame, campaigns: DataFrame) -> DataFrame:
+    return locations.join(campaigns, "list_id", "left_semi")

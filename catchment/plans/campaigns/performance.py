@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from catchment.functions.devices import device_fingerprint, is_known_device
 from catchment.operators.joins import lookup
-from catchment.plans.audiences.feeds import addressable, without_opt_outs
+from catchment.plans.audiences.feeds import without_opt_outs
 from catchment.plans.campaigns.serving import active_campaigns, channel_counts, distinct_impressions
-from catchment.plans.households.homes import home_parcels
+from catchment.plans.households.homes import device_home_parcels
 from catchment.sources.days import DayFolders, today
 from catchment.sources.paths import SharedPath
 from catchment.sources.scratch import output_folder
@@ -152,9 +152,7 @@ def campaign_frequency(spark: SparkSession, data_dir: str, top_frequency: int =
 
 def campaign_home_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each campaign's reach and frequency by home, since several devices of a family see the same ads."""
-    tables = Tables(spark, data_dir)
-    homes = home_parcels(addressable(tables["device_signals"], tables["audience_feeds"]), tables["parcels"])
-    return home_reach(tables["impressions"], homes)
+    return home_reach(Tables(spark, data_dir)["impressions"], device_home_parcels(spark, data_dir))
 
 
 def approx_rolling_reach(

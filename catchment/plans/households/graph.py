@@ -1,5 +1,7 @@
 """The household graph: matching mailing records by postal key and founding households for the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ NEW_HOUSEHOLD_SOURCE = "household_quarterly"
 _KEY = "postal_code_ext"
 
 
-def match_households(records: DataFrame, links: DataFrame) -> DataFrame:
+def match_households(records: DataFrame, links: DataFrame, sources: Sequence[str] = LINK_SOURCES) -> DataFrame:
     """Fill each record's postal key and household, and add ``id_origin``: where the household came from.
 
     A stored id stays. Otherwise the first source that knows the key gives its lowest id. The links are
@@ -33,14 +35,14 @@ def match_households(records: DataFrame, links: DataFrame) -> DataFrame:
     """
     linked_id = F.col("household_id")
     per_key = links.groupBy(_KEY).agg(
-        *(F.min(F.when(F.col("link_source") == source, linked_id)).alias(source) for source in LINK_SOURCES)
+        *(F.min(F.when(F.col("link_source") == source, linked_id)).alias(source) for source in sources)
     )
-    candidates = {STORED_ORIGIN: "household_id"} | {source: source for source in LINK_SOURCES}
+    candidates = {STORED_ORIGIN: "household_id"} | {source: source for source in sources}
     origins = [F.when(F.col(column).isNotNull(), origin) for origin, column in candidates.items()]
     return (
         lookup(records.withColumn(_KEY, postal_key()), per_key, _KEY, "left")
         .withColumns({"household_id": F.coalesce(*candidates.values()), "id_origin": F.coalesce(*origins)})
-        .drop(*LINK_SOURCES)
+        .drop(*sources)
     )
 
 
@@ -53,7 +55,7 @@ def match_parcels(records: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def highest_household_id(links: DataFrame) -> int:
     """The id above which new ones start. Sources without any are broken, and numbering from 1 is unsafe."""
-    (highest,) = links.where(F.col("link_source").isin(*LINK_SOURCES)).agg(F.max("household_id")).first()
+    (highest,) = _links_of(links, *LINK_SOURCES).agg(F.max("household_id")).first()
     if highest is None:
         raise ValueError("the household links hold no household id to number new households from")
     return highest
@@ -72,13 +74,6 @@ def found_households(matched: DataFrame, highest_id: int) -> DataFrame:
     return _with_new_ids(addresses, highest_id).withColumn("source", F.lit(NEW_HOUSEHOLD_SOURCE))
 
 
-def adopt_new_households(matched: DataFrame, new_links: DataFrame) -> DataFrame:
-    """Give the still unmatched records the id that their key has just received."""
-    new_ids = new_links.select(_KEY, F.col("household_id").alias("new_id"), F.lit(NEW_ORIGIN).alias("new_origin"))
-    adopted = {"household_id": F.coalesce("household_id", "new_id"), "id_origin": F.coalesce("id_origin", "new_origin")}
-    return lookup(matched, new_ids, _KEY, "left").withColumns(adopted).select(*matched.columns)
-
-
 def linked_households(links: DataFrame) -> DataFrame:
     """Every household id with the cluster that chains of shared postal keys connect it to."""
     households = links.where(F.col("household_id").isNotNull())
@@ -117,17 +112,19 @@ def household_id_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     The links are stored first. Any later run, also after a stop, finds the ids there and issues none twice.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    given_links = tables["household_links"]
+    records, given_links = tables["household_records"], tables["household_links"]
     supplementary = VersionedTable(folder / "supplementary_links", key=[_KEY, "household_id"])
-    supplementary.start_from(given_links.where(F.col("link_source") == SUPPLEMENTARY_LINKS))
-    links = given_links.unionByName(supplementary.read())
+    supplementary.start_from(_links_of(given_links, SUPPLEMENTARY_LINKS))
+    links = _links_of(given_links, *LINK_SOURCES).unionByName(supplementary.read())
 
-    matched = match_households(tables["household_records"], links)
-    new_links = _with_new_ids(_unmatched(matched).select(_KEY).distinct(), highest_household_id(links))
+    new_keys = _unmatched(match_households(records, links)).select(_KEY).distinct()
+    new_links = _with_new_ids(new_keys, highest_household_id(links))
     supplementary.upsert(new_links.withColumn("link_source", F.lit(SUPPLEMENTARY_LINKS)))
-    records = VersionedTable(folder / "household_records", key=["record_id"])
-    records.replace(adopt_new_households(matched, new_links))
-    return records.read().select("record_id", "household_id", "id_origin")
+
+    all_links = links.unionByName(new_links.withColumn("link_source", F.lit(NEW_ORIGIN)))
+    stored = VersionedTable(folder / "household_records", key=["record_id"])
+    stored.replace(match_households(records, all_links, sources=(*LINK_SOURCES, NEW_ORIGIN)))
+    return stored.read().select("record_id", "household_id", "id_origin")
 
 
 def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +132,10 @@ def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_households(Tables(spark, data_dir)["household_links"])
 
 
+def _links_of(links: DataFrame, *sources: str) -> DataFrame:
+    return links.where(F.col("link_source").isin(*sources))
+
+
 def _unmatched(matched: DataFrame) -> DataFrame:
     return matched.where(F.col("household_id").isNull() & F.col(_KEY).isNotNull())
 

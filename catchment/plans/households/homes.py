@@ -7,7 +7,7 @@ from catchment.functions.columns import top_by
 from catchment.functions.grid import is_valid_cell
 from catchment.functions.times import is_night, night_number
 from catchment.operators.components import label_clusters, star_edges
-from catchment.operators.joins import semi_join
+from catchment.operators.joins import lookup
 from catchment.plans.audiences.feeds import addressable
 from catchment.plans.households.parcels import with_nearest_parcel
 from catchment.sources.scratch import materialize
@@ -52,28 +52,31 @@ def home_parcels(signals: DataFrame, parcels: DataFrame, min_nights: int = MIN_H
     )
 
 
-def small_networks(signals: DataFrame, max_devices: int = MAX_NETWORK_DEVICES) -> DataFrame:
-    """The distinct ``ip_address`` and ``device_id`` of the addresses that 2 to ``max_devices`` devices used."""
-    uses = signals.where(F.col("ip_address") != "").select("ip_address", "device_id").distinct()
-    small = uses.groupBy("ip_address").count().where(F.col("count").between(2, max_devices))
-    return semi_join(uses, small, "ip_address")
+def small_networks(uses: DataFrame, max_devices: int = MAX_NETWORK_DEVICES) -> DataFrame:
+    """Of rows that are unique by address and device, those whose address 2 to ``max_devices`` devices used."""
+    sizes = uses.groupBy("ip_address").count()
+    small = sizes.where((F.col("ip_address") != "") & F.col("count").between(2, max_devices))
+    return lookup(uses, small.drop("count"), "ip_address")
 
 
-def network_clusters(signals: DataFrame, max_devices: int = MAX_NETWORK_DEVICES) -> DataFrame:
+def network_clusters(uses: DataFrame, max_devices: int = MAX_NETWORK_DEVICES) -> DataFrame:
     """Every device with the cluster that chains of small networks connect it to."""
-    uses = materialize(signals.select("ip_address", "device_id").distinct())
     edges = star_edges(small_networks(uses, max_devices), ["ip_address"], "device_id")
     return label_clusters(uses.select("device_id").distinct(), edges, "device_id")
 
 
+def addressable_uses(tables: Tables) -> DataFrame:
+    """The addresses that each addressable device used, from one pass over the signals."""
+    uses = tables["device_signals"].select("ip_address", "device_id").distinct()
+    return materialize(addressable(uses, tables["audience_feeds"]))
+
+
 def device_home_parcels(spark: SparkSession, data_dir: str, min_nights: int = MIN_HOME_NIGHTS) -> DataFrame:
     """Link addressable devices to the parcel where they spend most nights, the bridge to households."""
     tables = Tables(spark, data_dir)
-    signals = addressable(tables["device_signals"], tables["audience_feeds"])
-    return home_parcels(signals, tables["parcels"], min_nights)
+    return addressable(home_parcels(tables["device_signals"], tables["parcels"], min_nights), tables["audience_feeds"])
 
 
 def device_ip_clusters(spark: SparkSession, data_dir: str, max_devices: int = MAX_NETWORK_DEVICES) -> DataFrame:
     """Group addressable devices into likely households by chains of shared small networks."""
-    tables = Tables(spark, data_dir)
-    return network_clusters(addressable(tables["device_signals"], tables["audience_feeds"]), max_devices)
+    return network_clusters(addressable_uses(Tables(spark, data_dir)), max_devices)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catchment.functions.addresses import is_real_postal_key
 from catchment.functions.columns import top_by
 from catchment.functions.times import is_night, night_number
-from catchment.operators.joins import lookup, semi_join
+from catchment.operators.joins import lookup
 from catchment.operators.ordering import number_rows
 from catchment.plans.audiences.feeds import addressable
 from catchment.plans.households.homes import parcel_nights, small_networks
@@ -27,15 +27,16 @@ HOUSEMATE_WEIGHT = 0.5
 DOUBT_NIGHTS = 1.0
 
 
-def home_networks(signals: DataFrame) -> DataFrame:
+def address_nights(signals: DataFrame) -> DataFrame:
+    """Every address that a device used, with the number of nights on which it did."""
+    night = F.when(is_night("observation_ts"), night_number("observation_ts"))
+    return signals.groupBy("device_id", "ip_address").agg(F.count_distinct(night).alias("nights"))
+
+
+def home_networks(uses: DataFrame) -> DataFrame:
     """Per device the ``ip_address`` of the small network that it used on most nights."""
-    nightly = (
-        signals.where(is_night("observation_ts"))
-        .groupBy("device_id", "ip_address")
-        .agg(F.count_distinct(night_number("observation_ts")).alias("nights"))
-    )
-    at_home = semi_join(nightly, small_networks(signals), "ip_address")
-    return at_home.groupBy("device_id").agg(top_by("ip_address", "nights").alias("ip_address"))
+    at_night = small_networks(uses).where(F.col("nights") > 0)
+    return at_night.groupBy("device_id").agg(top_by("ip_address", "nights").alias("ip_address"))
 
 
 def parcel_votes(nights: DataFrame, networks: DataFrame) -> DataFrame:
@@ -94,14 +95,15 @@ def deal_out_homes(residents: DataFrame, networks: DataFrame, homes: DataFrame)
     return lookup(seated.withColumn("home", (F.col("turn") - 1) % F.col("homes") + 1), homes, ["parcel_id", "home"])
 
 
-def resolve_devices(signals: DataFrame, parcels: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per device of the signals. Without any evidence its household is null and its confidence 0."""
-    networks = materialize(home_networks(signals))
-    votes = parcel_votes(materialize(parcel_nights(signals, parcels)), networks)
+def resolve_devices(signals: DataFrame, parcels: DataFrame, links: DataFrame, feeds: DataFrame) -> DataFrame:
+    """One row per addressable device. Without any evidence its household is null and its confidence 0."""
+    uses = materialize(addressable(address_nights(signals), feeds))
+    networks = materialize(home_networks(uses))
+    votes = parcel_votes(materialize(addressable(parcel_nights(signals, parcels), feeds)), networks)
     homes = building_homes(parcels, links)
     placed = deal_out_homes(choose_buildings(votes, homes), networks, homes)
     return (
-        lookup(signals.select("device_id").distinct(), placed, "device_id", "left")
+        lookup(uses.select("device_id").distinct(), placed, "device_id", "left")
         .withColumn("shares_network", F.isnotnull("ip_address"))
         .select("device_id", "household_id", "parcel_id", "nights", "shares_network", "confidence")
         .fillna(0, ["nights", "confidence"])
@@ -111,5 +113,5 @@ def resolve_devices(signals: DataFrame, parcels: DataFrame, links: DataFrame) ->
 def device_household_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each addressable device to one household, weighing nights, home networks and neighbours."""
     tables = Tables(spark, data_dir)
-    signals = addressable(tables["device_signals"], tables["audience_feeds"])
-    return resolve_devices(signals, tables["parcels"], tables["household_links"])
+    signals, feeds = tables["device_signals"], tables["audience_feeds"]
+    return resolve_devices(signals, tables["parcels"], tables["household_links"], feeds)

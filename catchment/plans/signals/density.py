@@ -57,8 +57,9 @@ def find_hotspots(signals: DataFrame, min_devices: int = MIN_HOTSPOT_DEVICES) ->
     # Blocks are coded like cells, so that the lowest code of a patch is the block that names it.
     block = Cell.decode().coarser(BLOCK_CELLS)
     block_code = Cell(block.row, block.col).code()
-    sightings = signals.where(is_known_device() & is_valid_cell()).selectExpr(f"{block_code} AS block", "device_id")
-    busy = sightings.distinct().groupBy("block").count().where(F.col("count") >= min_devices)
+    located = signals.where(is_known_device() & is_valid_cell())
+    sightings = materialize(located.selectExpr(f"{block_code} AS block", "device_id").distinct())
+    busy = sightings.groupBy("block").count().where(F.col("count") >= min_devices)
     dense = materialize(busy.select("block"))
     neighbours = [F.expr(Cell.decode("block").moved(*step).code()) for step in _FORWARD_STEPS]
     steps = dense.select(F.col("block").alias("a"), F.explode(F.array(*neighbours)).alias("b"))

@@ -157,5 +157,5 @@ def list_cross_visitation(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_area_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each location's trade area by how far its visitors live from it, leaving out opt-outs."""
     tables = Tables(spark, data_dir)
-    homes = home_cells(addressable(tables["device_signals"], tables["audience_feeds"]))
+    homes = addressable(home_cells(tables["device_signals"]), tables["audience_feeds"])
     return trade_areas(all_matches(tables).where(is_known_device()), homes)

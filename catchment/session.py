@@ -8,6 +8,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed bytes, in which the look-alike rows of a hot key seem fewer than they are.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Stream state lies on disk rather than in the executors' heap, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

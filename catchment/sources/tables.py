@@ -61,10 +61,10 @@ class Tables:
             if self.path(name).exists():
                 self[name].createOrReplaceTempView(name)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table as a stream, which takes each of its files once, in the order of their arrival."""
         path = self.path(name)
         # The file source follows folders and patterns only, so a lone file is given as a pattern.
         source = path.parent / f"{{{path.name}}}" if path.is_file() else path
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(str(source))

@@ -17,6 +17,9 @@ from catchment.streaming.batches import batch_writer, catch_up
 
 MAX_DWELL_DELAY_SECONDS = 2 * DAY_SECONDS
 
+# Spark does not split the skewed joins of a stream with state, so small batches must bound a hot cell.
+STATEFUL_BATCH_BYTES = 4 * 2**30
+
 
 def first_visits_writer(signals: DataFrame, locations: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Upsert each device's first visit to each location; an earlier signal that comes later replaces it."""
@@ -60,7 +63,8 @@ def stream_first_visits(spark: SparkSession, data_dir: str, output_dir: str | No
     """Maintain every location's first-visit table from the live signal stream."""
     tables = Tables(spark, data_dir)
     table = VersionedTable(output_folder(spark, output_dir) / "live_first_visits", VISIT_KEY)
-    catch_up(first_visits_writer(tables.stream("device_signals"), tables["target_locations"], table))
+    signals = tables.stream("device_signals", STATEFUL_BATCH_BYTES)
+    catch_up(first_visits_writer(signals, tables["target_locations"], table))
     return table.read()
 
 

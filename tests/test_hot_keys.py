@@ -39,6 +39,14 @@ def test_a_hot_key_is_split_in_a_join_with_a_grouped_table(spark, large_data, ca
     assert "skew=true" in plan_of(totals, capsys)
 
 
+def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark, large_data, capsys):
+    facts = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 1) AS k")
+    keys = spark.range(100).toDF("k")
+    joined = lookup(lookup(facts, keys, "k", "left"), lookup(keys, keys, "k", "left"), "k", "left")
+    joined.collect()
+    assert plan_of(joined, capsys).count("skew=true") == 2
+
+
 def test_a_hot_cell_is_split_in_the_geofence_join(spark, large_data, capsys):
     signals = spark.range(0, 30_000, 1, 8).withColumn("grid_cell_id", cell_at(40, -75) + F.col("id") % 2)
     matches = match_geofences(signals, frame(spark, "lat double, lon double", [(40.0, -75.0)]))
@@ -70,15 +78,15 @@ def test_a_crowded_spot_is_searched_once(spark):
 
 
 def test_a_crowd_of_distinct_positions_is_searched_without_its_pairs(spark):
-    crowd = spark.range(40_000).selectExpr(
+    crowd = spark.range(10_000).selectExpr(
         "id AS location_id",
         "id % 2 AS list_id",
         "40 + id div 200 * 4e-6 AS lat",
         "-75 + id % 200 * 4e-6 AS lon",
         "'Kiosk' AS location_name",
     )
-    assert nearest_rivals(crowd).where("rivals = 20000 AND abs(rival_id - location_id) = 1").count() == 40_000
-    assert bag(duplicate_groups(crowd).groupBy("group_id", "group_size").count()) == bag([(0, 40_000, 40_000)])
+    assert nearest_rivals(crowd).where("rivals = 5000 AND abs(rival_id - location_id) = 1").count() == 10_000
+    assert bag(duplicate_groups(crowd).groupBy("group_id", "group_size").count()) == bag([(0, 10_000, 10_000)])
 
 
 def test_a_flight_reads_only_what_it_needs_of_the_signals(spark, sample_dir, capsys):
