@@ -13,12 +13,12 @@ ADDRESS_REWRITES = (
     (r"\.\z", ""),
 )
 
-# Dwelling types and the words that mark them; the first type found wins.
-DWELLING_MARKERS = {
-    "APARTMENT": r"(APT|APARTMENT)\s*#?\d+",
-    "SUITE": r"(STE|SUITE)\s*#?\d+",
-    "UNIT": r"UNIT\s*#?[A-Z0-9]+",
-    "PO_BOX": r"PO\s*BOX\s*\d+",
+# Dwelling types and the pattern that the whole raw address must match; the first type found wins.
+DWELLING_PATTERNS = {
+    "APARTMENT": r".*\b(APT|APARTMENT)\s*#?\d+.*",
+    "SUITE": r".*\b(STE|SUITE)\s*#?\d+.*",
+    "UNIT": r".*\bUNIT\s*#?[A-Z0-9]+.*",
+    "PO_BOX": r".*\bPO\s*BOX\s*\d+.*",
 }
 UNMARKED_DWELLING = "SINGLE_FAMILY"
 
@@ -42,10 +42,10 @@ def clean_address_sql(address: str) -> str:
 
 def dwelling_type(address: ColumnOrName) -> Column:
     """The kind of dwelling that a raw address names, in any case."""
-    # The look-behind is a word boundary over ASCII only; what \b counts as a letter varies by JVM.
+    # What \b counts as a letter varies by JVM, so the start of a word is spelled out over ASCII.
     marked = [
-        F.when(matches_whole(address, rf"(?i).*(?<!\w){marker}.*"), name)
-        for name, marker in DWELLING_MARKERS.items()
+        F.when(matches_whole(address, "(?i)" + pattern.replace(r"\b", r"(?<!\w)")), name)
+        for name, pattern in DWELLING_PATTERNS.items()
     ]
     return F.coalesce(*marked, F.lit(UNMARKED_DWELLING))
 

@@ -19,12 +19,13 @@ from catchment.operators.joins import lookup
 from catchment.operators.proximity import NEAR, pairs_within
 from catchment.sources.scratch import materialize
 
-# Up to this many positions in a square, pairing them is cheaper than avoiding it.
+# Up to this many positions in a square of one radius, or in a clump, pairing is cheaper than avoiding it.
 MAX_CROWD = 4_000
+MAX_CLUMP = 100
 
 # Squares are divided four by four until they hold this share of a crowd, or are micrometres wide.
 _DIVISIONS = 4
-_LEAF_SHARE = 1 / 16
+_LEAF_SHARE = 1 / 64
 _FINEST_SCALE = 2**36
 # Added to every extent, so that rounding never decides.
 _MARGIN_M = 1e-6
@@ -78,7 +79,7 @@ def condensed_pairs(
 
 
 def links_within(
-    points: DataFrame, node: str, radius_m: float, on: Sequence[str] = (), max_crowd: int = MAX_CROWD
+    points: DataFrame, node: str, radius_m: float, on: Sequence[str] = (), max_clump: int = MAX_CLUMP
 ) -> DataFrame:
     """Edges (``a``, ``b``) that connect the same points as all pairs in range would.
 
@@ -98,7 +99,7 @@ def links_within(
     near = pairs_within(side_a, side_b, 3 * radius_m, on).where(f"a < b AND distance_m <= {radius_m}D + m_a + m_b")
 
     sure, doubtful = near.where(F.col("distance_m") <= radius_m), near.where(F.col("distance_m") > radius_m)
-    if not side_a.where(F.col("size_a") > max_crowd).isEmpty():
+    if not side_a.where(F.col("size_a") > max_clump).isEmpty():
         doubtful = between_components(doubtful, sure)
     spots = members.select("a", "lat", "lon").distinct()
     has_partner = (F.col("b") == F.col("partner")) & (distance <= radius_m)

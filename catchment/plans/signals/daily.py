@@ -82,7 +82,10 @@ def daily_cell_backfill(
     last_day: date = DEFAULT_LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Catch the daily task up from the signal table, resuming after a stop without redoing finished days."""
+    """Catch the daily task up from the signal table, resuming after a stop without redoing finished days.
+
+    A day without signals is published as empty, so the range should end where the table is complete.
+    """
     read_days = partial(_filed_under, Tables(spark, data_dir)["device_signals"])
     target = output_folder(spark, output_dir) / METRICS_FOLDER
     return _publish_pending(read_days, days_between(first_day, last_day), target)

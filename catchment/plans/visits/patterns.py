@@ -59,7 +59,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = TRAFFIC_CLUSTERS) -> D
         .sortWithinPartitions("location_id")
         .withColumn("features", array_to_vector("profile"))
     )
-    model = KMeans(k=clusters, seed=_CLUSTER_SEED, predictionCol="cluster").fit(points)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=_CLUSTER_SEED, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).select("location_id", "signals", "cluster")
 
 

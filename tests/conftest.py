@@ -7,8 +7,8 @@ import pytest
 
 from catchment.session import session_builder
 from catchment.sources.paths import SharedPath
-
-pytest.register_assert_rewrite("tests.support")
+from tests.edge_tables import edge_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,18 @@ def large_sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def edge_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("edges"), **edge_tables())
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep Spark from merging the small partitions of a test into one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """An output folder that does not exist yet."""

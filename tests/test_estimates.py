@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from catchment.plans.audiences.segments import approx_audience_overlap, audience_sketches, sketch_overlaps
@@ -19,6 +20,11 @@ from catchment.plans.signals.quality import approx_arrival_delay, approx_heavy_a
 from tests.support import bag, cell_at, files_under, sql_rows, write_tables
 
 
+@pytest.fixture(params=["large_sample_dir", "edge_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def share_within(estimates, truths, relative, absolute):
     assert estimates.keys() == truths.keys()
     close = [abs(estimates[key] - true) <= max(relative * true, absolute) for key, true in truths.items()]
@@ -29,12 +35,12 @@ def by_key(rows):
     return {tuple(row[:-1]): row[-1] for row in rows}
 
 
-def test_area_devices(spark, large_sample_dir):
+def test_area_devices(spark, data_dir):
     exact = f"""
         SELECT observation_date, floor({CELL_ROW} / 100), floor({CELL_COL} / 100), count(*), count(DISTINCT device_id)
         FROM device_signals WHERE {VALID_CELL} AND observation_date IS NOT NULL GROUP BY ALL"""
-    estimates = by_key(approx_area_devices(spark, large_sample_dir).collect())
-    assert share_within(estimates, by_key(sql_rows(exact, large_sample_dir)), 0.05, 2) == 1
+    estimates = by_key(approx_area_devices(spark, data_dir).collect())
+    assert share_within(estimates, by_key(sql_rows(exact, data_dir)), 0.05, 2) == 1
 
 
 def test_area_devices_of_crowded_areas(spark):
@@ -46,12 +52,12 @@ def test_area_devices_of_crowded_areas(spark):
     assert all(abs(estimate - 50_000) <= 2_500 for estimate in estimates)
 
 
-def test_arrival_delay(spark, large_sample_dir):
+def test_arrival_delay(spark, data_dir):
     exact = """
         SELECT source_type, list_sort(list(received_ts - observation_ts)) FROM device_signals
         WHERE observation_ts IS NOT NULL GROUP BY source_type"""
-    delays = dict(sql_rows(exact, large_sample_dir))
-    rows = approx_arrival_delay(spark, large_sample_dir).collect()
+    delays = dict(sql_rows(exact, data_dir))
+    rows = approx_arrival_delay(spark, data_dir).collect()
     assert {row.source_type: row.signals for row in rows} == {source: len(found) for source, found in delays.items()}
     for source, count, *estimates in rows:
         assert estimates == sorted(estimates)
@@ -69,9 +75,9 @@ def assert_heavy_hitters(estimates, counts):
         assert abs(estimate - counts[key]) <= total / 2_000 + 1
 
 
-def test_heavy_addresses(spark, sample_dir):
+def test_heavy_addresses(spark, data_dir):
     exact = "SELECT ip_address, count(*) FROM device_signals WHERE ip_address IS NOT NULL GROUP BY ip_address"
-    assert_heavy_hitters(dict(approx_heavy_addresses(spark, sample_dir).collect()), dict(sql_rows(exact, sample_dir)))
+    assert_heavy_hitters(dict(approx_heavy_addresses(spark, data_dir).collect()), dict(sql_rows(exact, data_dir)))
 
 
 def test_heavy_addresses_among_more_addresses_than_counters(spark):
@@ -90,12 +96,12 @@ def assert_overlaps(estimates, audiences):
         assert max(abs(in_either - union), abs(in_both - shared)) <= max(0.05 * union, 3)
 
 
-def test_audience_overlap(spark, sample_dir):
+def test_audience_overlap(spark, data_dir):
     audiences = defaultdict(set)
-    for device, feed, segment in sql_rows("SELECT device_id, feed, segment FROM audience_feeds", sample_dir):
+    for device, feed, segment in sql_rows("SELECT device_id, feed, segment FROM audience_feeds", data_dir):
         if device is not None and feed != "suppression" and (feed != "weekly" or segment is not None):
             audiences[f"weekly:{segment}" if feed == "weekly" else feed].add(device)
-    assert_overlaps(approx_audience_overlap(spark, sample_dir).collect(), audiences)
+    assert_overlaps(approx_audience_overlap(spark, data_dir).collect(), audiences)
 
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
@@ -105,15 +111,15 @@ def test_overlap_of_audiences_larger_than_their_sketches(spark):
     assert_overlaps(sketch_overlaps(audience_sketches(feeds)).collect(), audiences)
 
 
-def test_rolling_reach(spark, large_sample_dir):
+def test_rolling_reach(spark, data_dir):
     exact = """
         WITH seen AS (
             SELECT DISTINCT campaign_id, impression_date, device_id FROM impressions WHERE device_id IS NOT NULL)
         SELECT campaign_id, days.impression_date, count(DISTINCT device_id)
         FROM (SELECT DISTINCT campaign_id, impression_date FROM seen) days JOIN seen USING (campaign_id)
         WHERE days.impression_date - seen.impression_date BETWEEN 0 AND 27 GROUP BY ALL"""
-    estimates = by_key(approx_rolling_reach(spark, large_sample_dir).collect())
-    assert share_within(estimates, by_key(sql_rows(exact, large_sample_dir)), 0.05, 2) == 1
+    estimates = by_key(approx_rolling_reach(spark, data_dir).collect())
+    assert share_within(estimates, by_key(sql_rows(exact, data_dir)), 0.05, 2) == 1
 
 
 def test_rolling_reach_needs_only_the_new_days_impressions(spark, tmp_path, folder):
@@ -131,13 +137,13 @@ def test_rolling_reach_needs_only_the_new_days_impressions(spark, tmp_path, fold
     assert summaries.items() <= files_under(folder).items()
 
 
-def test_the_control_group_is_a_stable_tenth_of_every_audience(spark, large_sample_dir):
-    split = audience_holdout_split(spark, large_sample_dir)
+def test_the_control_group_is_a_stable_tenth_of_every_audience(spark, data_dir):
+    split = audience_holdout_split(spark, data_dir)
     arms = dict(split.collect())
     audiences = f"""
         SELECT list(DISTINCT device_id) FROM audience_feeds WHERE feed <> 'suppression' AND {ADDRESSABLE}
         GROUP BY GROUPING SETS ((), (feed), (segment))"""
-    groups = [devices for (devices,) in sql_rows(audiences, large_sample_dir)]
+    groups = [devices for (devices,) in sql_rows(audiences, data_dir)]
     assert sorted(arms) == sorted(max(groups, key=len))
     for devices in groups:
         control = sum(arms[device] == "control" for device in devices)
@@ -146,14 +152,14 @@ def test_the_control_group_is_a_stable_tenth_of_every_audience(spark, large_samp
     assert dict(assign_arms(fewer).collect()).items() <= arms.items()
 
 
-def test_the_preview_is_part_of_the_full_lookup(spark, sample_dir):
-    preview = bag(parcel_lookup_preview(spark, sample_dir).drop("distance_m"))
+def test_the_preview_is_part_of_the_full_lookup(spark, data_dir):
+    preview = bag(parcel_lookup_preview(spark, data_dir).drop("distance_m"))
     assert preview.total() == 100
-    assert preview <= bag(row[:3] for row in sql_rows(OBSERVATION_PARCEL_LOOKUP, sample_dir))
+    assert preview <= bag(row[:3] for row in sql_rows(OBSERVATION_PARCEL_LOOKUP, data_dir))
 
 
 def test_the_preview_finds_the_few_rows_that_resolve(spark, tmp_path):
     cells = [cell_at(10, 10, east=n) for n in range(5_000)] + [cell_at(40, -75)] * 2
     signals = [{"grid_cell_id": cell, "source_type": "primary"} for cell in cells]
-    data_dir = write_tables(tmp_path, device_signals=signals, parcels=[(7, None, 40.0, -75.0)])
-    assert bag(parcel_lookup_preview(spark, data_dir).select("parcel_id")) == bag([(7,), (7,)])
+    sparse_dir = write_tables(tmp_path, device_signals=signals, parcels=[(7, None, 40.0, -75.0)])
+    assert bag(parcel_lookup_preview(spark, sparse_dir).select("parcel_id")) == bag([(7,), (7,)])

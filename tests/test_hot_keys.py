@@ -10,9 +10,11 @@ from catchment.operators.joins import anti_join, lookup
 from catchment.operators.ordering import SLICE, in_slices, number_rows
 from catchment.plans.campaigns.attribution import last_touches
 from catchment.plans.locations.neighbours import duplicate_groups, nearest_rivals
+from catchment.plans.signals.duckdb_sql import IMPOSSIBLE_TRAVEL
+from catchment.plans.signals.travel import impossible_travel
 from catchment.plans.visits.delivery import first_visits
 from catchment.plans.visits.matching import Flight
-from tests.support import bag, cell_at, frame, plan_of, settings
+from tests.support import assert_matches_sql, bag, cell_at, frame, plan_of, settings
 
 # Thresholds scaled down so that a few thousand rows behave as billions would.
 LARGE_DATA = {
@@ -61,6 +63,10 @@ def test_a_mass_of_copies_is_sliced_and_numbered(spark, large_data):
     assert bag(number_rows(copies, ["k"], ["v"], "n", 100).select("n")) == bag(zip(range(1, 16_001)))
 
 
+def test_tracks_that_are_cut_into_slices_lose_no_hop(spark, edge_dir, many_slices):
+    assert_matches_sql(impossible_travel(spark, edge_dir), IMPOSSIBLE_TRAVEL, edge_dir)
+
+
 def test_one_busy_device_is_attributed_without_pairing_its_rows(spark):
     busy = spark.range(200_000).selectExpr("id", "1L AS campaign_id", "'busy' AS device_id")
     ads = busy.selectExpr("*", "id AS impression_id", "id AS impression_ts", "'tv' AS channel")

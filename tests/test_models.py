@@ -1,6 +1,7 @@
 """The models are accurate on data that they have not seen, and have really not seen it."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -11,12 +12,18 @@ from pyspark.sql import functions as F
 from catchment.operators.classifier import Classifier
 from catchment.plans.audiences.lookalikes import lookalike_scoring
 from catchment.plans.campaigns.propensity import exposure_history, propensity_examples, visit_propensity
-from catchment.plans.duckdb_terms import KNOWN_DEVICE, MATCHES
+from catchment.plans.duckdb_terms import ADDRESSABLE, KNOWN_DEVICE, MATCHES
 from catchment.plans.households.resolution import device_household_resolution
-from catchment.plans.visits.patterns import footfall_forecast, forecast_week, location_traffic_clusters
+from catchment.plans.visits.patterns import (
+    cluster_profiles,
+    footfall_forecast,
+    forecast_week,
+    hourly_profiles,
+    location_traffic_clusters,
+)
 from catchment.sources.days import days_between
 from catchment.sources.tables import Tables
-from tests.edge_tables import DAY
+from tests.edge_tables import DAY, START_TS, edge_tables
 from tests.support import assert_matches_sql, bag, cell_at, frame, settings, sql_rows, write_tables
 
 HELD_OUT = "right(device_id, 1) IN ('0', '1', '2', '3') AS held_out"
@@ -33,25 +40,45 @@ def held_out(scored, label, score):
     return columns[label].to_numpy(), columns[score].to_numpy()
 
 
-def test_lookalike_scores_rank_held_out_visitors_high(spark, large_sample_dir):
-    scored = lookalike_scoring(spark, large_sample_dir)
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """The edge tables plus made-up devices, of which the fans are in a segment, see more ads and mostly visit."""
+    tables, dice = edge_tables(), random.Random(3)
+    tables["target_locations"].append({"location_id": 900, "list_id": 5627})
+    for n in range(3_000):
+        device, is_fan = f"planted-{n}", dice.random() < 0.3
+        tables["audience_feeds"].append({"device_id": device, "feed": "weekly", "segment": "fans" if is_fan else None})
+        for ad in range(4 if is_fan else 1):
+            tables["impressions"].append((10_000 + 4 * n + ad, 1, device, None, None, START_TS, None, None))
+        if dice.random() < (0.85 if is_fan else 0.05):
+            tables["store_visits"].append((1, device, 900, START_TS + 9 * DAY))
+    return write_tables(tmp_path_factory.mktemp("planted"), **tables)
+
+
+@pytest.fixture(params=["large_sample_dir", "planted_dir"])
+def learnable_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_lookalike_scores_rank_held_out_visitors_high(spark, learnable_dir):
+    scored = lookalike_scoring(spark, learnable_dir)
     devices = f"""
         SELECT DISTINCT device_id, EXISTS (
             FROM store_visits v JOIN target_locations USING (location_id)
             WHERE list_id = 5627 AND v.device_id = f.device_id) AS is_visitor, {HELD_OUT}
         FROM audience_feeds f WHERE feed = 'weekly' AND {KNOWN_DEVICE}"""
-    assert_matches_sql(scored.where("score BETWEEN 0 AND 1").drop("score"), devices, large_sample_dir)
+    assert_matches_sql(scored.where("score BETWEEN 0 AND 1").drop("score"), devices, learnable_dir)
     assert area_under_curve(*held_out(scored, "is_visitor", "score")) >= 0.68
 
 
-def test_visit_propensity_is_accurate_and_calibrated(spark, large_sample_dir):
-    scored = visit_propensity(spark, large_sample_dir)
+def test_visit_propensity_is_accurate_and_calibrated(spark, learnable_dir):
+    scored = visit_propensity(spark, learnable_dir)
     exposures = f"""
         SELECT DISTINCT campaign_id, device_id, EXISTS (
             FROM store_visits v WHERE visit_ts >= 1579478400
                 AND v.campaign_id = i.campaign_id AND v.device_id = i.device_id) AS visited, {HELD_OUT}
         FROM impressions i WHERE impression_ts < 1579478400 AND campaign_id IS NOT NULL AND {KNOWN_DEVICE}"""
-    assert_matches_sql(scored.where("probability BETWEEN 0 AND 1").drop("probability"), exposures, large_sample_dir)
+    assert_matches_sql(scored.where("probability BETWEEN 0 AND 1").drop("probability"), exposures, learnable_dir)
     visited, probability = held_out(scored, "visited", "probability")
     assert area_under_curve(visited, probability) >= 0.74
     assert abs(probability.mean() - visited.mean()) <= 0.03
@@ -100,6 +127,18 @@ def test_traffic_clusters_are_tight_and_repeatable(spark, sample_dir):
         assert bag(location_traffic_clusters(spark, sample_dir)) == bag(rows)
 
 
+@pytest.mark.parametrize("locations", [0, 1, 9])
+def test_locations_with_the_same_hours_share_a_cluster(spark, locations):
+    busy = [(n, n % 3 * 3_600 + day * DAY) for n in range(locations) for day in range(-10, 10 + n)]
+    too_quiet = [(99, 0)] * 19 + [(99, None)]
+    matches = frame(spark, "location_id bigint, observation_ts bigint", busy + too_quiet)
+    members = defaultdict(set)
+    for location, signals, cluster in cluster_profiles(hourly_profiles(matches)).collect():
+        assert signals == 20 + location
+        members[cluster].add(location)
+    assert sorted(members.values(), key=min) == [set(range(hour, locations, 3)) for hour in range(min(locations, 3))]
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
     daily = f"""
         SELECT location_id, observation_date, count(DISTINCT device_id) FROM {MATCHES}
@@ -156,3 +195,12 @@ def test_devices_are_resolved_to_the_households_they_live_in(spark, tmp_path):
     assert bag(row[:2] for row in rows) == bag((in_house | elsewhere).items())
     sure = {row.device_id: row.confidence for row in rows}
     assert 1 > sure["phone"] > sure["tablet"] > sure["guest"] > sure["upstairs"] > sure["camper"] > sure["nowhere"] == 0
+
+
+def test_every_addressable_device_is_resolved_once_to_a_real_household(spark, edge_dir):
+    resolved = device_household_resolution(spark, edge_dir).collect()
+    devices = sql_rows(f"SELECT DISTINCT device_id FROM device_signals WHERE {ADDRESSABLE}", edge_dir)
+    assert bag(row[:1] for row in resolved if 0 <= row.confidence < 1) == bag(devices)
+    homes = {(row.household_id, row.parcel_id) for row in resolved if row.confidence}
+    assert homes
+    assert homes <= set(sql_rows("SELECT household_id, parcel_id FROM parcels WHERE household_id > 0", edge_dir))

@@ -20,7 +20,7 @@ from catchment.operators.proximity import pairs_within
 from catchment.operators.spelling import similar_texts
 from catchment.plans.locations.neighbours import nearest_rivals
 from tests.edge_tables import BAD_POSITIONS, TOWNS
-from tests.support import about, bag, cell_at, frame, metres, settings
+from tests.support import about, bag, cell_at, frame, metres
 
 
 @pytest.fixture
@@ -28,13 +28,6 @@ def dice():
     return random.Random(11)
 
 
-@pytest.fixture
-def many_slices(spark):
-    """Keep Spark from merging the small partitions of a test into one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
 def fence(lat, lon, reach):
     for north, east in product(range(-reach, reach + 1), repeat=2):
         row, col = math.floor(lat * 10_000) + north, math.floor(lon * 10_000) + east
@@ -140,12 +133,12 @@ def test_components_of_chains_stars_and_loners(spark, dice, node_type, max_remai
     assert bag(labelled) == bag((node, min(group), len(group)) for group in groups for node in group)
 
 
-@pytest.mark.parametrize("max_crowd", [1, 1_000])
-def test_sparse_links_connect_what_all_pairs_in_range_do(spark, dice, max_crowd):
+@pytest.mark.parametrize("max_clump", [1, 1_000])
+def test_sparse_links_connect_what_all_pairs_in_range_do(spark, dice, max_clump):
     points = [(n, n % 2, *position) for n, position in enumerate(scattered(dice, 0.001, 100))]
     in_range = [(a[0], b[0]) for a, b in combinations(points, 2) if a[1] == b[1] and metres(*a[2:], *b[2:]) <= 30]
     nodes = frame(spark, "id int, kind int, lat double, lon double", points)
-    found = label_clusters(nodes, links_within(nodes, "id", 30.0, ["kind"], max_crowd), "id")
+    found = label_clusters(nodes, links_within(nodes, "id", 30.0, ["kind"], max_clump), "id")
     assert bag(found) == bag(label_clusters(nodes, frame(spark, "a int, b int", in_range), "id"))
 
 

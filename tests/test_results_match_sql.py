@@ -7,7 +7,6 @@ import pytest
 
 from catchment.cli import find_jobs
 from catchment.sources.tables import SCHEMAS
-from tests.edge_tables import edge_tables
 from tests.support import assert_matches_sql, plan_of, write_tables
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -22,14 +21,10 @@ STATED_JOBS = [pytest.param(job, id=name) for name, job in find_jobs().items() i
 
 
 @pytest.fixture(scope="module")
-def data_dirs(sample_dir, tmp_path_factory):
+def data_dirs(sample_dir, edge_dir, tmp_path_factory):
     # Household ids are only issued above an existing one, so even the empty folder has one link.
     empty = dict.fromkeys(SCHEMAS, ()) | {"household_links": [("key", 1, "primary")]}
-    return {
-        "sample": sample_dir,
-        "edges": write_tables(tmp_path_factory.mktemp("edges"), **edge_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), **empty),
-    }
+    return {"sample": sample_dir, "edges": edge_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"), **empty)}
 
 
 @pytest.fixture(scope="module")
