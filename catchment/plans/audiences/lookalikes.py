@@ -24,17 +24,14 @@ def device_profiles(feeds: DataFrame, impressions: DataFrame, campaigns: DataFra
     Ads are counted on a log scale: all, those that promote the chain, and those that came with a position.
     """
     score_band = (F.col("score") * 4).try_cast("int")
+    codes = F.array_union(F.collect_set(category("segment")), F.collect_set(category("segment", score_band)))
     segments = (
         feed_rows(feeds, WEEKLY_FEED)
         .where(is_known_device())
         .groupBy("device_id", "segment")
         .agg(F.max("score").alias("score"))
         .groupBy("device_id")
-        .agg(
-            F.array_union(F.collect_set(category("segment")), F.collect_set(category("segment", score_band))).alias(
-                "segments"
-            )
-        )
+        .agg(codes.alias("segments"))
     )
     ads = distinct_impressions(impressions.where(is_known_device()), "campaign_id", "device_id", "lat")
     chain_ads = F.count_if(F.col("list_id") == list_id)

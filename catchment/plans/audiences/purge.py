@@ -69,8 +69,14 @@ def purge_tables(tables: Mapping[str, DataFrame], feeds: DataFrame, target: Shar
     return read_table(target / AUDIT_TABLE, audit.schema).drop("is_verified")
 
 
-def suppression_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the signals, impressions and visits without opted-out devices, and account for the removals."""
-    tables = Tables(spark, data_dir)
-    target = output_folder(spark, output_dir) / "purged"
-    return purge_tables({name: tables[name] for name in DEVICE_TABLES}, tables["audience_feeds"], target)
+def suppression_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, copies_dir: str | None = None
+) -> DataFrame:
+    """Write the signals, impressions and visits without opted-out devices, and account for the removals.
+
+    To apply the data folder's opt-outs to other copies of those tables, such as the ``purged`` folder of an
+    earlier run, name it as ``copies_dir``.
+    """
+    copies = Tables(spark, copies_dir or data_dir)
+    feeds, target = Tables(spark, data_dir)["audience_feeds"], output_folder(spark, output_dir) / "purged"
+    return purge_tables({name: copies[name] for name in DEVICE_TABLES}, feeds, target)

@@ -76,7 +76,7 @@ def forecast_week(visits: DataFrame, locations: DataFrame, first_day: date, last
     # Slot 0 is the weekday of the last day, slot 1 that of the day before, and so on.
     slots = [f"slot_{slot}" for slot in _WEEK]
     ages = range(len(days_between(first_day, last_day)))
-    exposure = F.lit([sum(0.5 ** (days / HALF_LIFE_DAYS) for days in ages[slot::7]) + 0.0 for slot in _WEEK])
+    exposure = F.lit([math.fsum(0.5 ** (days / HALF_LIFE_DAYS) for days in ages[slot::7]) for slot in _WEEK])
 
     history = visits.where(F.col("observation_date").between(first_day, last_day))
     by_location = history.groupBy("location_id").agg(

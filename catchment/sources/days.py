@@ -37,7 +37,7 @@ class DayFolders:
 
     def days(self) -> list[date | None]:
         """The days that have a folder, finished or not."""
-        names = [folder.name.partition("=")[2] for folder in self.root.children(f"{self.column}=")]
+        names = [folder.partition_value for folder in self.root.children(f"{self.column}=")]
         return [None if name == _NO_DAY else date.fromisoformat(name) for name in names]
 
     def completed(self, days: Sequence[date]) -> list[date]:

@@ -40,6 +40,11 @@ class SharedPath:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
+    @property
+    def partition_value(self) -> str:
+        """The value of a folder named ``<column>=<value>``."""
+        return self.name.partition("=")[2]
+
     @property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""

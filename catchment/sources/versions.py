@@ -6,6 +6,7 @@ table as it was. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,22 @@ from catchment.sources.paths import SharedPath
 
 MAX_CHANGE_SETS = 16
 
-_VERSION = "table_version"
+# The folders of the three kinds of version: all rows, changed rows, and no rows but more columns.
+_SNAPSHOT, _CHANGES, _COLUMNS = "snapshots", "changes", "columns"
+
+_NUMBER = "table_version"
 _DELETED = "row_deleted"
 _MAX_LENGTH = "max_length"
 
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    folder: SharedPath
+
+
 class VersionedTable:
-    """The newest full copy under ``snapshots/``, overlaid with the later change sets under ``changes/``.
+    """The newest snapshot overlaid with the later change sets, in the columns of the newest version.
 
     An update writes only the changed rows. Once ``MAX_CHANGE_SETS`` have piled up, they are folded into
     a new snapshot. ``key`` names the columns that identify a row, nulls being equal.
@@ -32,8 +42,6 @@ class VersionedTable:
     def __init__(self, folder: SharedPath, key: Sequence[str]):
         self.folder = folder
         self.key = list(key)
-        self._snapshots = folder / "snapshots"
-        self._changes = folder / "changes"
         self._schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
@@ -45,18 +53,19 @@ class VersionedTable:
         versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"{self.folder} holds no table")
-        snapshot, *change_sets = versions
         schema = self._schema_of(versions[-1])
-        stored = read_table(snapshot, schema)
+        snapshot = read_table(versions[0].folder, schema)
+        change_sets = [version.folder for version in versions if version.kind == _CHANGES]
         if not change_sets:
-            return stored
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "long")
-        changes = read_partitions(self._changes, change_sets, change_schema)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        changed = (newest if len(change_sets) > 1 else changes).where(~F.col(_DELETED))
-        untouched = anti_join(stored, changes, self.key, nulls_match=True)
-        return untouched.unionByName(changed.select(*schema.names))
+            return snapshot
+
+        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_NUMBER, "long")
+        changes = read_partitions(self.folder / _CHANGES, change_sets, change_schema)
+        untouched = anti_join(snapshot, changes, self.key, nulls_match=True)
+        if len(change_sets) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_NUMBER))
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*schema.names))
 
     def start_from(self, initial: DataFrame) -> None:
         """Store ``initial`` unless the table exists."""
@@ -65,19 +74,16 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self._snapshots)
+        self._write(rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> None:
         """Insert or overwrite rows, at most one per key; those with ``delete_flag`` true are removed."""
-        if delete_flag:
-            rows = rows.withColumnRenamed(delete_flag, _DELETED)
-        else:
-            rows = rows.withColumn(_DELETED, F.lit(False))
+        rows = rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows.withColumn(_DELETED, F.lit(False))
         versions = self._live_versions()
         if not versions:
             self.replace(rows.where(~F.col(_DELETED)).drop(_DELETED))
             return
-        self._write(rows.select(*self._schema_of(versions[-1]).names, _DELETED), self._changes)
+        self._write(rows.select(*self._schema_of(versions[-1]).names, _DELETED), _CHANGES)
         if len(versions) >= MAX_CHANGE_SETS:
             self.replace(self.read())
 
@@ -89,41 +95,41 @@ class VersionedTable:
         schema = self.read().schema
         if name not in schema.names:
             column = F.lit(None).cast("string").alias(name, metadata={_MAX_LENGTH: max_length})
-            widened = no_rows(self.folder.spark, schema).select("*", column, F.lit(False).alias(_DELETED))
-            self._write(widened, self._changes)
+            self._write(no_rows(self.folder.spark, schema).select("*", column), _COLUMNS)
 
-    def _write(self, rows: DataFrame, area: SharedPath) -> None:
-        if versions := self._live_versions():
-            limited = [field for field in self._schema_of(versions[-1]) if _MAX_LENGTH in field.metadata]
-            for field in limited:
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        live = self._live_versions()
+        for field in self._schema_of(live[-1]) if live else ():
+            if _MAX_LENGTH in field.metadata:
                 rows = rows.withColumn(field.name, _within_limit(field)).withMetadata(field.name, field.metadata)
-        number = max(map(_number, _versions_in(self._snapshots) + _versions_in(self._changes)), default=0) + 1
-        version = area / f"{_VERSION}={number:09d}"
-        rows.write.parquet(str(version))
-        version.mark_complete()
-        self._schemas[number] = rows.drop(_DELETED).schema
-
-    def _live_versions(self) -> list[SharedPath]:
-        """The newest complete snapshot and the complete change sets after it, oldest first."""
-        for snapshot in reversed(_versions_in(self._snapshots)):
-            if snapshot.is_complete():
-                later = [changes for changes in _versions_in(self._changes) if changes.name > snapshot.name]
-                return [snapshot, *filter(SharedPath.is_complete, later)]
+        number = max((version.number for version in self._all_versions()), default=0) + 1
+        folder = self.folder / kind / f"{_NUMBER}={number:09d}"
+        rows.write.parquet(str(folder))
+        folder.mark_complete()
+        self._schemas = {number: rows.drop(_DELETED).schema}
+
+    def _all_versions(self) -> list[_Version]:
+        return [
+            _Version(int(folder.partition_value), kind, folder)
+            for kind in (_SNAPSHOT, _CHANGES, _COLUMNS)
+            for folder in (self.folder / kind).children(f"{_NUMBER}=")
+        ]
+
+    def _live_versions(self) -> list[_Version]:
+        """The newest complete snapshot and the complete versions after it, oldest first."""
+        live = []
+        for version in sorted(self._all_versions(), reverse=True):
+            if version.folder.is_complete():
+                live.insert(0, version)
+                if version.kind == _SNAPSHOT:
+                    return live
         return []
 
-    def _schema_of(self, version: SharedPath) -> StructType:
-        number = _number(version)
-        if number not in self._schemas:
-            self._schemas[number] = version.spark.read.parquet(str(version)).drop(_DELETED).schema
-        return self._schemas[number]
-
-
-def _versions_in(area: SharedPath) -> list[SharedPath]:
-    return area.children(f"{_VERSION}=")
-
-
-def _number(version: SharedPath) -> int:
-    return int(version.name.partition("=")[2])
+    def _schema_of(self, version: _Version) -> StructType:
+        if version.number not in self._schemas:
+            stored = self.folder.spark.read.parquet(str(version.folder))
+            self._schemas = {version.number: stored.drop(_DELETED).schema}
+        return self._schemas[version.number]
 
 
 def _within_limit(field: StructField) -> Column:

@@ -73,21 +73,17 @@ class History:
         schema = by_week.withColumn(BATCH, F.lit(batch_id).cast("long")).schema
         with self.folder.staging() as staging:
             by_week.hint("rebalance", _WEEK).write.partitionBy(_WEEK).parquet(str(staging))
-            drafts = {_number(draft): draft for draft in staging.children(_WEEK)}
+            drafts = {int(draft.partition_value): draft for draft in staging.children(_WEEK)}
             targets = {week: self._week_folder(week) / f"{BATCH}={batch_id}" for week in drafts}
             in_parallel(lambda week: drafts[week].publish_as(targets[week]), drafts)
 
         rows = read_partitions(self.folder, list(targets.values()), schema)
         near = {(week + step) % _WEEK_CYCLE for week in drafts for step in range(-weeks_around, weeks_around + 1)}
         stored = [folder for week in near for folder in self._week_folder(week).children(BATCH)]
-        if earlier := [folder for folder in stored if _number(folder) < batch_id]:
+        if earlier := [folder for folder in stored if int(folder.partition_value) < batch_id]:
             related = semi_join(read_partitions(self.folder, earlier, schema), rows, self.keys, nulls_match=True)
             rows = rows.unionByName(related)
         return rows.drop(_WEEK)
 
     def _week_folder(self, week: int) -> SharedPath:
         return self.folder / f"{_WEEK}={week}"
-
-
-def _number(partition: SharedPath) -> int:
-    return int(partition.name.partition("=")[2])

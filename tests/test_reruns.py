@@ -175,9 +175,7 @@ def test_a_second_id_merge_creates_and_changes_no_id(spark, data_dir, folder):
 def test_a_second_purge_removes_nothing(spark, data_dir, folder):
     files = files_under(data_dir)
     first = purge.suppression_purge(spark, data_dir, str(folder)).collect()
-    purged = Tables(spark, str(folder / "purged"))
-    feeds = Tables(spark, data_dir)["audience_feeds"]
-    second = purge.purge_tables({name: purged[name] for name in purge.DEVICE_TABLES}, feeds, folder / "again")
+    second = purge.suppression_purge(spark, data_dir, str(folder), copies_dir=str(folder / "purged"))
     assert all(row.rows_removed > 0 for row in first)
     assert bag(second) == bag((row.table_name, row.rows_after, 0, row.rows_after, 0) for row in first)
     assert files_under(data_dir) == files
