@@ -47,7 +47,10 @@ def dwelling_type(address: ColumnOrName) -> Column:
         F.when(matches_whole(address, "(?i)" + pattern.replace(r"\b", r"(?<!\w)")), name)
         for name, pattern in DWELLING_PATTERNS.items()
     ]
-    return F.coalesce(*marked, F.lit(UNMARKED_DWELLING))
+    # Most addresses name no dwelling, and one search spares them the slower matches of the whole text.
+    any_marker = "|".join(pattern.removeprefix(r".*\b").removesuffix(".*") for pattern in DWELLING_PATTERNS.values())
+    found = F.when(F.rlike(address, F.lit(f"(?i){any_marker}")), F.coalesce(*marked))
+    return F.coalesce(found, F.lit(UNMARKED_DWELLING))
 
 
 def key_of_pieces() -> Column:

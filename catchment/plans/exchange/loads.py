@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from catchment.operators.joins import lookup
 from catchment.sources.layouts import REJECT_REASON, Field, Layout, accepted, rejected
 from catchment.sources.parquet import read_table, replace_table
-from catchment.sources.paths import SharedPath
+from catchment.sources.paths import SharedPath, unique_name
 from catchment.sources.scratch import materialize, output_folder
 from catchment.sources.tables import Tables
 from catchment.sources.versions import VersionedTable
@@ -38,7 +38,8 @@ _LINE_ORDER = ("landed_date", "file_id", "line_no")
 class LoadTarget:
     """The count table and its quarantine, as the two ``outcome`` partitions of one folder.
 
-    One write fills both, so files are parsed once and a stop cannot leave one ahead of the other.
+    One write fills both, so files are parsed once and a stop cannot leave one ahead of the other. A target
+    is fed either by bulk loads or by the incremental load, not by both.
     """
 
     folder: SharedPath
@@ -73,9 +74,14 @@ def sort_staged_lines(reader: DataFrameReader | DataStreamReader, staging_path:
 
 
 def load_staged_files(spark: SparkSession, staging_path: str, target_path: str) -> DataFrame:
-    """Append the good lines of all staged files to the count table, quarantine the rest, return the table."""
-    sort_staged_lines(spark.read, staging_path).write.mode("append").partitionBy("outcome").parquet(target_path)
-    return LoadTarget(SharedPath(spark, target_path)).loaded()
+    """Append the good lines of all staged files to the count table and quarantine the rest.
+
+    Each load is one folder that joins the table once it is whole, so a stopped load can simply be repeated.
+    """
+    target = LoadTarget(SharedPath(spark, target_path))
+    with (target.folder / f"load={unique_name('files')}").replacement() as draft:
+        sort_staged_lines(spark.read, staging_path).write.partitionBy("outcome").parquet(str(draft))
+    return target.loaded()
 
 
 def load_outcomes(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Tables with one Parquet folder per day, such as ``dt=2020-01-15``."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from catchment.sources.parquet import Schema, read_partitions
 from catchment.sources.paths import SharedPath, in_parallel
@@ -56,17 +58,24 @@ class DayFolders:
         return read_partitions(self.root, [self.folder(day) for day in chosen], self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their days as new files, leaving every existing file alone."""
-        self._writer(rows).mode("append").parquet(str(self.root))
+        """Add rows to their days as new files, leaving every existing file alone.
+
+        Spark's own append mode would also commit whatever a killed job has left in the table's folder.
+        """
+        with self._drafts(rows) as drafts:
+
+            def add_to_day(day: date | None) -> None:
+                for file in drafts.folder(day).children("part-"):
+                    file.move_to(self.folder(day) / file.name)
+
+            in_parallel(add_to_day, drafts.days())
 
     def publish(self, rows: DataFrame, days: Iterable[date] = (), sort_by: Sequence[str] = ()) -> None:
         """Replace the folder of every day in ``rows`` or ``days`` and mark it complete.
 
         All days are written by one Spark job. Each gets its marker only after its files are in place.
         """
-        with self.root.staging() as staging:
-            self._writer(rows, sort_by).parquet(str(staging))
-            drafts = DayFolders(staging, self.schema, self.column)
+        with self._drafts(rows, sort_by) as drafts:
 
             def publish_day(day: date | None) -> None:
                 draft, target = drafts.folder(day), self.folder(day)
@@ -80,7 +89,11 @@ class DayFolders:
         stored = set(self.days())
         return [day for day in days if day in stored]
 
-    def _writer(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    @contextmanager
+    def _drafts(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> Iterator[Self]:
+        """The rows, written by day into a hidden folder."""
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         by_day = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *sort_by)
-        return by_day.write.partitionBy(self.column)
+        with self.root.staging() as staging:
+            by_day.write.partitionBy(self.column).parquet(str(staging))
+            yield replace(self, root=staging)

@@ -72,7 +72,7 @@ class History:
         by_week = batch.withColumn(_WEEK, F.pmod(floor_div(self.day, 7), F.lit(_WEEK_CYCLE)))
         schema = by_week.withColumn(BATCH, F.lit(batch_id).cast("long")).schema
         with self.folder.staging() as staging:
-            by_week.hint("rebalance", _WEEK).write.partitionBy(_WEEK).parquet(str(staging))
+            by_week.write.partitionBy(_WEEK).parquet(str(staging))
             drafts = {int(draft.partition_value): draft for draft in staging.children(_WEEK)}
             targets = {week: self._week_folder(week) / f"{BATCH}={batch_id}" for week in drafts}
             in_parallel(lambda week: drafts[week].publish_as(targets[week]), drafts)

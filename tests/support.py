@@ -127,3 +127,8 @@ def forget_last_commit(folder):
     last = max(Path(str(folder)).rglob("_checkpoint/commits/[0-9]*"), key=lambda commit: int(commit.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def uncommitted_task_folder(table):
+    """Where a job that was killed while writing to a table leaves the output of a finished task."""
+    return str(table / "_temporary/0/task_202001150000_0001_m_000000")

@@ -12,6 +12,7 @@ from catchment.plans.exchange.loads import (
     LoadTarget,
     daily_observation_transfer,
     load_staged_files,
+    sort_staged_lines,
     transfer_counts,
     upsert_counts,
 )
@@ -19,7 +20,7 @@ from catchment.sources.tables import Tables
 from catchment.sources.versions import VersionedTable
 from catchment.streaming.staged_files import load_new_files
 from tests.edge_tables import edge_tables
-from tests.support import assert_matches_sql, bag, forget_last_commit, write_tables
+from tests.support import assert_matches_sql, bag, forget_last_commit, uncommitted_task_folder, write_tables
 
 GOOD_LINES = {
     "a\t1\t2020-02-29\tweb\t3000000000": ("a", 1, date(2020, 2, 29), "web", 3_000_000_000),
@@ -57,6 +58,12 @@ def test_a_bulk_load_appends_and_quarantines(spark, staging, folder):
     assert load_staged_files(spark, str(staging / "more.tsv.gz"), str(folder)).count() == 2 * len(GOOD_LINES)
 
 
+def test_the_leftovers_of_a_killed_load_are_not_loaded(spark, staging, folder):
+    land(staging / "counts.tsv.gz", GOOD_LINES)
+    sort_staged_lines(spark.read, str(staging)).write.partitionBy("outcome").parquet(uncommitted_task_folder(folder))
+    assert load_staged_files(spark, str(staging), str(folder)).count() == len(GOOD_LINES)
+
+
 def test_an_incremental_load_takes_each_file_once(spark, staging, folder):
     def load():
         return bag(load_new_files(spark, str(staging), str(folder)).drop("source_file"))

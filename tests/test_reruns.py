@@ -21,7 +21,7 @@ from catchment.sources.days import days_between, today
 from catchment.sources.tables import Tables
 from catchment.sources.versions import VersionedTable
 from tests.edge_tables import edge_tables
-from tests.support import assert_matches_sql, bag, files_under, frame, write_tables
+from tests.support import assert_matches_sql, bag, files_under, frame, uncommitted_task_folder, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = days_between(date(2020, 1, 13), date(2020, 1, 16))
 
@@ -90,6 +90,13 @@ def test_merging_signals_touches_only_days_with_new_ones(spark, folder):
     assert files_under(store.folder(MONDAY)) == monday_files
 
 
+def test_the_leftovers_of_a_killed_merge_add_no_copies(spark, folder):
+    store, arrivals = signal_store(folder), signals(spark, ("a", MONDAY, 1))
+    arrivals.write.partitionBy("observation_date").parquet(uncommitted_task_folder(store.root))
+    merge_signals(store, arrivals)
+    assert store.read().count() == 1
+
+
 def test_the_external_table_never_touches_its_files(spark, data_dir, sample_dir):
     files = files_under(data_dir)
     rows = bag(external_observation_table(spark, data_dir, "observations"))
