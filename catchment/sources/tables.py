@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from catchment.sources.parquet import read_table
 from catchment.sources.paths import SharedPath
 
-# A stream works off a backlog in batches of at most this much Parquet.
+# A stream works off a backlog in batches of at most this many bytes of files.
 MAX_BATCH_BYTES = 256 * 2**30
 
 SCHEMAS = {
@@ -66,5 +67,9 @@ class Tables:
         path = self.path(name)
         # The file source follows folders and patterns only, so a lone file is given as a pattern.
         source = path.parent / f"{{{path.name}}}" if path.is_file() else path
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.parquet(str(source))
+        return new_files(self.spark, max_batch_bytes).schema(SCHEMAS[name]).parquet(str(source))
+
+
+def new_files(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader of all files not yet seen. By default Spark would skip those a week older than the newest."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)

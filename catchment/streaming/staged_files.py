@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from catchment.plans.exchange.loads import LoadTarget, sort_staged_lines
 from catchment.sources.paths import SharedPath
+from catchment.sources.tables import new_files
 from catchment.streaming.batches import catch_up, checkpoint_of
 
 
@@ -15,7 +16,7 @@ def staged_files_writer(staging_path: str, target: LoadTarget) -> DataStreamWrit
     point neither loses nor repeats a file.
     """
     return (
-        sort_staged_lines(target.folder.spark.readStream, staging_path)
+        sort_staged_lines(new_files(target.folder.spark), staging_path)
         .writeStream.format("parquet")
         .partitionBy("outcome")
         .options(path=str(target.folder), checkpointLocation=checkpoint_of(target.folder))

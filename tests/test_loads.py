@@ -1,6 +1,7 @@
 """Loads keep the good lines, set the bad ones aside and can be repeated."""
 
 import gzip
+import os
 from datetime import date
 from pathlib import Path
 
@@ -77,6 +78,14 @@ def test_an_incremental_load_takes_each_file_once(spark, staging, folder):
     assert LoadTarget(folder).quarantined().count() == len(BAD_LINES)
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_loaded(spark, staging, folder):
+    land(staging / "new.tsv.gz", GOOD_LINES)
+    load_new_files(spark, str(staging), str(folder))
+    land(staging / "old.tsv.gz", GOOD_LINES)
+    os.utime(staging / "old.tsv.gz", (1e9, 1e9))
+    assert load_new_files(spark, str(staging), str(folder)).count() == 2 * len(GOOD_LINES)
+
+
 def test_upserts_give_one_result_in_any_order_and_repetition(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, staged_lines=edge_tables()["staged_lines"])
     lines = Tables(spark, data_dir)["staged_lines"]
