@@ -27,8 +27,8 @@ def sessions(spans: DataFrame, keys: Sequence[str], max_gap: int, sums: Sequence
     return (
         spans.groupBy(*keys, floor_div("start_ts", max_gap))
         .agg(*merged)
-        .withColumn("_after_gap", seconds_between(reached, "start_ts") > max_gap)
-        .withColumn("_session", F.count_if("_after_gap").over(in_time_order))
+        .withColumn("_reached", reached)
+        .withColumn("_session", F.count_if(seconds_between("_reached", "start_ts") > max_gap).over(in_time_order))
         .groupBy(*keys, "_session")
         .agg(*merged)
         .drop("_session")

@@ -3,7 +3,7 @@
 Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle
 and nothing downstream relies on the join's partitioning. The usual lookup, facts joined to a table
 grouped by the key, meets neither condition, because Spark reuses the grouping's partitions. These joins
-compare computed copies of the keys, to which no earlier partitioning applies and which none outlives.
+compare temporary copies of the keys, so they neither reuse a partitioning nor pass one on.
 
 No side is broadcast by force: Spark does so where it finds one to be under its size threshold.
 """
@@ -21,6 +21,7 @@ def lookup(
 ) -> DataFrame:
     """``rows`` with the other columns of ``table``. Null keys match nothing unless ``nulls_match``."""
     keys = _names(on)
+    # The greatest of a key and itself is a copy that the optimizer does not trace back, as it would an alias.
     left, right = ({f"_{side}_{key}": F.greatest(key, key) for key in keys} for side in ("left", "right"))
     equals = "<=>" if nulls_match else "="
     same_key = F.expr(" AND ".join(f"`{a}` {equals} `{b}`" for a, b in zip(left, right, strict=True)))

@@ -1,6 +1,7 @@
 """Every job whose result can be stated exactly returns what its SQL statement does."""
 
 import importlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,6 +12,22 @@ from tests.support import assert_matches_sql, plan_of, write_tables
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# These have no single right result; the tests of estimates and models cover them.
+OPEN_JOBS = {
+    "approx_area_devices",
+    "approx_arrival_delay",
+    "approx_audience_overlap",
+    "approx_heavy_addresses",
+    "approx_rolling_reach",
+    "audience_holdout_split",
+    "device_household_resolution",
+    "footfall_forecast",
+    "location_traffic_clusters",
+    "lookalike_scoring",
+    "parcel_lookup_preview",
+    "visit_propensity",
+}
+
 
 def statement_of(job):
     package = job.__module__.rpartition(".")[0]
@@ -35,7 +52,7 @@ def runs(request, spark, data_dirs):
         result = job(spark, data_dirs[data])
         return result, result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -48,3 +65,8 @@ def test_job_matches_its_statement(runs, data_dirs, job, data, capsys):
     assert_matches_sql(rows, statement_of(job), data_dirs[data])
     plan = plan_of(result, capsys)
     assert not [operator for operator in NEVER_PLANNED if operator in plan]
+
+
+def test_no_other_job_over_a_data_folder_lacks_a_statement():
+    jobs = [job for job in find_jobs().values() if "data_dir" in inspect.signature(job).parameters]
+    assert {job.__name__ for job in jobs if not statement_of(job)} == OPEN_JOBS
