@@ -80,12 +80,16 @@ def reach_curve(impressions: DataFrame) -> DataFrame:
     )
 
 
+def ads_per_device(impressions: DataFrame) -> DataFrame:
+    """Per campaign and known device the number of distinct impressions that it has ``seen``."""
+    counted = impressions.where(F.isnotnull("campaign_id") & is_known_device())
+    return counted.groupBy("campaign_id", "device_id").agg(F.count_distinct("impression_id").alias("seen"))
+
+
 def frequency_distribution(impressions: DataFrame, top_frequency: int = TOP_FREQUENCY) -> DataFrame:
     """Per campaign how many known devices saw it once, twice, and so on up to ``top_frequency`` or more."""
-    counted = impressions.where(F.col("campaign_id").isNotNull() & is_known_device())
     return (
-        counted.groupBy("campaign_id", "device_id")
-        .agg(F.count_distinct("impression_id").alias("seen"))
+        ads_per_device(impressions)
         .groupBy("campaign_id", F.least("seen", F.lit(top_frequency)).cast("int").alias("frequency"))
         .agg(F.count("*").alias("devices"), F.sum("seen").alias("impressions"))
         .withColumn("device_share", F.col("devices") / F.sum("devices").over(Window.partitionBy("campaign_id")))
@@ -94,11 +98,10 @@ def frequency_distribution(impressions: DataFrame, top_frequency: int = TOP_FREQ
 
 def home_reach(impressions: DataFrame, homes: DataFrame) -> DataFrame:
     """Per campaign the home parcels reached, the devices and ads behind them, and the most ads at one home."""
-    ads = distinct_impressions(impressions.where(F.isnotnull("campaign_id")), "campaign_id", "device_id")
     return (
-        lookup(ads, homes, "device_id")
+        lookup(ads_per_device(impressions), homes, "device_id")
         .groupBy("campaign_id", "parcel_id")
-        .agg(F.count_distinct("device_id").alias("devices"), F.count("*").alias("ads"))
+        .agg(F.count("*").alias("devices"), F.sum("seen").alias("ads"))
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("homes"),

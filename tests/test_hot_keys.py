@@ -41,10 +41,11 @@ def test_a_hot_key_is_split_in_a_join_with_a_grouped_table(spark, large_data, ca
     assert "skew=true" in plan_of(totals, capsys)
 
 
-def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark, large_data, capsys):
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark, large_data, capsys, how):
     facts = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 1) AS k")
     keys = spark.range(100).toDF("k")
-    joined = lookup(lookup(facts, keys, "k", "left"), lookup(keys, keys, "k", "left"), "k", "left")
+    joined = lookup(lookup(facts, keys, "k", how), lookup(keys, keys, "k", how), "k", "left")
     joined.collect()
     assert plan_of(joined, capsys).count("skew=true") == 2
 
