@@ -9,27 +9,20 @@ analysis" (ICDE 2020).
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.joins import lookup
-from catchment.sources.scratch import materialize
+from catchment.sources.scratch import materialize, workspace
 
-# Contraction stops once a count shows that the remaining edges take no more than a few megabytes.
-MAX_REMAINDER_EDGES = 200_000
 
-
-def label_clusters(
-    nodes: DataFrame, edges: DataFrame, node: str, max_remainder_edges: int = MAX_REMAINDER_EDGES
-) -> DataFrame:
+def label_clusters(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     """Add ``cluster_id``, the smallest ``node`` of each row's component, and ``cluster_size``.
 
     ``edges`` joins the nodes ``a`` and ``b``, in any direction and any number of times. A node without
     edges is a cluster of one.
     """
-    members = component_members(edges, max_remainder_edges)
+    members = component_members(edges)
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -51,23 +44,24 @@ def between_components(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     return _relabel(_relabel(ends, "_from", members), "_to", members).where("_from <> _to").drop("_from", "_to")
 
 
-def component_members(edges: DataFrame, max_remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def component_members(edges: DataFrame) -> DataFrame:
     """One row per ``node`` with an edge to another; its ``component`` is named by any one member."""
-    merges = []
-    edges = _simple_graph(edges)
-    while edges.count() > max_remainder_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = _simple_graph(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+    with workspace(edges.sparkSession) as store:
+        edges = store(_simple_graph(edges))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(store(_merge_targets(edges, seed=len(merges))))
+            edges = store(_simple_graph(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
 
-    members = materialize(_solve_remainder(edges))
-    for merge in reversed(merges):
-        members = materialize(_relabel(merge, "component", members))
-    return members
+        members = merges.pop() if merges else edges.toDF("node", "component")
+        for merge in reversed(merges):
+            members = _relabel(merge, "component", members)
+        return materialize(members)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -79,19 +73,3 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     labels = members.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return lookup(rows, labels, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _solve_remainder(edges: DataFrame) -> DataFrame:
-    """Finish the small rest in one task: hook each root to its lowest neighbour, then shorten all paths."""
-
-    def solve(remainder: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(remainder["a"].chunks + remainder["b"].chunks).dictionary_encode()
-        nodes, (a, b) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes.take(root)})
-
-    return edges.groupBy().applyInArrow(solve, edges.toDF("node", "component").schema)

@@ -15,7 +15,6 @@ from catchment.operators.joins import lookup
 from catchment.sources.scratch import materialize
 
 SLICE = "_slice"
-MAX_WINDOW_ROWS = 100_000
 
 # The low bits of a generated id count the rows of a task.
 _IDS_PER_TASK = 2**33
@@ -49,23 +48,16 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str, first: int = 1)
     return placed.select(*rows.columns, (F.get(F.lit(list(starts)), SLICE) + F.col("_place")).alias(name))
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's place in its group by ``order``, nulls last, from 1 without gaps.
 
-    A plain window does it if a count shows that no group has more than ``max_window_rows`` rows. The rows
-    are read more than once, so materialize them if they are costly.
+    The rows are read twice, first for the bounds of the slices, so materialize them if they are costly.
     """
-    if rows.groupBy(*keys).count().where(F.col("count") > max_window_rows).isEmpty():
-        group = Window.partitionBy(*keys).orderBy(*ascending(order))
-        return rows.withColumn(name, F.row_number().over(group).cast("long"))
-
     placed = _placed_in_slices(rows, [*keys, *order])
     parts = placed.groupBy(*keys, SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_rows")
     shifts = parts.select(*keys, SLICE, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    shifted = lookup(placed, shifts, [*keys, SLICE], nulls_match=True)
+    shifted = lookup(placed, materialize(shifts), [*keys, SLICE], nulls_match=True)
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 

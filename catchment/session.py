@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and settings that hold for a while."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +27,19 @@ SESSION_SETTINGS = {
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the recommended settings; master, memory and parallelism are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {key: old for key, value in values.items() if (old := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key, old in before.items():
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)

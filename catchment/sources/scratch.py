@@ -2,12 +2,19 @@
 
 import logging
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.session import settings
 from catchment.sources.parquet import write_table
 from catchment.sources.paths import SharedPath, unique_name
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 log = logging.getLogger(__name__)
 
 
@@ -44,3 +51,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows before it decides whether to broadcast them.
     """
     return write_table(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of a long computation, which gives its disk space back early.
+
+    A step's shuffle files go as soon as its table is written, and the tables go when the block ends.
+    """
+    with checkpoint_root(spark).staging() as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with settings(spark, _FREE_SHUFFLE_FILES):
+                return write_table(rows, folder / unique_name("rows"))
+
+        yield store

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from catchment.session import session_builder
+from catchment.session import session_builder, settings
 from catchment.sources.paths import SharedPath
 from tests.edge_tables import edge_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

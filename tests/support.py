@@ -4,7 +4,6 @@ import gzip
 import math
 import uuid
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -90,19 +89,6 @@ def unzipped(file):
     return gzip.decompress(Path(str(file)).read_bytes()).decode()
 
 
-@contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def plan_of(rows, capsys):
     """The physical plan; the final one if the rows have been collected."""
     rows.explain()

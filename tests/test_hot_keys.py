@@ -14,7 +14,8 @@ from catchment.plans.signals.duckdb_sql import IMPOSSIBLE_TRAVEL
 from catchment.plans.signals.travel import impossible_travel
 from catchment.plans.visits.delivery import first_visits
 from catchment.plans.visits.matching import Flight
-from tests.support import assert_matches_sql, bag, cell_at, frame, plan_of, settings
+from catchment.session import settings
+from tests.support import assert_matches_sql, bag, cell_at, frame, plan_of
 
 # Thresholds scaled down so that a few thousand rows behave as billions would.
 LARGE_DATA = {
@@ -61,7 +62,7 @@ def test_a_mass_of_copies_is_sliced_and_numbered(spark, large_data):
     copies = spark.range(0, 16_000, 1, 8).selectExpr("id div 100000 AS k", "id div 100000 AS v")
     sizes = [size for _, size in in_slices(copies, ["k", "v"]).groupBy(SLICE).count().collect()]
     assert max(sizes) <= 4_000
-    assert bag(number_rows(copies, ["k"], ["v"], "n", 100).select("n")) == bag(zip(range(1, 16_001)))
+    assert bag(number_rows(copies, ["k"], ["v"], "n").select("n")) == bag(zip(range(1, 16_001)))
 
 
 def test_tracks_that_are_cut_into_slices_lose_no_hop(spark, edge_dir, many_slices):

@@ -21,10 +21,11 @@ from catchment.plans.visits.patterns import (
     hourly_profiles,
     location_traffic_clusters,
 )
+from catchment.session import settings
 from catchment.sources.days import days_between
 from catchment.sources.tables import Tables
 from tests.edge_tables import DAY, START_TS, edge_tables
-from tests.support import assert_matches_sql, bag, cell_at, frame, settings, sql_rows, write_tables
+from tests.support import assert_matches_sql, bag, cell_at, frame, sql_rows, write_tables
 
 HELD_OUT = "right(device_id, 1) IN ('0', '1', '2', '3') AS held_out"
 

@@ -86,14 +86,13 @@ def test_the_radius_search_is_complete_at_every_latitude(spark, dice, radius):
     assert {(row.a, row.b): row.distance_m for row in rows} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_window_rows", [10, 10_000])
-def test_groups_are_numbered_without_gaps(spark, dice, many_slices, max_window_rows):
+def test_groups_are_numbered_without_gaps(spark, dice, many_slices):
     rows = [(dice.choice(["hot", "hot", "cold", None]), dice.choice([None, 0, dice.randrange(99)])) for _ in range(900)]
     seen, expected = Counter(), []
     for key, value in sorted(rows, key=lambda row: (row[1] is None, row[1])):
         seen[key] += 1
         expected.append((key, value, seen[key]))
-    numbered = number_rows(frame(spark, "k string, v int", rows).repartition(5), ["k"], ["v"], "n", max_window_rows)
+    numbered = number_rows(frame(spark, "k string, v int", rows).repartition(5), ["k"], ["v"], "n")
     assert bag(numbered) == bag(expected)
 
 
@@ -118,17 +117,13 @@ def test_quantiles_are_values_of_the_group(spark):
     assert bag(found) == bag((size, size, (size + 1) // 2, (4 * size + 4) // 5) for size in range(1, 12))
 
 
-@pytest.mark.parametrize(("node_type", "max_remainder_edges"), [("bigint", 10_000), ("bigint", 0), ("string", 100)])
-def test_components_of_chains_stars_and_loners(spark, dice, node_type, max_remainder_edges):
+@pytest.mark.parametrize("node_type", ["bigint", "string"])
+def test_components_of_chains_stars_and_loners(spark, dice, node_type):
     nodes = [2**62 + n if node_type == "bigint" else f"n{n}" for n in dice.sample(range(1_000), 500)]
     chain, star, loners = nodes[:300], nodes[300:480], nodes[480:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star * 2), (loners[0], loners[0]), (loners[1], None)]
-    labelled = label_clusters(
-        frame(spark, f"id {node_type}", zip(nodes)),
-        frame(spark, f"a {node_type}, b {node_type}", edges),
-        "id",
-        max_remainder_edges,
-    )
+    graph = frame(spark, f"id {node_type}", zip(nodes)), frame(spark, f"a {node_type}, b {node_type}", edges)
+    labelled = label_clusters(*graph, "id")
     groups = [chain, star, *zip(loners)]
     assert bag(labelled) == bag((node, min(group), len(group)) for group in groups for node in group)
 

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from catchment.session import settings
 from catchment.sources import versions
 from catchment.sources.parquet import create_table, read_table, replace_table
 from catchment.sources.scratch import checkpoint_root, materialize
 from catchment.sources.versions import VersionedTable
-from tests.support import bag, files_under, frame, settings
+from tests.support import bag, files_under, frame
 
 PAIR = "k int, v string"
 
