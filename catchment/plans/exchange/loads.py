@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from catchment.operators.joins import lookup
 from catchment.sources.layouts import REJECT_REASON, Field, Layout, accepted, rejected
 from catchment.sources.parquet import read_table, replace_table
 from catchment.sources.paths import SharedPath, unique_name
@@ -121,20 +120,17 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
 def upsert_counts(lines: DataFrame, folder: SharedPath) -> DataFrame:
     """Merge a batch of staged lines into the current counts and the quarantine; return the counts.
 
-    Each stored count remembers its line, so batches may come in any order and any number of times.
+    Each stored count remembers its line, so batches may come in any order and any number of times, and no
+    stored count is read. Both tables are kept by day, and a batch leaves the days that it has no line for alone.
     """
-    counts = VersionedTable(folder / "current_counts", COUNT_KEY)
-    quarantine = VersionedTable(folder / "rejected_lines", key=["file_id", "line_no"])
+    latest_first = ", ".join(f"{column} DESC" for column in _LINE_ORDER)
+    counts = VersionedTable(folder / "current_counts", COUNT_KEY, "unix_date(event_date)", latest_first)
+    quarantine = VersionedTable(folder / "rejected_lines", _LINE_ORDER, "unix_date(landed_date)")
     checked = COUNT_LAYOUT.parse(lines, "line_text")
     quarantine.upsert(rejected(checked).select(*lines.columns, REJECT_REASON))
 
     last_line = F.max(F.struct(*_LINE_ORDER, "record_count")).alias("last")
-    newest = accepted(checked).groupBy(*COUNT_KEY).agg(last_line).select(*COUNT_KEY, "last.*")
-    if counts.exists():
-        held = counts.read().select(*COUNT_KEY, F.struct(*_LINE_ORDER).alias("held_line"))
-        is_newer = F.isnull("held_line") | (F.struct(*_LINE_ORDER) > F.col("held_line"))
-        newest = lookup(newest, held, COUNT_KEY, "left", nulls_match=True).where(is_newer)
-    counts.upsert(newest)
+    counts.upsert(accepted(checked).groupBy(*COUNT_KEY).agg(last_line).select(*COUNT_KEY, "last.*"))
     return counts.read()
 
 

@@ -1,8 +1,9 @@
-"""External tables: names in the session's catalog for Parquet files that others own."""
+"""Names in the session's catalog: for Parquet files that others own, and for the tables that jobs have stored."""
 
 from pyspark.sql import DataFrame
 
 from catchment.sources.paths import SharedPath
+from catchment.sources.versions import VersionedTable
 
 
 def declare_external_table(name: str, schema: str, location: SharedPath) -> DataFrame:
@@ -24,3 +25,21 @@ def declare_external_table(name: str, schema: str, location: SharedPath) -> Data
             args={"name": name, "location": location.qualified()},
         )
     return spark.table(name)
+
+
+def register_stored_views(output_folder: SharedPath) -> None:
+    """Make the tables in an output folder, as they stand now, available to SQL text under their folders' names."""
+    for folder in output_folder.children():
+        if folder.name.isidentifier() and not folder.name.startswith("_"):
+            if table := VersionedTable.stored_in(folder):
+                table.read().createOrReplaceTempView(folder.name)
+            elif _holds_parquet(folder):
+                folder.spark.read.parquet(str(folder)).createOrReplaceTempView(folder.name)
+
+
+def _holds_parquet(folder: SharedPath) -> bool:
+    """Whether a folder has Parquet files of its own or in partitions, unlike one of exports or of a model."""
+    return any(
+        _holds_parquet(entry) if "=" in entry.name else entry.name.endswith(".parquet") and entry.is_file()
+        for entry in folder.children()
+    )

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from catchment.sources.parquet import Schema, read_partitions
-from catchment.sources.paths import SharedPath, in_parallel
+from catchment.sources.paths import OUTGOING_FOLDER, SharedPath, in_parallel
 
 # The name that Spark gives to the partition of null values.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -57,18 +57,33 @@ class DayFolders:
         chosen = self.days() if days is None else self._present(days)
         return read_partitions(self.root, [self.folder(day) for day in chosen], self.schema)
 
+    def recover(self) -> None:
+        """Bring back the days that a killed job was replacing."""
+        for outgoing in (self.root / OUTGOING_FOLDER).children():
+            (self.root / outgoing.name).recover()
+
+    def write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Create the table, whose folder must not exist."""
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        by_day = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *sort_by)
+        by_day.write.partitionBy(self.column).parquet(str(self.root))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days as new files, leaving every existing file alone.
 
         Spark's own append mode would also commit whatever a killed job has left in the table's folder.
         """
         with self._drafts(rows) as drafts:
+            self.take_files(drafts)
 
-            def add_to_day(day: date | None) -> None:
-                for file in drafts.folder(day).children("part-"):
-                    file.move_to(self.folder(day) / file.name)
+    def take_files(self, drafts: Self) -> None:
+        """Move another table's files into the days of this one. After a stop, doing so again moves the rest."""
 
-            in_parallel(add_to_day, drafts.days())
+        def add_to_day(day: date | None) -> None:
+            for file in drafts.folder(day).children("part-"):
+                file.move_to(self.folder(day) / file.name)
+
+        in_parallel(add_to_day, drafts.days())
 
     def publish(self, rows: DataFrame, days: Iterable[date] = (), sort_by: Sequence[str] = ()) -> None:
         """Replace the folder of every day in ``rows`` or ``days`` and mark it complete.
@@ -92,8 +107,7 @@ class DayFolders:
     @contextmanager
     def _drafts(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> Iterator[Self]:
         """The rows, written by day into a hidden folder."""
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *sort_by)
         with self.root.staging() as staging:
-            by_day.write.partitionBy(self.column).parquet(str(staging))
-            yield replace(self, root=staging)
+            drafts = replace(self, root=staging)
+            drafts.write(rows, sort_by)
+            yield drafts

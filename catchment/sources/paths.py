@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
 SUPERSEDED_FOLDER = "_superseded"
+# Holds what is being replaced, for as long as its successor may still fail to arrive.
+OUTGOING_FOLDER = "_outgoing"
 
 _COPY_BUFFER_BYTES = 1 << 20
 _PARALLEL_FILE_CALLS = 8
@@ -45,7 +47,7 @@ class SharedPath:
         """The value of a folder named ``<column>=<value>``."""
         return self.name.partition("=")[2]
 
-    @property
+    @cached_property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
         return SharedPath(self.spark, self.qualified().rpartition("/")[0])
@@ -86,6 +88,11 @@ class SharedPath:
         """Create this folder and those above it, where they are missing."""
         self._fs.mkdirs(self._path)
 
+    def read(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as source:
+            return bytes(self._hadoop_class("io.IOUtils").readFullyToByteArray(source))
+
     def write(self, head: bytes, parts: Iterable[SharedPath] = ()) -> None:
         """Create this file from ``head`` followed by the bytes of ``parts``, streamed in turn."""
         with closing(self._fs.create(self._path, False)) as output:
@@ -103,10 +110,22 @@ class SharedPath:
             raise OSError(f"could not move {self} to {target}")
 
     def publish_as(self, target: SharedPath) -> None:
-        """Move finished output to ``target``, keeping what stood there under ``_superseded``."""
-        if target.exists():
-            target.move_to(target.parent / SUPERSEDED_FOLDER / unique_name(target.name))
-        self.move_to(target)
+        """Move finished output to ``target``. What stood there goes under ``_superseded``, or back if that fails."""
+        target.recover()
+        if not target.exists():
+            self.move_to(target)
+            return
+        target.move_to(target.parent / OUTGOING_FOLDER / target.name)
+        try:
+            self.move_to(target)
+        finally:
+            target.recover()
+
+    def recover(self) -> None:
+        """Settle a replacement of this path that was cut short: the old content returns unless the new has come."""
+        outgoing = self.parent / OUTGOING_FOLDER / self.name
+        if outgoing.exists():
+            outgoing.move_to(self.parent / SUPERSEDED_FOLDER / unique_name(self.name) if self.exists() else self)
 
     @contextmanager
     def staging(self) -> Iterator[SharedPath]:
@@ -120,6 +139,7 @@ class SharedPath:
     @contextmanager
     def replacement(self) -> Iterator[SharedPath]:
         """A free path to write to, which takes this path's place unless the block fails."""
+        self.recover()
         with self.parent.staging() as staging:
             draft = staging / self.name
             yield draft

@@ -62,14 +62,14 @@ class Tables:
             if self.path(name).exists():
                 self[name].createOrReplaceTempView(name)
 
-    def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream, which takes each of its files once, in the order of their arrival."""
         path = self.path(name)
         # The file source follows folders and patterns only, so a lone file is given as a pattern.
         source = path.parent / f"{{{path.name}}}" if path.is_file() else path
-        return new_files(self.spark, max_batch_bytes).schema(SCHEMAS[name]).parquet(str(source))
+        return new_files(self.spark).schema(SCHEMAS[name]).parquet(str(source))
 
 
-def new_files(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+def new_files(spark: SparkSession) -> DataStreamReader:
     """A reader of all files not yet seen. By default Spark would skip those a week older than the newest."""
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BATCH_BYTES)

@@ -5,22 +5,25 @@ So a job can read a table while it writes the next version, and a job that stops
 table as it was. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from catchment.operators.joins import anti_join
-from catchment.sources.parquet import no_rows, read_partitions, read_table
-from catchment.sources.paths import SharedPath
+from catchment.operators.joins import anti_join, semi_join
+from catchment.sources.parquet import read_partitions
+from catchment.sources.paths import SharedPath, in_parallel
 
 MAX_CHANGE_SETS = 16
 
-# The folders of the three kinds of version: all rows, changed rows, and no rows but more columns.
-_SNAPSHOT, _CHANGES, _COLUMNS = "snapshots", "changes", "columns"
+# The folders of the two kinds of version, all rows and changed rows, and that of the columns and settings.
+_SNAPSHOT, _CHANGES, _DEFINITIONS = "snapshots", "changes", "definitions"
 
+_DAY = "table_day"
 _NUMBER = "table_version"
 _DELETED = "row_deleted"
 _MAX_LENGTH = "max_length"
@@ -32,40 +35,36 @@ class _Version(NamedTuple):
     folder: SharedPath
 
 
+@dataclass(frozen=True)
 class VersionedTable:
-    """The newest snapshot overlaid with the later change sets, in the columns of the newest version.
+    """The newest snapshot overlaid with the later change sets.
 
-    An update writes only the changed rows. Once ``MAX_CHANGE_SETS`` have piled up, they are folded into
-    a new snapshot. ``key`` names the columns that identify a row, nulls being equal.
+    ``key`` names the columns that identify a row, nulls being equal. Of two rows with one key the newer holds,
+    or the first by the SQL sort order ``precedence``, which spares an update any look at the stored rows.
+
+    An update writes only the changed rows. Once ``MAX_CHANGE_SETS`` have piled up, they are folded into a new
+    snapshot. If the SQL expression ``day`` gives each key a day number, every day has its own versions, and only
+    the days with changes are ever rewritten. An update then takes effect day by day, from the latest back.
     """
 
-    def __init__(self, folder: SharedPath, key: Sequence[str]):
-        self.folder = folder
-        self.key = list(key)
-        self._schemas: dict[int, StructType] = {}
+    folder: SharedPath
+    key: Sequence[str]
+    day: str | None = None
+    precedence: str | None = None
+
+    @classmethod
+    def stored_in(cls, folder: SharedPath) -> Self | None:
+        """The table in a folder, as its writer defined it, if there is one."""
+        definition = _definition(folder)
+        return definition and cls(folder, definition["key"], definition["day"], definition["precedence"])
 
     def exists(self) -> bool:
         """Whether any version has been written to its end."""
-        return bool(self._live_versions())
+        return bool((self.folder / _DEFINITIONS).children(_NUMBER))
 
-    def read(self) -> DataFrame:
+    def read(self, from_day: int | None = None) -> DataFrame:
         """The current rows. The result stays valid, and unchanged, when the table is written again."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.folder} holds no table")
-        schema = self._schema_of(versions[-1])
-        snapshot = read_table(versions[0].folder, schema)
-        change_sets = [version.folder for version in versions if version.kind == _CHANGES]
-        if not change_sets:
-            return snapshot
-
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_NUMBER, "long")
-        changes = read_partitions(self.folder / _CHANGES, change_sets, change_schema)
-        untouched = anti_join(snapshot, changes, self.key, nulls_match=True)
-        if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_NUMBER))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*schema.names))
+        return self._read([day for day in self._days() if from_day is None or day >= from_day])
 
     def start_from(self, initial: DataFrame) -> None:
         """Store ``initial`` unless the table exists."""
@@ -74,62 +73,109 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT)
+        self._write(rows, _SNAPSHOT, also_days=self._days())
+        if not self.exists():
+            self._define(rows.schema)
 
     def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> None:
-        """Insert or overwrite rows, at most one per key; those with ``delete_flag`` true are removed."""
+        """Insert or overwrite rows, at most one per key; those with ``delete_flag`` true are removed.
+
+        No rows make no version.
+        """
         rows = rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows.withColumn(_DELETED, F.lit(False))
-        versions = self._live_versions()
-        if not versions:
+        if not self.exists():
             self.replace(rows.where(~F.col(_DELETED)).drop(_DELETED))
             return
-        self._write(rows.select(*self._schema_of(versions[-1]).names, _DELETED), _CHANGES)
-        if len(versions) >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+        changed = self._write(rows.select(*self._schema().names, _DELETED), _CHANGES)
+        if piled_up := [day for day in changed if len(self._live_versions(day)) > MAX_CHANGE_SETS]:
+            self._write(self._read(piled_up), _SNAPSHOT, also_days=piled_up)
 
     def add_text_column(self, name: str, max_length: int) -> None:
         """Add a nullable column unless it is there, without rewriting any stored row.
 
         From then on a write fails if it holds a longer value in that column.
         """
-        schema = self.read().schema
+        schema = self._schema()
         if name not in schema.names:
-            column = F.lit(None).cast("string").alias(name, metadata={_MAX_LENGTH: max_length})
-            self._write(no_rows(self.folder.spark, schema).select("*", column), _COLUMNS)
+            self._define(schema.add(name, "string", metadata={_MAX_LENGTH: max_length}))
+
+    def _read(self, days: Sequence[int]) -> DataFrame:
+        schema = self._schema()
+        versions = [version for live in in_parallel(self._live_versions, days) for version in live]
+        stored = StructType(list(schema)).add(_DELETED, "boolean").add(_DAY, "long").add(_NUMBER, "long")
+        folders = {kind: [found.folder for found in versions if found.kind == kind] for kind in (_SNAPSHOT, _CHANGES)}
+        snapshot, changes = (read_partitions(self.folder / kind, found, stored) for kind, found in folders.items())
+        if not folders[_CHANGES]:
+            return snapshot.select(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        live = self._live_versions()
-        for field in self._schema_of(live[-1]) if live else ():
+        untouched = anti_join(snapshot, changes, self.key, nulls_match=True)
+        if self.precedence:
+            changes = changes.unionByName(semi_join(snapshot, changes, self.key, nulls_match=True))
+        order = ", ".join(filter(None, [self.precedence, f"{_NUMBER} DESC"]))
+        rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order})")
+        current = changes.withColumn("_rank", rank).where(f"_rank = 1 AND {_DELETED} IS NOT TRUE")
+        return untouched.select(*schema.names).union(current.select(*schema.names))
+
+    def _write(self, rows: DataFrame, kind: str, also_days: Sequence[int] = ()) -> list[int]:
+        """Give a new version to each day that has rows, and to ``also_days``; return those days."""
+        for field in self._schema() if self.exists() else ():
             if _MAX_LENGTH in field.metadata:
-                rows = rows.withColumn(field.name, _within_limit(field)).withMetadata(field.name, field.metadata)
-        number = max((version.number for version in self._all_versions()), default=0) + 1
-        folder = self.folder / kind / f"{_NUMBER}={number:09d}"
-        rows.write.parquet(str(folder))
-        folder.mark_complete()
-        self._schemas = {number: rows.drop(_DELETED).schema}
-
-    def _all_versions(self) -> list[_Version]:
+                rows = rows.withColumn(field.name, _within_limit(field))
+        by_day = rows.withColumn(_DAY, self._day_number())
+        with self.folder.staging() as staging:
+            (by_day.hint("rebalance", _DAY) if self.day else by_day).write.partitionBy(_DAY).parquet(str(staging))
+            days = sorted({*also_days, *_day_numbers(staging)}, reverse=True)
+            for day, versions in zip(days, in_parallel(self._all_versions, days), strict=True):
+                number = max((version.number for version in versions), default=0) + 1
+                draft = staging / f"{_DAY}={day}"
+                target = self.folder / kind / draft.name / f"{_NUMBER}={number:09d}"
+                if draft.exists():
+                    draft.move_to(target)
+                target.mark_complete()
+        return days
+
+    def _define(self, schema: StructType) -> None:
+        definition = {"key": list(self.key), "day": self.day, "precedence": self.precedence}
+        folder = self.folder / _DEFINITIONS
+        with (folder / f"{_NUMBER}={len(folder.children(_NUMBER)) + 1:09d}.json").replacement() as draft:
+            draft.write(json.dumps(definition | {"schema": schema.jsonValue()}).encode())
+
+    def _schema(self) -> StructType:
+        if not (definition := _definition(self.folder)):
+            raise FileNotFoundError(f"{self.folder} holds no table")
+        return StructType.fromJson(definition["schema"])
+
+    def _day_number(self) -> Column:
+        return F.expr(f"coalesce(bigint({self.day or 0}), 0)")
+
+    def _days(self) -> list[int]:
+        return sorted({*_day_numbers(self.folder / _SNAPSHOT), *_day_numbers(self.folder / _CHANGES)})
+
+    def _all_versions(self, day: int) -> list[_Version]:
         return [
             _Version(int(folder.partition_value), kind, folder)
-            for kind in (_SNAPSHOT, _CHANGES, _COLUMNS)
-            for folder in (self.folder / kind).children(f"{_NUMBER}=")
+            for kind in (_SNAPSHOT, _CHANGES)
+            for folder in (self.folder / kind / f"{_DAY}={day}").children(_NUMBER)
         ]
 
-    def _live_versions(self) -> list[_Version]:
-        """The newest complete snapshot and the complete versions after it, oldest first."""
+    def _live_versions(self, day: int) -> list[_Version]:
+        """A day's complete versions, from the newest back to its newest snapshot."""
         live = []
-        for version in sorted(self._all_versions(), reverse=True):
+        for version in sorted(self._all_versions(day), reverse=True):
             if version.folder.is_complete():
-                live.insert(0, version)
+                live.append(version)
                 if version.kind == _SNAPSHOT:
-                    return live
-        return []
-
-    def _schema_of(self, version: _Version) -> StructType:
-        if version.number not in self._schemas:
-            stored = self.folder.spark.read.parquet(str(version.folder))
-            self._schemas = {version.number: stored.drop(_DELETED).schema}
-        return self._schemas[version.number]
+                    break
+        return live
+
+
+def _definition(folder: SharedPath) -> dict | None:
+    files = (folder / _DEFINITIONS).children(_NUMBER)
+    return json.loads(files[-1].read()) if files else None
+
+
+def _day_numbers(folder: SharedPath) -> list[int]:
+    return [int(day.partition_value) for day in folder.children(_DAY)]
 
 
 def _within_limit(field: StructField) -> Column:

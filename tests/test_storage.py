@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from catchment.session import settings
 from catchment.sources import versions
 from catchment.sources.parquet import create_table, read_table, replace_table
-from catchment.sources.scratch import checkpoint_root, materialize
+from catchment.sources.paths import OUTGOING_FOLDER, SharedPath
+from catchment.sources.scratch import checkpoint_root, materialize, workspace
 from catchment.sources.versions import VersionedTable
 from tests.support import bag, files_under, frame
 
@@ -30,6 +31,26 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, folder, failing_rows):
     assert bag(read_table(target, PAIR)) == bag([(3, "new")])
 
 
+def test_a_failed_or_killed_swap_gives_the_old_table_back(spark, folder, failing_rows, monkeypatch):
+    target, move = folder / "table", SharedPath.move_to
+    replace_table(frame(spark, PAIR, [(1, "old")]), target)
+
+    def lose_drafts(source, destination):
+        if "_staging" in str(source):
+            raise OSError("store unreachable")
+        move(source, destination)
+
+    monkeypatch.setattr(SharedPath, "move_to", lose_drafts)
+    with pytest.raises(OSError, match="unreachable"):
+        replace_table(frame(spark, PAIR, [(2, "new")]), target)
+    assert bag(read_table(target, PAIR)) == bag([(1, "old")])
+
+    target.move_to(folder / OUTGOING_FOLDER / "table")
+    with pytest.raises(Exception, match="disk on fire"):
+        replace_table(failing_rows, target)
+    assert bag(read_table(target, PAIR)) == bag([(1, "old")])
+
+
 def test_a_created_table_is_never_overwritten(spark, folder, failing_rows):
     with pytest.raises(Exception, match="disk on fire"):
         create_table(failing_rows, folder)
@@ -61,7 +82,22 @@ def test_upserts_overlay_each_other_and_are_folded(spark, folder, monkeypatch):
         VersionedTable(folder, ["k"]).upsert(frame(spark, f"{PAIR}, gone boolean", changes), delete_flag="gone")
         expected |= {key: None if gone else value for key, value, gone in changes}
         assert bag(VersionedTable(folder, ["k"]).read()) == bag(item for item in expected.items() if item[1])
-    assert len((folder / "snapshots").children()) == 2
+    assert len((folder / "snapshots/table_day=0").children()) == 2
+
+
+def test_only_days_with_changes_are_written_and_folded(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_CHANGE_SETS", 2)
+    table = VersionedTable(folder, ["k"], day="k div 10", precedence="v")
+    table.upsert(frame(spark, PAIR, [(11, "m"), (21, "m")]))
+    first_files = files_under(folder)
+    table.upsert(frame(spark, PAIR, []))
+    assert files_under(folder) == first_files
+
+    for value, lowest in zip("zbxyaz", "mbbbaa", strict=True):
+        table.upsert(frame(spark, PAIR, [(21, value)]))
+        assert bag(VersionedTable.stored_in(folder).read()) == bag([(11, "m"), (21, lowest)])
+    assert {file.parent.parent.name for file, _ in files_under(folder).items() ^ first_files.items()} == {"table_day=2"}
+    assert len(table.read(from_day=2).inputFiles()) == 1
 
 
 def test_a_stopped_update_leaves_the_previous_version(spark, folder, failing_rows):
@@ -101,6 +137,14 @@ def test_lineage_is_cut_in_the_sessions_checkpoint_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
+def test_a_workspace_removes_its_own_tables_only(spark):
+    with workspace(spark) as store:
+        step = store(spark.range(3))
+        result = materialize(step)
+    assert not any(SharedPath(spark, file).exists() for file in step.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_gets_no_local_fallback_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
