@@ -3,7 +3,7 @@
 Each ``*_writer`` function returns a stream that is ready to start with any trigger. The job beside it runs
 that stream until it has caught up and returns the table; given the same ``output_dir`` it resumes.
 
-No job drops a row for coming out of order, so none has a watermark. Where the state needed is no larger
-than the result, Spark's state store holds it. Where it would be as large as the input, it lies in Parquet
-folders by time, and a batch reads only the stretch that it touches.
+No job drops a row for coming out of order, so none has a watermark. What a stream must remember lies in Spark's
+keyed state, which the recommended settings keep on disk, so a batch costs what it holds and not what came before.
+That state is never expired: start a stream in a new ``output_dir`` when the old days no longer matter.
 """

@@ -1,23 +1,17 @@
 """Writing micro-batches so that a batch which Spark replays after a stop has no second effect."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from catchment.functions.columns import floor_div
-from catchment.operators.joins import semi_join
-from catchment.sources.parquet import Schema, no_rows, read_partitions, read_table
-from catchment.sources.paths import SharedPath, in_parallel
+from catchment.sources.days import DayFolders
+from catchment.sources.parquet import Schema, no_rows, read_table
+from catchment.sources.paths import SharedPath
 
 BATCH = "batch_id"
 
-_WEEK = "week"
-# Week numbers start again after about five years, so that wild times cannot make folders without end.
-_WEEK_CYCLE = 256
-
 
 def batch_writer(stream: DataFrame, table: SharedPath, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A stream that hands each batch to ``write`` and keeps its checkpoint inside the table that it feeds."""
@@ -43,11 +37,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, unless an earlier attempt has."""
-        target = self.folder / f"{BATCH}={batch_id}"
-        if not target.is_complete():
-            with target.replacement() as draft:
-                rows.write.parquet(str(draft))
-            target.mark_complete()
+        _write_once(rows, self.folder / f"{BATCH}={batch_id}", lambda draft: rows.write.parquet(str(draft)))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -56,34 +46,18 @@ class BatchTable:
         return read_table(self.folder, self.schema).drop(BATCH)
 
 
-@dataclass(frozen=True)
-class History:
-    """All rows that a stream has seen, in folders ``week=<n>/batch_id=<n>``.
+def append_to_days(rows: DataFrame, batch_id: int, table: DayFolders) -> None:
+    """Add a batch to day folders. It is first stored whole, so a replay only moves the files that are still there."""
+    landing = table.root / "_landing" / f"{BATCH}={batch_id}"
+    _write_once(rows, landing, lambda draft: replace(table, root=draft).write(rows))
+    table.take_files(replace(table, root=landing))
 
-    ``day`` is a row's day as a number, and ``keys`` are the columns by which rows bear on each other.
-    """
 
-    folder: SharedPath
-    day: Column
-    keys: Sequence[str]
-
-    def extend(self, batch: DataFrame, batch_id: int, weeks_around: int = 0) -> DataFrame:
-        """Store a batch. Return it with the earlier rows of its keys and weeks, told apart by ``batch_id``."""
-        by_week = batch.withColumn(_WEEK, F.pmod(floor_div(self.day, 7), F.lit(_WEEK_CYCLE)))
-        schema = by_week.withColumn(BATCH, F.lit(batch_id).cast("long")).schema
-        with self.folder.staging() as staging:
-            by_week.write.partitionBy(_WEEK).parquet(str(staging))
-            drafts = {int(draft.partition_value): draft for draft in staging.children(_WEEK)}
-            targets = {week: self._week_folder(week) / f"{BATCH}={batch_id}" for week in drafts}
-            in_parallel(lambda week: drafts[week].publish_as(targets[week]), drafts)
-
-        rows = read_partitions(self.folder, list(targets.values()), schema)
-        near = {(week + step) % _WEEK_CYCLE for week in drafts for step in range(-weeks_around, weeks_around + 1)}
-        stored = [folder for week in near for folder in self._week_folder(week).children(BATCH)]
-        if earlier := [folder for folder in stored if int(folder.partition_value) < batch_id]:
-            related = semi_join(read_partitions(self.folder, earlier, schema), rows, self.keys, nulls_match=True)
-            rows = rows.unionByName(related)
-        return rows.drop(_WEEK)
-
-    def _week_folder(self, week: int) -> SharedPath:
-        return self.folder / f"{_WEEK}={week}"
+def _write_once(rows: DataFrame, target: SharedPath, write: Callable[[SharedPath], None]) -> None:
+    if target.is_complete():
+        # The stream's state only advances if the batch is computed.
+        rows.write.format("noop").mode("append").save()
+        return
+    with target.replacement() as draft:
+        write(draft)
+    target.mark_complete()

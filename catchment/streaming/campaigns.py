@@ -9,11 +9,12 @@ from catchment.functions.devices import is_known_device
 from catchment.functions.times import DAY_SECONDS, HOUR_SECONDS
 from catchment.operators.intervals import followed_within
 from catchment.operators.joins import semi_join
-from catchment.plans.campaigns.serving import active_campaigns, channel_counts, distinct_impressions
+from catchment.plans.campaigns.serving import active_campaigns, channel_counts
+from catchment.sources.parquet import write_table
 from catchment.sources.scratch import output_folder
 from catchment.sources.tables import Tables
 from catchment.sources.versions import VersionedTable
-from catchment.streaming.batches import BATCH, BatchTable, History, batch_writer, catch_up
+from catchment.streaming.batches import BatchTable, batch_writer, catch_up
 
 EXPOSURE_SECONDS = DAY_SECONDS
 EXPOSED_VISIT_SCHEMA = """
@@ -24,43 +25,38 @@ _EXPOSURE = ["campaign_id", "device_id"]
 
 
 def pacing_writer(impressions: DataFrame, campaigns: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Recount the campaigns and hours that each batch has impressions for, every impression once."""
-    history = History(table.folder / "_history", floor_div("hour_ts", DAY_SECONDS), table.key)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        served = distinct_impressions(history.extend(batch, batch_id), *table.key, "channel")
-        table.upsert(served.groupBy(*table.key).agg(F.count("*").alias("impressions"), *channel_counts()))
-
+    """Upsert the campaigns and hours that each batch adds to. The state is the impression ids and the counts."""
     hour = (floor_div("impression_ts", HOUR_SECONDS) * HOUR_SECONDS).alias("hour_ts")
-    counted = semi_join(impressions.where(F.isnotnull("impression_ts")), campaigns, "campaign_id")
-    return batch_writer(counted.select("impression_id", "campaign_id", hour, "channel"), table.folder, write)
-
-
-def new_exposed_visits(events: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs of an ad and a visit after it whose second half first came with this batch."""
-    is_ad = F.isnotnull("impression_id")
-    ads = events.where(is_ad).groupBy(*_EXPOSURE, "impression_id", "ts").agg(F.min(BATCH).alias("ad_batch"))
-    visits = events.where(~is_ad).groupBy(*_EXPOSURE, "location_id", F.col("ts").alias("visit_ts"))
-    visits = visits.agg(F.min(BATCH).alias("visit_batch"))
-    return (
-        followed_within(ads, visits, _EXPOSURE, "ts", "visit_ts", EXPOSURE_SECONDS)
-        .where(F.greatest("ad_batch", "visit_batch") == batch_id)
-        .select("impression_id", "location_id", "visit_ts", *_EXPOSURE, "lag_seconds")
+    counts = (
+        impressions.where(F.isnotnull("impression_ts"))
+        .select("impression_id", "campaign_id", hour, "channel")
+        .dropDuplicates(["impression_id"])
+        .groupBy(*table.key)
+        .agg(F.count("*").alias("impressions"), *channel_counts())
     )
 
+    def write(changed: DataFrame, _: int) -> None:
+        # A join with no campaigns would skip the batch, and the state with it, so the batch is stored first.
+        with table.folder.staging() as staging:
+            table.upsert(semi_join(write_table(changed, staging / "counts"), campaigns, "campaign_id"))
+
+    return batch_writer(counts, table.folder, write).outputMode("update")
+
 
 def exposed_visits_writer(impressions: DataFrame, visits: DataFrame, table: BatchTable) -> DataStreamWriter:
-    """Append each pair of an ad and a visit within a day of it once, whichever of them arrives first."""
-    history = History(table.folder / "_history", floor_div("ts", DAY_SECONDS), _EXPOSURE)
+    """Append each pair of an ad and a visit within a day of it once, whichever of them arrives first.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(new_exposed_visits(history.extend(batch, batch_id, weeks_around=1), batch_id), batch_id)
+    Both streams are deduplicated and joined in keyed state, by campaign, device and day.
+    """
 
-    ads = impressions.select(*_EXPOSURE, F.col("impression_ts").alias("ts"), "impression_id")
-    events = ads.unionByName(
-        visits.select(*_EXPOSURE, F.col("visit_ts").alias("ts"), "location_id"), allowMissingColumns=True
-    )
-    return batch_writer(events.where(is_known_device()).dropna(subset=["campaign_id", "ts"]), table.folder, write)
+    def events(rows: DataFrame, ts: str, detail: str) -> DataFrame:
+        usable = rows.where(is_known_device() & F.isnotnull("campaign_id") & F.isnotnull(ts))
+        return usable.select(*_EXPOSURE, ts, detail).distinct()
+
+    ads, visits = events(impressions, "impression_ts", "impression_id"), events(visits, "visit_ts", "location_id")
+    pairs = followed_within(ads, visits, _EXPOSURE, "impression_ts", "visit_ts", EXPOSURE_SECONDS)
+    pairs = pairs.select("impression_id", "location_id", "visit_ts", *_EXPOSURE, "lag_seconds")
+    return batch_writer(pairs, table.folder, table.append)
 
 
 def stream_campaign_pacing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from catchment.functions.grid import is_valid_cell
 from catchment.functions.times import DAY_SECONDS, arrival_delay
-from catchment.plans.signals.daily import cell_metrics
-from catchment.plans.signals.store import SIGNAL_KEY, merge_signals, signal_store
+from catchment.plans.signals.store import SIGNAL_KEY
+from catchment.sources.days import DayFolders
 from catchment.sources.layouts import REJECT_REASON, accepted, rejected
 from catchment.sources.paths import SharedPath
 from catchment.sources.scratch import output_folder
 from catchment.sources.tables import SCHEMAS, Tables
 from catchment.sources.versions import VersionedTable
-from catchment.streaming.batches import BatchTable, History, batch_writer, catch_up
+from catchment.streaming.batches import BatchTable, append_to_days, batch_writer, catch_up
 
 MAX_INGEST_DELAY_SECONDS = 7 * DAY_SECONDS
 
@@ -36,40 +36,56 @@ def signal_quarantine(folder: SharedPath) -> BatchTable:
     return BatchTable(folder / "quarantined_signals", f"{SCHEMAS['device_signals']}, {REJECT_REASON} string")
 
 
-def ingest_writer(signals: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    """Store each usable signal once under its day and quarantine the other rows.
+def ingested_signals(folder: SharedPath) -> DayFolders:
+    """The signals that the ingest has stored, each under its own ``observation_date``."""
+    return DayFolders(folder / "live_signals", SCHEMAS["device_signals"], "observation_date")
+
 
-    The stored days themselves tell which signals are known, so the stream has no state of its own.
-    """
+def ingest_writer(signals: DataFrame, folder: SharedPath) -> DataStreamWriter:
+    """Store each usable signal once under its day and quarantine the other rows. No stored row is read again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        signal_quarantine(folder).append(rejected(batch), batch_id)
-        merge_signals(signal_store(folder), accepted(batch))
+        batch.persist()
+        try:
+            signal_quarantine(folder).append(rejected(batch), batch_id)
+            append_to_days(accepted(batch), batch_id, ingested_signals(folder))
+        finally:
+            batch.unpersist()
 
-    return batch_writer(screen_signals(signals), signal_store(folder).root, write)
+    screened = screen_signals(signals)
+    unseen = accepted(screened).dropDuplicates(list(SIGNAL_KEY))
+    both = rejected(screened).unionByName(unseen, allowMissingColumns=True)
+    return batch_writer(both, ingested_signals(folder).root, write)
 
 
 def cell_metrics_writer(signals: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Recount, exactly, the days and cells that each batch has signals for."""
-    history = History(table.folder / "_history", F.unix_date("observation_date"), table.key)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(cell_metrics(history.extend(batch, batch_id), "observation_date"))
-
-    dated = signals.where(F.isnotnull("observation_date")).select(*table.key, "device_id", "observation_ts")
-    return batch_writer(dated, table.folder, write)
+    """Upsert the days and cells that each batch adds to. The state is their metrics and their distinct devices."""
+    dated = signals.where(F.isnotnull("observation_date"))
+    newcomers = dated.where(F.isnotnull("device_id")).select(*table.key, "device_id").distinct()
+    sightings = dated.select(*table.key, "observation_ts", F.lit(True).alias("is_signal"))
+    metrics = (
+        sightings.unionByName(newcomers, allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(
+            F.count("device_id").alias("unique_devices"),
+            F.count("is_signal").alias("total_signals"),
+            F.min("observation_ts").alias("first_seen"),
+            F.max("observation_ts").alias("last_seen"),
+        )
+    )
+    return batch_writer(metrics, table.folder, lambda changed, _: table.upsert(changed)).outputMode("update")
 
 
 def stream_signal_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the signal stream in day folders, dropping re-sent signals and quarantining unusable ones."""
     folder = output_folder(spark, output_dir)
     catch_up(ingest_writer(Tables(spark, data_dir).stream("device_signals"), folder))
-    return signal_store(folder).read().select(*SIGNAL_KEY)
+    return ingested_signals(folder).read().select(*SIGNAL_KEY)
 
 
 def stream_daily_cell_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the daily metrics per cell current as signals arrive, correcting days that get late rows."""
-    folder = output_folder(spark, output_dir)
-    table = VersionedTable(folder / "live_cell_metrics", key=["observation_date", "grid_cell_id"])
+    folder = output_folder(spark, output_dir) / "live_cell_metrics"
+    table = VersionedTable(folder, key=["observation_date", "grid_cell_id"], day="unix_date(observation_date)")
     catch_up(cell_metrics_writer(Tables(spark, data_dir).stream("device_signals"), table))
     return table.read()

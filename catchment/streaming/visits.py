@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from catchment.functions.times import DAY_SECONDS, arrival_delay
 from catchment.operators.intervals import sessions
 from catchment.operators.joins import anti_join, semi_join
-from catchment.plans.visits.matching import earliest_matches, match_signals
+from catchment.plans.visits.matching import earliest_matches, match_signals, primary_signals
 from catchment.plans.visits.traffic import VISIT_GAP_SECONDS, VISIT_KEY, ping_spans
 from catchment.sources.parquet import write_table
+from catchment.sources.paths import SharedPath
 from catchment.sources.scratch import output_folder
 from catchment.sources.tables import Tables
 from catchment.sources.versions import VersionedTable
@@ -17,21 +18,38 @@ from catchment.streaming.batches import batch_writer, catch_up
 
 MAX_DWELL_DELAY_SECONDS = 2 * DAY_SECONDS
 
-# Spark does not split the skewed joins of a stream with state, so small batches must bound a hot cell.
-STATEFUL_BATCH_BYTES = 4 * 2**30
+_MATCHED_COLUMNS = ("device_id", "grid_cell_id", "observation_ts", "source_type")
+
+
+def first_visit_table(folder: SharedPath) -> VersionedTable:
+    """The first visits in an output folder. Of two for one device and location the earlier holds, whenever it came."""
+    return VersionedTable(folder / "live_first_visits", VISIT_KEY, precedence="observation_ts NULLS LAST, grid_cell_id")
+
+
+def dwell_visit_table(folder: SharedPath) -> VersionedTable:
+    """The visits in an output folder, by the day on which they end so far."""
+    key = [*VISIT_KEY, "start_ts", "end_ts"]
+    return VersionedTable(folder / "live_dwell_visits", key, day=f"floor(end_ts / {DAY_SECONDS}BD)")
 
 
 def first_visits_writer(signals: DataFrame, locations: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Upsert each device's first visit to each location; an earlier signal that comes later replaces it."""
-    visits = earliest_matches(match_signals(signals.where(F.isnotnull("device_id")), locations))
-    return batch_writer(visits, table.folder, lambda changed, _: table.upsert(changed)).outputMode("update")
+    """Upsert each batch's first visits into a ``first_visit_table``.
+
+    The stream has no state, and matching happens inside the batch, where Spark can split a hot cell.
+    """
+
+    def write(batch: DataFrame, _: int) -> None:
+        table.upsert(earliest_matches(match_signals(batch, locations)))
+
+    usable = primary_signals(signals).where(F.isnotnull("device_id"))
+    return batch_writer(usable.select(*_MATCHED_COLUMNS), table.folder, write)
 
 
 def merge_visits(table: VersionedTable, new: DataFrame, gap_seconds: int) -> None:
     """Add a batch's visits to the stored ones, joining those that its signals now connect.
 
-    Only stored visits of the same devices and locations that end late enough can be affected, and that
-    filter reaches the Parquet statistics. Merging the same visits again changes nothing.
+    Only stored visits that end late enough can be affected, so earlier days are not read. A merged visit ends no
+    earlier than those it absorbs, so it is stored before they go. Merging the same visits again changes nothing.
     """
     if not table.exists():
         table.replace(new)
@@ -41,7 +59,8 @@ def merge_visits(table: VersionedTable, new: DataFrame, gap_seconds: int) -> Non
         (earliest,) = new.agg(F.min("start_ts")).first()
         if earliest is None:
             return
-        touched = semi_join(table.read().where(F.col("end_ts") >= earliest - gap_seconds), new, VISIT_KEY)
+        reach = earliest - gap_seconds
+        touched = semi_join(table.read(reach // DAY_SECONDS).where(F.col("end_ts") >= reach), new, VISIT_KEY)
         merged = sessions(touched.unionByName(new), VISIT_KEY, gap_seconds)
         absorbed = anti_join(touched, merged, table.key).withColumn("is_absorbed", F.lit(True))
         table.upsert(merged.withColumn("is_absorbed", F.lit(False)).unionByName(absorbed), delete_flag="is_absorbed")
@@ -53,24 +72,21 @@ def dwell_visits_writer(
     """Keep a table of visits, open ones included, from the signals that took at most two days to arrive."""
 
     def write(batch: DataFrame, _: int) -> None:
-        merge_visits(table, sessions(batch, VISIT_KEY, gap_seconds), gap_seconds)
+        merge_visits(table, sessions(ping_spans(match_signals(batch, locations)), VISIT_KEY, gap_seconds), gap_seconds)
 
-    timely = signals.where(arrival_delay().between(0, MAX_DWELL_DELAY_SECONDS))
-    return batch_writer(ping_spans(match_signals(timely, locations)), table.folder, write)
+    timely = primary_signals(signals).where(arrival_delay().between(0, MAX_DWELL_DELAY_SECONDS))
+    return batch_writer(timely.select(*_MATCHED_COLUMNS), table.folder, write)
 
 
 def stream_first_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain every location's first-visit table from the live signal stream."""
-    tables = Tables(spark, data_dir)
-    table = VersionedTable(output_folder(spark, output_dir) / "live_first_visits", VISIT_KEY)
-    signals = tables.stream("device_signals", STATEFUL_BATCH_BYTES)
-    catch_up(first_visits_writer(signals, tables["target_locations"], table))
+    tables, table = Tables(spark, data_dir), first_visit_table(output_folder(spark, output_dir))
+    catch_up(first_visits_writer(tables.stream("device_signals"), tables["target_locations"], table))
     return table.read()
 
 
 def stream_dwell_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect visits with their dwell time from the live signal stream; a late signal may join two."""
-    tables = Tables(spark, data_dir)
-    table = VersionedTable(output_folder(spark, output_dir) / "live_dwell_visits", key=[*VISIT_KEY, "start_ts"])
+    tables, table = Tables(spark, data_dir), dwell_visit_table(output_folder(spark, output_dir))
     catch_up(dwell_visits_writer(tables.stream("device_signals"), tables["target_locations"], table))
     return table.read().withColumn("dwell_seconds", F.col("end_ts") - F.col("start_ts"))

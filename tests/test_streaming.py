@@ -1,8 +1,13 @@
 """A stream's table does not depend on batch boundaries, arrival order, restarts or replays."""
 
+from itertools import pairwise
+
 import pytest
 
-from catchment.streaming import duckdb_sql
+from catchment.session import settings
+from catchment.sources import tables as input_tables
+from catchment.streaming import campaigns, duckdb_sql, signals, visits
+from catchment.streaming.batches import batch_writer
 from catchment.streaming.campaigns import stream_campaign_pacing, stream_exposed_visits
 from catchment.streaming.lists import stream_list_status_sync
 from catchment.streaming.signals import signal_quarantine, stream_daily_cell_metrics, stream_signal_ingest
@@ -48,6 +53,54 @@ def test_a_late_signal_joins_two_stored_visits(spark, tmp_path, folder):
     assert visits_after(1_800) == bag([(START_TS, 3_700)])
 
 
+def test_a_visit_grows_over_midnight(spark, tmp_path, folder):
+    write_tables(tmp_path, target_locations=[{"location_id": 1, "status": 0, "lat": 40.0, "lon": -75.0}])
+    for offset in (-900, 900):
+        data_dir = write_tables(tmp_path, device_signals=[signal(START_TS + offset)])
+        found = stream_dwell_visits(spark, data_dir, str(folder))
+    assert bag(found.select("start_ts", "dwell_seconds")) == bag([(START_TS - 900, 1_800)])
+
+
+def file_rows_read(spark):
+    """The rows that the stream on this thread has read from files so far."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize("job", list(STREAMED_TABLES)[:-1], ids=lambda job: job.__name__)
+def test_rows_read_per_batch_do_not_grow(spark, tmp_path, folder, monkeypatch, job):
+    totals = [0]
+
+    def counting_writer(stream, table, write):
+        return batch_writer(stream, table, lambda *batch: (write(*batch), totals.append(file_rows_read(spark))))
+
+    for module in (campaigns, signals, visits):
+        monkeypatch.setattr(module, "batch_writer", counting_writer)
+    monkeypatch.setattr(input_tables, "MAX_BATCH_BYTES", 1)
+    store = {"location_id": 1, "status": 0, "lat": 40.0, "lon": -75.0}
+    data_dir = write_tables(tmp_path, target_locations=[store], campaigns=[{"campaign_id": 1, "status": "active"}])
+    # Visits stay open for late signals, so theirs is the one stream whose batches must move on in time.
+    step = DAY if job is stream_dwell_visits else 60
+    for ts in range(START_TS, START_TS + 20 * step, step):
+        devices = {ts + n: f"device {ts + n}" for n in range(10)}
+        write_tables(
+            data_dir,
+            device_signals=[signal(ts, device_id=device, received_ts=ts) for device in devices.values()],
+            impressions=[(number, 1, device, "tv", None, ts, None, None) for number, device in devices.items()],
+            store_visits=[(1, device, 1, ts) for device in devices.values()],
+        )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_matches_sql(job(spark, data_dir, str(folder)), getattr(duckdb_sql, job.__name__.upper()), data_dir)
+    per_batch = [after - before for before, after in pairwise(totals)]
+    # One batch in sixteen folds the change sets.
+    assert len(per_batch) == 20
+    assert 10 <= sorted(per_batch)[-2] <= max(per_batch[:3])
+
+
 def test_an_ad_finds_its_visit_in_the_next_week(spark, tmp_path, folder):
     week_end = 2_611 * 7 * DAY
     ad = {"impression_id": 1, "campaign_id": 1, "device_id": "a", "impression_ts": week_end - 1}
