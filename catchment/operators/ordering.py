@@ -35,11 +35,6 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return by_origin.repartitionByRange(*ascending(order), SLICE).withColumn(SLICE, F.spark_partition_id())
 
 
-def one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Prepare for a window or grouping by ``SLICE``, whose hashing could give one task several slices."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
-
-
 def number_all(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers over the whole table by ``order``. Collects one count per slice."""
     placed = _placed_in_slices(rows, order)

@@ -47,10 +47,16 @@ WEEKLY_SEGMENT_DRIFT = """
     WITH weeks AS (
         SELECT segment, week_start, count(DISTINCT device_id) AS devices FROM audience_feeds
         WHERE feed = 'weekly' AND device_id IS NOT NULL AND segment IS NOT NULL AND week_start IS NOT NULL
-        GROUP BY segment, week_start)
-    SELECT w.*, p.devices AS previous_devices, (w.devices - p.devices) / p.devices AS relative_change,
-        (abs(relative_change) > 0.2 OR w.week_start - p.week_start > 7) IS TRUE AS is_suspect
-    FROM weeks w ASOF LEFT JOIN weeks p ON p.segment = w.segment AND w.week_start > p.week_start"""
+        GROUP BY segment, week_start),
+    due AS (
+        SELECT segment, unnest(generate_series(min(week_start), max(last_week), INTERVAL 7 DAY))::DATE AS week_start
+        FROM weeks, (SELECT max(week_start) AS last_week FROM weeks) GROUP BY segment),
+    sizes AS (
+        SELECT segment, week_start, coalesce(devices, 0) AS devices
+        FROM weeks FULL JOIN due USING (segment, week_start))
+    SELECT w.*, p.devices AS previous_devices, (w.devices - p.devices) / nullif(p.devices, 0) AS relative_change,
+        (abs(relative_change) > 0.2 OR 0 IN (w.devices, p.devices)) IS TRUE AS is_suspect
+    FROM sizes w ASOF LEFT JOIN sizes p ON p.segment = w.segment AND w.week_start > p.week_start"""
 
 SEGMENT_WEEKLY_CHURN = """
     WITH weeks AS (
@@ -75,7 +81,7 @@ SEGMENT_LIST_AFFINITY = f"""
     SELECT list_id, segment, count(*) AS devices, count(*) / list_visitors / overall_share AS affinity
     FROM visitors GROUP BY list_id, segment, list_visitors, overall_share"""
 
-AUDIENCE_EXPORT_CSV = """
+JANUARY_AUDIENCE_EXPORT = """
     SELECT nullif(nullif(device_id, ''), 'NULL') AS device_id, nullif(nullif(segment, ''), 'NULL') AS segment,
         nullif(nullif(region, ''), 'NULL') AS region, score
     FROM audience_feeds WHERE export_date = DATE '2020-01-15'"""

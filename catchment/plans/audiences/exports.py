@@ -50,12 +50,17 @@ def export_changes(changes: DataFrame, target: SharedPath) -> DataFrame:
 
 
 def audience_export_csv(
-    spark: SparkSession, data_dir: str, export_date: date | None = DEFAULT_EXPORT_DATE, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, export_date: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Unload one export date's scored audience as a single gzip CSV file with a header."""
+    """Unload the scored audience of an export date, by default today, as a single gzip CSV file with a header."""
     return export_audience(Tables(spark, data_dir)["audience_feeds"], output_folder(spark, output_dir), export_date)
 
 
+def january_audience_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver the audience file of 15 January 2020, the middle of the default flight."""
+    return audience_export_csv(spark, data_dir, DEFAULT_EXPORT_DATE, output_dir)
+
+
 def audience_delta_export(
     spark: SparkSession,
     data_dir: str,

@@ -55,7 +55,7 @@ def mark_visitors(devices: DataFrame, visits: DataFrame, locations: DataFrame) -
 
 
 def lookalike_scoring(
-    spark: SparkSession, data_dir: str, list_id: int = DEFAULT_FLIGHT.list_id, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, list_id: int = DEFAULT_FLIGHT.list_ids[0], output_dir: str | None = None
 ) -> DataFrame:
     """Learn what a chain's visitors look like, save the model, and score every segmented device with it."""
     tables, model_path = Tables(spark, data_dir), output_folder(spark, output_dir) / "lookalike_model"

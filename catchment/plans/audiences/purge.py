@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import lookup
+from catchment.operators.joins import lookup, semi_join
 from catchment.plans.audiences.feeds import OPT_OUT_FEED, feed_rows, without_opt_outs
 from catchment.sources.parquet import read_table, write_table
-from catchment.sources.paths import SharedPath
+from catchment.sources.paths import SUPERSEDED_FOLDER, SharedPath
 from catchment.sources.scratch import output_folder
 from catchment.sources.tables import Tables
 
@@ -21,6 +21,14 @@ class IncompletePurgeError(RuntimeError):
     """A purged copy still holds an opted-out device, or has lost rows that it should hold."""
 
 
+class ErasurePendingError(IncompletePurgeError):
+    """The purged copies are in place, but the earlier copies in ``folders`` still hold opted-out devices."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"erasure is complete only once these earlier copies are deleted: {', '.join(folders)}")
+        self.folders = folders
+
+
 def audit_purge(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], feeds: DataFrame) -> DataFrame:
     """Per table what the purge had to remove, and ``is_verified``: whether it removed just that."""
     devices = [
@@ -56,7 +64,9 @@ def audit_purge(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
 def purge_tables(tables: Mapping[str, DataFrame], feeds: DataFrame, target: SharedPath) -> DataFrame:
     """Write copies of the tables without opted-out devices, and return the audit stored beside them.
 
-    The written files are read back and verified before any of them appears in ``target``.
+    The written files are read back and verified before any of them appears in ``target``. The copies that they
+    supersede are searched too. No job deletes an earlier run's files, so if an opted-out device is found there,
+    the purge reports no success: it raises ``ErasurePendingError`` on every run until their owner has deleted them.
     """
     with target.replacement() as draft:
         purged = {
@@ -66,6 +76,9 @@ def purge_tables(tables: Mapping[str, DataFrame], feeds: DataFrame, target: Shar
         audit = write_table(audit_purge(tables, purged, feeds), draft / AUDIT_TABLE)
         if failure := audit.where(~F.col("is_verified")).first():
             raise IncompletePurgeError(f"the purged copy of {failure.table_name} failed its check")
+    earlier = (target.parent / SUPERSEDED_FOLDER).children(f"{target.name}-")
+    if tainted := [str(copy) for copy in earlier if _holds_opt_outs(copy, feeds)]:
+        raise ErasurePendingError(tainted)
     return read_table(target / AUDIT_TABLE, audit.schema).drop("is_verified")
 
 
@@ -79,4 +92,10 @@ def suppression_purge(
     """
     copies = Tables(spark, copies_dir or data_dir)
     feeds, target = Tables(spark, data_dir)["audience_feeds"], output_folder(spark, output_dir) / "purged"
+    target.recover()
     return purge_tables({name: copies[name] for name in DEVICE_TABLES}, feeds, target)
+
+
+def _holds_opt_outs(copy: SharedPath, feeds: DataFrame) -> bool:
+    devices = copy.spark.read.schema("device_id string").parquet(str(copy), recursiveFileLookup=True)
+    return not semi_join(devices, feed_rows(feeds, OPT_OUT_FEED), "device_id").isEmpty()

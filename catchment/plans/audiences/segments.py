@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catchment.functions.devices import device_fingerprint, is_known_device
 from catchment.operators.joins import lookup
 from catchment.operators.ordering import number_all
+from catchment.operators.sketches import in_lanes
 from catchment.plans.audiences.feeds import BOUGHT_FEEDS, WEEKLY_FEED, feed_rows
 from catchment.plans.visits.matching import list_visitors
 from catchment.sources.scratch import materialize
@@ -58,19 +59,24 @@ def weekly_churn(feeds: DataFrame) -> DataFrame:
 
 
 def weekly_drift(feeds: DataFrame, threshold: float = MAX_WEEKLY_CHANGE) -> DataFrame:
-    """Per segment and week its size against that of its previous delivery.
+    """Per segment and week, from its first delivery to the feed's last, its size against the week before.
 
-    A week is suspect if the size moved by more than ``threshold``, or if a delivery was missed before it.
+    A week without a delivery has 0 devices. It is suspect, as is the week after it and any week in which the
+    size moved by more than ``threshold``.
     """
-    deliveries = Window.partitionBy("segment").orderBy("week_start")
-    previous = F.lag("devices").over(deliveries)
-    change = (F.col("devices") - previous) / previous
-    after_gap = F.datediff("week_start", F.lag("week_start").over(deliveries)) > 7
-    is_suspect = F.coalesce((F.abs(change) > threshold) | after_gap, F.lit(False))
+    week = ["segment", "week_start"]
+    delivered = materialize(_weekly_members(feeds).groupBy(*week).agg(F.count_distinct("device_id").alias("devices")))
+    (last_week,) = delivered.agg(F.max("week_start")).first()
+    due = F.sequence(F.min("week_start"), F.lit(last_week).cast("date"), F.expr("INTERVAL 7 DAYS"))
+    expected = delivered.groupBy("segment").agg(F.explode(due).alias("week_start"), F.lit(0).alias("devices"))
+
+    devices, previous = F.col("devices"), F.lag("devices").over(Window.partitionBy("segment").orderBy("week_start"))
+    change = F.try_divide(devices - previous, previous)
+    is_suspect = F.coalesce((devices == 0) | (previous == 0) | (F.abs(change) > threshold), F.lit(False))
     return (
-        _weekly_members(feeds)
-        .groupBy("segment", "week_start")
-        .agg(F.count_distinct("device_id").alias("devices"))
+        delivered.unionByName(expected)
+        .groupBy(*week)
+        .agg(F.max("devices").alias("devices"))
         .withColumns({"previous_devices": previous, "relative_change": change, "is_suspect": is_suspect})
     )
 
@@ -100,12 +106,13 @@ def audience_sketches(feeds: DataFrame) -> DataFrame:
     """One theta sketch of devices per weekly segment and per bought feed."""
     is_weekly = F.col("feed") == WEEKLY_FEED
     audience = F.when(is_weekly, F.concat("feed", F.lit(":"), "segment")).otherwise(F.col("feed"))
+    listed = feed_rows(feeds, WEEKLY_FEED, *BOUGHT_FEEDS)
+    members = listed.select(audience.alias("audience"), device_fingerprint().alias("device")).dropna()
     return (
-        feed_rows(feeds, WEEKLY_FEED, *BOUGHT_FEEDS)
-        .select(audience.alias("audience"), device_fingerprint().alias("device"))
-        .dropna()
-        .groupBy("audience")
+        in_lanes(members, "audience")
         .agg(F.theta_sketch_agg("device", _OVERLAP_SKETCH_BITS).alias("sketch"))
+        .groupBy("audience")
+        .agg(F.theta_union_agg("sketch", _OVERLAP_SKETCH_BITS).alias("sketch"))
     )
 
 
@@ -134,7 +141,7 @@ def weekly_segment_validation(spark: SparkSession, data_dir: str, week_start: da
 
 
 def weekly_segment_drift(spark: SparkSession, data_dir: str, threshold: float = MAX_WEEKLY_CHANGE) -> DataFrame:
-    """Check all weekly deliveries at once, flagging segments that jump in size or skip a week."""
+    """Check all weekly deliveries at once, flagging segments that jump in size, skip a week or stop."""
     return weekly_drift(Tables(spark, data_dir)["audience_feeds"], threshold)
 
 

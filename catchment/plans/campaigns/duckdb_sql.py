@@ -18,7 +18,7 @@ _CAMPAIGN_MATCHES = f"""(
     FROM campaigns c JOIN {MATCHES} m USING (list_id)
     WHERE observation_date >= start_date AND (end_date IS NULL OR observation_date <= end_date))"""
 
-MONTHLY_PERFORMANCE_REPORT = f"""
+JANUARY_PERFORMANCE_REPORT = f"""
     SELECT campaign_id, campaign_name, total_impressions, total_reach, mobile_impressions, desktop_impressions,
         attributed_visits, DATE '2020-01-31' AS report_date
     FROM campaigns

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchment.functions.devices import device_fingerprint, is_known_device
-from catchment.operators.joins import lookup
+from catchment.operators.joins import anti_join, lookup
 from catchment.plans.audiences.feeds import without_opt_outs
 from catchment.plans.campaigns.serving import active_campaigns, channel_counts, distinct_impressions
 from catchment.plans.households.homes import device_home_parcels
+from catchment.plans.visits.matching import DEFAULT_FLIGHT
 from catchment.sources.days import DayFolders, today
 from catchment.sources.paths import SharedPath
-from catchment.sources.scratch import output_folder
+from catchment.sources.scratch import materialize, output_folder
 from catchment.sources.tables import Tables
 
-DEFAULT_REPORT_DATE = date(2020, 1, 31)
 TOP_FREQUENCY = 10
 ROLLING_REACH_DAYS = 28
 
 # A summary of 2**13 registers takes at most 8 kB and has a standard error of 1.2%.
 _REACH_SKETCH_BITS = 13
-_SUMMARY_SCHEMA = "campaign_id bigint, devices binary, impression_date date"
+_SUMMARY_SCHEMA = "campaign_id bigint, devices binary, checksum decimal(38, 0), impression_date date"
 
 
 def performance_snapshot(
@@ -112,18 +112,28 @@ def home_reach(impressions: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def update_reach_summaries(impressions: DataFrame, target: SharedPath, reopen_from: date | None = None) -> DataFrame:
-    """Store a sketch of the devices of each campaign and new day, and return all stored sketches.
+def update_reach_summaries(impressions: DataFrame, target: SharedPath) -> DataFrame:
+    """Add the impressions' devices to the stored sketch of each campaign and day, and return all sketches.
 
-    Stored days are left alone, except that those from ``reopen_from`` on are redone to take in late rows.
+    Sketches are united, so the impressions may be the whole log, only new days or only late rows. A summary keeps
+    a checksum of the rows that it took in last, and a day that is offered just those again is not rewritten.
     """
-    summaries = DayFolders(target, _SUMMARY_SCHEMA, "impression_date")
-    closed = [day for day in summaries.completed(summaries.days()) if not reopen_from or day < reopen_from]
+    summaries, day = DayFolders(target, _SUMMARY_SCHEMA, "impression_date"), ["campaign_id", "impression_date"]
+    summaries.recover()
+    offered = materialize(
+        impressions.dropna(subset=[*day, "device_id"])
+        .groupBy(*day)
+        .agg(
+            F.hll_sketch_agg(device_fingerprint(), _REACH_SKETCH_BITS).alias("devices"),
+            F.sum(device_fingerprint().cast("decimal(38, 0)")).alias("checksum"),
+        )
+    )
+    news = anti_join(offered, summaries.read(), [*day, "checksum"]).withColumn("is_new", F.lit(True))
+    stored = summaries.read(changed for (changed,) in news.select("impression_date").distinct().collect())
     summaries.publish(
-        impressions.dropna(subset=["campaign_id", "impression_date", "device_id"])
-        .where(~F.col("impression_date").isin(closed))
-        .groupBy("campaign_id", "impression_date")
-        .agg(F.hll_sketch_agg(device_fingerprint(), _REACH_SKETCH_BITS).alias("devices"))
+        news.unionByName(stored.withColumn("is_new", F.lit(False)))
+        .groupBy(*day)
+        .agg(F.hll_union_agg("devices").alias("devices"), F.max_by("checksum", "is_new").alias("checksum"))
     )
     return summaries.read()
 
@@ -136,13 +146,18 @@ def rolling_reach(summaries: DataFrame, days: int = ROLLING_REACH_DAYS) -> DataF
 
 
 def monthly_performance_report(
-    spark: SparkSession, data_dir: str, run_date: date | None = DEFAULT_REPORT_DATE, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the monthly snapshot of impressions, reach, channels and visits for every active campaign."""
+    """Append every active campaign's impressions, reach, channels and visits under a date, by default today."""
     target = output_folder(spark, output_dir) / "monthly_performance"
     return append_monthly_report(Tables(spark, data_dir), target, run_date)
 
 
+def january_performance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the monthly report of 31 January 2020, the end of the default flight."""
+    return monthly_performance_report(spark, data_dir, DEFAULT_FLIGHT.end, output_dir)
+
+
 def campaign_reach_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each campaign's daily delivery and how its true, deduplicated reach grows."""
     return reach_curve(Tables(spark, data_dir)["impressions"])
@@ -158,9 +173,7 @@ def campaign_home_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_reach(Tables(spark, data_dir)["impressions"], device_home_parcels(spark, data_dir))
 
 
-def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, reopen_from: date | None = None, output_dir: str | None = None
-) -> DataFrame:
-    """Estimate each campaign's 28-day reach from small stored daily summaries, adding those of new days."""
+def approx_rolling_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate each campaign's 28-day reach from small stored daily summaries, which take in new and late rows."""
     target = output_folder(spark, output_dir) / "reach_summaries"
-    return rolling_reach(update_reach_summaries(Tables(spark, data_dir)["impressions"], target, reopen_from))
+    return rolling_reach(update_reach_summaries(Tables(spark, data_dir)["impressions"], target))

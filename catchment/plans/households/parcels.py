@@ -15,6 +15,9 @@ from catchment.sources.tables import Tables
 PARCEL_RADIUS_M = 100.0
 PREVIEW_ROWS = 100
 
+# The preview tries so many signals, in turn, before it looks at them all.
+_PREVIEW_TRIALS = (2_000, 100_000)
+
 
 def parcel_households(parcels: DataFrame) -> DataFrame:
     """The distinct pairs of a parcel and a household on it."""
@@ -48,15 +51,31 @@ def candidate_parcels(observed: DataFrame, parcels: DataFrame, radius_m: float =
     return ranked.withColumn("distance_rank", F.col("distance_rank").cast("int"))
 
 
+def register_parcel_view(tables: Tables) -> None:
+    """Offer SQL text the view ``cell_parcels``: the nearest ``parcel_id`` in range of each observed cell."""
+    if tables.path("device_signals").exists() and tables.path("parcels").exists():
+        cells = tables["device_signals"].select("grid_cell_id").distinct()
+        with_nearest_parcel(cells, tables["parcels"]).createOrReplaceTempView("cell_parcels")
+
+
 def observation_parcel_lookup(spark: SparkSession, data_dir: str, radius_m: float = PARCEL_RADIUS_M) -> DataFrame:
     """Resolve each primary observation to the nearest land parcel in range."""
     tables = Tables(spark, data_dir)
-    resolved = with_nearest_parcel(primary_signals(tables["device_signals"]), tables["parcels"], radius_m)
-    return resolved.select("device_id", "observation_ts", "parcel_id", "distance_m")
+    return _resolve(_observations(tables), tables["parcels"], radius_m)
 
 
 def parcel_lookup_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show some resolved observations, no matter which, as a quick check of the parcel lookup."""
+    """Show some resolved observations, no matter which, as a quick check of the parcel lookup.
+
+    It stops after the first signals if enough of them resolve, and otherwise goes on to the end of the table.
+    """
+    tables = Tables(spark, data_dir)
+    observations = _observations(tables)
+    for trial in _PREVIEW_TRIALS:
+        first = observations.take(trial)
+        found = materialize(_resolve(spark.createDataFrame(first, observations.schema), tables["parcels"]).limit(rows))
+        if len(first) < trial or found.count() == rows:
+            return found
     return observation_parcel_lookup(spark, data_dir).limit(rows)
 
 
@@ -66,6 +85,14 @@ def parcels_within_radius(spark: SparkSession, data_dir: str, radius_m: float =
     return candidate_parcels(primary_signals(tables["device_signals"]), tables["parcels"], radius_m)
 
 
+def _observations(tables: Tables) -> DataFrame:
+    return primary_signals(tables["device_signals"]).select("device_id", "observation_ts", "grid_cell_id")
+
+
+def _resolve(observations: DataFrame, parcels: DataFrame, radius_m: float = PARCEL_RADIUS_M) -> DataFrame:
+    return with_nearest_parcel(observations, parcels, radius_m).drop("grid_cell_id")
+
+
 def _cell_centres(observed: DataFrame) -> DataFrame:
     centre = Cell.decode().centre()
     cells = observed.select("grid_cell_id").where(is_valid_cell()).distinct()

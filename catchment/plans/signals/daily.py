@@ -62,17 +62,23 @@ def land_raw_days(signals: DataFrame, days: Sequence[date], input_path: str) ->
     """File the signals of some days in the raw day folders, for collectors that deliver one flat table."""
     raw = DayFolders(SharedPath(signals.sparkSession, input_path), _RAW_SCHEMA)
     if pending := raw.pending(days):
-        raw.publish(_filed_under(signals, pending), pending)
+        raw.publish(_filed_under(signals, pending))
 
 
 def daily_cell_metrics(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+    input_path: str | None = None,
 ) -> DataFrame:
-    """Land one day of the signal table as a raw folder, aggregate it per grid cell and publish it once."""
-    folder = output_folder(spark, output_dir)
-    input_path = str(folder / "raw_observations")
-    land_raw_days(Tables(spark, data_dir)["device_signals"], [run_date], input_path)
-    return run_day(spark, run_date, input_path, str(folder / METRICS_FOLDER))
+    """Aggregate one day's observations per grid cell, and publish the day once it has any.
+
+    They are read from the day's folder under ``input_path`` if that is given, or else from the signal table.
+    """
+    if input_path:
+        return run_day(spark, run_date, input_path, str(output_folder(spark, output_dir) / METRICS_FOLDER))
+    return daily_cell_backfill(spark, data_dir, run_date, run_date, output_dir).drop("observation_date")
 
 
 def daily_cell_backfill(
@@ -84,7 +90,7 @@ def daily_cell_backfill(
 ) -> DataFrame:
     """Catch the daily task up from the signal table, resuming after a stop without redoing finished days.
 
-    A day without signals is published as empty, so the range should end where the table is complete.
+    A day without signals gets no completion marker, so a later run takes it up once they have come.
     """
     read_days = partial(_filed_under, Tables(spark, data_dir)["device_signals"])
     target = output_folder(spark, output_dir) / METRICS_FOLDER
@@ -94,11 +100,11 @@ def daily_cell_backfill(
 def _publish_pending(
     read_days: Callable[[Sequence[date]], DataFrame], days: Sequence[date], target: SharedPath
 ) -> DataFrame:
-    """Leave the days with a completion marker alone, and write the others, replacing any leftovers."""
+    """Leave the days with a completion marker alone, and write the others that have rows, replacing any leftovers."""
     metrics = DayFolders(target, _METRICS_SCHEMA)
     for some_days in batched(metrics.pending(days), DAYS_PER_JOB):
-        metrics.publish(cell_metrics(read_days(some_days), "dt"), some_days, sort_by=["grid_cell_id"])
-    return metrics.read(days).select(F.col("dt").alias("observation_date"), "*").drop("dt")
+        metrics.publish(cell_metrics(read_days(some_days), "dt"), sort_by=["grid_cell_id"])
+    return metrics.read(metrics.completed(days)).select(F.col("dt").alias("observation_date"), "*").drop("dt")
 
 
 def _filed_under(signals: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -7,6 +7,7 @@ from catchment.functions.columns import floor_div
 from catchment.functions.devices import ipv4_number, is_known_device
 from catchment.functions.grid import is_valid_cell
 from catchment.functions.times import DAY_SECONDS, arrival_delay
+from catchment.operators.sketches import in_lanes
 from catchment.plans.signals.store import SIGNAL_KEY
 from catchment.sources.tables import Tables
 
@@ -15,8 +16,8 @@ DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # An address is heavy if it carries more than one signal in so many.
 HEAVY_ADDRESS_ONE_IN = 1_000
 
-# The rank of an estimated percentile is off by at most one row in so many.
-_QUANTILE_ACCURACY = 2_000
+# With a sketch of this size, the rank of a percentile is almost surely off by less than one row in 2,000.
+_QUANTILE_SKETCH_SIZE = 8_192
 
 
 def quality_profile(signals: DataFrame) -> DataFrame:
@@ -39,24 +40,32 @@ def quality_profile(signals: DataFrame) -> DataFrame:
 
 def delay_percentiles(signals: DataFrame) -> DataFrame:
     """Per source its timed signals and estimated percentiles of the seconds that they took to arrive."""
-    estimates = F.percentile_approx(arrival_delay(), list(DELAY_QUANTILES.values()), _QUANTILE_ACCURACY)
+    delays = signals.where(F.isnotnull("observation_ts")).select("source_type", arrival_delay().alias("delay"))
+    estimates = [F.kll_sketch_get_quantile_bigint("kll", F.lit(q)).alias(name) for name, q in DELAY_QUANTILES.items()]
     return (
-        signals.where(F.isnotnull("observation_ts"))
+        in_lanes(delays, "source_type")
+        .agg(F.kll_sketch_agg_bigint("delay", _QUANTILE_SKETCH_SIZE).alias("kll"))
         .groupBy("source_type")
-        .agg(F.count("*").alias("signals"), *(estimates[n].alias(name) for n, name in enumerate(DELAY_QUANTILES)))
+        .agg(F.kll_merge_agg_bigint("kll", _QUANTILE_SKETCH_SIZE).alias("kll"))
+        .select("source_type", F.kll_sketch_get_n_bigint("kll").alias("signals"), *estimates)
     )
 
 
 def heavy_addresses(signals: DataFrame, one_in: int = HEAVY_ADDRESS_ONE_IN) -> DataFrame:
     """The addresses on more than one in ``one_in`` of the signals that have one, and none on half as few.
 
-    One pass builds a frequent-items sketch of fixed size, so no address is ever shuffled. With sixteen
+    One pass builds frequent-items sketches of fixed size, so no address is ever shuffled. With sixteen
     counters per possible heavy address, a count is off by less than a quarter of the threshold.
     """
-    frequent = F.call_function("approx_top_k", F.col("ip_address"), F.lit(2 * one_in), F.lit(16 * one_in))
+    counters = F.lit(16 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("ip_address"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     return (
-        signals.where(F.isnotnull("ip_address"))
-        .agg(frequent.alias("frequent"), (F.count("*") / one_in).alias("threshold"))
+        in_lanes(signals.where(F.isnotnull("ip_address")).select("ip_address"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("signals"))
+        .groupBy(F.lit(True))
+        .agg(frequent.alias("frequent"), (F.sum("signals") / one_in).alias("threshold"))
         .select(F.inline("frequent").alias("ip_address", "approx_signals"), "threshold")
         .where(F.col("approx_signals") > 0.75 * F.col("threshold"))
         .drop("threshold")

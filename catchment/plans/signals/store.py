@@ -5,11 +5,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import semi_join
+from catchment.operators.joins import lookup, semi_join
 from catchment.sources.catalog import declare_external_table
 from catchment.sources.days import DayFolders
 from catchment.sources.paths import SharedPath
-from catchment.sources.scratch import output_folder
+from catchment.sources.scratch import materialize, output_folder
 from catchment.sources.tables import SCHEMAS, Tables
 
 # Rows that agree in these columns are one signal, however often and whenever it was received.
@@ -59,20 +59,21 @@ def merge_signals(store: DayFolders, arrivals: DataFrame) -> None:
 def late_signal_merge(
     spark: SparkSession, data_dir: str, closing_ts: int = DEFAULT_CLOSING_TS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the signals received before a closing time, merge in the later ones, and count both per day."""
-    signals, store = Tables(spark, data_dir)["device_signals"], signal_store(output_folder(spark, output_dir))
-    before_closing = F.col("received_ts") < closing_ts
-    merge_signals(store, signals.where(before_closing))
-    merge_signals(store, signals.where(~before_closing))
-    return (
-        store.read()
-        .groupBy("observation_date")
-        .agg(
-            F.count_if(before_closing).alias("rows_before"),
-            F.count_if(~before_closing).alias("rows_added"),
-            F.count("*").alias("rows_after"),
-        )
-    )
+    """Merge the signals that the store lacks into it, and count per day what it held and what was added.
+
+    Where there is no store yet, it is first built from the signals received before ``closing_ts``.
+    """
+    arrivals, store = Tables(spark, data_dir)["device_signals"], signal_store(output_folder(spark, output_dir))
+    if not store.root.is_complete():
+        merge_signals(store, arrivals.where(F.col("received_ts") < closing_ts))
+        store.root.mark_complete()
+        arrivals = arrivals.where(F.col("received_ts") >= closing_ts)
+    before = materialize(store.read().groupBy(store.column).agg(F.count("*").alias("rows_before")))
+    merge_signals(store, arrivals)
+    after = store.read().groupBy(store.column).agg(F.count("*").alias("rows_after"))
+    days = lookup(after, before, store.column, "left", nulls_match=True).fillna(0)
+    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
+    return days.select(store.column, "rows_before", added, "rows_after")
 
 
 def external_observation_table(spark: SparkSession, data_dir: str, table_name: str | None = None) -> DataFrame:

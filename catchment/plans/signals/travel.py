@@ -3,33 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catchment.functions.columns import floor_div
+from catchment.functions.devices import is_known_device
 from catchment.functions.grid import Cell, is_valid_cell
-from catchment.functions.times import seconds_between
-from catchment.operators.ordering import SLICE, in_slices, one_task_per_slice
+from catchment.functions.times import DAY_SECONDS, seconds_between
 from catchment.sources.tables import Tables
 
 # A hop is impossible if it is longer than a position can be wrong and faster than an airliner.
 MIN_HOP_M = 1_000.0
 MAX_SPEED_M_PER_S = 300.0
 
+# A device's track is cut into days, and that of an id which many devices share into minutes.
+_SHARED_ID_STRETCH_SECONDS = 60
+
 
 def impossible_hops(signals: DataFrame, max_speed: float = MAX_SPEED_M_PER_S) -> DataFrame:
     """Per device with an impossible hop between two successive points: all its hops, those, and the longest.
 
-    The very ids that this looks for can hold a large part of all signals. So tracks are cut into slices,
-    the hops inside each slice are counted, and then those from the end of one slice to the start of the next.
+    The very ids that this looks for can hold a large part of all signals. So the one shuffle of the signals cuts
+    tracks into stretches of time. The hops inside each are counted, and then those between their summaries.
     """
-    point = ["device_id", "observation_ts", "grid_cell_id"]
-    points = one_task_per_slice(in_slices(signals.where(is_valid_cell()).select(*point).dropna(), point))
+    points = signals.where(is_valid_cell()).select("device_id", "observation_ts", "grid_cell_id").dropna()
+    day, minute = (floor_div("observation_ts", seconds) for seconds in (DAY_SECONDS, _SHARED_ID_STRETCH_SECONDS))
     stretches = points.withColumns(
         {
+            "stretch": F.when(is_known_device(), day).otherwise(minute),
             **dict.fromkeys(["start_ts", "end_ts"], F.col("observation_ts")),
             **dict.fromkeys(["start_cell", "end_cell"], F.col("grid_cell_id")),
             **dict.fromkeys(["hops", "impossible_hops", "longest_m"], F.lit(0)),
         }
     )
-    slices = _chain(stretches, ["device_id", SLICE], max_speed)
-    tracks = _chain(slices, ["device_id"], max_speed)
+    summaries = _chain(stretches, ["device_id", "stretch"], max_speed)
+    tracks = _chain(summaries, ["device_id"], max_speed)
     return tracks.where(F.col("impossible_hops") > 0).select("device_id", "hops", "impossible_hops", "longest_m")
 
 

@@ -16,8 +16,13 @@ from catchment.plans.duckdb_terms import ADDRESSABLE, CELL_COL, CELL_ROW, VALID_
 from catchment.plans.households.duckdb_sql import OBSERVATION_PARCEL_LOOKUP
 from catchment.plans.households.parcels import parcel_lookup_preview
 from catchment.plans.signals.density import approx_area_devices, area_devices
-from catchment.plans.signals.quality import approx_arrival_delay, approx_heavy_addresses, heavy_addresses
-from tests.support import bag, cell_at, files_under, sql_rows, write_tables
+from catchment.plans.signals.quality import (
+    approx_arrival_delay,
+    approx_heavy_addresses,
+    delay_percentiles,
+    heavy_addresses,
+)
+from tests.support import bag, cell_at, files_under, plan_of, sql_rows, write_tables
 
 
 @pytest.fixture(params=["large_sample_dir", "edge_dir"])
@@ -67,6 +72,19 @@ def test_arrival_delay(spark, data_dir):
             assert first - 0.002 * count - 1 <= quantile * count <= last + 0.002 * count + 1
 
 
+def test_delays_from_hundreds_of_splits_are_merged_in_two_levels(spark, capsys):
+    ranks = spark.range(0, 3_000_000, 1, 300)
+    signals = ranks.selectExpr("string(id div 3000000) AS source_type", "0L AS observation_ts", "id AS received_ts")
+    estimates = delay_percentiles(signals)
+    assert estimates.collect() == [pytest.approx(("0", 3_000_000, 1_500_000, 2_700_000, 2_970_000), abs=6_000)]
+    assert plan_of(estimates, capsys).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("job", [approx_arrival_delay, approx_heavy_addresses, approx_audience_overlap])
+def test_no_rows_give_no_estimates(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, device_signals=[], audience_feeds=[])).collect() == []
+
+
 def assert_heavy_hitters(estimates, counts):
     total = sum(counts.values())
     assert {key for key, count in counts.items() if count > total / 1_000} <= estimates.keys()
@@ -81,7 +99,7 @@ def test_heavy_addresses(spark, data_dir):
 
 
 def test_heavy_addresses_among_more_addresses_than_counters(spark):
-    signals = spark.range(600_000).selectExpr("string(if(id % 2 = 0, floor(sqrt(id / 2)), -id)) AS ip_address")
+    signals = spark.range(0, 600_000, 1, 300).selectExpr("string(if(id % 2 = 0, floor(sqrt(id / 2)), -id)) AS ip_address")
     counts = Counter(str(math.isqrt(n // 2) if n % 2 == 0 else -n) for n in range(600_000))
     estimates = dict(heavy_addresses(signals).collect())
     assert estimates
@@ -105,7 +123,8 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
-    multiples = spark.range(300_000).withColumn("step", F.explode(F.lit([2, 3, 50_000]))).where("id % step = 0")
+    devices = spark.range(0, 300_000, 1, 300)
+    multiples = devices.withColumn("step", F.explode(F.lit([2, 3, 50_000]))).where("id % step = 0")
     feeds = multiples.selectExpr("string(id) AS device_id", "'weekly' AS feed", "string(step) AS segment")
     audiences = {f"weekly:{step}": set(range(0, 300_000, step)) for step in (2, 3, 50_000)}
     assert_overlaps(sketch_overlaps(audience_sketches(feeds)).collect(), audiences)
@@ -122,19 +141,20 @@ def test_rolling_reach(spark, data_dir):
     assert share_within(estimates, by_key(sql_rows(exact, data_dir)), 0.05, 2) == 1
 
 
-def test_rolling_reach_needs_only_the_new_days_impressions(spark, tmp_path, folder):
+def test_rolling_reach_needs_only_new_impressions_and_loses_no_late_ones(spark, tmp_path, folder):
     first = date(2020, 1, 1)
 
-    def reach(name, seen, reopen_from=None):
+    def reach(name, seen):
         ads = [{"campaign_id": 1, "device_id": device, "impression_date": first + timedelta(n)} for n, device in seen]
-        rows = approx_rolling_reach(spark, write_tables(tmp_path / name, impressions=ads), reopen_from, str(folder))
+        rows = approx_rolling_reach(spark, write_tables(tmp_path / name, impressions=ads), str(folder))
         return {(row.impression_date - first).days: row.approx_reach for row in rows.collect()}
 
     assert reach("early", [(0, "a"), (0, "")]) == {0: 2}
     summaries = files_under(folder)
     assert reach("later", [(27, "a"), (28, "b")]) == {0: 2, 27: 2, 28: 2}
-    assert reach("corrected", [(0, "z"), (28, "b"), (28, "c")], first + timedelta(28)) == {0: 2, 27: 2, 28: 3}
+    assert reach("whole", [(0, "a"), (0, ""), (27, "a"), (28, "b"), (28, "c")]) == {0: 2, 27: 2, 28: 3}
     assert summaries.items() <= files_under(folder).items()
+    assert reach("late", [(0, f"device {n}") for n in range(98)]) == {0: 100, 27: 100, 28: 3}
 
 
 def test_the_control_group_is_a_stable_tenth_of_every_audience(spark, data_dir):

@@ -65,7 +65,8 @@ def test_a_mass_of_copies_is_sliced_and_numbered(spark, large_data):
     assert bag(number_rows(copies, ["k"], ["v"], "n").select("n")) == bag(zip(range(1, 16_001)))
 
 
-def test_tracks_that_are_cut_into_slices_lose_no_hop(spark, edge_dir, many_slices):
+def test_tracks_are_shuffled_once_and_then_only_their_summaries(spark, edge_dir, many_slices, capsys):
+    assert plan_of(impossible_travel(spark, edge_dir), capsys).count("Exchange") == 2
     assert_matches_sql(impossible_travel(spark, edge_dir), IMPOSSIBLE_TRAVEL, edge_dir)
 
 
@@ -98,7 +99,7 @@ def test_a_crowd_of_distinct_positions_is_searched_without_its_pairs(spark):
 
 
 def test_a_flight_reads_only_what_it_needs_of_the_signals(spark, sample_dir, capsys):
-    first_visits(spark, sample_dir, Flight(1528, date(2020, 1, 2), date(2020, 1, 3))).explain("formatted")
+    first_visits(spark, sample_dir, Flight((1528,), date(2020, 1, 2), date(2020, 1, 3))).explain("formatted")
     (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "device_signals.parquet" in node]
     for pushed in ("EqualTo(source_type,primary)", "LessThanOrEqual(observation_date,2020-01-03)"):
         assert pushed in scan
