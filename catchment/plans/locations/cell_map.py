@@ -31,6 +31,11 @@ _CELL_KEY = ["point_id", "grid_cell_id"]
 _PLACED_POINT = ["point_id", "lat", "lon"]
 
 
+def cell_map_table(folder: SharedPath) -> VersionedTable:
+    """The stored cell map in an output folder."""
+    return VersionedTable(folder / "grid_cell_map", _CELL_KEY)
+
+
 def current_points(locations: DataFrame) -> DataFrame:
     """The locations with a valid position, of any status, as points of the map."""
     return _points(locations, "lat", "lon")
@@ -74,7 +79,7 @@ def cell_map_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     Where no map is stored yet, it is first built from the locations' last mapped positions.
     """
     locations = Tables(spark, data_dir)["target_locations"]
-    cell_map = VersionedTable(output_folder(spark, output_dir) / "grid_cell_map", _CELL_KEY)
+    cell_map = cell_map_table(output_folder(spark, output_dir))
     cell_map.start_from(build_cell_map(mapped_points(locations).select(*_PLACED_POINT)))
     changes = materialize(cell_map_changes(cell_map.read(), current_points(locations).select(*_PLACED_POINT)))
     cell_map.upsert(changes.withColumn("is_gone", F.col("change_type") == "delete"), delete_flag="is_gone")

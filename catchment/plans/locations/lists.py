@@ -16,6 +16,7 @@ from catchment.operators.ordering import with_previous
 from catchment.plans.locations.cell_map import (
     DEFAULT_REBUILD_LIST,
     build_cell_map,
+    cell_map_table,
     mapped_points,
     rebuild_list_cells,
 )
@@ -129,11 +130,15 @@ def stale_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stale(tables["location_lists"], tables["list_updates"])
 
 
-def unmapped_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lists that have a point without any cell in the map of the last mapped positions."""
+def unmapped_lists(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
+    """Find the lists that have a point without any cell in the cell map.
+
+    That is the map which ``cell_map_refresh`` keeps under ``map_dir``, or else that of the last mapped positions.
+    """
     tables = Tables(spark, data_dir)
     locations = tables["target_locations"]
-    return find_unmapped(tables["location_lists"], locations, build_cell_map(mapped_points(locations)))
+    cells = cell_map_table(SharedPath(spark, map_dir)).read() if map_dir else build_cell_map(mapped_points(locations))
+    return find_unmapped(tables["location_lists"], locations, cells)
 
 
 def list_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,17 +149,20 @@ def list_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_list_maintenance(
     spark: SparkSession, data_dir: str, rebuild_list_id: int = DEFAULT_REBUILD_LIST, output_dir: str | None = None
 ) -> DataFrame:
-    """Sync list status, report stale and unmapped lists, rebuild one list's cells and add ``process_step``."""
+    """Sync list status, report stale and unmapped lists, rebuild one list's cells and add ``process_step``.
+
+    Lists are checked against the cell map in ``output_dir`` if there is one, or else the last mapped positions.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     locations, updates, table = tables["target_locations"], tables["list_updates"], list_table(folder)
     sync_statuses(table, tables["location_lists"], updates)
     add_process_step(table)
     rebuild_list_cells(locations, rebuild_list_id, folder)
 
-    lists = table.read()
+    lists, cell_map = table.read(), cell_map_table(folder)
     reports = {
         "stale": find_stale(lists, updates),
-        "unmapped": find_unmapped(lists, locations, mapped_points(locations)),
+        "unmapped": find_unmapped(lists, locations, cell_map.read() if cell_map.exists() else mapped_points(locations)),
     }
     for finding, rows in reports.items():
         found = replace_table(rows, folder / f"{finding}_lists").select("list_id").distinct()

@@ -2,7 +2,6 @@
 
 from catchment.plans.duckdb_terms import (
     ADDRESSABLE,
-    AT_NIGHT,
     CELL_CENTRE,
     FLIGHT_MATCHES,
     HOME_CELLS,
@@ -79,10 +78,19 @@ LOCATION_FOOTFALL_TREND = f"""
     FROM days d GROUP BY location_id, observation_date"""
 
 STAFF_AND_RESIDENTS = f"""
-    SELECT device_id, location_id, count(DISTINCT observation_date) AS days,
-        count(DISTINCT observation_date) FILTER ({AT_NIGHT}) AS nights,
-        CASE WHEN nights >= days / 2 THEN 'resident' ELSE 'staff' END AS role
-    FROM {MATCHES} WHERE {ADDRESSABLE} GROUP BY device_id, location_id HAVING days >= 8"""
+    WITH seen AS (
+        SELECT device_id, location_id, floor((observation_ts - 21600) / 86400) AS day,
+            bool_or((observation_ts % 86400 + 86400) % 86400 < 21600) AS overnight,
+            max(observation_ts) - min(observation_ts) AS span
+        FROM {MATCHES} WHERE {ADDRESSABLE} AND observation_ts IS NOT NULL GROUP BY ALL),
+    periods AS (
+        SELECT device_id, location_id, count(*) AS days, count(*) FILTER (s.span >= 7200 AND NOT s.overnight) AS shifts,
+            count(*) FILTER (s.overnight) AS nights
+        FROM seen last JOIN seen s USING (device_id, location_id)
+        WHERE last.day - s.day BETWEEN 0 AND 27 GROUP BY device_id, location_id, last.day)
+    SELECT *, CASE WHEN nights >= 3 THEN 'resident' ELSE 'staff' END AS role
+    FROM periods WHERE days >= 8 AND (nights >= 3 OR shifts >= 3)
+    QUALIFY row_number() OVER (PARTITION BY device_id, location_id ORDER BY nights DESC, shifts DESC, days DESC) = 1"""
 
 NEAREST_LOCATION_SIGNALS = f"""
     SELECT device_id, observation_ts, grid_cell_id, location_id, distance_m, candidates

@@ -19,39 +19,40 @@ PRIMARY_SOURCE = "primary"
 
 @dataclass(frozen=True)
 class Flight:
-    """The location list that a campaign promotes and the days on which it runs, both ends included."""
+    """The location lists that a campaign promotes and the days on which it runs, both ends included."""
 
-    list_id: int
+    list_ids: tuple[int, ...]
     start: date
     end: date
 
     def __str__(self) -> str:
-        return f"{self.list_id}:{self.start}:{self.end}"
+        return f"{','.join(map(str, self.list_ids))}:{self.start}:{self.end}"
 
     @classmethod
     def parse(cls, text: str) -> Self:
-        """A flight written as ``<list id>:<first day>:<last day>``."""
-        list_id, start, end = text.split(":")
-        return cls(int(list_id), date.fromisoformat(start), date.fromisoformat(end))
+        """A flight written as ``<list id>,<list id>...:<first day>:<last day>``."""
+        list_ids, start, end = text.split(":")
+        return cls(tuple(map(int, list_ids.split(","))), date.fromisoformat(start), date.fromisoformat(end))
 
     def locations(self, tables: Tables) -> DataFrame:
-        """The list's locations."""
-        return tables["target_locations"].where(F.col("list_id") == self.list_id)
+        """The locations of the lists."""
+        return tables["target_locations"].where(F.col("list_id").isin(*self.list_ids))
 
     def signals(self, tables: Tables) -> DataFrame:
         """The signals filed under the flight's days."""
         return tables["device_signals"].where(F.col("observation_date").between(self.start, self.end))
 
     def matches(self, tables: Tables) -> DataFrame:
-        """The flight's signals, each paired with the list's locations at which it was seen."""
+        """The flight's signals, each paired with its locations at which it was seen."""
         return match_signals(self.signals(tables), self.locations(tables))
 
     def visitors(self, tables: Tables) -> DataFrame:
-        """The known devices seen at any of the list's locations during the flight, each once."""
-        return list_visitors(self.signals(tables), self.locations(tables)).select("device_id")
+        """The known devices seen at any of the flight's locations during its days, each once."""
+        as_one_list = self.locations(tables).withColumn("list_id", F.lit(0))
+        return list_visitors(self.signals(tables), as_one_list).select("device_id")
 
 
-DEFAULT_FLIGHT = Flight(list_id=5627, start=date(2020, 1, 1), end=date(2020, 1, 31))
+DEFAULT_FLIGHT = Flight(list_ids=(5627,), start=date(2020, 1, 1), end=date(2020, 1, 31))
 
 
 def locations_in_use(locations: DataFrame) -> DataFrame:

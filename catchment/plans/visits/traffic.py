@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.devices import is_known_device
 from catchment.functions.grid import distance_to_cell
-from catchment.functions.times import is_night
+from catchment.functions.times import HOUR_SECONDS, NIGHT_END_HOUR, hour_of_day, night_number
 from catchment.operators.geofence import match_geofences
 from catchment.operators.intervals import sessions
 from catchment.operators.joins import lookup
@@ -23,6 +23,9 @@ VISIT_KEY = ("device_id", "location_id")
 VISIT_GAP_SECONDS = 1_800
 TREND_DAYS = 7
 MIN_REGULAR_DAYS = 8
+REGULAR_PERIOD_DAYS = 28
+MIN_SHIFT_SECONDS = 2 * HOUR_SECONDS
+MIN_ROLE_DAYS = 3
 TRADE_AREA_QUANTILES = {"median_m": Fraction(1, 2), "p80_m": Fraction(4, 5)}
 
 
@@ -74,15 +77,27 @@ def footfall_trend(matches: DataFrame) -> DataFrame:
 
 
 def regulars(matches: DataFrame, min_days: int = MIN_REGULAR_DAYS) -> DataFrame:
-    """The devices seen at a location on ``min_days`` or more: residents if also at night on half, else staff."""
+    """The devices that come to a location on ``min_days`` within four weeks and spend time there, with their role.
+
+    Days run from dawn to dawn. ``nights`` are those with a signal after midnight, and ``shifts`` the others whose
+    signals span two hours. Three nights make a resident and else three shifts staff; a frequent shopper has
+    neither. Phones report seldom, so more is not asked. The counts are those of the most telling four weeks.
+    """
+    ts, day = F.col("observation_ts"), F.col("day")
+    period = Window.partitionBy(*VISIT_KEY).orderBy(day).rangeBetween(1 - REGULAR_PERIOD_DAYS, 0)
+    overnight = F.bool_or(hour_of_day(ts) < NIGHT_END_HOUR)
+    on_shift = ~overnight & (F.max(ts) - F.min(ts) >= MIN_SHIFT_SECONDS)
+    counts = {"nights": F.count_if("overnight"), "shifts": F.count_if("on_shift"), "days": F.count(day)}
     return (
-        matches.where(F.isnotnull("observation_date"))
-        .groupBy(*VISIT_KEY, "observation_date")
-        .agg(F.bool_or(is_night("observation_ts")).alias("at_night"))
+        matches.where(ts.isNotNull())
+        .groupBy(*VISIT_KEY, night_number(ts).alias("day"))
+        .agg(overnight.alias("overnight"), on_shift.alias("on_shift"))
+        .withColumns({name: count.over(period) for name, count in counts.items()})
+        .where((F.col("days") >= min_days) & (F.greatest("nights", "shifts") >= MIN_ROLE_DAYS))
         .groupBy(*VISIT_KEY)
-        .agg(F.count("*").alias("days"), F.count_if("at_night").alias("nights"))
-        .where(F.col("days") >= min_days)
-        .withColumn("role", F.when(2 * F.col("nights") >= F.col("days"), "resident").otherwise("staff"))
+        .agg(F.max(F.struct(*counts)).alias("best"))
+        .select(*VISIT_KEY, "best.days", "best.shifts", "best.nights")
+        .withColumn("role", F.when(F.col("nights") >= MIN_ROLE_DAYS, "resident").otherwise("staff"))
     )
 
 

@@ -1,19 +1,21 @@
 """What the jobs store, and what a second run or a run after a stop does to it."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from catchment.plans.audiences import purge
-from catchment.plans.campaigns.performance import append_monthly_report, monthly_performance_report
+from catchment.plans.campaigns.performance import monthly_performance_report
 from catchment.plans.households import graph
 from catchment.plans.households.duckdb_sql import HOUSEHOLD_ID_MERGE, NEW_HOUSEHOLDS
 from catchment.plans.locations.cell_map import build_cell_map, cell_map_refresh, current_points, grid_cell_map_rebuild
 from catchment.plans.locations.duckdb_sql import GRID_CELL_MAP_REBUILD, SYNCED_LISTS
-from catchment.plans.locations.lists import list_status_sync, list_table, location_list_maintenance
-from catchment.plans.signals.daily import land_raw_days, run_day, run_days
-from catchment.plans.signals.store import external_observation_table, merge_signals, signal_store
+from catchment.plans.locations.lists import list_status_sync, list_table, location_list_maintenance, unmapped_lists
+from catchment.plans.signals.daily import daily_cell_backfill, daily_cell_metrics, land_raw_days, run_day, run_days
+from catchment.plans.signals.store import external_observation_table, late_signal_merge, merge_signals, signal_store
 from catchment.plans.visits.delivery import campaign_audience, campaign_delivery
 from catchment.plans.visits.duckdb_sql import CAMPAIGN_AUDIENCE
 from catchment.plans.visits.matching import Flight
@@ -35,13 +37,17 @@ def stored(path):
     return path.spark.read.parquet(str(path))
 
 
-def signals(spark, *rows):
+def signal_rows(*rows):
     """Signals in cell 1, given as device, day and time of arrival."""
-    return frame(spark, "device_signals", [(device, 1, 5, None, None, day, None, at) for device, day, at in rows])
+    return [(device, 1, 5, None, None, day, None, at) for device, day, at in rows]
+
+
+def signals(spark, *rows):
+    return frame(spark, "device_signals", signal_rows(*rows))
 
 
 def test_delivery_replaces_the_audience_and_orders_its_report(spark, data_dir, folder):
-    campaign_audience(spark, data_dir, Flight(1528, MONDAY, THURSDAY), str(folder))
+    campaign_audience(spark, data_dir, Flight((1528,), MONDAY, THURSDAY), str(folder))
     report = campaign_delivery(spark, data_dir, output_dir=str(folder)).collect()
     assert_matches_sql(stored(folder / "campaign_audience"), CAMPAIGN_AUDIENCE, data_dir)
     order = [[(name is None, name) for name in row[:2]] for row in report]
@@ -53,13 +59,14 @@ def test_the_report_table_keeps_each_date_once(spark, data_dir, folder):
         campaigns = monthly_performance_report(spark, data_dir, run_date, str(folder)).count()
     table = folder / "monthly_performance"
     assert bag(stored(table).groupBy("report_date").count()) == bag([(MONDAY, campaigns), (TUESDAY, campaigns)])
-    assert append_monthly_report(Tables(spark, data_dir), table).first().report_date == today()
+    assert monthly_performance_report(spark, data_dir).first().report_date == today()
 
 
 def test_finished_days_are_kept_and_unfinished_ones_redone(spark, tmp_path):
     raw, output = tmp_path / "raw", tmp_path / "metrics"
     arrived = signals(spark, ("a", MONDAY, 0), ("a", TUESDAY, 0), ("b", TUESDAY, 0))
     land_raw_days(arrived, [MONDAY, TUESDAY, WEDNESDAY], str(raw))
+    (raw / f"dt={WEDNESDAY}").mkdir()
     assert bag(run_day(spark, MONDAY, str(raw), str(output))) == bag([(1, 1, 1, 5, 5)])
     monday_files = files_under(output / f"dt={MONDAY}")
 
@@ -74,7 +81,30 @@ def test_finished_days_are_kept_and_unfinished_ones_redone(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_day(spark, THURSDAY, str(raw), str(output))
     marked = sorted(marker.parent.name for marker in output.glob("dt=*/_SUCCESS"))
-    assert marked == [f"dt={day}" for day in (MONDAY, TUESDAY, WEDNESDAY)]
+    assert marked == [f"dt={day}" for day in (MONDAY, TUESDAY)]
+
+
+def test_a_day_that_is_run_before_its_signals_come_is_taken_up_later(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, device_signals=signal_rows(("a", MONDAY, 0)))
+    assert daily_cell_metrics(spark, data_dir, TUESDAY, str(folder)).isEmpty()
+    assert daily_cell_backfill(spark, data_dir, MONDAY, WEDNESDAY, str(folder)).count() == 1
+
+    write_tables(data_dir, device_signals=signal_rows(("a", TUESDAY, 0), ("b", TUESDAY, 0), ("a", WEDNESDAY, 0)))
+    assert bag(daily_cell_metrics(spark, data_dir, TUESDAY, str(folder))) == bag([(1, 2, 2, 5, 5)])
+    assert daily_cell_backfill(spark, data_dir, MONDAY, WEDNESDAY, str(folder)).count() == 3
+    assert [table.name for table in folder.children()] == ["daily_cell_metrics"]
+
+    land_raw_days(signals(spark, ("c", THURSDAY, 0)), [THURSDAY], str(tmp_path / "raw"))
+    assert daily_cell_metrics(spark, data_dir, THURSDAY, str(folder), input_path=str(tmp_path / "raw")).count() == 1
+
+
+def test_a_merge_reports_what_it_added_in_that_run(spark, tmp_path, folder):
+    def merged(*rows):
+        return bag(late_signal_merge(spark, write_tables(tmp_path, device_signals=signal_rows(*rows)), 10, str(folder)))
+
+    assert merged(("a", MONDAY, 9), ("a", MONDAY, 11), ("b", MONDAY, 10)) == bag([(MONDAY, 1, 1, 2)])
+    assert merged() == bag([(MONDAY, 2, 0, 2)])
+    assert merged(("c", MONDAY, 1), ("c", None, 12)) == bag([(MONDAY, 2, 1, 3), (None, 0, 1, 1)])
 
 
 def test_merging_signals_touches_only_days_with_new_ones(spark, folder):
@@ -114,7 +144,9 @@ def test_a_second_status_sync_applies_only_new_messages(spark, tmp_path, folder)
 
     data_dir = write_tables(tmp_path, **edge_tables())
     assert changes()
+    files = files_under(folder)
     assert not changes()
+    assert files_under(folder) == files
     write_tables(data_dir, list_updates=[(3, "feed", "RETIRED", None, None, 2**62)])
     assert changes() == bag([(3, "RETIRED")])
     lists = f"SELECT * EXCLUDE (previous_status, status_ts) FROM ({SYNCED_LISTS})"
@@ -142,6 +174,15 @@ def test_a_refresh_turns_the_stored_map_into_the_wanted_one(spark, data_dir, fol
     assert cell_map_refresh(spark, data_dir, str(folder)).isEmpty()
 
 
+def test_a_refresh_clears_an_unmapped_list(spark, tmp_path, folder):
+    point = {"location_id": 1, "list_id": 7, "lat": 40.0, "lon": -75.0}
+    data_dir = write_tables(tmp_path, target_locations=[point], location_lists=[{"list_id": 7}], list_updates=[])
+    assert unmapped_lists(spark, data_dir).count() == 1
+    cell_map_refresh(spark, data_dir, str(folder))
+    assert unmapped_lists(spark, data_dir, map_dir=str(folder)).isEmpty()
+    assert not location_list_maintenance(spark, data_dir, output_dir=str(folder)).first().is_unmapped
+
+
 def test_the_household_graph_is_built_once(spark, data_dir, folder):
     graph.household_graph_build(spark, data_dir, str(folder))
     assert_matches_sql(stored(folder / "new_households"), NEW_HOUSEHOLDS, data_dir)
@@ -188,6 +229,30 @@ def test_a_second_purge_removes_nothing(spark, data_dir, folder):
     assert files_under(data_dir) == files
 
 
+def test_a_purge_succeeds_only_once_no_file_holds_the_device(spark, tmp_path, folder):
+    def opt_out(device):
+        write_tables(data_dir, audience_feeds=[{"device_id": device, "feed": "suppression"}])
+        purge.suppression_purge(spark, data_dir, str(folder))
+
+    def stored_devices():
+        files = [file for file in files_under(folder) if file.name.endswith(".parquet")]
+        return {row.get("device_id") for file in files for row in pq.read_table(file).to_pylist()} - {None}
+
+    data_dir = write_tables(tmp_path / "given", **dict.fromkeys(purge.DEVICE_TABLES, [{"device_id": d} for d in "abc"]))
+    given = files_under(data_dir)
+    opt_out("a")
+    assert stored_devices() == {"b", "c"}
+    for _ in range(2):
+        with pytest.raises(purge.ErasurePendingError) as pending:
+            opt_out("b")
+    (outdated,) = [Path(name.removeprefix("file:")) for name in pending.value.folders]
+    assert outdated.is_relative_to(tmp_path)
+    shutil.rmtree(outdated)
+    opt_out("b")
+    assert stored_devices() == {"c"}
+    assert given.items() <= files_under(data_dir).items()
+
+
 def test_an_incomplete_purge_is_not_published(spark, data_dir, folder, monkeypatch):
     monkeypatch.setattr(purge, "without_opt_outs", lambda rows, feeds: rows)
     with pytest.raises(purge.IncompletePurgeError):
