@@ -8,12 +8,15 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from catchment import plans, streaming
 from catchment.functions.sql import register_sql_functions
+from catchment.plans.households.parcels import register_parcel_view
 from catchment.session import session_builder
+from catchment.sources.catalog import register_stored_views
 from catchment.sources.days import today
 from catchment.sources.parquet import replace_table
 from catchment.sources.paths import SharedPath
@@ -21,40 +24,44 @@ from catchment.sources.tables import Tables
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (plans, streaming)
+
 log = logging.getLogger("catchment")
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of the batch and streaming packages that take a session first."""
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
+    """The public functions of some packages or modules that take a session first."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
+    for package in packages:
+        below = pkgutil.walk_packages(getattr(package, "__path__", []), f"{package.__name__}.")
+        for module in [package, *(importlib.import_module(found.name) for found in below)]:
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                is_own = function.__module__ == module.__name__ and not name.startswith("_")
                 if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
                     jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="catchment", description="Run a job. Dates are yyyy-mm-dd or 'today'.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(packages).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--views", metavar="DATA_DIR", help="offer these tables and the SQL functions to queries")
+        command.add_argument("--stored", metavar="OUTPUT_DIR", help="offer the tables stored there to queries")
         command.add_argument("--save", metavar="PATH", help="write the result there as Parquet instead of showing it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, views, save = (options.pop(name) for name in ("job", "views", "save"))
+    options = vars(build_parser(packages).parse_args(arguments))
+    job, views, stored, save = (options.pop(name) for name in ("job", "views", "stored", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     log.info("starting %s with %s", job.__name__, ", ".join(f"{name}={value}" for name, value in options.items()))
@@ -62,7 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder(f"catchment {job.__name__}").getOrCreate()
     if views:
         Tables(spark, views).register_views()
+        register_parcel_view(Tables(spark, views))
         register_sql_functions(spark)
+    if stored:
+        register_stored_views(SharedPath(spark, stored))
     result = job(spark, **options)
     if save:
         replace_table(result, SharedPath(spark, save))
@@ -72,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    is_required = parameter.default is parameter.empty
+    # In a new folder each time, a scheduled job could never skip, resume or append.
+    is_required = parameter.default is parameter.empty or parameter.name == "output_dir"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=_text_parser(parameter.annotation),

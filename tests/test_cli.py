@@ -7,14 +7,14 @@ import pytest
 from catchment.cli import build_parser, main
 from catchment.plans.visits.matching import Flight
 from catchment.sources.days import today
-from tests.support import bag, unzipped
+from tests.support import bag, cell_at, unzipped, write_tables
 
 
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
-    flight = parse(["first_visits", "--data-dir", "d", "--flight", "7:2020-03-01:2020-03-31"]).flight
-    assert flight == Flight(7, date(2020, 3, 1), date(2020, 3, 31))
-    assert parse(["audience_export_csv", "--data-dir", "d", "--export-date", "today"]).export_date == today()
+    flight = parse(["first_visits", "--data-dir", "d", "--flight", "7,8:2020-03-01:2020-03-31"]).flight
+    assert flight == Flight((7, 8), date(2020, 3, 1), date(2020, 3, 31))
+    assert parse(["weekly_segment_validation", "--data-dir", "d", "--week-start", "today"]).week_start == today()
     assert parse(["nearest_rival_location", "--data-dir", "d", "--radius-m", "250"]).radius_m == 250.0
 
 
@@ -22,6 +22,7 @@ def test_options_take_the_types_of_the_parameters():
     "arguments",
     [
         ["export_chunks", "--query", "SELECT 1"],
+        ["daily_cell_metrics", "--data-dir", "d"],
         ["export_headerless", "--target", "somewhere"],
         ["weekly_segment_validation", "--data-dir", "d", "--week-start", "2020-01-13' OR true --"],
     ],
@@ -40,3 +41,31 @@ def test_an_exported_query_sees_the_tables_and_functions(sample_dir, folder):
     query = "SELECT count(*) > 0 AS has_rows, normalize_address('1 elm st.') AS address FROM campaigns"
     main(["export_headerless", "--views", sample_dir, "--query", query, "--target", str(folder)])
     assert [unzipped(part) for part in folder.children("part-")] == ["true\t1 ELM ST\n"]
+
+
+def test_dated_deliveries_are_for_today_by_default(spark, sample_dir, folder):
+    for job in ("audience_export_csv", "monthly_performance_report"):
+        main([job, "--data-dir", sample_dir, "--output-dir", str(folder)])
+    assert (folder / f"exports/{today()}/audience_export.csv.gz").exists()
+    assert (folder / f"monthly_performance/report_date={today()}").is_complete()
+
+
+def test_a_query_can_name_stored_tables_and_the_parcel_lookup(spark, tmp_path, folder):
+    signal = {"device_id": "a", "grid_cell_id": cell_at(40, -75), "observation_date": date(2020, 1, 15)}
+    data_dir = write_tables(
+        tmp_path,
+        location_lists=[{"list_id": 1, "status": "NEW"}],
+        list_updates=[],
+        device_signals=[signal],
+        parcels=[(7, None, 40.0, -75.0)],
+        audience_feeds=[],
+    )
+    for job in ("list_status_sync", "daily_cell_metrics", "audience_export_csv", "list_status_sync"):
+        main([job, "--data-dir", data_dir, "--output-dir", str(folder)])
+        write_tables(data_dir, list_updates=[{"list_id": 1, "origin": "feed", "status": "OK"}])
+    query = """
+        SELECT (SELECT status FROM location_lists) AS status, unique_devices, parcel_id
+        FROM daily_cell_metrics JOIN cell_parcels USING (grid_cell_id)"""
+    options = ["--views", data_dir, "--stored", str(folder), "--target", str(folder / "answer")]
+    main(["export_headerless", "--query", query, *options])
+    assert [unzipped(part) for part in (folder / "answer").children("part-")] == ["OK\t1\t7\n"]

@@ -27,6 +27,8 @@ OPEN_JOBS = {
     "parcel_lookup_preview",
     "visit_propensity",
 }
+# These are for today by default; their statements belong to the jobs that run them for January 2020.
+DATED_JOBS = {"audience_export_csv", "monthly_performance_report"}
 
 
 def statement_of(job):
@@ -69,4 +71,4 @@ def test_job_matches_its_statement(runs, data_dirs, job, data, capsys):
 
 def test_no_other_job_over_a_data_folder_lacks_a_statement():
     jobs = [job for job in find_jobs().values() if "data_dir" in inspect.signature(job).parameters]
-    assert {job.__name__ for job in jobs if not statement_of(job)} == OPEN_JOBS
+    assert {job.__name__ for job in jobs if not statement_of(job)} == OPEN_JOBS | DATED_JOBS
