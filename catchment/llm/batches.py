@@ -1,8 +1,9 @@
 """Working on texts inside a task, as Arrow and NumPy arrays of bounded size."""
 
 import io
+import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from catchment.sources.scratch import scratch_folder
 SLICE_BYTES = 1 << 19
 
 _ARCHIVE = "catchment-library.zip"
+_SHIPPING = threading.Lock()
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,15 +30,16 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = scratch_folder(spark) / _ARCHIVE
-    target.write(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = scratch_folder(spark) / _ARCHIVE
+        target.write(content.getvalue())
+        spark.sparkContext.addPyFile(target.qualified())
 
 
 def per_text(
@@ -64,6 +67,23 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
+def cut_at_spaces(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The texts in groups of bounded size, long ones cut between words, with the number of each part's text."""
+    numbers, parts, size = [], [], 0
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            stop = text.find(" ", start + SLICE_BYTES) + 1 or len(text)
+            numbers.append(number)
+            parts.append(text[start:stop])
+            size, start = size + stop - start, stop
+            if size >= 2 * SLICE_BYTES:
+                yield np.array(numbers), parts
+                numbers, parts, size = [], [], 0
+    if parts:
+        yield np.array(numbers), parts
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and how many each text has."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -4,7 +4,7 @@ See Wang and Manning, "Baselines and bigrams" (ACL 2012). A model is fitted on a
 documents. It has a fixed size, and is then applied to all documents without a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,8 @@ _PRIOR_DOCUMENTS = 1.0
 # thousand. Otherwise the many n-grams that a few documents happen to have would tell the sample apart.
 _MIN_EVIDENCE = 11.0
 
-# Gives the number of the text and the hash of each n-gram in some texts, as pairs of arrays.
-NGrams = Callable[[pa.Array], list[tuple[np.ndarray, np.ndarray]]]
+# Gives the ``occurrences`` of the n-grams in some texts, a bounded portion at a time.
+NGrams = Callable[[pa.Array], Iterator[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -135,11 +135,16 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def occurrences(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each n-gram one number, made of the number of its text and the feature to which it hashes."""
+    return text << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+
+
 def indicators(n_grams: NGrams, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a feature that it has."""
-    shift = np.uint64(64 - FEATURE_BITS)
-    pairs = [text << FEATURE_BITS | (hashes >> shift).view(np.int64) for text, hashes in n_grams(texts)]
-    distinct = distinct_sorted(np.concatenate(pairs))
+    distinct = np.zeros(0, np.int64)
+    for portion in n_grams(texts):
+        distinct = distinct_sorted(np.concatenate([distinct, portion]))
     return distinct >> FEATURE_BITS, distinct & (1 << FEATURE_BITS) - 1
 
 

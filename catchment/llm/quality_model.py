@@ -6,6 +6,7 @@ coordinate descent method for large-scale linear SVM" (ICML 2008).
 """
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.llm.batches import gram_hashes, owners_of, spaced, split_words, word_hashes
-from catchment.llm.linear_models import MAX_EXAMPLES, MAX_FEATURES, Examples, Learner, TextModel
+from catchment.llm.linear_models import MAX_EXAMPLES, MAX_FEATURES, Examples, Learner, TextModel, occurrences
 
 LONGEST_WORD_GRAM = 2
 LONGEST_SHAPE_GRAM = 5
@@ -48,7 +49,7 @@ def with_quality_scores(docs: DataFrame, model: TextModel) -> DataFrame:
     return docs.withColumn("quality_score", model.score_column(docs.sparkSession))
 
 
-def word_n_grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def word_n_grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """The n-grams of each text's words and of their shapes."""
     words, counts = split_words(texts)
     text, hashes = owners_of(counts), word_hashes(words)
@@ -59,8 +60,8 @@ def word_n_grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     for units, longest in ((hashes, LONGEST_WORD_GRAM), (shapes, LONGEST_SHAPE_GRAM)):
         for skipped, grams in enumerate(gram_hashes(units, longest)):
             in_one_text = text[: len(grams)] == text[skipped:]
-            found.append((text[skipped:][in_one_text], grams[in_one_text]))
-    return found
+            found.append(occurrences(text[skipped:][in_one_text], grams[in_one_text]))
+    yield np.concatenate(found)
 
 
 def dual_coordinate_descent(examples: Examples, cost: float) -> tuple[np.ndarray, float, np.ndarray]:

@@ -42,7 +42,7 @@ class Rule:
 
 
 RULES = (
-    Rule("length", "n_words", at_least=20, at_most=100_000),
+    Rule("length", "n_words", at_least=20),
     Rule("repeated_words", "n_repeat_words", per="n_words", at_most=0.3),
     Rule("word_length", "word_chars", per="n_words", at_least=3, at_most=10),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),

@@ -65,9 +65,9 @@ def stored_order() -> Column:
 
 
 def write_shards(slotted: DataFrame, target: SharedPath) -> None:
-    """Replace a folder with one ``shard=<number>`` folder per shard, whose files by name hold it in slot order."""
+    """Replace a folder with one ``shard=<number>`` folder per shard, each of whose files is sorted by slot."""
     with target.replacement() as draft:
-        slotted.orderBy("shard", "slot").write.partitionBy("shard").parquet(str(draft))
+        slotted.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(str(draft))
 
 
 def _shard(docs: DataFrame, n_shards: int, key: str) -> Column:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from catchment.llm.batches import code_points, offsets, per_text
+from catchment.llm.batches import code_points, cut_at_spaces, offsets, per_text
 from catchment.llm.transducers import Transducer
 
 # The settings of a tokenizer file that the transducers implement.
@@ -76,7 +76,13 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         plain, specials = zip(*(self._special.subn(" ", text) for text in texts.to_pylist()), strict=True)
-        lines = [_composed(text) + " " for text in plain]
+        counts = np.array(specials, np.int64)
+        for numbers, parts in cut_at_spaces(plain):
+            np.add.at(counts, numbers, self._count_plain(parts))
+        return counts
+
+    def _count_plain(self, texts: list[str]) -> np.ndarray:
+        lines = [_composed(text) + " " for text in texts]
         chars, classes = self._lowered(code_points("".join(lines)))
 
         marks = self._pieces.outputs(classes)
@@ -88,7 +94,7 @@ class TokenCounter:
         char_starts = np.append(np.flatnonzero(symbols & 0xC0 != 0x80), len(symbols))
         symbols[char_starts[1:][ends_piece & (classes != Char.SPACE)] - 1] += LAST_BYTE
         text_starts = char_starts[offsets([len(line) for line in lines])[:-1]]
-        return np.add.reduceat(self._merges.outputs(symbols), text_starts, dtype=np.int64) + specials
+        return np.add.reduceat(self._merges.outputs(symbols), text_starts, dtype=np.int64)
 
     def _lowered(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each character's lower case and class. Unicode tables differ by version, so the tokenizer's are asked."""

@@ -5,7 +5,7 @@ once however often they occur, so a few insults weigh as much in a long text as
 point to toxicity are kept: harmless words do not make up for an insult.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.llm.batches import code_points, gram_hashes, owners_of
-from catchment.llm.linear_models import MAX_EXAMPLES, MAX_FEATURES, Examples, Learner, TextModel, logistic
+from catchment.llm.batches import code_points, cut_at_spaces, gram_hashes
+from catchment.llm.linear_models import MAX_EXAMPLES, MAX_FEATURES, Examples, Learner, TextModel, logistic, occurrences
 
 GRAM_LENGTHS = range(5, 10)
 MIN_LOG_RATIO = 1.0
@@ -53,18 +53,19 @@ def drop_toxic(docs: DataFrame, model: TextModel, threshold: float = 0.5) -> Dat
     return docs.where(model.score_column(docs.sparkSession) < threshold)
 
 
-def character_n_grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def character_n_grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """The n-grams inside each text's lower-cased words, where the space at either end counts as a character."""
-    lines = [f" {line} " for line in pc.utf8_lower(texts).to_pylist()]
-    text, chars = owners_of(np.array([len(line) for line in lines], int)), code_points("".join(lines))
-    is_gap = _IS_GAP[np.minimum(chars, len(_IS_GAP) - 1)]
-    chars, gaps = np.where(is_gap, ord(" "), chars).astype(np.uint64), np.cumsum(is_gap, dtype=np.int32)
-    found = []
-    for length, grams in enumerate(gram_hashes(chars, max(GRAM_LENGTHS)), start=1):
-        if length in GRAM_LENGTHS:
-            inside = np.flatnonzero(gaps[length - 2 : -1] == gaps[: len(grams)])
-            found.append((text[inside], grams[inside]))
-    return found
+    for numbers, parts in cut_at_spaces(pc.utf8_lower(texts).to_pylist()):
+        lines = [f" {part} " for part in parts]
+        text, chars = np.repeat(numbers, [len(line) for line in lines]), code_points("".join(lines))
+        is_gap = _IS_GAP[np.minimum(chars, len(_IS_GAP) - 1)]
+        chars, gaps = np.where(is_gap, ord(" "), chars).astype(np.uint64), np.cumsum(is_gap, dtype=np.int32)
+        found = []
+        for length, grams in enumerate(gram_hashes(chars, max(GRAM_LENGTHS)), start=1):
+            if length in GRAM_LENGTHS:
+                inside = np.flatnonzero(gaps[length - 2 : -1] == gaps[: len(grams)])
+                found.append(occurrences(text[inside], grams[inside]))
+        yield np.concatenate(found)
 
 
 def logistic_regression(examples: Examples, penalty: float = PENALTY) -> tuple[np.ndarray, float]:

@@ -6,16 +6,20 @@ A row with a null or empty text passes the filters, of several such rows one sta
 out, since it has no words. Null ids and sources are allowed, and no documents in gives no documents out.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.cli import main
 from catchment.llm.curriculum import mix_by_curriculum
 from catchment.llm.decontamination import drop_contaminated
 from catchment.llm.documents import corpus_table, packed, unpacked
 from catchment.llm.jobs import CURRICULUM, N_SHARDS, toxicity_model
-from catchment.llm.sharding import stored_order, with_shards, with_slots
+from catchment.llm.sharding import stored_order, with_shards, with_slots, write_shards
 from catchment.llm.simhash import drop_near_duplicates
 from catchment.llm.toxicity import drop_toxic
-from catchment.sources.scratch import materialize, workspace
+from catchment.sources.parquet import read_table, replace_table
+from catchment.sources.scratch import output_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +59,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the sharded training sequence."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with workspace(spark) as store:
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the sharded training sequence.
+
+    Each stage has a folder under ``output_dir``, and that of the last holds the shards. Given the same folder
+    again, a run resumes after the stages that are complete.
+    """
+    docs, folder = corpus_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
+        if not (folder / name).is_complete():
+            replace_table(stage(spark, docs, sf_dir), folder / name)
+        docs = read_table(folder / name, docs.schema)
+    sharded = last_stage(spark, docs, sf_dir)
+    write_shards(sharded, folder / last_name)
+    return read_table(folder / last_name, sharded.schema).select(*sharded.columns)
+
+
+if __name__ == "__main__":
+    main(["run", *sys.argv[1:]], packages=[sys.modules[__name__]])

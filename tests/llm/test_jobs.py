@@ -5,10 +5,12 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from catchment.llm import jobs
+from catchment.cli import main
+from catchment.llm import duckdb_sql, jobs
 from tests.llm.corpus import base_counts, by_id, hamming_components, kept_words, luhn_remainder, simhash, words_of
 
 
@@ -101,3 +103,17 @@ def test_simhash_groups(spark, sample_dir, sample):
     groups = hamming_components(prints, 2)
     expected = [(f"{own:016x}", sample["doc_id"][min(map(prints.index, groups[own]))]) for own in prints]
     assert [row[1:] for row in sorted(jobs.simhash_groups(spark, sample_dir).collect())] == expected
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_passage_removal, jobs.quality_rule_report])
+def test_a_job_matches_its_statement(spark, sample_dir, job):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+    expected, found = connection.sql(getattr(duckdb_sql, job.__name__.upper())), job(spark, sample_dir)
+    assert found.columns == expected.columns
+    assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, folder):
+    main(["shard_manifest", "--data-dir", sample_dir, "--n-shards", "3", "--save", str(folder)], packages=[jobs])
+    assert set(pq.read_table(str(folder))["shard"].to_pylist()) == {0, 1, 2}

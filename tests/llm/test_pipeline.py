@@ -10,7 +10,7 @@ from catchment.llm.curriculum import mix_by_curriculum
 from catchment.llm.documents import SCHEMAS, corpus_table
 from catchment.llm.jobs import CURRICULUM
 from tests.llm.corpus import CLASHING, odd_documents, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, bag, files_under
 
 
 def write_corpus(data_dir, **tables):
@@ -53,3 +53,16 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir, name,
 
 def test_empty_tables_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_complete_stages(spark, sample_dir, folder, monkeypatch):
+    def fail(*_):
+        raise OSError("cluster lost")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="cluster lost"):
+        broken.setattr(corpus_pipeline, "mix_by_curriculum", fail)
+        corpus_pipeline.run(spark, sample_dir, str(folder))
+    finished = files_under(folder)
+    assert bag(corpus_pipeline.run(spark, sample_dir, str(folder))) == bag(corpus_pipeline.run(spark, sample_dir))
+    assert finished and finished.items() <= files_under(folder).items()
+    assert len((folder / "sharding").children("shard=")) == 40

@@ -6,7 +6,7 @@ import pytest
 
 from catchment.llm.sharding import jump_hash, moves, stored_order, with_shards, with_slots, write_shards
 from tests.llm.corpus import documents
-from tests.support import bag
+from tests.support import files_under
 
 
 def one_jump_at_a_time(key, n_shards):
@@ -35,7 +35,9 @@ def test_slots_have_no_gaps_with_null_and_repeated_keys(spark, many_slices, fold
     docs = documents(spark, [(key, "text") for key in [None, 7] * 200 + list(range(300))])
     write_shards(with_slots(with_shards(docs, 3), ["doc_id"]), folder)
     shards = [pq.read_table(str(shard)).to_pydict() for shard in folder.children("shard=")]
-    assert [shard["slot"] for shard in shards] == [list(range(len(shard["slot"]))) for shard in shards]
+    assert [sorted(shard["slot"]) for shard in shards] == [list(range(len(shard["slot"]))) for shard in shards]
+    files = [pq.read_table(file)["slot"].to_pylist() for file in files_under(folder) if file.suffix == ".parquet"]
+    assert files == list(map(sorted, files))
     assert sum(len(shard["slot"]) for shard in shards) == 700
     assert sum(len(set(shard["doc_id"])) for shard in shards) == 301
 
