@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catchment.functions.addresses import is_real_postal_key
 from catchment.functions.columns import top_by
 from catchment.functions.times import is_night, night_number
-from catchment.operators.joins import lookup
+from catchment.operators.joins import lookup, semi_join
 from catchment.operators.ordering import number_rows
 from catchment.plans.audiences.feeds import addressable
 from catchment.plans.households.homes import parcel_nights, small_networks
@@ -25,6 +25,7 @@ from catchment.sources.tables import Tables
 HOUSEMATE_WEIGHT = 0.5
 # Votes for "somewhere else", which keep the confidence low while the evidence is thin.
 DOUBT_NIGHTS = 1.0
+CONFIDENCE_BANDS = 10
 
 
 def address_nights(signals: DataFrame) -> DataFrame:
@@ -110,8 +111,39 @@ def resolve_devices(signals: DataFrame, parcels: DataFrame, links: DataFrame, fe
     )
 
 
+def agreement_with_signups(resolved: DataFrame, signups: DataFrame, links: DataFrame) -> DataFrame:
+    """Per band of confidence: the placed devices, those that a sign-up can check, and those that it confirms.
+
+    A device is checked by its latest sign-up whose postal key is linked to any household, untimed ones coming
+    first and ties going to the highest ``signup_id``. It is confirmed if its household is one of those. Some users
+    give another address than their own, so even a perfect assignment stays below a share of 1.
+    """
+    linked = links.where(is_real_postal_key()).select("postal_code_ext", "household_id").dropna().distinct()
+    latest_key = F.max_by("postal_code_ext", F.struct("signup_ts", "signup_id")).alias("postal_code_ext")
+    stated = semi_join(signups, linked, "postal_code_ext").groupBy("device_id").agg(latest_key)
+    placed = resolved.dropna(subset="household_id").join(stated, "device_id", "left")
+    band = F.floor(F.col("confidence") * CONFIDENCE_BANDS) / CONFIDENCE_BANDS
+    return (
+        lookup(placed, linked.withColumn("agrees", F.lit(True)), linked.columns, "left")
+        .groupBy(band.alias("confidence_from"))
+        .agg(
+            F.count("*").alias("devices"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.count("postal_code_ext").alias("checked"),
+            F.count("agrees").alias("confirmed"),
+        )
+        .withColumn("confirmed_share", F.try_divide("confirmed", "checked"))
+    )
+
+
 def device_household_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each addressable device to one household, weighing nights, home networks and neighbours."""
     tables = Tables(spark, data_dir)
     signals, feeds = tables["device_signals"], tables["audience_feeds"]
     return resolve_devices(signals, tables["parcels"], tables["household_links"], feeds)
+
+
+def household_resolution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the devices' households against the addresses given at sign-up, to choose a confidence to deliver from."""
+    tables, resolved = Tables(spark, data_dir), device_household_resolution(spark, data_dir)
+    return agreement_with_signups(resolved, tables["device_signups"], tables["household_links"])

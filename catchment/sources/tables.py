@@ -39,6 +39,7 @@ SCHEMAS = {
     "household_links": "postal_code_ext string, household_id bigint, link_source string",
     "parcels": "parcel_id bigint, household_id bigint, lat double, lon double",
     "staged_lines": "file_id bigint, line_no bigint, line_text string, landed_date date",
+    "device_signups": "signup_id bigint, device_id string, postal_code_ext string, signup_ts bigint",
 }
 
 

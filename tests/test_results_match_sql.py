@@ -22,6 +22,7 @@ OPEN_JOBS = {
     "audience_holdout_split",
     "device_household_resolution",
     "footfall_forecast",
+    "household_resolution_accuracy",
     "location_traffic_clusters",
     "lookalike_scoring",
     "parcel_lookup_preview",

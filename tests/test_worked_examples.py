@@ -12,6 +12,7 @@ from catchment.plans.exchange.loads import staged_reject_reasons
 from catchment.plans.households.audit import household_id_conflicts, postal_key_audit
 from catchment.plans.households.graph import household_clusters
 from catchment.plans.households.homes import device_ip_clusters
+from catchment.plans.households.resolution import household_resolution_accuracy
 from catchment.plans.locations.neighbours import duplicate_location_groups
 from catchment.plans.signals.density import signal_hotspots
 from catchment.plans.visits.delivery import first_visits, visit_distances
@@ -59,8 +60,8 @@ def listed(feed, devices, segment=None, week=0):
 
 
 def test_drift_flags_jumps_gaps_and_a_vanished_segment(run):
-    deliveries = {"steady": ["abcde", "abcde", "abcdef", "abc"], "gone": ["ab", "ab"], "patchy": ["", "a", "", "a"]}
-    feeds = [row for name in deliveries for n, ids in enumerate(deliveries[name]) for row in listed("weekly", ids, name, n)]
+    weeks = {"steady": ["abcde", "abcde", "abcdef", "abc"], "gone": ["ab", "ab"], "patchy": ["", "a", "", "a"]}
+    feeds = [row for name in weeks for n, ids in enumerate(weeks[name]) for row in listed("weekly", ids, name, n)]
     assert bag(run(weekly_segment_drift, audience_feeds=feeds * 2)) == bag(
         [
             ("steady", day(0), 5, None, None, False),
@@ -88,7 +89,7 @@ def test_workers_and_residents_are_flagged_but_no_shopper(run):
         "opted out": (range(10), [9, 17]),
         ZERO_ID: (range(10), [9, 17]),
     }
-    signals = [seen(device, SHOP, on, hour) for device, (days, hours) in habits.items() for on in days for hour in hours]
+    signals = [seen(who, SHOP, on, hour) for who, (days, hours) in habits.items() for on in days for hour in hours]
     found = run(staff_and_residents, device_signals=signals, audience_feeds=listed("suppression", ["opted out"]))
     assert bag(found) == bag([("worker", 1, 10, 10, 0, "staff"), ("resident", 1, 8, 0, 8, "resident")])
 
@@ -165,7 +166,7 @@ def test_a_segment_of_a_quarter_that_makes_half_the_visitors_has_affinity_two(ru
 
 
 def test_each_device_is_delivered_once_under_its_foremost_source(run):
-    feeds = listed("lookalike", ["a", "b", "c", "c", ZERO_ID]) + listed("ip_matched", "abx") + listed("suppression", "x")
+    feeds = listed("lookalike", [*"abcc", ZERO_ID]) + listed("ip_matched", "abx") + listed("suppression", "x")
     found = run(deliverable_audience, audience_feeds=feeds, device_signals=[seen("a", SHOP), seen("x", SHOP)])
     assert bag(found) == bag([("a", "visit_based", 3), ("b", "ip_matched", 2), ("c", "lookalike", 1)])
 
@@ -185,6 +186,19 @@ def test_mail_goes_to_every_household_on_a_visitors_parcel(run):
     assert bag(found) == bag([(20, 2), (21, 2)])
 
 
+def test_the_latest_usable_signup_checks_a_devices_household(run):
+    here, there = "1" * 11, "2" * 11
+    given = [("a", there, None), ("a", here, 1), ("a", "unlinked", 2), ("b", here, 1), ("b", there, 2), ("z", here, 1)]
+    found = run(
+        household_resolution_accuracy,
+        device_signals=[seen(who, HOME, on, hour=2) for who in "abc" for on in range(3)] + [seen("d", HOME, hour=2)],
+        parcels=[(1, 10, *HOME)],
+        household_links=[(here, 10, "primary"), (here, 10, "supplementary"), (there, 20, "primary")],
+        device_signups=[(number, *signup) for number, signup in enumerate(given)],
+    )
+    assert bag(found) == bag([(0.7, 3, 0.75, 2, 1, 0.5), (0.5, 1, 0.5, 0, 0, None)])
+
+
 def test_each_postal_key_gets_its_first_fault(run):
     cases = [
         ({}, "01234567890", None),
@@ -195,7 +209,8 @@ def test_each_postal_key_gets_its_first_fault(run):
         ({"postal_code_ext": "9" * 11}, "9" * 11, "differs from zip"),
     ]
     sound = {"zip5": "01234", "zip4": "5678", "zip2": "90"}
-    found = run(postal_key_audit, household_records=[sound | case[0] | {"record_id": n} for n, case in enumerate(cases)])
+    records = [sound | case[0] | {"record_id": number} for number, case in enumerate(cases)]
+    found = run(postal_key_audit, household_records=records)
     assert bag(found) == bag((number, *case[1:]) for number, case in enumerate(cases))
 
 
