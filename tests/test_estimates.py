@@ -99,7 +99,8 @@ def test_heavy_addresses(spark, data_dir):
 
 
 def test_heavy_addresses_among_more_addresses_than_counters(spark):
-    signals = spark.range(0, 600_000, 1, 300).selectExpr("string(if(id % 2 = 0, floor(sqrt(id / 2)), -id)) AS ip_address")
+    numbers = spark.range(0, 600_000, 1, 300)
+    signals = numbers.selectExpr("string(if(id % 2 = 0, floor(sqrt(id / 2)), -id)) AS ip_address")
     counts = Counter(str(math.isqrt(n // 2) if n % 2 == 0 else -n) for n in range(600_000))
     estimates = dict(heavy_addresses(signals).collect())
     assert estimates

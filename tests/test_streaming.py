@@ -1,8 +1,8 @@
 """A stream's table does not depend on batch boundaries, arrival order, restarts or replays."""
 
-from itertools import pairwise
-
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from catchment.session import settings
 from catchment.sources import tables as input_tables
@@ -61,23 +61,19 @@ def test_a_visit_grows_over_midnight(spark, tmp_path, folder):
     assert bag(found.select("start_ts", "dwell_seconds")) == bag([(START_TS - 900, 1_800)])
 
 
-def file_rows_read(spark):
-    """The rows that the stream on this thread has read from files so far."""
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
-
-
 @pytest.mark.parametrize("job", list(STREAMED_TABLES)[:-1], ids=lambda job: job.__name__)
-def test_rows_read_per_batch_do_not_grow(spark, tmp_path, folder, monkeypatch, job):
-    totals = [0]
+def test_stored_rows_read_per_batch_do_not_grow(spark, tmp_path, folder, monkeypatch, job):
+    per_batch, read_parquet = [0], DataFrameReader.parquet
+
+    def counting_reader(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        per_batch[-1] += sum(pq.read_metadata(file).num_rows for file in rows.inputFiles() if str(folder) in file)
+        return rows
 
     def counting_writer(stream, table, write):
-        return batch_writer(stream, table, lambda *batch: (write(*batch), totals.append(file_rows_read(spark))))
+        return batch_writer(stream, table, lambda *batch: (write(*batch), per_batch.append(0)))
 
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_reader)
     for module in (campaigns, signals, visits):
         monkeypatch.setattr(module, "batch_writer", counting_writer)
     monkeypatch.setattr(input_tables, "MAX_BATCH_BYTES", 1)
@@ -95,10 +91,10 @@ def test_rows_read_per_batch_do_not_grow(spark, tmp_path, folder, monkeypatch, j
         )
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         assert_matches_sql(job(spark, data_dir, str(folder)), getattr(duckdb_sql, job.__name__.upper()), data_dir)
-    per_batch = [after - before for before, after in pairwise(totals)]
+    *batches, _ = per_batch
+    assert len(batches) == 20
     # One batch in sixteen folds the change sets.
-    assert len(per_batch) == 20
-    assert 10 <= sorted(per_batch)[-2] <= max(per_batch[:3])
+    assert sorted(batches)[-2] <= max(batches[:3]) <= 30
 
 
 def test_an_ad_finds_its_visit_in_the_next_week(spark, tmp_path, folder):
