@@ -45,17 +45,22 @@ class Curriculum:
     seed: int = 0
 
 
-def plan_curriculum(docs: DataFrame, curriculum: Curriculum, size: Column | None = None) -> DataFrame:
+def plan_curriculum(
+    docs: DataFrame, curriculum: Curriculum, size: Column | None = None, text_hash: Column | None = None
+) -> DataFrame:
     """Add to each row its ``size``, its source's ``source_size`` and ``target``, and its ``positions``.
 
     There is one position for each time that the mix takes the row, measured like the sizes: in words, unless
     ``size`` gives token counts. Documents are taken whole, so a source misses its target by at most half of one.
     Null is a source like any other. A row whose size is null or 0 has size 0 and is never taken. Repeated rows are
     documents of their own, and ids may be null. Reruns agree, however the rows are partitioned.
+
+    Given the ``size`` and the ``text_hash``, the same plan is made from rows that do not carry their text.
     """
     spark = docs.sparkSession
     n_buckets = _BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(curriculum.seed), "doc_id", "text"), 1)
+    text_hash = F.xxhash64("text") if text_hash is None else text_hash
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(curriculum.seed), "doc_id", text_hash), 1)
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     rows = packed(docs, source=F.col("source"), size=size, draw=draw)
     rows = rows.withColumn("bucket", F.expr(f"draw div {2**63 // n_buckets + 1}"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catchment.llm.curriculum import Curriculum, Schedule, Source, plan_curriculum
 from catchment.llm.decontamination import with_leaks
-from catchment.llm.documents import SPACES, corpus_table
+from catchment.llm.documents import SPACES, corpus_table, word_count
 from catchment.llm.linear_models import TextModel
 from catchment.llm.pseudonyms import pseudonymize
 from catchment.llm.quality_model import fit_quality_model, with_quality_scores
@@ -18,6 +18,7 @@ from catchment.llm.simhash import near_duplicate_groups
 from catchment.llm.substrings import remove_repeats
 from catchment.llm.token_counts import with_token_counts
 from catchment.llm.toxicity import fit_toxicity_model, with_toxicity_scores
+from catchment.sources.scratch import materialize
 
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -71,7 +72,9 @@ def document_token_counts(
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents in the order of their first training position, with the words that the mix takes."""
-    planned = plan_curriculum(_documents(spark, data_dir), CURRICULUM)
+    measures = word_count().alias("size"), F.xxhash64("text").alias("text_hash")
+    sized = materialize(_documents(spark, data_dir).select("doc_id", "source", *measures))
+    planned = plan_curriculum(sized, CURRICULUM, F.col("size"), F.col("text_hash"))
     taken, first = (F.col("size") * F.size("positions")).alias("taken"), F.get("positions", 0).alias("position")
     listed = planned.select("doc_id", "size", "source_size", "target", taken, first, "positions")
     return listed.orderBy(F.asc_nulls_last("position"), "doc_id")
