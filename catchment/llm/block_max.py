@@ -13,7 +13,7 @@ import numpy as np
 
 from catchment.llm.batches import offsets, owners_of, ranges, run_starts
 
-BLOCK_ENTRIES = 8
+BLOCK_ENTRIES = 4
 
 # Queries are taken in groups that touch about this many blocks, which bounds the working arrays.
 _BLOCKS_AT_ONCE = 1 << 18

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from catchment.llm.batches import distinct_sorted, offsets, owners_of, per_text, ranges, split_words
+from catchment.llm.batches import distinct_sorted, offsets, owners_of, per_text, split_words
 from catchment.llm.block_max import BlockMaxIndex
 from catchment.llm.documents import text_or_empty
 from catchment.operators.joins import semi_join
