@@ -52,7 +52,8 @@ def per_text(
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
-    return by_slices(text_or_empty(text))
+    # Otherwise Spark would push a filter on the result below it, and so compute it twice.
+    return by_slices.asNondeterministic()(text_or_empty(text))
 
 
 def slices(texts: pa.Array) -> list[slice]:

@@ -1,10 +1,12 @@
 """Linear text classifiers over hashed n-gram indicators that are scaled by naive Bayes log-count ratios.
 
 See Wang and Manning, "Baselines and bigrams" (ACL 2012). A model is fitted on a bounded sample of the labelled
-documents. It has a fixed size, and is then applied to all documents without a shuffle.
+documents: Spark counts its n-grams, and only those that tell the classes apart reach the solver. The model has a
+fixed size, and is applied to all documents without a shuffle.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 
 from catchment.llm.batches import distinct_sorted, offsets, per_text
 from catchment.llm.documents import text_or_empty
+from catchment.operators.joins import spread
 from catchment.sources.scratch import workspace
 
 FEATURE_BITS = 22
-# The bounds of the sample, for each of the two classes: its documents, and their features in all.
+# The bounds of the sample, for each of the two classes: its documents, and their telling features in all.
 MAX_EXAMPLES = 5_000
 MAX_FEATURES = 10_000_000
 
@@ -86,48 +89,41 @@ class Learner:
     def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int, max_features: int) -> TextModel:
         """Fit on the documents to whose ``doc_id`` the ``labels`` give a ``label`` of 0 or 1.
 
-        Null ids and labels are ignored, as are ids and texts with both labels; copies of a text count once.
-        With no example all scores are 0.5, and with examples of one class only they all lean to that class.
+        Null ids and labels are ignored, as are ids and texts with both labels. Copies of a text count once, and of
+        several texts with one id the lowest counts. With no example all scores are 0.5, and with examples of one
+        class only they all lean to that class.
         """
-        rows, is_positive = self._sample(docs, labels, max_examples, max_features)
-        weights = np.zeros(1 << FEATURE_BITS, np.float32)
-        if is_positive.all() or not is_positive.any():
-            return TextModel(self.n_grams, weights, float(np.log1p(is_positive.sum()) - np.log1p((~is_positive).sum())))
-
-        features, ratios = log_count_ratios(rows, is_positive)
-        features, ratios = features[ratios >= self.min_ratio], ratios[ratios >= self.min_ratio]
-        column_of = np.full(len(weights), -1, np.int32)
-        column_of[features] = np.arange(len(features))
-        columns = [found[found >= 0] for found in map(column_of.take, rows)]
-        examples = Examples(columns, list(map(ratios.take, columns)), np.where(is_positive, 1.0, -1.0), len(features))
-        solution, bias = self.solve(examples)
+        spark, weights = docs.sparkSession, np.zeros(1 << FEATURE_BITS, np.float32)
+        with workspace(spark) as store:
+            sample = store(spread(_sample(docs, labels, max_examples), "draw"))
+            totals = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+            if not all(totals):
+                return TextModel(self.n_grams, weights, math.log1p(totals[1]) - math.log1p(totals[0]))
+
+            telling = log_count_ratios(sample.select("label", self._features(spark)), totals)
+            telling = telling.where(F.col("ratio") >= self.min_ratio).toArrow().sort_by("feature")
+            features, ratios = telling["feature"].to_numpy(), telling["ratio"].to_numpy().astype(np.float32)
+
+            rows = sample.select("draw", "label", self._features(spark, among=features))
+            so_far = F.sum(F.size("features")).over(Window.partitionBy("label").orderBy("draw"))
+            rows = rows.withColumn("so_far", so_far).where(F.col("so_far") <= max_features).toArrow().sort_by("draw")
+
+        columns = [np.searchsorted(features, row.values.to_numpy()).astype(np.int32) for row in rows["features"]]
+        signs = 2.0 * rows["label"].to_numpy() - 1
+        solution, bias = self.solve(Examples(columns, list(map(ratios.take, columns)), signs, len(features)))
         weights[features] = solution * ratios
         return TextModel(self.n_grams, weights, bias)
 
-    def _sample(
-        self, docs: DataFrame, labels: DataFrame, max_examples: int, max_features: int
-    ) -> tuple[list[np.ndarray], np.ndarray]:
-        """The features and classes of a sample that is drawn by hash, so that reruns agree."""
-        spark = docs.sparkSession
-        agreed = _agreed(labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)), "doc_id")
-        by_class = [agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1)]
-        drawn = by_class[0].limit(max_examples).union(by_class[1].limit(max_examples))
-        features = per_text(spark, self._feature_lists, "array<int>").alias("features")
-        with workspace(spark) as store:
-            texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-            rows = store(texts.select(F.xxhash64(text_or_empty()).alias("draw"), "label", features))
-            sizes = _agreed(rows.withColumn("size", F.size("features")), "draw", "size")
-            so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-            ranked = sizes.orderBy("draw").limit(2 * max_examples).withColumn("so_far", so_far)
-            fitting = ranked.where(F.col("so_far") <= max_features).select("draw")
-            sample = rows.join(F.broadcast(fitting), "draw").dropDuplicates(["draw"]).toArrow()
-        order = np.argsort(sample["draw"].to_numpy())
-        lists = [row.values.to_numpy() for row in sample["features"]]
-        return [lists[row] for row in order], sample["label"].to_numpy()[order] == 1
-
-    def _feature_lists(self, texts: pa.Array) -> pa.Array:
-        text, feature = indicators(self.n_grams, texts)
-        return pa.ListArray.from_arrays(offsets(np.bincount(text, minlength=len(texts))), feature.astype(np.int32))
+    def _features(self, spark: SparkSession, among: np.ndarray | None = None) -> Column:
+        """The text's ``features``: all of them, or those ``among`` the given ones."""
+
+        def listed(texts: pa.Array) -> pa.Array:
+            text, feature = indicators(self.n_grams, texts)
+            wanted = slice(None) if among is None else np.isin(feature, among, kind="table")
+            counts = np.bincount(text[wanted], minlength=len(texts))
+            return pa.ListArray.from_arrays(offsets(counts), feature[wanted].astype(np.int32))
+
+        return per_text(spark, listed, "array<int>").alias("features")
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -148,26 +144,39 @@ def indicators(n_grams: NGrams, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     return distinct >> FEATURE_BITS, distinct & (1 << FEATURE_BITS) - 1
 
 
-def log_count_ratios(rows: list[np.ndarray], is_positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features with enough evidence, and for each the log of how much likelier class 1 is to have it."""
-    counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
-    for row, label in zip(rows, is_positive.astype(int), strict=True):
-        counts[label][row] += 1
-    seen = np.flatnonzero(counts[0] + counts[1] > 1)
-    totals = np.bincount(is_positive, minlength=2)[:, None]
-    evidence = np.concatenate([_g_statistic(counts[:, part], totals) for part in np.array_split(seen, 32)])
-    features = seen[evidence >= _MIN_EVIDENCE]
-    rates = counts[:, features] / totals + _PRIOR_DOCUMENTS / len(rows)
-    return features, np.log(rates[1] / rates[0]).astype(np.float32)
+def log_count_ratios(examples: DataFrame, totals: Sequence[int]) -> DataFrame:
+    """Each ``feature`` with enough evidence and its ``ratio``: the log of how much likelier class 1 is to have it.
 
-
-def _g_statistic(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    observed = np.stack([counts, totals - counts])
-    expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
-    return 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-
-
-def _agreed(rows: DataFrame, *keys: str) -> DataFrame:
+    The examples have a ``label`` and their distinct ``features``; ``totals`` are their numbers by label.
+    """
+    having = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    lacking = [total - count for total, count in zip(totals, having, strict=True)]
+    evidence = 2 * sum(
+        F.when(count > 0, count * F.log(count / (counts[0] + counts[1]) * (sum(totals) / total))).otherwise(0)
+        for counts in (having, lacking)
+        for total, count in zip(totals, counts, strict=True)
+    )
+    rates = [count / total + _PRIOR_DOCUMENTS / sum(totals) for total, count in zip(totals, having, strict=True)]
+    return (
+        examples.select("label", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.log(rates[1] / rates[0]).alias("ratio"), evidence.alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .drop("evidence")
+    )
+
+
+def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` distinct texts of each ``label``, by a ``draw`` that is the same in every run."""
+    agreed = _agreed(labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1)), "doc_id")
+    by_class = [agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1)]
+    drawn = by_class[0].limit(max_examples).union(by_class[1].limit(max_examples))
+    labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
+    one_per_id = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return _agreed(one_per_id, "text").withColumn("draw", F.xxhash64("text"))
+
+
+def _agreed(rows: DataFrame, key: str) -> DataFrame:
     """One row with its ``label`` for each key whose rows all have the same one."""
-    labels = rows.groupBy(*keys).agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    labels = rows.groupBy(key).agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     return labels.where(F.col("label") == F.col("highest")).drop("highest")

@@ -71,7 +71,7 @@ def character_n_grams(texts: pa.Array) -> Iterator[np.ndarray]:
 def logistic_regression(examples: Examples, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
     """The weights and bias of a ridge logistic regression in which both classes weigh the same, by Newton steps."""
     is_positive = examples.signs > 0
-    importance = 0.5 / np.where(is_positive, is_positive.mean(), 1 - is_positive.mean())
+    importance = len(is_positive) / 2 / np.where(is_positive, is_positive.sum(), (~is_positive).sum())
     ridge = np.append(np.full(examples.width, penalty), 1.0)
     model = np.zeros(examples.width + 1)
     for _ in range(_MAX_STEPS):

@@ -55,11 +55,9 @@ def test_no_nearby_model_has_a_lower_logistic_loss(examples):
     assert all(loss(best + step) > loss(best) < loss(best - step) for step in 0.02 * np.eye(21))
 
 
-def test_ratios_are_kept_for_features_that_tell_the_classes_apart():
-    is_positive = np.arange(100) < 20
-    rows = [np.array([1, 2 if positive else 3, 100 + number]) for number, positive in enumerate(is_positive)]
-    features, ratios = log_count_ratios(rows, is_positive)
-    assert dict(zip(features.tolist(), ratios, strict=True)) == pytest.approx({2: np.log(101), 3: -np.log(101)})
+def test_ratios_are_kept_for_features_that_tell_the_classes_apart(spark):
+    rows = spark.range(100).selectExpr("int(id < 20) AS label", "array(1, if(id < 20, 2, 3), 100 + id) AS features")
+    assert dict(log_count_ratios(rows, totals=[80, 20]).collect()) == pytest.approx({2: np.log(101), 3: -np.log(101)})
 
 
 @pytest.mark.parametrize("n_grams", [word_n_grams, character_n_grams])
