@@ -55,10 +55,10 @@ def drop_near_duplicates(
 
     Among rows of one id the hash of the text decides. The texts are shuffled once.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(identity.alias("identity"), fingerprint(docs.sparkSession, shingle_words).alias("fingerprint"))
-    groups = _with_first_of_group(materialize(prints), "identity", max_distance)
-    kept = groups.select(F.col("first").alias("identity")).distinct()
+    identity = F.concat_ws(" ", "doc_id", F.xxhash64("text"))
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", identity.alias("identity"))
+    prints = docs.select(rank.alias("rank"), fingerprint(docs.sparkSession, shingle_words).alias("fingerprint"))
+    kept = _with_first_of_group(materialize(prints), "rank", max_distance).select("first.identity").distinct()
     return unpacked(packed(docs, identity=identity).dropDuplicates(["identity"]).join(kept, "identity"))
 
 
