@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.llm.batches import distinct_sorted, offsets, per_text
@@ -104,9 +104,8 @@ class Learner:
             telling = telling.where(F.col("ratio") >= self.min_ratio).toArrow().sort_by("feature")
             features, ratios = telling["feature"].to_numpy(), telling["ratio"].to_numpy().astype(np.float32)
 
-            rows = sample.select("draw", "label", self._features(spark, among=features))
-            so_far = F.sum(F.size("features")).over(Window.partitionBy("label").orderBy("draw"))
-            rows = rows.withColumn("so_far", so_far).where(F.col("so_far") <= max_features).toArrow().sort_by("draw")
+            rows = store(sample.select("draw", "label", self._features(spark, among=features)))
+            rows = _within_budget(rows, max_features).toArrow().sort_by("draw")
 
         columns = [np.searchsorted(features, row.values.to_numpy()).astype(np.int32) for row in rows["features"]]
         signs = 2.0 * rows["label"].to_numpy() - 1
@@ -176,6 +175,16 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return _agreed(one_per_id, "text").withColumn("draw", F.xxhash64("text"))
 
 
+def _within_budget(examples: DataFrame, max_features: int) -> DataFrame:
+    """Of each class the examples that are drawn first, as far as their features number at most ``max_features``."""
+    spent, last_draws = [0, 0], [None, None]
+    for draw, label, size in sorted(examples.select("draw", "label", F.size("features")).collect()):
+        spent[label] += size
+        if spent[label] <= max_features:
+            last_draws[label] = draw
+    return examples.where(F.col("draw") <= F.lit(last_draws)[F.col("label")])
+
+
 def _agreed(rows: DataFrame, key: str) -> DataFrame:
     """One row with its ``label`` for each key whose rows all have the same one."""
     labels = rows.groupBy(key).agg(F.min("label").alias("label"), F.max("label").alias("highest"))
