@@ -29,8 +29,10 @@ _PRIOR_DOCUMENTS = 1.0
 # A feature counts only if a likelihood-ratio test of its two counts reaches this, which chance does once in a
 # thousand. Otherwise the many n-grams that a few documents happen to have would tell the sample apart.
 _MIN_EVIDENCE = 11.0
+# The n-grams of a very long text are reduced to the distinct ones whenever so many have gathered.
+_MAX_HELD_OCCURRENCES = 1 << 21
 
-# Gives the ``occurrences`` of the n-grams in some texts, a bounded portion at a time.
+# Gives the ``occurrences`` of the n-grams in some texts, a portion at a time.
 NGrams = Callable[[pa.Array], Iterator[np.ndarray]]
 
 
@@ -137,9 +139,12 @@ def occurrences(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def indicators(n_grams: NGrams, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a feature that it has."""
-    distinct = np.zeros(0, np.int64)
+    held = [np.zeros(0, np.int64)]
     for portion in n_grams(texts):
-        distinct = distinct_sorted(np.concatenate([distinct, portion]))
+        held.append(portion)
+        if sum(map(len, held[1:])) > _MAX_HELD_OCCURRENCES:
+            held = [distinct_sorted(np.concatenate(held))]
+    distinct = distinct_sorted(np.concatenate(held))
     return distinct >> FEATURE_BITS, distinct & (1 << FEATURE_BITS) - 1
 
 

@@ -56,12 +56,10 @@ def word_n_grams(texts: pa.Array) -> Iterator[np.ndarray]:
     line, starts = spaced(words)
     shapes = np.bitwise_or.reduceat(_KIND_BITS[np.frombuffer(line, np.uint8)], starts[:-1]).astype(np.uint64) << 1
     shapes[1:] |= (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
-    found = []
     for units, longest in ((hashes, LONGEST_WORD_GRAM), (shapes, LONGEST_SHAPE_GRAM)):
         for skipped, grams in enumerate(gram_hashes(units, longest)):
             in_one_text = text[: len(grams)] == text[skipped:]
-            found.append(occurrences(text[skipped:][in_one_text], grams[in_one_text]))
-    yield np.concatenate(found)
+            yield occurrences(text[skipped:][in_one_text], grams[in_one_text])
 
 
 def dual_coordinate_descent(examples: Examples, cost: float) -> tuple[np.ndarray, float, np.ndarray]:

@@ -60,12 +60,10 @@ def character_n_grams(texts: pa.Array) -> Iterator[np.ndarray]:
         text, chars = np.repeat(numbers, [len(line) for line in lines]), code_points("".join(lines))
         is_gap = _IS_GAP[np.minimum(chars, len(_IS_GAP) - 1)]
         chars, gaps = np.where(is_gap, ord(" "), chars).astype(np.uint64), np.cumsum(is_gap, dtype=np.int32)
-        found = []
         for length, grams in enumerate(gram_hashes(chars, max(GRAM_LENGTHS)), start=1):
             if length in GRAM_LENGTHS:
                 inside = np.flatnonzero(gaps[length - 2 : -1] == gaps[: len(grams)])
-                found.append(occurrences(text[inside], grams[inside]))
-        yield np.concatenate(found)
+                yield occurrences(text[inside], grams[inside])
 
 
 def logistic_regression(examples: Examples, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
