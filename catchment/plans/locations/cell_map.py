@@ -7,7 +7,6 @@ from catchment.functions.geo import FEET_PER_METRE, has_valid_position
 from catchment.functions.grid import GRID_ACCURACY, distance_to_cell
 from catchment.functions.sql import register_sql_functions
 from catchment.operators.geofence import geofence_cells
-from catchment.operators.joins import anti_join
 from catchment.sources.parquet import replace_table
 from catchment.sources.paths import SharedPath
 from catchment.sources.scratch import materialize, output_folder
@@ -60,8 +59,8 @@ def rebuild_list_cells(locations: DataFrame, list_id: int, folder: SharedPath) -
 
 def cell_map_changes(stored: DataFrame, points: DataFrame) -> DataFrame:
     """The rows to ``insert``, ``update`` and ``delete``. Cells are computed only for points that differ."""
-    wanted = build_cell_map(anti_join(points, stored, _PLACED_POINT))
-    outdated = anti_join(stored, points, _PLACED_POINT).select(*_CELL_KEY, F.lit(True).alias("is_stored"))
+    wanted = build_cell_map(points.join(stored.select(*_PLACED_POINT).distinct(), _PLACED_POINT, "left_anti"))
+    outdated = stored.join(points, _PLACED_POINT, "left_anti").select(*_CELL_KEY, F.lit(True).alias("is_stored"))
     change = F.when(F.isnull("is_stored"), "insert").when(F.isnull("distance_m"), "delete").otherwise("update")
     return wanted.join(outdated, _CELL_KEY, "full").withColumn("change_type", change).drop("is_stored")
 

@@ -102,7 +102,7 @@ def find_stale(lists: DataFrame, updates: DataFrame) -> DataFrame:
 def find_unmapped(lists: DataFrame, locations: DataFrame, cell_map: DataFrame) -> DataFrame:
     """The lists that have a location, of any status, whose id is no ``point_id`` of the cell map."""
     points = locations.select("list_id", F.col("location_id").alias("point_id"))
-    return semi_join(lists, anti_join(points, cell_map, "point_id"), "list_id")
+    return semi_join(lists, points.join(cell_map.select("point_id").distinct(), "point_id", "left_anti"), "list_id")
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
