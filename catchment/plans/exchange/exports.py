@@ -1,7 +1,11 @@
-"""Handing the result of any query to other systems as gzip tab-separated text."""
+"""Handing the result of any query to other systems as gzip tab-separated text.
+
+A query is a DataFrame or SQL text. The text may name the session's tables and those stored under ``stored_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.plans.exchange.stored_queries import query_stored_results
 from catchment.sources.delimited import (
     DEFAULT_CHUNK_RECORDS,
     HEADERLESS_TSV,
@@ -20,17 +24,23 @@ MAILING_EXPORT_COLUMNS = ("record_id", "zip5", "zip4", "zip2", "state", "city",
 
 
 def export_chunks(
-    spark: SparkSession, query: DataFrame | str, target: str, chunk_records: int = DEFAULT_CHUNK_RECORDS
+    spark: SparkSession,
+    query: DataFrame | str,
+    target: str,
+    chunk_records: int = DEFAULT_CHUNK_RECORDS,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Export a query as numbered chunks that each start with the header, and return what they hold."""
-    rows, folder = _checked_request(spark, query, target)
+    rows, folder = _checked_request(spark, query, target, stored_dir)
     write_chunks(rows, folder, TSV, chunk_records)
     return read_export(folder, rows.schema, TSV)
 
 
-def export_headerless(spark: SparkSession, query: DataFrame | str, target: str) -> DataFrame:
+def export_headerless(
+    spark: SparkSession, query: DataFrame | str, target: str, stored_dir: str | None = None
+) -> DataFrame:
     """Export a query without a header, and return what the files hold. A failure keeps the last export."""
-    rows, folder = _checked_request(spark, query, target)
+    rows, folder = _checked_request(spark, query, target, stored_dir)
     write_parts(rows, folder, HEADERLESS_TSV)
     return read_export(folder, rows.schema, HEADERLESS_TSV)
 
@@ -49,7 +59,11 @@ def headerless_tsv_export(spark: SparkSession, data_dir: str, output_dir: str |
     return export_headerless(spark, records, str(output_folder(spark, output_dir) / "mailing_export"))
 
 
-def _checked_request(spark: SparkSession, query: DataFrame | str, target: str) -> tuple[DataFrame, SharedPath]:
+def _checked_request(
+    spark: SparkSession, query: DataFrame | str, target: str, stored_dir: str | None
+) -> tuple[DataFrame, SharedPath]:
     if query is None or (isinstance(query, str) and not query.strip()) or not target:
         raise ValueError("an export needs both a query and a target")
-    return spark.sql(query) if isinstance(query, str) else query, SharedPath(spark, target)
+    if isinstance(query, str):
+        query = query_stored_results(spark, query, stored_dir) if stored_dir else spark.sql(query)
+    return query, SharedPath(spark, target)

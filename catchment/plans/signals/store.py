@@ -30,9 +30,14 @@ OBSERVATION_SCHEMA = """
     device_id string, grid_cell_id bigint, observation_ts bigint, source_type string, ip_address string"""
 
 
+def signal_days(root: SharedPath) -> DayFolders:
+    """A table of signals, each under its own ``observation_date``."""
+    return DayFolders(root, SCHEMAS["device_signals"], "observation_date")
+
+
 def signal_store(folder: SharedPath) -> DayFolders:
-    """The stored signals in an output folder, each under its own ``observation_date``."""
-    return DayFolders(folder / "signals", SCHEMAS["device_signals"], "observation_date")
+    """The stored signals in an output folder."""
+    return signal_days(folder / "signals")
 
 
 def merge_signals(store: DayFolders, arrivals: DataFrame) -> None:
@@ -41,6 +46,7 @@ def merge_signals(store: DayFolders, arrivals: DataFrame) -> None:
     Only the days that the arrivals belong to are read, and files are only ever added. So a stop loses
     nothing, and repeating a merge adds just what is still missing.
     """
+    store.recover()
     touched_days = [day for (day,) in arrivals.select(store.column).distinct().collect()] if store.days() else []
     # Digests pick out the stored signals that may have come again; for a small batch that takes no shuffle.
     digest = F.xxhash64(*SIGNAL_KEY).alias("digest")

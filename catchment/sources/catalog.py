@@ -1,7 +1,10 @@
 """Names in the session's catalog: for Parquet files that others own, and for the tables that jobs have stored."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+from catchment.sources.days import DayFolders
 from catchment.sources.paths import SharedPath
 from catchment.sources.versions import VersionedTable
 
@@ -27,14 +30,37 @@ def declare_external_table(name: str, schema: str, location: SharedPath) -> Data
     return spark.table(name)
 
 
+def stored_tables(output_folder: SharedPath) -> dict[str, DataFrame]:
+    """The current rows of every table in an output folder, by name. Nothing is moved or written.
+
+    A table is named after its folder, with underscores for the characters that SQL would have to quote. One inside
+    a folder of several, such as ``purged/impressions.parquet``, is named after both: ``purged_impressions``.
+    """
+    if not output_folder.exists():
+        raise FileNotFoundError(f"{output_folder} holds no stored results")
+    folders = {}
+    for folder in [*output_folder.data_entries(), *output_folder.stranded_entries()]:
+        if not folder.is_file():
+            inner = [entry for entry in folder.data_entries() if _is_table_folder(entry)]
+            folders |= {f"{folder.name}_{entry.name}": entry for entry in inner} or {folder.name: folder}
+    tables = {re.sub(r"\W", "_", name.removesuffix(".parquet")): _rows_in(folder) for name, folder in folders.items()}
+    return {name: rows for name, rows in tables.items() if rows is not None}
+
+
 def register_stored_views(output_folder: SharedPath) -> None:
-    """Make the tables in an output folder, as they stand now, available to SQL text under their folders' names."""
-    for folder in output_folder.children():
-        if folder.name.isidentifier() and not folder.name.startswith("_"):
-            if table := VersionedTable.stored_in(folder):
-                table.read().createOrReplaceTempView(folder.name)
-            elif _holds_parquet(folder):
-                folder.spark.read.parquet(str(folder)).createOrReplaceTempView(folder.name)
+    """Make the ``stored_tables`` of an output folder, as they stand now, available to SQL text."""
+    for name, rows in stored_tables(output_folder).items():
+        rows.createOrReplaceTempView(f"`{name}`")
+
+
+def _rows_in(folder: SharedPath) -> DataFrame | None:
+    if table := VersionedTable.stored_in(folder) or DayFolders.stored_in(folder):
+        return table.read()
+    return folder.spark.read.parquet(str(folder)) if _holds_parquet(folder) else None
+
+
+def _is_table_folder(entry: SharedPath) -> bool:
+    return re.fullmatch(r"\w+\.parquet", entry.name) is not None and not entry.is_file()
 
 
 def _holds_parquet(folder: SharedPath) -> bool:

@@ -1,5 +1,6 @@
 """Tables with one Parquet folder per day, such as ``dt=2020-01-15``."""
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -7,12 +8,15 @@ from datetime import UTC, date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from catchment.sources.parquet import Schema, read_partitions
+from catchment.sources.parquet import Schema, no_rows, read_partitions
 from catchment.sources.paths import OUTGOING_FOLDER, SharedPath, in_parallel
 
 # The name that Spark gives to the partition of null values.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Tells a later reader the table's columns, which the files cannot while no day has a row.
+_DEFINITION = "_definition.json"
 
 
 def today() -> date:
@@ -33,6 +37,14 @@ class DayFolders:
     schema: Schema
     column: str = "dt"
 
+    @classmethod
+    def stored_in(cls, root: SharedPath) -> Self | None:
+        """The table in a folder, as its last writer defined it, if there is one."""
+        if not (root / _DEFINITION).exists():
+            return None
+        definition = json.loads((root / _DEFINITION).read())
+        return cls(root, StructType.fromJson(definition["schema"]), definition["column"])
+
     def folder(self, day: date | None) -> SharedPath:
         """Where a day's rows lie; rows without a date have a folder of their own."""
         return self.root / f"{self.column}={day or _NO_DAY}"
@@ -53,9 +65,18 @@ class DayFolders:
         return sorted(set(days) - set(self.completed(days)))
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows of some days, or of all. No other day's files are listed or opened."""
-        chosen = self.days() if days is None else self._present(days)
-        return read_partitions(self.root, [self.folder(day) for day in chosen], self.schema)
+        """The rows of some days, or of all. No other day's files are listed or opened.
+
+        A day that a killed job was replacing is read where that job has left it.
+        """
+        in_place, stranded = self.root.children(f"{self.column}="), self.root.stranded_entries(f"{self.column}=")
+        if days is not None:
+            names = {self.folder(day).name for day in days}
+            in_place, stranded = ([day for day in found if day.name in names] for found in (in_place, stranded))
+        rows = read_partitions(self.root, in_place, self.schema)
+        if not stranded:
+            return rows
+        return rows.unionByName(read_partitions(self.root / OUTGOING_FOLDER, stranded, self.schema))
 
     def recover(self) -> None:
         """Bring back the days that a killed job was replacing."""
@@ -83,6 +104,8 @@ class DayFolders:
             for file in drafts.folder(day).children("part-"):
                 file.move_to(self.folder(day) / file.name)
 
+        self.recover()
+        self._define()
         in_parallel(add_to_day, drafts.days())
 
     def publish(self, rows: DataFrame, days: Iterable[date] = (), sort_by: Sequence[str] = ()) -> None:
@@ -98,8 +121,16 @@ class DayFolders:
                 draft.publish_as(target)
                 target.mark_complete()
 
+            self._define()
             in_parallel(publish_day, {*days, *drafts.days()})
 
+    def _define(self) -> None:
+        schema, file = no_rows(self.root.spark, self.schema).schema, self.root / _DEFINITION
+        definition = json.dumps({"column": self.column, "schema": schema.jsonValue()}).encode()
+        if not file.exists() or file.read() != definition:
+            with file.replacement() as draft:
+                draft.write(definition)
+
     def _present(self, days: Iterable[date | None]) -> list[date | None]:
         stored = set(self.days())
         return [day for day in days if day in stored]

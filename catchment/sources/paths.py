@@ -71,6 +71,14 @@ class SharedPath:
         names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def data_entries(self) -> list[SharedPath]:
+        """The entries of this folder that Spark's readers do not skip as hidden."""
+        return [entry for entry in self.children() if not entry.name.startswith(("_", "."))]
+
+    def stranded_entries(self, prefix: str = "") -> list[SharedPath]:
+        """What a killed job has moved out of this folder without a successor. It is still the current content."""
+        return [entry for entry in (self / OUTGOING_FOLDER).children(prefix) if not (self / entry.name).exists()]
+
     def size(self) -> int:
         """The bytes in this file."""
         return self._fs.getFileStatus(self._path).getLen()

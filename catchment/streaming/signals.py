@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from catchment.functions.grid import is_valid_cell
 from catchment.functions.times import DAY_SECONDS, arrival_delay
-from catchment.plans.signals.store import SIGNAL_KEY
+from catchment.plans.signals.store import SIGNAL_KEY, signal_days
 from catchment.sources.days import DayFolders
 from catchment.sources.layouts import REJECT_REASON, accepted, rejected
 from catchment.sources.paths import SharedPath
@@ -38,7 +38,7 @@ def signal_quarantine(folder: SharedPath) -> BatchTable:
 
 def ingested_signals(folder: SharedPath) -> DayFolders:
     """The signals that the ingest has stored, each under its own ``observation_date``."""
-    return DayFolders(folder / "live_signals", SCHEMAS["device_signals"], "observation_date")
+    return signal_days(folder / "live_signals")
 
 
 def ingest_writer(signals: DataFrame, folder: SharedPath) -> DataStreamWriter:
