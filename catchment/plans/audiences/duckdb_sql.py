@@ -6,10 +6,11 @@ from catchment.plans.duckdb_terms import (
     HOME_CELLS,
     KNOWN_DEVICE,
     LIST_VISITORS,
+    MATCHES,
     NEAREST_PARCELS,
     OPTED_OUT,
 )
-from catchment.plans.households.duckdb_sql import SMALL_NETWORKS
+from catchment.plans.households.duckdb_sql import HOUSEHOLD_GRAPH_BUILD, SMALL_NETWORKS
 from catchment.plans.visits.duckdb_sql import CAMPAIGN_AUDIENCE
 
 DELIVERABLE_AUDIENCE = f"""
@@ -102,3 +103,23 @@ SUPPRESSION_PURGE = " UNION ALL ".join(
     FROM (SELECT device_id, {OPTED_OUT} AS opted_out FROM {table})"""
     for table in ("device_signals", "impressions", "store_visits")
 )
+
+FEBRUARY_AUDIENCE_HANDOVER = f"""
+    WITH members AS (
+        SELECT device_id, count(DISTINCT list_id) AS lists_visited
+        FROM (
+            SELECT device_id, list_id FROM {MATCHES}
+            WHERE list_id IN (5627, 1528) AND observation_date BETWEEN DATE '2020-01-01' AND DATE '2020-01-31'
+            UNION ALL
+            SELECT device_id, NULL FROM audience_feeds WHERE feed IN ('ip_matched', 'lookalike'))
+        WHERE {ADDRESSABLE} GROUP BY device_id),
+    scores AS (
+        FROM audience_feeds WHERE feed = 'weekly' AND export_date = DATE '2020-02-05' AND segment IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY device_id, segment ORDER BY score DESC NULLS LAST, region NULLS LAST) = 1)
+    SELECT device_id, segment, region, score, lists_visited FROM members LEFT JOIN scores USING (device_id)"""
+
+MAILING_LIST_ONBOARDING = f"""
+    SELECT device_id, parcel_id, count(*) AS records, count(DISTINCT household_id) AS households
+    FROM {HOME_CELLS} JOIN {NEAREST_PARCELS} USING (grid_cell_id) JOIN ({HOUSEHOLD_GRAPH_BUILD}) USING (parcel_id)
+    GROUP BY device_id, parcel_id"""

@@ -22,20 +22,29 @@ _MEMBERSHIP = ["device_id", "segment"]
 _DELTA_FOLDERS = {"add": "additions", "remove": "removals"}
 
 
-def export_audience(feeds: DataFrame, folder: SharedPath, export_date: date | None = None) -> DataFrame:
-    """Replace the file of an export date, by default today, and return the rows that it holds."""
-    export_date = export_date or today()
-    rows = _exported_on(feeds, export_date).select(*EXPORT_COLUMNS)
-    delivery = folder / "exports" / export_date.isoformat()
+def exported_on(feeds: DataFrame, export_date: date) -> DataFrame:
+    """The feed rows that were released on an export date."""
+    return feeds.where(F.col("export_date") == export_date)
+
+
+def deliver_file(audience: DataFrame, delivery: SharedPath) -> DataFrame:
+    """Replace the folder ``delivery`` with the customer's file of an audience, and return the rows that it holds."""
+    rows = audience.select(*EXPORT_COLUMNS)
     with delivery.replacement() as draft:
         write_single_file(rows, draft / EXPORT_FILE, CSV)
     return read_export(delivery / EXPORT_FILE, rows.schema, CSV)
 
 
+def export_audience(feeds: DataFrame, folder: SharedPath, export_date: date | None = None) -> DataFrame:
+    """Replace the file of an export date, by default today, and return the rows that it holds."""
+    export_date = export_date or today()
+    return deliver_file(exported_on(feeds, export_date), folder / "exports" / export_date.isoformat())
+
+
 def membership_changes(feeds: DataFrame, previous_date: date, export_date: date) -> DataFrame:
     """The memberships to ``add`` to and ``remove`` from the previous export; opt-outs are withdrawn."""
-    previous = _exported_on(feeds, previous_date).withColumn("is_current", F.lit(False))
-    current = without_opt_outs(_exported_on(feeds, export_date), feeds).withColumn("is_current", F.lit(True))
+    previous = exported_on(feeds, previous_date).withColumn("is_current", F.lit(False))
+    current = without_opt_outs(exported_on(feeds, export_date), feeds).withColumn("is_current", F.lit(True))
     change = F.when(F.bool_and("is_current"), "add").when(~F.bool_or("is_current"), "remove")
     return previous.unionByName(current).groupBy(*_MEMBERSHIP).agg(change.alias("change_type")).dropna()
 
@@ -71,7 +80,3 @@ def audience_delta_export(
     """Deliver only the additions and removals between two exports, as gzip CSV files with headers."""
     changes = membership_changes(Tables(spark, data_dir)["audience_feeds"], previous_date, export_date)
     return export_changes(changes, output_folder(spark, output_dir) / "delta_exports" / export_date.isoformat())
-
-
-def _exported_on(feeds: DataFrame, export_date: date) -> DataFrame:
-    return feeds.where(F.col("export_date") == export_date)
