@@ -35,6 +35,13 @@ def cell_map_table(folder: SharedPath) -> VersionedTable:
     return VersionedTable(folder / "grid_cell_map", _CELL_KEY)
 
 
+def stored_cell_map(folder: SharedPath, locations: DataFrame) -> VersionedTable:
+    """The cell map in an output folder, first built from the locations' last mapped positions if there is none."""
+    cell_map = cell_map_table(folder)
+    cell_map.start_from(build_cell_map(mapped_points(locations).select(*_PLACED_POINT)))
+    return cell_map
+
+
 def current_points(locations: DataFrame) -> DataFrame:
     """The locations with a valid position, of any status, as points of the map."""
     return _points(locations, "lat", "lon")
@@ -65,6 +72,16 @@ def cell_map_changes(stored: DataFrame, points: DataFrame) -> DataFrame:
     return wanted.join(outdated, _CELL_KEY, "full").withColumn("change_type", change).drop("is_stored")
 
 
+def replace_cells(cell_map: VersionedTable, locations: DataFrame) -> None:
+    """Give these locations exactly the cells of their current positions, writing only the rows that differ."""
+    values = F.struct("lat", "lon", "distance_m")
+    wanted = build_cell_map(current_points(locations).select(*_PLACED_POINT))
+    stored = cell_map.read().join(locations.select(F.col("location_id").alias("point_id")), "point_id", "left_semi")
+    compared = wanted.join(stored.select(*_CELL_KEY, values.alias("stored")), _CELL_KEY, "full")
+    changes = compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+    cell_map.upsert(changes.withColumn("is_gone", F.isnull("distance_m")), delete_flag="is_gone")
+
+
 def grid_cell_map_rebuild(
     spark: SparkSession, data_dir: str, list_id: int = DEFAULT_REBUILD_LIST, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,8 +95,7 @@ def cell_map_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     Where no map is stored yet, it is first built from the locations' last mapped positions.
     """
     locations = Tables(spark, data_dir)["target_locations"]
-    cell_map = cell_map_table(output_folder(spark, output_dir))
-    cell_map.start_from(build_cell_map(mapped_points(locations).select(*_PLACED_POINT)))
+    cell_map = stored_cell_map(output_folder(spark, output_dir), locations)
     changes = materialize(cell_map_changes(cell_map.read(), current_points(locations).select(*_PLACED_POINT)))
     cell_map.upsert(changes.withColumn("is_gone", F.col("change_type") == "delete"), delete_flag="is_gone")
     return changes.select(*_CELL_KEY, "change_type", "distance_m")

@@ -72,6 +72,22 @@ LOCATION_LIST_MAINTENANCE = f"""
         NULL::VARCHAR AS process_step
     FROM ({SYNCED_LISTS})"""
 
+FEBRUARY_LIST_REPROCESSING = f"""
+    WITH points AS (
+        SELECT list_id, coalesce(s.n, 0) AS stored, coalesce(w.n, 0) AS wanted FROM target_locations
+        LEFT JOIN (SELECT location_id, count(*) AS n FROM {_STORED_CELLS} GROUP BY ALL) s USING (location_id)
+        LEFT JOIN (SELECT location_id, count(*) AS n FROM {geofences("true", 16)} GROUP BY ALL) w USING (location_id)),
+    lists AS (
+        SELECT list_id, load_date AS old_date,
+            list_id IN (SELECT list_id FROM ({STALE_LISTS}) UNION SELECT list_id FROM ({UNMAPPED_LISTS})) AS reprocessed
+        FROM location_lists)
+    SELECT list_id, reprocessed, if(reprocessed, DATE '2020-02-10', old_date) AS load_date,
+        coalesce(sum(stored), 0)::BIGINT AS cells_before,
+        coalesce(sum(if(reprocessed, wanted, stored)), 0)::BIGINT AS cells_after,
+        count(*) FILTER (stored = 0) AS unmapped_before,
+        count(*) FILTER (if(reprocessed, wanted, stored) = 0) AS unmapped_after
+    FROM lists LEFT JOIN points USING (list_id) GROUP BY list_id, reprocessed, old_date"""
+
 LIST_STATUS_HISTORY = """
     SELECT list_id, sent_ts AS valid_from_ts,
         lead(sent_ts) OVER (PARTITION BY list_id ORDER BY sent_ts) AS valid_to_ts, lowest AS status

@@ -28,8 +28,8 @@ OPEN_JOBS = {
     "parcel_lookup_preview",
     "visit_propensity",
 }
-# These are for today by default; their statements belong to the jobs that run them for January 2020.
-DATED_JOBS = {"audience_export_csv", "monthly_performance_report"}
+# These are for today by default; their statements belong to the jobs that run them for a day in 2020.
+DATED_JOBS = {"audience_export_csv", "campaign_audience_handover", "list_reprocessing", "monthly_performance_report"}
 
 
 def statement_of(job):
