@@ -54,3 +54,16 @@ HEADERLESS_TSV_EXPORT = """
         nullif(state, '') AS state, nullif(city, '') AS city,
         nullif(address_1, '') AS address_1, nullif(address_2, '') AS address_2
     FROM household_records"""
+
+STAGED_COUNTS_RECONCILIATION = f"""
+    WITH loaded AS (
+        SELECT event_date, campaign_id, device_id, sum(coalesce(record_count, 0)) AS n
+        FROM ({PARSED_LINES}) WHERE is_accepted GROUP BY ALL),
+    own AS (SELECT observation_date, campaign_id, device_id, count(*) AS n FROM device_signals GROUP BY ALL)
+    SELECT coalesce(l.event_date, o.observation_date) AS event_date,
+        coalesce(l.campaign_id, o.campaign_id) AS campaign_id,
+        count(*) FILTER (l.n = o.n) AS agreeing, count(*) FILTER (l.n <> o.n) AS differing,
+        count(*) FILTER (o.n IS NULL) AS only_loaded, count(*) FILTER (l.n IS NULL) AS only_own
+    FROM loaded l FULL JOIN own o ON l.event_date IS NOT DISTINCT FROM o.observation_date
+        AND l.campaign_id IS NOT DISTINCT FROM o.campaign_id AND l.device_id IS NOT DISTINCT FROM o.device_id
+    GROUP BY 1, 2"""
