@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from catchment import plans, streaming
 from catchment.functions.sql import register_sql_functions
+from catchment.plans.households.parcel_sql import register_parcel_lookups
 from catchment.plans.households.parcels import register_parcel_view
 from catchment.session import session_builder
 from catchment.sources.catalog import register_stored_views
@@ -68,9 +69,7 @@ def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType]
 
     spark = session_builder(f"catchment {job.__name__}").getOrCreate()
     if views:
-        Tables(spark, views).register_views()
-        register_parcel_view(Tables(spark, views))
-        register_sql_functions(spark)
+        _offer_to_sql(Tables(spark, views))
     if stored:
         register_stored_views(SharedPath(spark, stored))
     result = job(spark, **options)
@@ -81,6 +80,14 @@ def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType]
     log.info("finished %s", job.__name__)
 
 
+def _offer_to_sql(tables: Tables) -> None:
+    tables.register_views()
+    register_sql_functions(tables.spark)
+    register_parcel_view(tables)
+    if tables.path("parcels").exists():
+        register_parcel_lookups(tables["parcels"])
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     # In a new folder each time, a scheduled job could never skip, resume or append.
     is_required = parameter.default is parameter.empty or parameter.name == "output_dir"

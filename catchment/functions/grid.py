@@ -71,9 +71,14 @@ class Cell(NamedTuple):
         return f"least(greatest({degrees}, {index} / {self.scale}), ({index} + 1) / {self.scale})"
 
 
+def valid_code(code: str) -> str:
+    """SQL for whether a code names a cell on the map."""
+    return f"({code} >= 0 AND {code} < {GRID_ROWS * GRID_COLS})"
+
+
 def is_valid_cell() -> Column:
     """Whether a row's ``grid_cell_id`` names a cell on the map."""
-    return F.expr(f"grid_cell_id >= 0 AND grid_cell_id < {GRID_ROWS * GRID_COLS}")
+    return F.expr(valid_code("grid_cell_id"))
 
 
 def own_cell() -> Column:

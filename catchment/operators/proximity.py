@@ -26,7 +26,7 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_m: float, on: Sequ
     ``others`` is repeated for nine tiles and should be the smaller side. Callers merge rows that share
     a position beforehand, so that the work follows the number of distinct positions in a neighbourhood.
     """
-    tiling = _Tiling(max(radius_m, 1.0) * _SLACK)
+    tiling = _Tiling(radius_m)
     here, there = Position(), NEAR
     in_own_tile = (
         points.selectExpr("*", *_unit_vector(here, "_"), f"{tiling.band(here)} AS _band")
@@ -34,29 +34,42 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_m: float, on: Sequ
         .selectExpr("*", f"{tiling.tile(here, '_band', '_tiles', 0)} AS _tile")
         .drop("_band", "_tiles")
     )
-    in_tiles_around = (
-        others.selectExpr("*", *_unit_vector(there, "_near_"))
-        .selectExpr("*", f"explode(sequence({tiling.band(there)} - 1, {tiling.band(there)} + 1)) AS _band")
-        .selectExpr("*", f"{tiling.tiles_in('_band')} AS _tiles")
-        .selectExpr("*", "explode(sequence(-1, least(_tiles, 3) - 2)) AS _step")
-        .selectExpr("*", f"{tiling.tile(there, '_band', '_tiles', '_step')} AS _tile")
-    )
+    neighbours = in_tiles_around(others.selectExpr("*", *_unit_vector(there, "_near_")), radius_m)
     # The straight line through the globe needs no trigonometry and rules out most pairs of a tile.
     squared_chord = " + ".join(f"(_{axis} - _near_{axis}) * (_{axis} - _near_{axis})" for axis in "xyz")
     return (
-        in_own_tile.join(in_tiles_around, ["_tile", *on])
+        in_own_tile.join(neighbours, ["_tile", *on])
         .where(f"{squared_chord} <= {_chord(radius_m * _SLACK) ** 2}D")
         .where(f"{squared_chord} < {_chord(radius_m / _SLACK) ** 2}D OR {here.metres_to(there)} <= {radius_m}D")
         .selectExpr(*dict.fromkeys(points.columns + others.columns), f"{here.metres_to(there)} AS distance_m")
     )
 
 
+def in_tiles_around(others: DataFrame, radius_m: float) -> DataFrame:
+    """Rows with a valid ``near_lat`` and ``near_lon``, once for each ``_tile`` that may hold a point in range."""
+    tiling = _Tiling(radius_m)
+    return (
+        others.selectExpr("*", f"explode(sequence({tiling.band(NEAR)} - 1, {tiling.band(NEAR)} + 1)) AS _band")
+        .selectExpr("*", f"{tiling.tiles_in('_band')} AS _tiles")
+        .selectExpr("*", "explode(sequence(-1, least(_tiles, 3) - 2)) AS _step")
+        .selectExpr(*others.columns, f"{tiling.tile(NEAR, '_band', '_tiles', '_step')} AS _tile")
+    )
+
+
+def own_tile(point: Position, radius_m: float) -> str:
+    """SQL for the tile of a valid position, in which ``in_tiles_around`` lists everything in range of it."""
+    tiling = _Tiling(radius_m)
+    band = tiling.band(point)
+    return tiling.tile(point, band, tiling.tiles_in(band), 0)
+
+
 class _Tiling:
     """SQL for the bands and tiles of one radius."""
 
     def __init__(self, radius_m: float):
-        self.band_degrees = radius_m / METRES_PER_DEGREE
-        self.half_chord = _chord(radius_m) / 2
+        side_m = max(radius_m, 1.0) * _SLACK
+        self.band_degrees = side_m / METRES_PER_DEGREE
+        self.half_chord = _chord(side_m) / 2
 
     def band(self, point: Position) -> str:
         return f"floor({point.lat} / {self.band_degrees}D)"

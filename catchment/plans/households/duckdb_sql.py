@@ -18,6 +18,13 @@ PARCELS_WITHIN_RADIUS = f"""
     SELECT * FROM {PARCELS_NEAR_CELLS}
     WHERE grid_cell_id IN (SELECT grid_cell_id FROM device_signals WHERE source_type = 'primary')"""
 
+PARCEL_TRAFFIC_IN_SQL = f"""
+    SELECT parcel_id, count(*) AS nearby_signals, count(*) FILTER (distance_rank = 1) AS resolved_signals,
+        count(DISTINCT device_id) FILTER (distance_rank = 1) AS unique_devices,
+        avg(distance_m) FILTER (distance_rank = 1) AS mean_distance_m
+    FROM device_signals JOIN {PARCELS_NEAR_CELLS} USING (grid_cell_id)
+    WHERE source_type = 'primary' GROUP BY parcel_id"""
+
 DEVICE_HOME_PARCELS = f"""
     SELECT device_id, parcel_id, count(DISTINCT floor((observation_ts - 21600) / 86400)) AS nights
     FROM device_signals JOIN {NEAREST_PARCELS} USING (grid_cell_id)

@@ -24,15 +24,25 @@ def parcel_households(parcels: DataFrame) -> DataFrame:
     return parcels.select("parcel_id", "household_id").dropna().distinct()
 
 
+def parcel_positions(parcels: DataFrame) -> DataFrame:
+    """The valid positions of each parcel, as ``near_lat`` and ``near_lon``."""
+    placed = parcels.where(has_valid_position())
+    return placed.select("parcel_id", F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))
+
+
+def parcel_spots(parcels: DataFrame) -> DataFrame:
+    """Each distinct position with the lowest parcel on it, which is the only one there that can be nearest."""
+    return parcel_positions(parcels).groupBy("near_lat", "near_lon").agg(F.min("parcel_id").alias("parcel_id"))
+
+
 def with_nearest_parcel(observed: DataFrame, parcels: DataFrame, radius_m: float = PARCEL_RADIUS_M) -> DataFrame:
     """Add the parcel nearest to the centre of each row's cell and its ``distance_m``; ties go to the lowest id.
 
     Rows without a parcel in range are left out. The search runs once per distinct cell and parcel
     position, however many rows share them.
     """
-    spots = _positions(parcels).groupBy("near_lat", "near_lon").agg(F.min("parcel_id").alias("parcel_id"))
     nearest = (
-        pairs_within(_cell_centres(observed), spots, radius_m)
+        pairs_within(_cell_centres(observed), parcel_spots(parcels), radius_m)
         .groupBy("grid_cell_id")
         .agg(F.min(F.struct("distance_m", "parcel_id")).alias("nearest"))
         .select("grid_cell_id", "nearest.parcel_id", "nearest.distance_m")
@@ -43,7 +53,7 @@ def with_nearest_parcel(observed: DataFrame, parcels: DataFrame, radius_m: float
 def candidate_parcels(observed: DataFrame, parcels: DataFrame, radius_m: float = PARCEL_RADIUS_M) -> DataFrame:
     """All parcels in range of each observed cell, each at its nearest position, ranked by distance."""
     candidates = materialize(
-        pairs_within(_cell_centres(observed), _positions(parcels).distinct(), radius_m)
+        pairs_within(_cell_centres(observed), parcel_positions(parcels).distinct(), radius_m)
         .groupBy("grid_cell_id", "parcel_id")
         .agg(F.min("distance_m").alias("distance_m"))
     )
@@ -97,8 +107,3 @@ def _cell_centres(observed: DataFrame) -> DataFrame:
     centre = Cell.decode().centre()
     cells = observed.select("grid_cell_id").where(is_valid_cell()).distinct()
     return spread(cells, "grid_cell_id").selectExpr("grid_cell_id", f"{centre.lat} AS lat", f"{centre.lon} AS lon")
-
-
-def _positions(parcels: DataFrame) -> DataFrame:
-    placed = parcels.where(has_valid_position())
-    return placed.select("parcel_id", F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))
