@@ -24,18 +24,37 @@ _COPY_BUFFER_BYTES = 1 << 20
 _PARALLEL_FILE_CALLS = 8
 
 
+class _FileSystem:
+    """The Hadoop objects that a folder shares with all paths below it, since each lookup is several JVM calls."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    @cached_property
+    def path_class(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def client(self):
+        return self.path_class(f"{self._folder}/").getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+
 class SharedPath:
     """A local, HDFS or object-store path, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system: _FileSystem | None = None):
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._file_system = file_system or _FileSystem(spark, self._text)
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._text}/{name}")
+        child = SharedPath(self.spark, f"{self._text}/{name}", self._file_system)
+        if "/" not in name:
+            child.parent = self
+        return child
 
     @property
     def name(self) -> str:
@@ -50,7 +69,7 @@ class SharedPath:
     @cached_property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
-        return SharedPath(self.spark, self.qualified().rpartition("/")[0])
+        return SharedPath(self.spark, self.qualified().rpartition("/")[0], self._file_system)
 
     def qualified(self) -> str:
         """The absolute form of the path, with its scheme."""
@@ -165,11 +184,11 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return self._hadoop_class("fs.Path")(f"{self._text}/")
+        return self._file_system.path_class(f"{self._text}/")
 
-    @cached_property
+    @property
     def _fs(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._file_system.client
 
 
 def unique_name(label: str) -> str:
