@@ -1,5 +1,6 @@
 """Compacting the signal store, in which every late arrival leaves one more small file in its day's folder."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from catchment.functions.times import DAY_SECONDS
 from catchment.operators.joins import lookup
 from catchment.plans.signals.store import signal_days
 from catchment.sources.days import DayFolders
+from catchment.sources.parquet import read_table
 from catchment.sources.paths import SharedPath, in_parallel
 
 DEFAULT_FILE_ROWS = 1_000_000
 
 # The columns after the cell let a very busy cell spread over several files.
 _CLUSTERING = ("grid_cell_id", "observation_ts", "device_id", "received_ts")
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def file_counts(store: DayFolders) -> dict[date | None, int]:
@@ -24,15 +27,21 @@ def file_counts(store: DayFolders) -> dict[date | None, int]:
     return dict(zip(days, in_parallel(lambda day: len(store.folder(day).data_entries()), days), strict=True))
 
 
-def rewrite_day(folder: SharedPath, files: int) -> None:
-    """Replace a day's files by at most so many, each with its own sorted range of cells.
+def rewrite_days(store: DayFolders, files: Mapping[date | None, int]) -> None:
+    """Replace the files of some days by at most so many, each with its own sorted range of cells.
 
-    Every column that any of the old files has is kept, and the day is marked complete only if it was before.
+    Every column that any of the old files has is kept, and a day is marked complete only if it was before.
     """
-    rows = folder.spark.read.parquet(str(folder), mergeSchema=True)
-    writer = rows.repartitionByRange(files, *_CLUSTERING).sortWithinPartitions(*_CLUSTERING).write
-    with folder.replacement() as draft:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", folder.is_complete()).parquet(str(draft))
+    schema = store.root.spark.read.parquet(*(str(store.folder(day)) for day in files), mergeSchema=True).schema
+
+    def rewrite(day: date | None) -> None:
+        folder = store.folder(day)
+        rows = read_table(folder, schema).repartitionByRange(files[day], *_CLUSTERING)
+        writer = rows.sortWithinPartitions(*_CLUSTERING).write.option(_MARK_COMPLETE, folder.is_complete())
+        with folder.replacement() as draft:
+            writer.parquet(str(draft))
+
+    in_parallel(rewrite, files)
 
 
 def compact_signal_store(spark: SparkSession, store_path: str, file_rows: int = DEFAULT_FILE_ROWS) -> DataFrame:
@@ -51,8 +60,8 @@ def compact_signal_store(spark: SparkSession, store_path: str, file_rows: int =
 
     before = file_counts(store)
     needed = {day: -(-rows // file_rows) for day, rows in store.read().groupBy(store.column).count().collect()}
-    crowded = [day for day, files in needed.items() if before[day] > files]
-    in_parallel(lambda day: rewrite_day(store.folder(day), needed[day]), crowded)
+    if crowded := {day: files for day, files in needed.items() if before[day] > files}:
+        rewrite_days(store, crowded)
 
     counts = [(day, before[day], files) for day, files in file_counts(store).items()]
     files = spark.createDataFrame(counts, f"{store.column} date, files_before bigint, files_after bigint")
