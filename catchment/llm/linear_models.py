@@ -31,6 +31,9 @@ _PRIOR_DOCUMENTS = 1.0
 _MIN_EVIDENCE = 11.0
 # The n-grams of a very long text are reduced to the distinct ones whenever so many have gathered.
 _MAX_HELD_OCCURRENCES = 1 << 21
+# About the distinct features of a page of prose, and the number of them beyond which a text counts as no longer.
+_PAGE_FEATURES = 2_000
+_LONG_TEXT_FEATURES = 10_000
 
 # Gives the ``occurrences`` of the n-grams in some texts, a portion at a time.
 NGrams = Callable[[pa.Array], Iterator[np.ndarray]]
@@ -60,16 +63,22 @@ class Examples:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A fitted classifier: the log-odds of label 1 are the ``bias`` plus the ``weights`` of a text's features."""
+    """A fitted classifier.
+
+    The log-odds of label 1 are the sum of the ``bias``, the ``weights`` of all features of a text, and
+    ``length_weight`` times its ``length_term``.
+    """
 
     n_grams: NGrams
     weights: np.ndarray
     bias: float
+    length_weight: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Each text's score from 0 to 1."""
         text, feature = indicators(self.n_grams, texts)
-        return logistic(np.bincount(text, self.weights[feature], len(texts)) + self.bias)
+        baseline = self.bias + self.length_weight * length_term(np.bincount(text, minlength=len(texts)))
+        return logistic(np.bincount(text, self.weights[feature], len(texts)) + baseline)
 
     def score_column(self, spark: SparkSession) -> Column:
         """The score of the document's whole text."""
@@ -81,12 +90,14 @@ class TextModel:
 class Learner:
     """How a model is made: its n-grams, and a ``solve`` that gives the weights and bias for scaled examples.
 
-    Features whose log-count ratio is below ``min_ratio`` are left out.
+    Features whose log-count ratio is below ``min_ratio`` are left out. The ``length_term`` is one more input, scaled
+    by ``length_scale`` as the others are by their ratios.
     """
 
     n_grams: NGrams
     solve: Callable[[Examples], tuple[np.ndarray, float]]
     min_ratio: float = -np.inf
+    length_scale: float = 0.0
 
     def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int, max_features: int) -> TextModel:
         """Fit on the documents to whose ``doc_id`` the ``labels`` give a ``label`` of 0 or 1.
@@ -102,29 +113,39 @@ class Learner:
             if not all(totals):
                 return TextModel(self.n_grams, weights, math.log1p(totals[1]) - math.log1p(totals[0]))
 
-            telling = log_count_ratios(sample.select("label", self._features(spark)), totals)
+            telling = log_count_ratios(self._with_features(sample), totals)
             telling = telling.where(F.col("ratio") >= self.min_ratio).toArrow().sort_by("feature")
             features, ratios = telling["feature"].to_numpy(), telling["ratio"].to_numpy().astype(np.float32)
 
-            rows = store(sample.select("draw", "label", self._features(spark, among=features)))
+            rows = store(self._with_features(sample, among=features))
             rows = _within_budget(rows, max_features).toArrow().sort_by("draw")
 
         columns = [np.searchsorted(features, row.values.to_numpy()).astype(np.int32) for row in rows["features"]]
-        signs = 2.0 * rows["label"].to_numpy() - 1
-        solution, bias = self.solve(Examples(columns, list(map(ratios.take, columns)), signs, len(features)))
-        weights[features] = solution * ratios
-        return TextModel(self.n_grams, weights, bias)
+        lengths = (self.length_scale * length_term(rows["n_features"].to_numpy())).astype(np.float32)
+        values = [np.append(ratios[row], length) for row, length in zip(columns, lengths, strict=True)]
+        columns = [np.append(row, np.int32(len(features))) for row in columns]
+        solution, bias = self.solve(Examples(columns, values, 2.0 * rows["label"].to_numpy() - 1, len(features) + 1))
+        weights[features] = solution[:-1] * ratios
+        return TextModel(self.n_grams, weights, bias, float(solution[-1]) * self.length_scale)
 
-    def _features(self, spark: SparkSession, among: np.ndarray | None = None) -> Column:
-        """The text's ``features``: all of them, or those ``among`` the given ones."""
+    def _with_features(self, sample: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+        """Replace each text by its ``features``, all or those ``among`` the given ones, and the number of all."""
 
         def listed(texts: pa.Array) -> pa.Array:
             text, feature = indicators(self.n_grams, texts)
             wanted = slice(None) if among is None else np.isin(feature, among, kind="table")
             counts = np.bincount(text[wanted], minlength=len(texts))
-            return pa.ListArray.from_arrays(offsets(counts), feature[wanted].astype(np.int32))
+            lists = pa.ListArray.from_arrays(offsets(counts), feature[wanted].astype(np.int32))
+            totals = np.bincount(text, minlength=len(texts))
+            return pa.StructArray.from_arrays([lists, totals], ["features", "n_features"])
+
+        found = per_text(sample.sparkSession, listed, "struct<features: array<int>, n_features: long>")
+        return sample.select("draw", "label", found.alias("found")).select("draw", "label", "found.*")
+
 
-        return per_text(spark, listed, "array<int>").alias("features")
+def length_term(n_features: np.ndarray) -> np.ndarray:
+    """A text's length on a log scale, 0 for an empty one. It levels off, so that padding cannot outweigh evidence."""
+    return np.log1p(np.minimum(n_features, _LONG_TEXT_FEATURES) / _PAGE_FEATURES)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

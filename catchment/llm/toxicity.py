@@ -2,7 +2,8 @@
 
 Character n-grams find an insult in any language, inside a longer word and despite a changed letter. They count
 once however often they occur, so a few insults weigh as much in a long text as in a short one. Only n-grams that
-point to toxicity are kept: harmless words do not make up for an insult.
+point to toxicity are kept. A long text has some of those by chance, so the model also learns how much to allow for
+length. That allowance is bounded: no amount of harmless words makes up for clear insults.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +21,7 @@ from catchment.llm.linear_models import MAX_EXAMPLES, MAX_FEATURES, Examples, Le
 GRAM_LENGTHS = range(5, 10)
 MIN_LOG_RATIO = 1.0
 PENALTY = 30.0
+LENGTH_SCALE = 3.0
 
 _MAX_STEPS = 50
 _TOLERANCE = 0.01
@@ -35,7 +37,7 @@ def fit_toxicity_model(
     The sample has, for each class, at most ``max_examples`` documents with ``max_features`` features in all.
     ``Learner.fit`` says what becomes of null, repeated, contradictory and missing labels.
     """
-    learner = Learner(character_n_grams, logistic_regression, MIN_LOG_RATIO)
+    learner = Learner(character_n_grams, logistic_regression, MIN_LOG_RATIO, LENGTH_SCALE)
     return learner.fit(docs, labels.select("doc_id", F.col("toxic").alias("label")), max_examples, max_features)
 
 

@@ -76,6 +76,18 @@ def test_insults_are_found_even_at_the_end_of_a_long_text(spark, dice):
     assert bag(drop_toxic(documents(spark, toxic + clean), model).select("text")) == bag(zip(clean))
 
 
+def test_a_doubtful_word_counts_for_less_in_a_long_text(spark, dice):
+    def text(number):
+        is_long = number % 8 == 1
+        return prose(dice, 600 if is_long else 30) + (" grubnose" if is_long or number % 4 == 0 else "")
+
+    docs = documents(spark, [text(number) for number in range(800)])
+    model = fit_toxicity_model(docs, labels(spark, [(number, int(number % 4 == 0)) for number in range(700)]))
+    scores = by_id(with_toxicity_scores(docs, model), "toxicity_score")
+    assert model.length_weight < 0
+    assert [score >= 0.5 for score in scores] == [number % 4 == 0 for number in range(800)]
+
+
 def test_junk_is_told_from_prose_by_a_bounded_sample(spark, dice):
     kinds = [str, str, str, lambda text: text.replace(" ", " | "), lambda text: f"{text.split()[0]} " * 40]
     docs = documents(spark, [kinds[number % 5](prose(dice, 60)) for number in range(500)])
