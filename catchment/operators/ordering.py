@@ -4,10 +4,12 @@ A window sorts each group in a single task. Here a group is cut into slices of i
 worked on by itself, and only a summary or the two end rows of each slice meet again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,31 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def sort_and_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``number_rows`` for rows that are to be stored in that order too: one shuffle serves both.
+
+    The result is read from sorted files with separate ranges, which a write under ``file_by_file`` preserves.
+    Each slice counts from 1, and its first group is then raised by what the slices before it hold of that group.
+    Collects one summary per slice.
+    """
+    group = F.struct(*keys)
+    placed = _placed_in_slices(rows, [*keys, *order], _number=_number_in_run(group))
+    ends = placed.groupBy(SLICE).agg(
+        F.min_by(group, "_place").alias("first_group"),
+        F.max_by(group, "_place").alias("last_group"),
+        F.max_by("_number", "_place").alias("last_number"),
+    )
+    slices = sorted(ends.collect(), key=lambda summary: summary[SLICE])
+    carried = [0] * (slices[-1][SLICE] + 1 if slices else 1)
+    for before, after in pairwise(slices):
+        if before.last_group == after.first_group:
+            passed_on = carried[before[SLICE]] if before.first_group == before.last_group else 0
+            carried[after[SLICE]] = passed_on + before.last_number
+    in_first_group = F.col("_number") == F.col("_place") + 1
+    shift = F.when(in_first_group, F.get(F.lit(carried), SLICE)).otherwise(0)
+    return placed.select(*rows.columns, (F.col("_number") + shift).alias(name))
+
+
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per group its ``count`` and, under each name, the ceil(count * quantile)-th smallest ``value``.
 
@@ -85,7 +112,24 @@ def with_previous(
     return marked.withColumn(name, F.when(opens_slice, F.lag(value).over(ends)).otherwise(F.col(name))).drop(SLICE)
 
 
-def _placed_in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows with their slice and their ``_place`` in it from 0, stored so that neither can change."""
+def _placed_in_slices(rows: DataFrame, order: Sequence[str], **in_order: Column) -> DataFrame:
+    """The rows with their slice, their ``_place`` in it from 0 and any columns ``in_order``, stored to stay fixed."""
     ordered = in_slices(rows, order).sortWithinPartitions(*ascending(order))
-    return materialize(ordered.withColumn("_place", F.monotonically_increasing_id() % _IDS_PER_TASK))
+    return materialize(ordered.withColumns({"_place": F.monotonically_increasing_id() % _IDS_PER_TASK, **in_order}))
+
+
+def _number_in_run(group: Column) -> Column:
+    """Count a task's consecutive rows with an equal struct from 1. A window would shuffle them again to do so."""
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_group, last_number = None, 0
+        for groups in batches:
+            codes = [key.dictionary_encode(null_encoding="encode").indices.to_numpy() for key in groups.flatten()]
+            opens_run = np.append(groups[0].as_py() != last_group, np.diff(codes).any(axis=0))
+            places = np.arange(len(groups))
+            numbers = places + 1 - np.maximum.accumulate(np.where(opens_run, places, -last_number))
+            last_group, last_number = groups[-1].as_py(), numbers[-1]
+            yield pa.array(numbers)
+
+    return count.asNondeterministic()(group)

@@ -1,16 +1,16 @@
 """Campaign delivery: from a location list to geofences, visits, a regional report and an audience."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.grid import distance_to_cell, tier_of_cell
 from catchment.functions.text import upper_trim
 from catchment.operators.geofence import geofence_cells
 from catchment.operators.joins import lookup
-from catchment.operators.ordering import ascending, number_rows
+from catchment.operators.ordering import ascending, sort_and_number
 from catchment.plans.audiences.feeds import audience_sources
 from catchment.plans.visits.matching import DEFAULT_FLIGHT, Flight, earliest_matches, locations_in_use
-from catchment.sources.parquet import replace_table
+from catchment.sources.parquet import file_by_file, replace_table
 from catchment.sources.scratch import materialize, output_folder
 from catchment.sources.tables import Tables
 
@@ -47,17 +47,16 @@ def expand_locations(locations: DataFrame) -> DataFrame:
 
 
 def number_matches(matches: DataFrame) -> DataFrame:
-    """Number each device's matches at each location in time order, as ``visit_sequence``."""
+    """Sort the matches by device, location and time, and number each device's there as ``visit_sequence``."""
     visit, order = ["device_id", "location_id"], ["observation_ts", "grid_cell_id"]
-    numbered = number_rows(materialize(matches.select(*visit, *order)), visit, order, "visit_sequence")
-    return numbered.select(*visit, "visit_sequence", *order)
+    detailed = materialize(matches.select(*visit, *order, *_location_details()))
+    numbered = sort_and_number(detailed, visit, order, "visit_sequence")
+    return numbered.select(*visit, "visit_sequence", *detailed.drop(*visit).columns)
 
 
 def with_location_details(visits: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the location's name and region and the cell's tier, which need not travel through shuffles."""
-    details = locations.withColumn("location_name", upper_trim("location_name"))
-    tier = tier_of_cell().alias("proximity_tier")
-    return lookup(visits, details, "location_id").select(*visits.columns, "location_name", "region_name", tier)
+    return lookup(visits, locations, "location_id").select(*visits.columns, *_location_details())
 
 
 def regional_report(visits: DataFrame) -> DataFrame:
@@ -85,10 +84,9 @@ def visit_matches(
     spark: SparkSession, data_dir: str, flight: Flight = DEFAULT_FLIGHT, output_dir: str | None = None
 ) -> DataFrame:
     """Match signals to a campaign's geofences, number them in time order and store them by device."""
-    tables = Tables(spark, data_dir)
-    matches = with_location_details(number_matches(flight.matches(tables)), flight.locations(tables))
-    target = output_folder(spark, output_dir) / "campaign_matches"
-    return replace_table(matches, target, cluster_by=["device_id", "location_id", "visit_sequence"])
+    matches = number_matches(flight.matches(Tables(spark, data_dir)))
+    with file_by_file(spark):
+        return replace_table(matches, output_folder(spark, output_dir) / "campaign_matches")
 
 
 def visit_distances(spark: SparkSession, data_dir: str, flight: Flight = DEFAULT_FLIGHT) -> DataFrame:
@@ -120,6 +118,11 @@ def campaign_delivery(
     return regional_report(visits)
 
 
+def _location_details() -> list[Column]:
+    name = upper_trim("location_name").alias("location_name")
+    return [name, F.col("region_name"), tier_of_cell().alias("proximity_tier")]
+
+
 def _store_audience(visits: DataFrame, tables: Tables, output_dir: str | None) -> DataFrame:
     target = output_folder(tables.spark, output_dir) / "campaign_audience"
     return replace_table(audience_sources(visits, tables["audience_feeds"]), target)

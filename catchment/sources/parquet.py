@@ -1,11 +1,13 @@
 """Result tables that are written whole, as plain Parquet folders that any reader can open."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from catchment.session import settings
 from catchment.sources.paths import SharedPath
 
 Schema = StructType | str
@@ -48,6 +50,11 @@ def replace_table(rows: DataFrame, target: SharedPath, cluster_by: Sequence[str]
     return read_table(target, rows.schema)
 
 
+def file_by_file(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which no task reads several files, so that a copy of clustered files is clustered too."""
+    return settings(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")})
+
+
 def create_table(rows: DataFrame, target: SharedPath) -> DataFrame:
     """Create a table that must not exist, and read it back. A failed write leaves the name free."""
     require_absent(target)

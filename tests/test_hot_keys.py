@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from catchment.operators.geofence import match_geofences
 from catchment.operators.joins import anti_join, lookup
-from catchment.operators.ordering import SLICE, in_slices, number_rows
+from catchment.operators.ordering import SLICE, in_slices, number_rows, sort_and_number
 from catchment.plans.campaigns.attribution import last_touches
 from catchment.plans.locations.neighbours import duplicate_groups, nearest_rivals
 from catchment.plans.signals.duckdb_sql import IMPOSSIBLE_TRAVEL
 from catchment.plans.signals.travel import impossible_travel
-from catchment.plans.visits.delivery import first_visits
+from catchment.plans.visits.delivery import first_visits, visit_matches
+from catchment.plans.visits.duckdb_sql import VISIT_MATCHES
 from catchment.plans.visits.matching import Flight
 from catchment.session import settings
 from tests.support import assert_matches_sql, bag, cell_at, frame, plan_of
@@ -58,11 +59,22 @@ def test_a_hot_cell_is_split_in_the_geofence_join(spark, large_data, capsys):
     assert "skew=true" in plan_of(matches, capsys)
 
 
-def test_a_mass_of_copies_is_sliced_and_numbered(spark, large_data):
+@pytest.mark.parametrize("number", [number_rows, sort_and_number])
+def test_a_mass_of_copies_is_sliced_and_numbered(spark, large_data, number):
     copies = spark.range(0, 16_000, 1, 8).selectExpr("id div 100000 AS k", "id div 100000 AS v")
     sizes = [size for _, size in in_slices(copies, ["k", "v"]).groupBy(SLICE).count().collect()]
     assert max(sizes) <= 4_000
-    assert bag(number_rows(copies, ["k"], ["v"], "n").select("n")) == bag(zip(range(1, 16_001)))
+    assert bag(number(copies, ["k"], ["v"], "n").select("n")) == bag(zip(range(1, 16_001)))
+
+
+def test_matches_are_stored_in_the_ranges_in_which_they_were_numbered(spark, sample_dir, large_data):
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        stored = visit_matches(spark, sample_dir)
+    assert_matches_sql(stored, VISIT_MATCHES, sample_dir)
+    per_file = stored.groupBy("_metadata.file_name").agg(F.min("device_id"), F.max("device_id")).dropna()
+    bounds = [bound for file_range in sorted(row[1:] for row in per_file.collect()) for bound in file_range]
+    assert len(bounds) > 32
+    assert bounds == sorted(bounds)
 
 
 def test_tracks_are_shuffled_once_and_then_only_their_summaries(spark, edge_dir, many_slices, capsys):

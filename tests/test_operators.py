@@ -14,11 +14,12 @@ from catchment.operators.crowds import links_within
 from catchment.operators.geofence import geofence_cells, match_geofences
 from catchment.operators.intervals import followed_within, sessions, with_event_nearby, with_recent_events
 from catchment.operators.joins import anti_join, lookup, semi_join
-from catchment.operators.ordering import exact_quantiles, number_all, number_rows, with_previous
+from catchment.operators.ordering import exact_quantiles, number_all, number_rows, sort_and_number, with_previous
 from catchment.operators.overlap import shared_members
 from catchment.operators.proximity import pairs_within
 from catchment.operators.spelling import similar_texts
 from catchment.plans.locations.neighbours import nearest_rivals
+from catchment.session import settings
 from tests.edge_tables import BAD_POSITIONS, TOWNS
 from tests.support import about, bag, cell_at, frame, metres
 
@@ -86,16 +87,26 @@ def test_the_radius_search_is_complete_at_every_latitude(spark, dice, radius):
     assert {(row.a, row.b): row.distance_m for row in rows} == pytest.approx(expected)
 
 
-def test_groups_are_numbered_without_gaps(spark, dice, many_slices):
+@pytest.mark.parametrize("number", [number_rows, sort_and_number])
+def test_groups_are_numbered_without_gaps(spark, dice, many_slices, number):
     rows = [(dice.choice(["hot", "hot", "cold", None]), dice.choice([None, 0, dice.randrange(99)])) for _ in range(900)]
     seen, expected = Counter(), []
     for key, value in sorted(rows, key=lambda row: (row[1] is None, row[1])):
         seen[key] += 1
         expected.append((key, value, seen[key]))
-    numbered = number_rows(frame(spark, "k string, v int", rows).repartition(5), ["k"], ["v"], "n")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        numbered = number(frame(spark, "k string, v int", rows).repartition(5), ["k"], ["v"], "n")
     assert bag(numbered) == bag(expected)
 
 
+def test_small_groups_of_two_keys_are_numbered_across_slices_and_batches(spark, dice, many_slices):
+    groups = product([None, "", *"abcdef"], [None, *range(12)])
+    expected = [(*group, place, place) for group in groups for place in range(1, dice.randrange(1, 9))]
+    rows = frame(spark, "k string, j int, v int", [row[:3] for row in expected]).repartition(5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert bag(sort_and_number(rows, ["k", "j"], ["v"], "n")) == bag(expected)
+
+
 @pytest.mark.parametrize("count", [0, 900])
 def test_a_whole_table_is_numbered_without_gaps(spark, dice, many_slices, count):
     values = [dice.choice([None, 0, dice.randrange(99)]) for _ in range(count)]
