@@ -24,10 +24,14 @@ FIRST_DAY, LAST_DAY, DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4_
 DATE_FORMATS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd/MM/yyyy": r"(?:1[3-9]|[23]\d)/\d\d/\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
 }
 
+# The chance that any day needs more steps than these under a key is below 1e-23.
+_MAX_WALK = 128
+
 # A number starts and ends where no letter, digit or decimal part continues it. A date may run into a time.
 _STARTS = r"(?=[A-Z0-9(+])(?<![A-Za-z0-9])(?<!\d[.])"
 _ENDS = r"(?![A-SU-Za-z0-9]|T(?!\d\d:)|[.]\d)"
@@ -113,19 +117,32 @@ def _ip_address(match: Column, cipher: Feistel) -> Column:
 def _date(layout: str, match: Column, cipher: Feistel) -> Column:
     """A day has the same pseudonym in every format."""
     year, month, day = (F.substring(match, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-    _, n_low = DAY_RADICES
 
     def replace(given: Column) -> Column:
-        number = F.datediff(given, F.lit(FIRST_DAY))
-        new = cipher.permute("date", F.array(F.floor(number / n_low), number % n_low), F.lit(list(DAY_RADICES)))
-        pseudonym = let(new, lambda digits: F.date_add(F.lit(FIRST_DAY), digits[0] * n_low + digits[1]))
         template = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        written = F.regexp_replace(pseudonym.cast("string"), r"(\d+)-(\d+)-(\d+)", template)
+        written = F.regexp_replace(_permute_day(given, cipher).cast("string"), r"(\d+)-(\d+)-(\d+)", template)
         return F.when(given.between(FIRST_DAY, LAST_DAY), written)
 
     return let(F.concat_ws("-", year, month, day).try_cast("date"), replace)
 
 
+def _permute_day(given: Column, cipher: Feistel) -> Column:
+    """Another day on the same side of the month's 12th, so that a date with slashes is still read in the same order.
+
+    The permutation of all days is repeated until it lands on that side, which permutes each side by itself.
+    """
+    _, n_low = DAY_RADICES
+
+    def walk(day: Column, step: Column) -> Column:
+        number = F.datediff(day, F.lit(FIRST_DAY))
+        new = cipher.permute("date", F.array(F.floor(number / n_low), number % n_low), F.lit(list(DAY_RADICES)))
+        following = let(new, lambda digits: F.date_add(F.lit(FIRST_DAY), digits[0] * n_low + digits[1]))
+        has_landed = (step > 0) & ((F.dayofmonth(day) > 12) == (F.dayofmonth(given) > 12))
+        return F.when(has_landed, day).otherwise(following)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_MAX_WALK)), given, walk)
+
+
 def _email(match: Column, cipher: Feistel) -> Column:
     """Letters stay letters of their case and digits stay digits. The top-level domain is kept."""
     name, ending = F.regexp_extract(match, r"(.*)\.", 1), F.regexp_extract(match, r"\.[^.]*\z", 0)
@@ -160,6 +177,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> Da
     A text keeps its length and all its other characters, and a candidate that fails its check stays as it is. A
     null text stays null and, like an empty one, has no kinds. Each row is rewritten by its whole text alone, so
     ids may be null or repeat. There is no shuffle.
+
+    A date with slashes is read month first unless it begins with more than 12. Candidates do not overlap, so one
+    that fails its check hides a value that begins inside it, as a year does right before a card in groups of four.
     """
     return _rewrite(docs, Feistel(key), kinds)
 

@@ -20,7 +20,7 @@ VALUES = {
     "bank_account": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "social_security_number": ["123-45-6789", "665-01-0001", "667-99-9999"],
     "ip_address": ["192.0.2.255", "10.99.100.9"],
-    "date": ["2020-02-29", "12/31/2099", "01.01.1900", "1984/07/09"],
+    "date": ["2020-02-29", "12/31/2099", "01.01.1900", "1984/07/09", "13/01/2020", "31/12/2099"],
     "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
     "email": ["Jo.Doe+7@mail3.example.com", "a@b.io"],
 }
@@ -28,7 +28,7 @@ NOT_PERSONAL = [
     "4111111111111112 and DE89370400440532013001",
     "666-12-3456, 000-12-3456, 123-00-4567, 900-12-3456",
     "256.1.1.1, 01.2.3.4, version 1.2.3.4.5, pi is 3.1415926535897931",
-    "2021-02-29, 1899-12-31, 13/01/2020, 0000-00-00",
+    "2021-02-29, 1899-12-31, 13/13/2020, 31/04/2020, 0000-00-00",
     "Licensed under version 4.0. Call me @ 5, hash ab4111111111111111cd",
 ]
 
@@ -81,6 +81,17 @@ def test_a_value_stays_linked_across_spellings_but_not_across_keys(spark):
     assert len({re.sub(r"\D", "", phone)[-10:] for phone in pseudonyms(spark, VALUES["phone"][:3])}) == 1
 
 
+def test_dates_with_slashes_stay_linked_and_reversible_in_either_order(spark):
+    def spelt(day):
+        return f"{day} {day:%m/%d/%Y}" + (f" {day:%d/%m/%Y}" if day.day > 12 else "")
+
+    texts = [spelt(date(2020, 1, 1) + timedelta(number)) for number in range(366)]
+    new = pseudonyms(spark, texts)
+    assert new == [spelt(date.fromisoformat(text[:10])) for text in new]
+    assert len(set(new)) == 366 and all(before != after for before, after in zip(texts, new, strict=True))
+    assert by_id(restore(documents(spark, new), KEY), "text") == texts
+
+
 def test_other_texts_stay_as_they_are_and_long_ones_are_read_to_the_end(spark):
     texts = [*NOT_PERSONAL, *ODD_TEXTS, "7" * 100_000, "a." * 50_000 + "@", "filler 1 " * 100_000 + "192.0.2.1"]
     rows = sorted(pseudonymize(documents(spark, texts), KEY).collect())
