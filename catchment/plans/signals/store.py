Shuffle signals once in late_signal_merge

Symptom: late_signal_merge wrote and read 490 MB of shuffle for 0.06 GB of signals.
Evidence: Every signal was shuffled to drop repeats (210 MB) and again to be written by day (203 MB). Finding stored copies took another 77 MB, because arrivals for days that the store lacks were looked up too.
Fix: One shuffle into equal tasks that follow the days both drops repeats and lays out the files, and only arrivals for stored days are looked up. A day flooded by one signal is grouped beforehand, so that no task gets the flood.
Effect: at 1 GB of input CPU 626 -> 682 s, shuffle 5.19 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.05 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 68 MB; at 6 GB of input CPU 2159 -> 2247 s, shuffle 31.15 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 12.46 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 705 -> 117 MB; with hot keys, at 1 GB of input CPU 584 -> 655 s, shuffle 4.88 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.96 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 68 MB.

@@ -2,9 +2,10 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catchment.operators.day_tasks import TASK, count_days, deal_by_day
 from catchment.operators.joins import lookup, semi_join
 from catchment.sources.catalog import declare_external_table
 from catchment.sources.days import DayFolders
@@ -47,19 +48,28 @@ def merge_signals(store: DayFolders, arrivals: DataFrame) -> None:
     nothing, and repeating a merge adds just what is still missing.
     """
     store.recover()
-    touched_days = [day for (day,) in arrivals.select(store.column).distinct().collect()] if store.days() else []
-    # Digests pick out the stored signals that may have come again; for a small batch that takes no shuffle.
-    digest = F.xxhash64(*SIGNAL_KEY).alias("digest")
-    suspects = semi_join(store.read(touched_days).select("*", digest), arrivals.select(digest), "digest")
+    arrivals = arrivals.select(*SIGNAL_KEY, "received_ts")
+    day_rows, hot_days = count_days(arrivals, store.column, SIGNAL_KEY)
+    if hot_days:
+        # All copies of a signal meet in one task below. A grouping drops a flood of them before its shuffle.
+        by_signal = arrivals.where(store.is_on(hot_days)).groupBy(*SIGNAL_KEY)
+        earliest = materialize(by_signal.agg(F.min("received_ts").alias("received_ts")))
+        arrivals = arrivals.where(~store.is_on(hot_days)).unionByName(earliest)
+        day_rows.update(earliest.groupBy(store.column).count().collect())
+
+    # Digests pick out the stored signals that may have come again; if few rows are late, that takes no shuffle.
+    touched_days, digest = day_rows.keys() & store.days(), F.xxhash64(*SIGNAL_KEY).alias("digest")
+    late = materialize(arrivals.where(store.is_on(touched_days)).select(digest))
+    suspects = semi_join(store.read(touched_days).select("*", digest), late, "digest")
     stored = suspects.select(*SIGNAL_KEY, F.lit(True).alias("is_stored"))
-    # One grouping drops both the repeats among the arrivals and the signals that are stored.
-    store.append(
-        arrivals.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*SIGNAL_KEY)
-        .agg(F.min("received_ts").alias("received_ts"), F.bool_or("is_stored").alias("is_stored"))
-        .where(F.isnull("is_stored"))
-        .drop("is_stored")
-    )
+
+    # One shuffle drops the repeats among the arrivals and the signals that are stored, and lays out the files.
+    copies = deal_by_day(arrivals.unionByName(stored, allowMissingColumns=True), store.column, SIGNAL_KEY, day_rows)
+    # With the day first, the window's sort serves the writer too. Times are cheaper to compare than device ids.
+    same_signal = Window.partitionBy(*dict.fromkeys([store.column, "observation_ts", *SIGNAL_KEY, TASK]))
+    copy = F.row_number().over(same_signal.orderBy(F.asc_nulls_last("is_stored"), F.asc_nulls_last("received_ts")))
+    missing = copies.withColumn("copy", copy).where((F.col("copy") == 1) & F.isnull("is_stored"))
+    store.append(missing.select(*SIGNAL_KEY, "received_ts"), rebalance=False)
 
 
 def late_signal_merge(

@@ -1,13 +1,14 @@
 """Tables with one Parquet folder per day, such as ``dt=2020-01-15``."""
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchment.sources.parquet import Schema, no_rows, read_partitions
@@ -64,6 +65,12 @@ class DayFolders:
         """Those of the days that have no folder or an unfinished one."""
         return sorted(set(days) - set(self.completed(days)))
 
+    def is_on(self, days: Collection[date | None]) -> Column:
+        """Whether a row belongs to one of the days. Never null."""
+        day = F.col(self.column)
+        is_listed = day.isin(*filter(None, days))
+        return day.isNull() | is_listed if None in days else day.isNotNull() & is_listed
+
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of some days, or of all. No other day's files are listed or opened.
 
@@ -83,18 +90,18 @@ class DayFolders:
         for outgoing in (self.root / OUTGOING_FOLDER).children():
             (self.root / outgoing.name).recover()
 
-    def write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Create the table, whose folder must not exist."""
+    def write(self, rows: DataFrame, sort_by: Sequence[str] = (), *, rebalance: bool = True) -> None:
+        """Create the table, whose folder must not exist. Rows that are dealt out by day need no ``rebalance``."""
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *sort_by)
-        by_day.write.partitionBy(self.column).parquet(str(self.root))
+        by_day = rows.hint("rebalance", self.column) if rebalance else rows
+        by_day.sortWithinPartitions(self.column, *sort_by).write.partitionBy(self.column).parquet(str(self.root))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add rows to their days as new files, leaving every existing file alone.
 
         Spark's own append mode would also commit whatever a killed job has left in the table's folder.
         """
-        with self._drafts(rows) as drafts:
+        with self._drafts(rows, rebalance=rebalance) as drafts:
             self.take_files(drafts)
 
     def take_files(self, drafts: Self) -> None:
@@ -136,9 +143,9 @@ class DayFolders:
         return [day for day in days if day in stored]
 
     @contextmanager
-    def _drafts(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> Iterator[Self]:
+    def _drafts(self, rows: DataFrame, sort_by: Sequence[str] = (), *, rebalance: bool = True) -> Iterator[Self]:
         """The rows, written by day into a hidden folder."""
         with self.root.staging() as staging:
             drafts = replace(self, root=staging)
-            drafts.write(rows, sort_by)
+            drafts.write(rows, sort_by, rebalance=rebalance)
             yield drafts
