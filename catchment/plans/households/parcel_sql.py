Shuffle cell and parcel pairs once in parcel_traffic_in_sql

Symptom: parcel_traffic_in_sql wrote 382 MB of shuffle and read 408 MB for 0.07 GB of input.
Evidence: The aggregates in nearest_parcel and parcels_near each made Spark add a shuffle and a second join back to the cells, so 3,195,684 pairs of cell and parcel were shuffled three times.
Fix: Both SQL functions rank their matches inside the partitions of the tile join. Their arguments and results are unchanged. Splitting an oversized tile now relies on forceOptimizeSkewedJoin, which the recommended settings turn on.
Effect: at 1 GB of input CPU 861 -> 532 s, shuffle 4.20 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3383 -> 2622 s, shuffle 26.32 -> 19.24 GB, spill 0.29 -> 0.26 GB, read 7.93 -> 7.93 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 799 -> 709 s, shuffle 4.09 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -56,14 +56,16 @@ def register_parcel_lookup(
 
     centre = Cell.decode("cell").centre()
     # Given the bare tile column, Spark would test it only after pairing every cell with every parcel.
-    same_tile = f"greatest(_tile, _tile) = if({valid_code('cell')}, {own_tile(centre, radius_m)}, NULL)"
+    tile = "greatest(_tile, _tile)"
+    same_tile = f"{tile} = if({valid_code('cell')}, {own_tile(centre, radius_m)}, NULL)"
     in_range = f"""
         (SELECT _tile, parcel_id, {centre.metres_to(NEAR)} AS distance_m FROM {name}_tiles WHERE {same_tile})
         WHERE distance_m <= {radius_m}D"""
-    if nearest_only:
-        body = f"SELECT min(struct(distance_m, parcel_id)).parcel_id, min(distance_m) FROM {in_range} GROUP BY _tile"
-    else:
-        body = f"SELECT parcel_id, min(distance_m) FROM {in_range} GROUP BY parcel_id"
+    # A cell has one tile, so ranking within the join's key needs no shuffle. With an aggregate in place of the
+    # window, Spark would also join all pairs back to the cells a second time.
+    rivals = tile if nearest_only else f"{tile}, parcel_id"
+    place = f"row_number() OVER (PARTITION BY {rivals} ORDER BY distance_m, parcel_id)"
+    body = f"SELECT parcel_id, distance_m FROM (SELECT *, {place} AS place FROM {in_range}) WHERE place = 1"
     signature = f"{name}(cell BIGINT) RETURNS TABLE (parcel_id BIGINT, distance_m DOUBLE)"
     parcels.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 

@@ -1,5 +1,6 @@
 """Plans keep their shape, and tasks their size, when one key holds most of the rows."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,13 +10,14 @@ from catchment.operators.geofence import match_geofences
 from catchment.operators.joins import anti_join, lookup
 from catchment.operators.ordering import SLICE, in_slices, number_rows, sort_and_number
 from catchment.plans.campaigns.attribution import last_touches
+from catchment.plans.households.parcel_sql import register_parcel_lookup
 from catchment.plans.locations.neighbours import duplicate_groups, nearest_rivals
 from catchment.plans.signals.duckdb_sql import IMPOSSIBLE_TRAVEL
 from catchment.plans.signals.travel import impossible_travel
 from catchment.plans.visits.delivery import first_visits, visit_matches
 from catchment.plans.visits.duckdb_sql import VISIT_MATCHES
 from catchment.plans.visits.matching import Flight
-from catchment.session import settings
+from catchment.session import SESSION_SETTINGS, settings
 from tests.support import assert_matches_sql, bag, cell_at, frame, plan_of
 
 # Thresholds scaled down so that a few thousand rows behave as billions would.
@@ -52,6 +54,17 @@ def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark, large_data, ca
     assert plan_of(joined, capsys).count("skew=true") == 2
 
 
+def test_a_crowded_tile_is_split_in_the_parcel_lookup_under_the_recommended_settings(spark, large_data, capsys):
+    lat = "if(id % 100 = 0, id / 1000, 40D) AS lat"
+    parcels = spark.range(0, 30_000, 1, 8).selectExpr("id AS parcel_id", lat, "-75D AS lon")
+    cells = spark.range(0, 2, 1, 2).select((cell_at(40, -75) + F.col("id")).alias("code"))
+    with settings(spark, SESSION_SETTINGS | {"spark.sql.shuffle.partitions": "32"}):
+        register_parcel_lookup("parcels_of", parcels, nearest_only=False)
+        found = spark.sql("SELECT code, parcel_id FROM {cells}, LATERAL parcels_of(code)", cells=cells)
+        assert len(found.collect()) == 2 * 29_700
+        assert re.search(r"skew=true.*_tile", plan_of(found, capsys))
+
+
 def test_a_hot_cell_is_split_in_the_geofence_join(spark, large_data, capsys):
     signals = spark.range(0, 30_000, 1, 8).withColumn("grid_cell_id", cell_at(40, -75) + F.col("id") % 2)
     matches = match_geofences(signals, frame(spark, "lat double, lon double", [(40.0, -75.0)]))

@@ -8,11 +8,13 @@ from catchment.plans.audiences.purge import suppression_purge
 from catchment.plans.campaigns.performance import monthly_performance_report
 from catchment.plans.exchange.exports import export_chunks, export_headerless
 from catchment.plans.exchange.stored_queries import query_stored_results, reported_campaigns
-from catchment.plans.households.parcel_sql import register_parcel_lookup
+from catchment.plans.households.parcel_sql import parcel_traffic_in_sql, register_parcel_lookup
 from catchment.plans.locations.lists import add_process_step, list_status_sync, list_table
+from catchment.session import settings
 from catchment.sources.catalog import stored_tables
 from catchment.sources.parquet import replace_table
 from catchment.sources.paths import OUTGOING_FOLDER
+from catchment.sources.tables import Tables
 from tests.support import about, bag, cell_at, files_under, frame, metres, plan_of, write_tables
 
 NOVEMBER, DECEMBER, JANUARY = date(2019, 11, 30), date(2019, 12, 31), date(2020, 1, 31)
@@ -95,3 +97,36 @@ def test_the_lookup_is_complete_at_the_poles_and_the_date_line(spark, capsys, ra
     plan = plan_of(found, capsys)
     assert "CartesianProduct" not in plan
     assert "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("nearest_only", [True, False])
+def test_the_lookup_shuffles_its_matches_once(spark, edge_dir, capsys, nearest_only):
+    tables = Tables(spark, edge_dir)
+    register_parcel_lookup("parcels_of", tables["parcels"], nearest_only=nearest_only)
+    cells = tables["device_signals"].selectExpr("grid_cell_id AS code")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(spark.sql("SELECT * FROM {cells}, LATERAL parcels_of(code)", cells=cells), capsys)
+    assert plan.count("SortMergeJoin") == 2
+    # The distinct cells, the distinct positions, and the two sides of each join.
+    assert plan.count("Exchange") == 6
+
+
+@pytest.mark.parametrize("nearest_only", [True, False])
+def test_the_lookup_takes_constants_expressions_and_outer_joins(spark, nearest_only):
+    register_parcel_lookup("parcels_of", frame(spark, "parcels", [(1, None, 40.0, -75.0)]), nearest_only=nearest_only)
+    home = cell_at(40, -75)
+    assert bag(spark.sql(f"SELECT parcel_id FROM parcels_of({home})")) == bag([(1,)])
+    assert spark.sql("SELECT * FROM parcels_of(NULL)").isEmpty()
+    cells = frame(spark, "cell bigint", [(home,), (home,), (5,), (None,)])
+    found = spark.sql("SELECT cell, parcel_id FROM {cells} LEFT JOIN LATERAL parcels_of(cell + 1)", cells=cells)
+    assert bag(found) == bag([(home, 1), (home, 1), (5, None), (None, None)])
+
+
+def test_parcel_traffic_with_ties_repeats_and_missing_values(spark, tmp_path):
+    centre, near, far = (40.00005, -75.00005), (40.0002, -75.0), (40.0006, -75.0)
+    parcels = [(2, 1, *near), (2, 2, *near), (2, 1, *far), (3, 3, *near), (1, 4, *far), (4, 5, None, None)]
+    seen = [(device, cell_at(*centre)) for device in ("a", "a", "", None)] + [("b", None), ("b", -1)]
+    signals = [{"device_id": device, "grid_cell_id": cell, "source_type": "primary"} for device, cell in seen]
+    traffic = parcel_traffic_in_sql(spark, write_tables(tmp_path, parcels=parcels, device_signals=signals))
+    expected = [(1, 4, 0, 0, None), (2, 4, 4, 2, about(metres(*centre, *near))), (3, 4, 0, 0, None)]
+    assert sorted(map(tuple, traffic.collect())) == expected
